@@ -1,56 +1,44 @@
 """Iterative outlier removal, also known as sigma clipping."""
 
+import itertools
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.operators.slices import SLICE, with_slice
+from tallyweir.operators.joins import Lookup
 from tallyweir.storage import checkpointed
 
 
 def clipped(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    deviations: float,
-    min_fraction: float,
-    spread_by: str,
+    rows: DataFrame, keys: Sequence[str], value: str, deviations: float, min_fraction: float
 ) -> DataFrame:
     """Return the rows that repeated clipping removes, each with the `pass_no` that removed it.
 
     A pass removes the rows farther from their group's mean than both `deviations` standard
     deviations and `min_fraction` of the mean. A group's extremes show whether it has any, so
-    only such groups are joined back and go on to the next pass. That join is also by slice of
-    the unique column `spread_by`, which splits a hot group.
+    only the rows of such groups are looked at again, and each pass has fewer than the last.
     """
 
     def is_outlier(column: str) -> Column:
-        distance = F.abs(F.col(column) - F.col("_mean"))
-        allowed = F.greatest(F.col("_deviation") * deviations, F.abs("_mean") * min_fraction)
-        return distance > allowed
-
-    def judged(remaining: DataFrame) -> DataFrame:
-        unsettled = (
-            remaining.groupBy(*keys)
-            .agg(
-                F.avg(value).alias("_mean"),
-                F.stddev_pop(value).alias("_deviation"),
-                F.min(value).alias("_low"),
-                F.max(value).alias("_high"),
-                F.sequence(F.min(SLICE), F.max(SLICE)).alias(SLICE),
-            )
-            .where(is_outlier("_low") | is_outlier("_high"))
-            .withColumn(SLICE, F.explode(SLICE))
+        allowed = f"greatest({deviations} * _deviation, {min_fraction} * abs(_mean))"
+        return F.expr(f"abs({column} - _mean) > {allowed}")
+
+    statistics = [
+        F.avg(value).alias("_mean"),
+        F.stddev_pop(value).alias("_deviation"),
+        F.min(value).alias("_low"),
+        F.max(value).alias("_high"),
+    ]
+    has_outliers = is_outlier("_low") | is_outlier("_high")
+    remaining, removed = rows, rows.limit(0).withColumn("pass_no", F.lit(0))
+    for pass_no in itertools.count(1):
+        unsettled = Lookup(remaining.groupBy(*keys).agg(*statistics).where(has_outliers))
+        if unsettled.is_empty:
+            break
+        judged = checkpointed(
+            unsettled.join(remaining, keys).select(*rows.columns, is_outlier(value).alias("_goes"))
         )
-        joined = remaining.join(unsettled, [*keys, SLICE])
-        return joined.select(*remaining.columns, is_outlier(value).alias("_removed"))
-
-    remaining, removals = with_slice(rows, spread_by), []
-    while True:
-        verdicts = checkpointed(judged(remaining))
-        removals.append(verdicts.where("_removed").withColumn("pass_no", F.lit(len(removals) + 1)))
-        if verdicts.isEmpty():
-            return reduce(DataFrame.union, removals).select(*rows.columns, "pass_no")
-        remaining = verdicts.where("NOT _removed").drop("_removed")
+        removed = removed.union(judged.where("_goes").select(*rows.columns, F.lit(pass_no)))
+        remaining = judged.where("NOT _goes").drop("_goes")
+    return removed

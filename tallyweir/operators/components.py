@@ -21,13 +21,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
-    relinked = _with_least(edges).selectExpr("if(peer = least, node, peer) AS node", "least AS peer")
-    return relinked.distinct()
+    relinked = ["if(peer = least, node, peer) AS node", "least AS peer"]
+    return _with_least(edges).selectExpr(*relinked).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Tell whether every node that points to a smaller one has no other edge."""
-    ends = edges.selectExpr("inline(array(struct(node AS id, 1 AS up), struct(peer AS id, 0 AS up)))")
+    ends = edges.selectExpr("stack(2, node, 1, peer, 0) AS (id, up)")
     degrees = ends.groupBy("id").agg(F.sum("up").alias("up"), F.count("*").alias("degree"))
     return degrees.where("up > 0 AND degree > 1").isEmpty()
 

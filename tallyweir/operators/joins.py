@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from tallyweir.operators.folds import Folds, fold, largest
 from tallyweir.operators.running import running
-from tallyweir.operators.slices import slice_count
+from tallyweir.operators.slices import max_slices, rows_per_slice
+from tallyweir.storage import checkpointed
 
 # The list of hot keys is broadcast, so its length is fixed. A key that misses the list is joined
 # unsplit, and holds at most this fraction of the work.
 MAX_HOT_KEYS = 10_000
+# The largest `Lookup` that is broadcast, measured as JSON.
+MAX_BROADCAST_BYTES = 64 * 1024**2
 
 
-def _hot_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_part: int
-) -> DataFrame:
+def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return the busiest keys, the `_parts` each needs and whether `_left_is_larger`."""
+    part_size, most_parts = rows_per_slice(left.sparkSession), max_slices(left.sparkSession)
     sides = left.select(*keys, F.lit(True).alias("_is_left")).unionByName(
         right.select(*keys, F.lit(False).alias("_is_left"))
     )
@@ -25,15 +27,13 @@ def _hot_keys(
         sides.groupBy(*keys)
         .agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
         .withColumn("_work", F.expr("double(greatest(_left, 1)) * greatest(_right, 1)"))
-        .where(F.col("_work") > rows_per_part)
+        .where(F.col("_work") > part_size)
         .orderBy(F.desc("_work"), *keys)
         .limit(MAX_HOT_KEYS)
-        .select(
+        .selectExpr(
             *keys,
-            F.least(F.ceil(F.col("_work") / rows_per_part), F.lit(slice_count(left.sparkSession)))
-            .cast("int")
-            .alias("_parts"),
-            F.expr("_left >= _right AS _left_is_larger"),
+            f"int(least(ceil(_work / {part_size}), {most_parts})) AS _parts",
+            "_left >= _right AS _left_is_larger",
         )
     )
 
@@ -52,11 +52,7 @@ def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], is_split: Colu
 
 
 def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_part: int = 20_000,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Equi-join like `DataFrame.join`, but spread each hot key over many tasks.
 
@@ -66,7 +62,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    hot = _hot_keys(left, right, keys, rows_per_part)
+    hot = _hot_keys(left, right, keys)
     split_left = F.col("_left_is_larger") if how == "inner" else F.lit(True)
     return (
         _salted(left, hot, keys, split_left)
@@ -75,12 +71,31 @@ def salted_join(
     )
 
 
+class Lookup:
+    """The smaller side of a join, computed once and measured.
+
+    If it is small it is broadcast, and the other side is not shuffled. If not, the join is salted.
+    """
+
+    def __init__(self, rows: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
+        self._rows = checkpointed(rows)
+        [[size]] = self._rows.selectExpr("sum(octet_length(to_json(struct(*))))").collect()
+        self.is_empty = size is None
+        self._is_small = self.is_empty or size <= max_broadcast_bytes
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join `rows`, on the left, to this table."""
+        if self._is_small:
+            return rows.join(F.broadcast(self._rows), list(keys), how)
+        return salted_join(rows, self._rows, keys, how)
+
+
 def with_totals(rows: DataFrame, keys: Sequence[str], folds: Folds, spread_by: str) -> DataFrame:
     """Add to each row the folds over all rows of its key, which must not be null.
 
     Unlike a window over the key, this spreads a hot key by the hash of `spread_by`.
     """
-    salt = F.pmod(F.hash(spread_by), F.lit(slice_count(rows.sparkSession)))
+    salt = F.pmod(F.hash(spread_by), F.lit(max_slices(rows.sparkSession)))
     salted, part = rows.withColumn("_salt", salt), [*keys, "_salt"]
     whole_key = Window.partitionBy(*keys)
     totals = fold(salted, part, folds).withColumns(
@@ -91,27 +106,22 @@ def with_totals(rows: DataFrame, keys: Sequence[str], folds: Folds, spread_by: s
 
 def exclude(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the rows whose key occurs in `listed`."""
-    kept = salted_join(rows, listed.select(*keys).distinct(), keys, "left_anti")
+    kept = Lookup(listed.select(*keys).distinct()).join(rows, keys, "left_anti")
     return kept.select(*rows.columns)
 
 
 def exclude_as_of(rows: DataFrame, listed: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Drop the rows whose key occurs in `listed` at a strictly earlier `time`."""
-    first_listed = listed.groupBy(*keys).agg(F.min(time).alias("_listed_at"))
+    first_listed = Lookup(listed.groupBy(*keys).agg(F.min(time).alias("_listed_at")))
     return (
-        salted_join(rows, first_listed, keys, "left")
+        first_listed.join(rows, keys, "left")
         .where(F.isnull("_listed_at") | (F.col("_listed_at") >= F.col(time)))
         .select(*rows.columns)
     )
 
 
 def as_of_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    values: Sequence[str],
-    cuts: Sequence[float] | None = None,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]
 ) -> DataFrame:
     """Give each left row the `values` of its key's latest right row at or before its `time`.
 
@@ -122,5 +132,7 @@ def as_of_join(
         *keys, time, F.lit(False).alias("_is_left"), F.struct(time, *values).alias("_version")
     )
     both = left.withColumn("_is_left", F.lit(True)).unionByName(versions, allowMissingColumns=True)
-    carried = running(both, keys, [time, "_is_left"], {"_version": largest("_version")}, cuts=cuts)
+    # The hash only lets slices be cut between rows of the same time.
+    ordered = checkpointed(both.withColumn("_tie", F.hash(*both.columns)))
+    carried = running(ordered, keys, [time, "_is_left", "_tie"], {"_version": largest("_version")})
     return carried.where("_is_left").select(*left.columns, *(f"_version.{name}" for name in values))

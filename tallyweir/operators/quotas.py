@@ -23,6 +23,7 @@ from tallyweir.operators.slices import SLICE, with_slice
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _STARTS = "_starts_run"
+_ENTRY = ("_entry_level", "_closed_before")
 
 
 class _Outcomes(NamedTuple):
@@ -41,9 +42,17 @@ class _Outcomes(NamedTuple):
         case = np.searchsorted(self.lowest, level, side="right") - 1
         return (level + self.weight, 0) if case < 0 else (self.level[case], self.closed[case])
 
+    def to_bytes(self) -> bytes:
+        return np.hstack(self).astype("<i8").tobytes()
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> "_Outcomes":
+        numbers = np.frombuffer(packed, "<i8")
+        return cls(numbers[0], *np.split(numbers[1:], 3))
+
 
 def _advance(levels: np.ndarray, filled: np.ndarray, quota: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return exit levels and closed groups for many entry levels; `filled` is the running weight."""
+    """Return the exit level and groups closed for each entry level, given the running weight."""
     rows = np.arange(len(filled))
     following = np.searchsorted(filled, filled + quota)
     hops = (following < len(filled)).astype(np.int64)
@@ -85,20 +94,19 @@ def _summarise(
 ) -> Iterator[pa.RecordBatch]:
     """Reduce each key's slice to one row of `_Outcomes`."""
     nothing = _Outcomes(0, *[np.empty(0, np.int64)] * 3)
-    types = [pa.int64(), *[pa.list_(pa.int64())] * 3]
 
     def as_batch(slices: list[tuple[pa.RecordBatch, _Outcomes]]) -> pa.RecordBatch:
-        labels, outcomes = zip(*slices)
-        arrays = [pa.array(values, kind) for values, kind in zip(zip(*outcomes), types)]
-        columns = [*pa.concat_batches(labels).columns, *arrays]
-        return pa.record_batch(columns, [*names, *_Outcomes._fields])
+        packed = pa.array([outcomes.to_bytes() for _, outcomes in slices])
+        return pa.concat_batches([label for label, _ in slices]).append_column("_outcomes", packed)
 
     slices = []
     for batch in batches:
         weights = batch["_weight"].to_numpy()
         for begin, end, starts in _runs(batch):
-            label, known = (batch.select(names).slice(begin, 1), nothing) if starts else slices.pop()
-            slices.append((label, _extend(known, weights[begin:end], quota)))
+            if starts:
+                slices.append((batch.select(names).slice(begin, 1), nothing))
+            label, known = slices[-1]
+            slices[-1] = label, _extend(known, weights[begin:end], quota)
         if len(slices) > 1:
             yield as_batch(slices[:-1])
             slices = slices[-1:]
@@ -110,14 +118,14 @@ def _chain(batches: Iterable[pa.RecordBatch], names: list[str]) -> Iterator[pa.R
     """Follow each key through its slices and note the level and group count at each entry."""
     level = closed = 0
     for batch in batches:
-        entries = []
-        for row in batch.select([_STARTS, *_Outcomes._fields]).to_pylist():
-            if row.pop(_STARTS):
+        entries = np.empty((2, batch.num_rows), np.int64)
+        for place, row in enumerate(batch.select([_STARTS, "_outcomes"]).to_pylist()):
+            if row[_STARTS]:
                 level = closed = 0
-            entries.append([level, closed])
-            level, more = _Outcomes(**row).enter(level)
+            entries[:, place] = level, closed
+            level, more = _Outcomes.from_bytes(row["_outcomes"]).enter(level)
             closed += more
-        yield batch.select(names).append_column("_entry", pa.array(entries, pa.list_(pa.int64())))
+        yield pa.record_batch([*batch.select(names).columns, *entries], [*names, *_ENTRY])
 
 
 def _number(
@@ -130,7 +138,7 @@ def _number(
         group_no = np.empty(len(weights), np.int64)
         for begin, end, starts in _runs(batch):
             if starts:
-                level, closed = batch["_entry"][begin].as_py()
+                level, closed = (batch[name][begin].as_py() for name in _ENTRY)
             filled = weights[begin:end].cumsum()
             following = np.searchsorted(filled, filled + quota).tolist()
             closers, row = [], np.searchsorted(filled, quota - level)
@@ -141,7 +149,7 @@ def _number(
             level = filled[-1] - filled[closers[-1]] if closers else level + filled[-1]
             closed += len(closers)
         numbered = batch.select(names).append_column("group_no", pa.array(group_no))
-        yield numbered.filter(batch["_entry"].is_null())
+        yield numbered.filter(batch[_ENTRY[0]].is_null())
 
 
 def _in_runs(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -151,12 +159,7 @@ def _in_runs(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 
 def with_quota_group(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    weight: str,
-    quota: int,
-    cuts: Sequence[float] | None = None,
+    rows: DataFrame, keys: Sequence[str], order: str, weight: str, quota: int
 ) -> DataFrame:
     """Add `group_no`, from 1 per key. The row that brings a group to `quota` is its last.
 
@@ -164,15 +167,14 @@ def with_quota_group(
     """
     piece = [*keys, SLICE]
     capped = F.least(F.col(weight).cast("bigint"), F.lit(quota))
-    sliced = with_slice(rows, order, cuts).withColumn("_weight", capped)
+    sliced = with_slice(rows, [order]).withColumn("_weight", capped)
     label = sliced.select(*piece).schema.toDDL()
-    tables = "weight BIGINT, lowest ARRAY<BIGINT>, level ARRAY<BIGINT>, closed ARRAY<BIGINT>"
 
     outcomes = _in_runs(sliced.select(*piece, order, "_weight"), piece, order).mapInArrow(
-        partial(_summarise, names=piece, quota=quota), f"{label}, {tables}"
+        partial(_summarise, names=piece, quota=quota), f"{label}, _outcomes BINARY"
     )
     entries = _in_runs(outcomes, keys, SLICE).mapInArrow(
-        partial(_chain, names=piece), f"{label}, _entry ARRAY<BIGINT>"
+        partial(_chain, names=piece), ", ".join([label, *(f"{name} BIGINT" for name in _ENTRY)])
     )
     entered = sliced.unionByName(entries.withColumn("_weight", F.lit(0)), allowMissingColumns=True)
     return _in_runs(entered, piece, order).mapInArrow(

@@ -48,10 +48,11 @@ def _events(cells: DataFrame, keys: Sequence[str], age: int, idle: int) -> DataF
 
     in_time = Window.partitionBy(*keys).orderBy("_cell")
     first, last = F.element_at("_instants", 1), F.element_at("_instants", -1)
+    gap_before, gap_after = first - F.lag(last).over(in_time), F.lead(first).over(in_time) - last
     linked = cells.withColumns(
         {
-            "_resumes": F.coalesce(first - F.lag(last).over(in_time) >= idle, F.lit(True)),
-            "_expiry": F.when(F.lead(first).over(in_time) - last < idle, None).otherwise(last + idle),
+            "_resumes": F.coalesce(gap_before >= idle, F.lit(True)),
+            "_expiry": F.when(gap_after < idle, None).otherwise(last + idle),
         }
     )
     schema = f"{linked.select(*labels).schema.toDDL()}, _opened BIGINT, _guessed BOOLEAN"

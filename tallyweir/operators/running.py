@@ -1,18 +1,24 @@
 """Running aggregates that do not put a whole key into one task."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyweir.operators.folds import Folds, as_partials, count, merge
-from tallyweir.operators.slices import SLICE, with_slice
+from tallyweir.operators.slices import SLICE, Cuts, even_cuts, with_slice
 
 _OPENING = "_opening"
 _POSITION = "_position"
 
 
-def _accumulate(partials: DataFrame, folds: Folds, frame: WindowSpec) -> DataFrame:
+def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+
+
+def _accumulate(partials: DataFrame, folds: Folds, window: WindowSpec, end: int) -> DataFrame:
+    frame = window.rowsBetween(Window.unboundedPreceding, end)
     return partials.withColumns(
         {name: item.combine(name).over(frame) for name, item in folds.items()}
     )
@@ -26,7 +32,7 @@ def running(
     *,
     inclusive: bool = True,
     earlier: DataFrame | None = None,
-    cuts: Sequence[float] | None = None,
+    cuts: Cuts | None = None,
 ) -> DataFrame:
     """Add to each row the folds over the rows of its key up to that row.
 
@@ -35,44 +41,36 @@ def running(
     front of the slice's rows, so the rows are shuffled once and nothing is joined or broadcast.
 
     Args:
-        rows: The input. It is read twice, so it should be a scan, cached or checkpointed.
+        rows: The input. It is read more than once, so it should be a scan, cached or checkpointed.
         keys: The grouping columns; null is a key like any other. May be empty.
-        order: Columns that order a key's rows without ties. The first is a number or timestamp.
+        order: Columns that order a key's rows without ties. The first is a whole number or a time.
         folds: The columns to add.
         inclusive: Whether a row counts in its own result. If not, a key's first row gets nulls.
         earlier: Results of some or all of the folds, per key, over rows that precede these.
-        cuts: Where to slice the order, if already known from `quantile_cuts`.
+        cuts: Where to slice the order, if already known from `even_cuts`.
     """
-    partials = as_partials(with_slice(rows, order[0], cuts), folds)
-    totals = merge(partials, [*keys, SLICE], folds)
+    cuts = even_cuts(rows, order) if cuts is None else cuts
+    partials = as_partials(with_slice(rows, order, cuts), folds)
+    openings = []
     if earlier is not None:
         carried = [name for name in folds if name in earlier.columns]
-        before_all = earlier.select(*keys, *carried, F.lit(-1).alias(SLICE))
-        totals = totals.unionByName(before_all, allowMissingColumns=True)
+        openings = [earlier.select(*keys, *carried, F.expr(f"{-1 if cuts else 0} AS {SLICE}"))]
+    if cuts:
+        totals = _stacked([merge(partials, [*keys, SLICE], folds), *openings])
+        by_slice = Window.partitionBy(*keys).orderBy(SLICE)
+        openings = [_accumulate(totals, folds, by_slice, end=-1).where(f"{SLICE} >= 0")]
 
-    by_slice = Window.partitionBy(*keys).orderBy(SLICE)
-    openings = (
-        _accumulate(totals, folds, by_slice.rowsBetween(Window.unboundedPreceding, -1))
-        .where(f"{SLICE} >= 0")
-        .withColumn(_OPENING, F.lit(True))
-    )
-    in_slice = (
-        Window.partitionBy(*keys, SLICE)
-        .orderBy(F.asc_nulls_last(_OPENING), *order)
-        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    )
-    opened = partials.unionByName(openings, allowMissingColumns=True)
-    return _accumulate(opened, folds, in_slice).where(f"{_OPENING} IS NULL").drop(SLICE, _OPENING)
+    flagged = [
+        part.withColumn(_OPENING, F.lit(part is not partials)) for part in (partials, *openings)
+    ]
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(F.desc(_OPENING), *order)
+    results = _accumulate(_stacked(flagged), folds, in_slice, end=0 if inclusive else -1)
+    return results.where(f"NOT {_OPENING}").drop(SLICE, _OPENING)
 
 
 def with_group_no(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    size: int,
-    name: str,
-    cuts: Sequence[float] | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, name: str
 ) -> DataFrame:
     """Cut each key's rows into consecutive groups of `size`, numbered from 1 in column `name`."""
-    numbered = running(rows, keys, order, {_POSITION: count()}, cuts=cuts)
+    numbered = running(rows, keys, order, {_POSITION: count()})
     return numbered.withColumn(name, F.expr(f"({_POSITION} - 1) DIV {size} + 1")).drop(_POSITION)

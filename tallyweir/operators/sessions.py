@@ -20,7 +20,8 @@ def sessions(
     sequential step then grows with the calendar, not with how busy a key is.
     """
     measures = {"first_time": smallest(time), "last_time": largest(time), **folds}
-    buckets = fold(rows.withColumn("_bucket", window_start(time, gap)), [*keys, "_bucket"], measures)
+    placed = rows.withColumn("_bucket", window_start(time, gap))
+    buckets = fold(placed, [*keys, "_bucket"], measures)
     in_time = Window.partitionBy(*keys).orderBy("_bucket")
     silence = micros_between(F.lag("last_time").over(in_time), "first_time")
     numbered = buckets.withColumn("_opens", silence > micros(gap)).withColumn(

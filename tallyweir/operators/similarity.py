@@ -1,4 +1,4 @@
-"""Exact similarity self-join on sets, by prefix filtering (Bayardo et al. 2007, Xiao et al. 2008)."""
+"""Exact set similarity join by prefix filtering (Bayardo et al. 2007, Xiao et al. 2008)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -7,49 +7,86 @@ rows is spread over many tasks. Where the slices are cut affects only the balanc
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
 from tallyweir.session import parallelism
 
+# Points of an order in ascending order, each with a number for its leading columns.
+Cuts = Sequence[Sequence[int]]
+
 SLICE = "_slice"
 MAX_SLICES = 4096
+# The session setting for the number of rows that is not worth splitting any further.
+ROWS_PER_SLICE = "spark.tallyweir.rowsPerSlice"
+
+_DEFAULT_ROWS_PER_SLICE = 100_000
+_SAMPLES_PER_SLICE = 16
+_MIN_SAMPLES = 512
+_AS_NUMBER = {
+    "timestamp": "unix_micros(`{}`)",
+    "date": "bigint(unix_date(`{}`))",
+    **dict.fromkeys(("boolean", "tinyint", "smallint", "int", "bigint"), "bigint(`{}`)"),
+}
+
 
-_POSITION = "_slice_position"
+def max_slices(spark: SparkSession) -> int:
+    """Return into how many pieces a hot key is split at most."""
+    return min(4 * parallelism(spark), MAX_SLICES)
 
 
-def slice_count(spark: SparkSession) -> int:
-    """Return into how many pieces a hot key is split."""
-    return min(2 * parallelism(spark), MAX_SLICES)
+def rows_per_slice(spark: SparkSession) -> int:
+    """Return the value of `ROWS_PER_SLICE`."""
+    return int(spark.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
 
 
-def _position(rows: DataFrame, column: str) -> Column:
-    """Map a number or timestamp to a double in a way that never reverses the order."""
-    is_time = isinstance(rows.schema[column].dataType, TimestampType)
-    return (F.unix_micros(column) if is_time else F.col(column)).cast("double")
+def order_numbers(rows: DataFrame, order: Sequence[str]) -> list[str]:
+    """Return SQL that turns the leading whole-number and time columns of `order` into numbers."""
+    types, numbers = dict(rows.dtypes), []
+    for name in order:
+        if types[name] not in _AS_NUMBER:
+            break
+        numbers.append(_AS_NUMBER[types[name]].format(name))
+    if not numbers:
+        raise TypeError(f"an order must start with a whole number or a time, unlike {order}")
+    return numbers
 
 
-def quantile_cuts(rows: DataFrame, column: str, slices: int | None = None) -> list[float]:
-    """Return the ascending values of `column` that cut `rows` into `slices` even ranges.
+def even_cuts(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> Cuts:
+    """Return the points that cut `rows` into `slices` even ranges, by default as many as needed.
 
-    This runs a job that reads only that column. Cuts taken from raw lines also serve the parsed
-    rows, which saves parsing them once more.
+    This runs one job, which counts the rows and draws a sample of fixed size. Cuts taken from raw
+    lines also serve the parsed rows, which saves parsing them once more.
     """
-    slices = slices or slice_count(rows.sparkSession)
-    shares = [number / slices for number in range(1, slices)]
-    if not shares:
-        return []
-    positions = rows.select(_position(rows, column).alias(_POSITION))
-    return sorted(set(positions.approxQuantile(_POSITION, shares, min(0.25 / slices, 0.01))))
+    spark, numbers = rows.sparkSession, order_numbers(rows, order)
+    most = slices or max_slices(spark)
+    lots = max(_SAMPLES_PER_SLICE * most, _MIN_SAMPLES)
+    drawn = (
+        rows.dropna(subset=list(order[: len(numbers)]))
+        .selectExpr("*", f"monotonically_increasing_id() % {lots} AS _lot", "rand(0) AS _ticket")
+        .groupBy("_lot")
+        .agg(F.expr("count(*)"), *(F.expr(f"min_by({number}, _ticket)") for number in numbers))
+        .collect()
+    )
+    sample = sorted(row[2:] for row in drawn)
+    slices = slices or min(math.ceil(sum(row[1] for row in drawn) / rows_per_slice(spark)), most)
+    return sorted({sample[len(sample) * cut // slices] for cut in range(1, slices) if sample})
 
 
-def with_slice(rows: DataFrame, column: str, cuts: Sequence[float] | None = None) -> DataFrame:
-    """Add `SLICE`: the number of cuts at or below the row's `column`, which must not be null."""
-    cuts = quantile_cuts(rows, column) if cuts is None else cuts
+def with_slice(rows: DataFrame, order: Sequence[str], cuts: Cuts | None = None) -> DataFrame:
+    """Add `SLICE`: the number of cuts at or before the row, found by binary search."""
+    cuts = even_cuts(rows, order) if cuts is None else cuts
+    sliced = rows.withColumn(SLICE, F.lit(0))
     if not cuts:
-        return rows.withColumn(SLICE, F.lit(0))
-    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=_POSITION, outputCol=SLICE)
-    sliced = ranges.transform(rows.withColumn(_POSITION, _position(rows, column)))
-    return sliced.select(*rows.columns, F.col(SLICE).cast("int"))
+        return sliced
+
+    def point(numbers: Sequence[str]) -> str:
+        return numbers[0] if len(numbers) == 1 else f"array({', '.join(numbers)})"
+
+    own = point(order_numbers(rows, order)[: len(cuts[0])])
+    table = ", ".join(point([f"{number}L" for number in cut]) for cut in cuts)
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = f"{SLICE} + {2**bit}"
+        is_reached = f"get(array({table}), {further} - 1) <= {own}"
+        sliced = sliced.withColumn(SLICE, F.expr(f"if({is_reached}, {further}, {SLICE})"))
+    return sliced

@@ -29,7 +29,7 @@ def trailing(
     and each bucket is its own window partition. Rows of the same instant are aggregated first;
     slices of the unique column `spread_by` keep a crowded instant apart when joining them back.
     """
-    sliced = with_slice(rows, spread_by)
+    sliced = with_slice(rows, [spread_by])
     instant = [*keys, time, SLICE]
     own_bucket = window_start(time, span)
     placed = fold(sliced, instant, folds).select(

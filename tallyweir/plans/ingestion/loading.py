@@ -1,4 +1,4 @@
-"""Raw lines loaded into typed tables. Every line ends in `records` or, with a reason, `quarantine`."""
+"""Raw lines loaded into typed tables. Each ends in `records` or, with a reason, `quarantine`."""
 
 from datetime import timedelta
 from functools import partial, reduce
@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyweir.plans.staff.roster import STAFF_TABLES
+from tallyweir.session import run_together
 from tallyweir.sinks.loads import RECORDS, load, read_outcome, validated
 from tallyweir.sources.delimited import Layout
 from tallyweir.sources.layouts import EMPLOYEE, LAYOUTS, PURCHASE, TRADE
@@ -58,8 +60,8 @@ def ingest_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every roster and resignation line after loading each feed into its own table."""
-    employees = _load_table(spark, data_dir, "employee_lines")
-    resignations = _load_table(spark, data_dir, "resignation_lines")
+    loads = [partial(_load_table, spark, data_dir, name) for name in STAFF_TABLES]
+    employees, resignations = run_together(spark, loads)
     return employees.union(resignations).select("feed", "seq", "status", *EMPLOYEE.names)
 
 
@@ -83,4 +85,5 @@ def ingest_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
         table = spark.read.schema(valid.schema).parquet(f"{output}/{RECORDS}")
         return table.selectExpr(f"'{name}' AS feed", *columns)
 
-    return reduce(DataFrame.union, map(loaded, _SIMPLE_FEEDS))
+    tables = run_together(spark, [partial(loaded, name) for name in _SIMPLE_FEEDS])
+    return reduce(DataFrame.union, tables)

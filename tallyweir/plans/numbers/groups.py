@@ -39,7 +39,8 @@ def _folded(reducer: Reducer) -> Column:
 
 
 def _span() -> list[Column]:
-    return [F.expr("members[0].seq AS first_seq"), F.expr("element_at(members, -1).seq AS last_seq")]
+    ends = {"first_seq": 1, "last_seq": -1}
+    return [F.element_at("members.seq", place).alias(name) for name, place in ends.items()]
 
 
 def _total() -> Column:
@@ -121,15 +122,19 @@ def start_group_sums_with_timeout(
     return start_ordered(spark, feed, KEYED_NUMBER, BY_ARRIVAL, output, step, every)
 
 
-def resumable_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sums of ten in the text folder of a job that was stopped halfway and restarted."""
+def count_batch_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sum of every ten consecutive values of each key, and the line that completed it."""
     output = replay(spark, data_dir, start_group_sums, "keyed_number_lines", by="seq")
-    return read_csv_log(spark, f"{output}/lines", _SUM_LINE)
+    return read_csv_log(spark, f"{output}/lines", _SUM_LINE).drop("first_seq")
 
 
-def count_batch_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sum of every ten consecutive values of each key, and the line that completed it."""
-    return resumable_count_batch(spark, data_dir).drop("first_seq")
+def resumable_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sums of ten in the text folder of a job that was stopped halfway and restarted.
+
+    Unfinished groups survive the stop in the job's state, and a failed run is retried three times.
+    """
+    output = replay(spark, data_dir, start_group_sums, "keyed_number_lines", by="seq", deliveries=2)
+    return read_csv_log(spark, f"{output}/lines", _SUM_LINE)
 
 
 def count_batch_list(spark: SparkSession, data_dir: str) -> DataFrame:

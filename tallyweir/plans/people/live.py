@@ -1,21 +1,48 @@
 """Persons matched to locations while both stream in, by how close together they arrive.
 
-Locations are the busy side: `salts` is the number of tasks that share one id's locations.
+The locations of each of the `hot_ids` are shared among many tasks even within one window. The
+list affects only the speed, but must not change while a job's checkpoint is in use.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyweir.functions.clock import window_start
 from tallyweir.functions.text import tuple_text
+from tallyweir.operators.slices import rows_per_slice
 from tallyweir.plans.people.matching import JOIN_WINDOW, PEOPLE_TABLES, PERSON_ID
 from tallyweir.sinks.logs import read_log
-from tallyweir.sources.layouts import LOCATION, PERSON
+from tallyweir.sources.layouts import LOCATION, PERSON, read_records
 from tallyweir.streaming.batches import Batch
-from tallyweir.streaming.native import NativeJob, interval_join, window_join
+from tallyweir.streaming.joins import interval_join, window_join
+from tallyweir.streaming.native import NativeJob
 from tallyweir.streaming.runs import replay
 
+HOT_ID_SALTS = 64
+
+
+def crowded_ids(
+    locations: DataFrame, size: timedelta = JOIN_WINDOW, limit: int = 1000
+) -> list[int]:
+    """Return the ids, at most `limit`, with more past locations in a window than suit one task."""
+    crowded = (
+        locations.groupBy(*PERSON_ID, window_start("arrived_at", size))
+        .count()
+        .where(F.col("count") > rows_per_slice(locations.sparkSession))
+        .groupBy(*PERSON_ID)
+        .agg(F.max("count").alias("peak"))
+    )
+    return [row.person_id for row in crowded.orderBy(F.desc("peak")).take(limit)]
+
+
+def _salts(hot_ids: Sequence[int]) -> Column:
+    return F.when(F.col("person_id").isin(list(hot_ids)), HOT_ID_SALTS).otherwise(1)
+
 
 def _publish_pairs(batch: Batch) -> None:
     fields = [*PERSON_ID, "person_name", "place"]
@@ -30,13 +57,14 @@ def start_window_matches(
     locations: str,
     output: str,
     size: timedelta = JOIN_WINDOW,
-    salts: int = 4,
+    hot_ids: Sequence[int] = (),
     every: timedelta | None = None,
 ) -> list[StreamingQuery]:
-    """Append to `pairs`, and as text to `lines`, the rows of one id that share an arrival window."""
+    """Append to `pairs`, and as text to `lines`, the rows of one id that share a window."""
     job = NativeJob(spark, output, every)
     sides = job.timed_records(locations, LOCATION), job.timed_records(persons, PERSON)
-    return job.each_batch(window_join(*sides, PERSON_ID, "arrived_at", size, salts), _publish_pairs)
+    pairs = window_join(*sides, PERSON_ID, "arrived_at", size, _salts(hot_ids))
+    return job.each_batch(pairs, _publish_pairs)
 
 
 def start_interval_matches(
@@ -44,11 +72,11 @@ def start_interval_matches(
     persons: str,
     locations: str,
     output: str,
-    reach: timedelta = JOIN_WINDOW,
-    salts: int = 4,
+    span: timedelta = JOIN_WINDOW,
+    hot_ids: Sequence[int] = (),
     every: timedelta | None = None,
 ) -> list[StreamingQuery]:
-    """Append to `matches` each location with the persons of its id that arrive within `reach`.
+    """Append to `matches` each location with the persons of its id that arrive within `span`.
 
     A location without one is appended alone, once none can come. Redelivered rows count once.
     """
@@ -57,19 +85,23 @@ def start_interval_matches(
         job.timed_records(feed, layout).dropDuplicates(["seq", "arrived_at"])
         for feed, layout in ((locations, LOCATION), (persons, PERSON))
     ]
-    matches = interval_join(*sides, PERSON_ID, "arrived_at", reach, salts).selectExpr(
-        "busy.seq AS location_seq", "quiet.seq AS person_seq", "busy.person_id", "person_name", "place"
-    )
-    return job.append("matches", matches)
+    matches = interval_join(*sides, PERSON_ID, "arrived_at", span, _salts(hot_ids))
+    ids = ["busy.seq AS location_seq", "quiet.seq AS person_seq", "busy.person_id"]
+    return job.append("matches", matches.selectExpr(*ids, "person_name", "place"))
+
+
+def _replay_people(
+    spark: SparkSession, data_dir: str, job: Callable[..., list[StreamingQuery]]
+) -> str:
+    hot_ids = crowded_ids(read_records(spark, data_dir, "location_lines"))
+    return replay(spark, data_dir, partial(job, hot_ids=hot_ids), *PEOPLE_TABLES, by="arrived_at")
 
 
 def person_location_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persons and locations of one id that arrived in the same 100-second window."""
-    output = replay(spark, data_dir, start_window_matches, *PEOPLE_TABLES, by="arrived_at")
-    return read_log(spark, f"{output}/pairs")
+    return read_log(spark, f"{_replay_people(spark, data_dir, start_window_matches)}/pairs")
 
 
 def stream_person_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location with the persons that arrived within 100 seconds of it, or alone."""
-    output = replay(spark, data_dir, start_interval_matches, *PEOPLE_TABLES, by="arrived_at")
-    return spark.read.parquet(f"{output}/matches")
+    return spark.read.parquet(f"{_replay_people(spark, data_dir, start_interval_matches)}/matches")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import SECOND, window_start
+from tallyweir.operators.histories import history
 from tallyweir.operators.joins import as_of_join, salted_join
-from tallyweir.operators.slices import quantile_cuts
 from tallyweir.sources.layouts import read_records
-from tallyweir.sources.tables import read_table
+from tallyweir.storage import checkpointed
 
 PERSON_ID = ["person_id"]
 PEOPLE_TABLES = ("person_lines", "location_lines")
@@ -50,13 +50,11 @@ def reconciliation(
     )
 
 
-def with_name_at_arrival(
-    persons: DataFrame, locations: DataFrame, cuts: list[float] | None = None
-) -> DataFrame:
+def with_name_at_arrival(persons: DataFrame, locations: DataFrame) -> DataFrame:
     """Give each distinct location the latest name of its person that had arrived by then."""
     names = persons.withColumnRenamed("seq", "person_seq")
     named = as_of_join(
-        locations.distinct(), names, PERSON_ID, "arrived_at", ["person_seq", "person_name"], cuts
+        locations.distinct(), names, PERSON_ID, "arrived_at", ["person_seq", "person_name"]
     )
     return named.select("seq", *PERSON_ID, "place", "arrived_at", "person_name", "person_seq")
 
@@ -77,6 +75,11 @@ def person_location_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
 
 def location_names_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location report with the name that its person had when it arrived."""
-    persons, locations = (read_table(spark, data_dir, name) for name in PEOPLE_TABLES)
-    cuts = quantile_cuts(persons.union(locations), "arrived_at")
-    return with_name_at_arrival(*_read_people(spark, data_dir), cuts)
+    return with_name_at_arrival(*_read_people(spark, data_dir))
+
+
+def person_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's consecutive reports from one place, collapsed into stays."""
+    reports = checkpointed(read_records(spark, data_dir, "location_lines").distinct())
+    stays = history(reports, PERSON_ID, ["place"], "seq", "arrived_at")
+    return stays.toDF(*PERSON_ID, "stay_no", "place", "arrived_at", "left_at", "n_reports")

@@ -1,17 +1,19 @@
-"""Purchases handed on in chunks, for a consumer that takes a limited number at a time."""
+"""Purchases handed on in chunks of a set size."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyweir.sinks.chunks import Sender, in_chunks, send_chunks
+from tallyweir.sinks.logs import read_log
 from tallyweir.sources.layouts import PURCHASE
-from tallyweir.streaming.batches import Batch
-from tallyweir.streaming.ordered import BY_SEQ, start_ordered
+from tallyweir.streaming.ordered import BY_SEQ, OrderedBatch, start_ordered
 from tallyweir.streaming.runs import replay
 
-_RECORD = "seq BIGINT, product STRING, amount INT"
+# How many chunks a writer gets to fill, which also bounds the share of partly filled ones.
+_CHUNKS_PER_WRITER = 200
 
 
 def start_chunked_delivery(
@@ -19,34 +21,28 @@ def start_chunked_delivery(
     feed: str,
     output: str,
     chunk_size: int = 100,
+    send: Sender | None = None,
     every: timedelta | None = None,
 ) -> list[StreamingQuery]:
-    """Deliver each purchase's product and amount to `chunks`, one JSON Lines file per chunk.
+    """Deliver each purchase's product and amount to `chunks`, exactly once, a chunk per row.
 
-    At the end of a micro-batch each writer also delivers its partly filled chunk, so there is
-    never a buffer that a restart could lose.
+    With `send`, the chunks also go to another system, at least once. At the end of a micro-batch
+    each writer delivers its partly filled chunk too, so a restart has no buffer to lose.
     """
-    if chunk_size < 1:
-        raise ValueError("a chunk holds at least one record")
 
-    def step(batch: Batch) -> None:
-        writers = spark.sparkContext.defaultParallelism
-        records = batch.rows.select("seq", "product", "amount").repartition(writers, "seq")
-        # The chunks are partitioned by writer because Spark otherwise leaves a file, which would
-        # be an empty chunk, for a first writer that has no records.
-        chunks = records.withColumn("writer", F.spark_partition_id()).write.partitionBy("writer")
-        batch.append_with("chunks", chunks.option("maxRecordsPerFile", chunk_size).json)
+    def step(batch: OrderedBatch) -> None:
+        writers = batch.size // (_CHUNKS_PER_WRITER * chunk_size) + 1
+        records = batch.rows.select("seq", "product", "amount")
+        chunks = in_chunks(records, "seq", chunk_size, writers)
+        if send is not None:
+            batch.on_commit(partial(send_chunks, batch.cached(chunks), send))
+        batch.append("chunks", chunks)
 
     return start_ordered(spark, feed, PURCHASE, BY_SEQ, output, step, every)
 
 
-def read_chunks(spark: SparkSession, output: str) -> DataFrame:
-    """Read the delivered records, each with the name and size of its chunk."""
-    files = spark.read.schema(_RECORD).option("recursiveFileLookup", True).json(f"{output}/chunks")
-    named = files.withColumn("chunk_id", F.col("_metadata.file_name"))
-    return named.withColumn("chunk_size", F.count("*").over(Window.partitionBy("chunk_id")).cast("int"))
-
-
 def buffered_sink_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase as delivered in chunks of 100 by a job that was restarted on the way."""
-    return read_chunks(spark, replay(spark, data_dir, start_chunked_delivery, "purchase_lines", by="seq"))
+    output = replay(spark, data_dir, start_chunked_delivery, "purchase_lines", by="seq")
+    chunks = read_log(spark, f"{output}/chunks")
+    return chunks.selectExpr("inline(records)", "chunk_id", "size(records) AS chunk_size")

@@ -71,7 +71,9 @@ def start_category_ranking(
 
 def labelled_update_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current Sum and Minimum of each month, as a reader of the update log finds them."""
-    output = replay(spark, data_dir, start_labelled_updates, "purchase_lines", by="seq", deliveries=3)
+    output = replay(
+        spark, data_dir, start_labelled_updates, "purchase_lines", by="seq", deliveries=3
+    )
     return read_latest(spark, f"{output}/updates", ["label", *MONTH])
 
 

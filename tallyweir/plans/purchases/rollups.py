@@ -25,7 +25,7 @@ PROFIT_PER_MONTH_SQL = f"""
 """
 
 _SOURCE_LAYOUT = Layout(
-    [Field("date"), Field("month_name"), Field("category"), Field("product"), Field("profit", int32)],
+    [*map(Field, ["date", "month_name", "category", "product"]), Field("profit", int32)],
     allow_extra=False,
 )
 
@@ -37,7 +37,7 @@ def write_sql_rollup(
     category: str = FEATURED_CATEGORY,
     sql: str = PROFIT_PER_MONTH_SQL,
 ) -> DataFrame:
-    """Run `sql` over the CSV files in `source`, write its rows in order as text, and return them."""
+    """Run `sql` over the CSV files in `source`; write its rows in order as text and return them."""
     declare_source_table(spark, SOURCE_TABLE, source, _SOURCE_LAYOUT)
     result = checkpointed(spark.sql(sql, args={"category": category}))
     result.select(tuple_text(*result.columns)).write.text(output)

@@ -1,6 +1,7 @@
 """A month's figures so far, after each purchase or each few. The month is the one booked."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.operators.folds import Folds, count, largest, smallest, total
 from tallyweir.operators.running import running
-from tallyweir.operators.slices import quantile_cuts
+from tallyweir.operators.slices import even_cuts
+from tallyweir.session import run_together
 from tallyweir.sinks.loads import validated
 from tallyweir.sinks.logs import read_log
 from tallyweir.sources.layouts import PURCHASE
@@ -45,7 +47,7 @@ def average() -> Column:
 def _running_from_file(spark: SparkSession, source: str, output: str, folds: Folds) -> DataFrame:
     lines = spark.read.schema(LINE_COLUMNS).parquet(source)
     purchases = validated(lines, PURCHASE, output)
-    return running(purchases, MONTH, ["seq"], folds, cuts=quantile_cuts(lines, "seq"))
+    return running(purchases, MONTH, ["seq"], folds, cuts=even_cuts(lines, ["seq"]))
 
 
 def publish_rolling_aggregates(spark: SparkSession, source: str, output: str) -> None:
@@ -54,17 +56,17 @@ def publish_rolling_aggregates(spark: SparkSession, source: str, output: str) ->
     `aggregates` gets one wide row per purchase. `updates` gets the same under four labels: Sum
     and Minimum with the month's first purchase, Min By and Max By with the winning one.
     """
-    rolling = _running_from_file(spark, source, output, _ROLLING).selectExpr(
-        "seq", *MONTH, *AMOUNTS, *(f"{name}.purchase AS {name}" for name in ("first", "low", "high"))
-    )
+    so_far = _running_from_file(spark, source, output, _ROLLING)
+    purchases = [f"{name}.purchase AS {name}" for name in ("first", "low", "high")]
+    rolling = so_far.selectExpr("seq", *MONTH, *AMOUNTS, *purchases)
     rolling.write.parquet(f"{output}/aggregates")
-    labelled = ", ".join(
-        f"struct('{label}' AS label, bigint({value}) AS value, {purchase} AS purchase)"
-        for label, (value, purchase) in _LABELS.items()
-    )
     written = spark.read.schema(rolling.schema).parquet(f"{output}/aggregates")
-    updates = written.selectExpr("seq", *MONTH, f"inline(array({labelled}))")
-    updates.write.partitionBy("label").parquet(f"{output}/updates")
+
+    def publish(label: str, value: str, purchase: str) -> None:
+        columns = ["seq", *MONTH, f"bigint({value}) AS value", f"{purchase} AS purchase"]
+        written.selectExpr(*columns).write.parquet(f"{output}/updates/label={label}")
+
+    run_together(spark, [partial(publish, label, *parts) for label, parts in _LABELS.items()])
 
 
 def publish_running_averages(spark: SparkSession, source: str, output: str) -> None:

@@ -41,8 +41,8 @@ def start_purchase_sessions(
     """Append each burst of a month's purchases to `sessions` once a pause over `gap` ends it."""
     job = NativeJob(spark, output, every)
     bursts = session_windows(job.timed_records(feed, PURCHASE), MONTH, "arrived_at", AMOUNTS, gap)
-    named = bursts.withColumnsRenamed({"window_start": "session_start", "window_end": "session_end"})
-    return job.append("sessions", named.select("*", average()))
+    bounds = {"window_start": "session_start", "window_end": "session_end"}
+    return job.append("sessions", bursts.withColumnsRenamed(bounds).select("*", average()))
 
 
 def start_live_clock_windows(

@@ -143,7 +143,9 @@ def department_headcount_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 def employee_roster_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster table after all deliveries of both feeds have been merged into it."""
-    output = replay(spark, data_dir, start_roster_merge, *STAFF_TABLES, by="arrived_at", deliveries=3)
+    output = replay(
+        spark, data_dir, start_roster_merge, *STAFF_TABLES, by="arrived_at", deliveries=3
+    )
     return read_roster(spark, output)
 
 

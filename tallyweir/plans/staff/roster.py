@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.operators.folds import count, largest
-from tallyweir.operators.joins import exclude
-from tallyweir.operators.running import running
-from tallyweir.operators.slices import quantile_cuts
+from tallyweir.operators.histories import history
+from tallyweir.operators.joins import exclude, exclude_as_of
 from tallyweir.sources.layouts import EMPLOYEE, read_records
-from tallyweir.storage import checkpointed
 
 EMPLOYEE_ID = ["employee_id"]
 DEPARTMENT = ["department_id"]
@@ -34,41 +31,8 @@ def attrition(employees: DataFrame, resignations: DataFrame) -> DataFrame:
 
 
 def change_history(employees: DataFrame) -> DataFrame:
-    """Return each employee's successive designations and departments, with their validity.
-
-    Two running scans stand in for `lag` and `lead`, so that one id with very many lines is still
-    split. The first finds the lines that open a version. In the second, each version is completed
-    by the boundary after it: the next opening line, or a mark behind the employee's last line.
-    """
-    cuts = quantile_cuts(employees, "seq")
-    lines = employees.selectExpr(
-        *EMPLOYEE_ID, "seq", "arrived_at", "struct(designation, department_id) AS post"
-    )
-    behind = {"lines_before": count(), "previous": largest("struct(seq, post)")}
-    openings = (
-        running(lines, EMPLOYEE_ID, ["seq"], behind, inclusive=False, cuts=cuts)
-        .where("post IS DISTINCT FROM previous.post")
-        .fillna(0, "lines_before")
-        .drop("previous")
-    )
-    ends = lines.groupBy(*EMPLOYEE_ID).agg(
-        F.max("seq").alias("seq"), F.count("*").alias("lines_before")
-    )
-    boundaries = checkpointed(openings.unionByName(ends, allowMissingColumns=True))
-
-    opened = {"version_no": count(), "opening": largest("struct(lines_before, arrived_at, post)")}
-    return (
-        running(boundaries, EMPLOYEE_ID, ["seq", "lines_before"], opened, inclusive=False, cuts=cuts)
-        .where("version_no IS NOT NULL")
-        .selectExpr(
-            *EMPLOYEE_ID,
-            "version_no",
-            "opening.post.*",
-            "opening.arrived_at AS valid_from",
-            "arrived_at AS valid_to",
-            "lines_before - opening.lines_before AS n_lines",
-        )
-    )
+    """Return each employee's successive designations and departments, with their validity."""
+    return history(employees, EMPLOYEE_ID, ["designation", *DEPARTMENT], "seq", "arrived_at")
 
 
 def read_staff(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -81,6 +45,12 @@ def active_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return exclude(*read_staff(spark, data_dir), EMPLOYEE_ID).select("seq", *EMPLOYEE.names)
 
 
+def employees_before_resignation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster rows that arrived no later than the first resignation of their id, if any."""
+    kept = exclude_as_of(*read_staff(spark, data_dir), EMPLOYEE_ID, "arrived_at")
+    return kept.select("seq", "arrived_at", *EMPLOYEE.names)
+
+
 def department_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department, the headcount in rows and in people, and the share who resigned."""
     return attrition(*read_staff(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyweir.functions.clock import MINUTE
 from tallyweir.functions.text import folder_name
 from tallyweir.operators.folds import count, fold, largest, smallest, total
-from tallyweir.operators.joins import salted_join
+from tallyweir.operators.joins import Lookup
 from tallyweir.operators.rollover import periods, with_period
 from tallyweir.operators.running import running
 from tallyweir.sinks.logs import read_log
@@ -22,7 +22,7 @@ from tallyweir.streaming.ordered import BY_ARRIVAL, OrderedBatch, start_ordered
 from tallyweir.streaming.runs import replay
 
 _CHANNEL = ["channel"]
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def _file_writer(lines: DataFrame, order: list[str]) -> DataFrameWriter:
@@ -49,8 +49,10 @@ def write_channel_files(lines: DataFrame, output: str, lines_per_file: int = 20_
     opens_file = F.expr(f"(line_no - 1) % {lines_per_file} = 0")
     # Readers drop a byte order mark at the start of a file, so text that starts with one gets two.
     guard = F.when(opens_file & text.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
-    numbered = running(lines, _CHANNEL, ["seq"], {"line_no": count()}).withColumns(
-        {"file_no": F.expr(f"(line_no - 1) DIV {lines_per_file} + 1"), "line": F.concat(guard, text)}
+    numbered = (
+        running(lines, _CHANNEL, ["seq"], {"line_no": count()})
+        .withColumn("file_no", F.expr(f"(line_no - 1) DIV {lines_per_file} + 1"))
+        .withColumn("line", F.concat(guard, text))
     )
     _file_writer(numbered, ["seq"]).text(f"{output}/files")
     channels = lines.select(*_CHANNEL).distinct().withColumn("series", folder_name("channel"))
@@ -62,7 +64,7 @@ def read_channel_files(spark: SparkSession, output: str) -> DataFrame:
     series = F.regexp_extract("file", "series=([^/]+)/file_no=[0-9]+/[^/]+$", 1)
     lines = read_numbered_lines(spark, f"{output}/files", series)
     channels = spark.read.schema("channel STRING, series STRING").parquet(f"{output}/channels")
-    return salted_join(lines, channels, ["series"]).select(*_CHANNEL, "line_no", "line")
+    return Lookup(channels).join(lines, ["series"]).select(*_CHANNEL, "line_no", "line")
 
 
 def _finished_lines(batch: OrderedBatch, max_age: timedelta, max_idle: timedelta) -> DataFrame:
@@ -105,9 +107,8 @@ def start_rolling_archive(
     def step(batch: OrderedBatch) -> None:
         finished = _finished_lines(batch, max_age, max_idle)
         batch.append_with("files", _file_writer(finished, batch.order).text)
-        entries = fold(finished, [*_CHANNEL, "file_no"], contents).selectExpr(
-            *_CHANNEL, "file_no", "first.seq AS first_seq", "last.seq AS last_seq", "n_lines", "n_bytes"
-        )
+        file, ends = [*_CHANNEL, "file_no"], ["first.seq AS first_seq", "last.seq AS last_seq"]
+        entries = fold(finished, file, contents).selectExpr(*file, *ends, "n_lines", "n_bytes")
         batch.append("catalogue", entries)
 
     return start_ordered(spark, feed, TEXT, BY_ARRIVAL, output, step, every)

@@ -11,7 +11,7 @@ from tallyweir.functions.text import words
 from tallyweir.operators.folds import count
 from tallyweir.operators.ranking import top_per_group
 from tallyweir.operators.running import running
-from tallyweir.operators.slices import quantile_cuts
+from tallyweir.operators.slices import even_cuts
 from tallyweir.sinks.logs import read_latest, read_log
 from tallyweir.sinks.versions import read_snapshot
 from tallyweir.sources.layouts import TEXT
@@ -31,7 +31,7 @@ def running_counts(lines: DataFrame) -> DataFrame:
     occurrences = lines.select("seq", F.posexplode(words("line"))).selectExpr(
         "seq", "pos + 1 AS pos", "col AS word"
     )
-    cuts = quantile_cuts(lines, "seq")
+    cuts = even_cuts(lines, ["seq"])
     return running(occurrences, ["word"], ["seq", "pos"], {"running_count": count()}, cuts=cuts)
 
 

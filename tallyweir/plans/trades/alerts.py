@@ -1,5 +1,6 @@
 """Alerts on large moves of a stock's highest price from one window to the next."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.changes import exceeds, percent_change
 from tallyweir.functions.clock import MINUTE, iso_text, micros
-from tallyweir.operators.folds import Folds, count, fold, largest
+from tallyweir.operators.folds import Folds, at_smallest, count, fold, largest, smallest
+from tallyweir.operators.joins import Lookup
 from tallyweir.operators.ranking import top_per_group
 from tallyweir.operators.running import running
 from tallyweir.operators.windows import in_windows
@@ -19,6 +21,7 @@ ALERT_WINDOW = 5 * MINUTE
 THRESHOLD_PCT = 5.0
 
 HIGHEST = {"curr_max": largest("price")}
+OPENING = {"first_seq": smallest("seq"), "first_price": at_smallest("price", by="first_seq")}
 # Inverting `seq` lets the earliest trade win among equal prices.
 PEAK = {"peak": largest("struct(price, ~seq AS earliness, ts)")}
 
@@ -41,19 +44,21 @@ def alert_line() -> Column:
     return F.format_string(template, *numbers, iso_text("peak_ts"))
 
 
-def alerts_against(
-    windowed: DataFrame, openings: DataFrame, threshold: float, cuts: list[float] | None = None
-) -> DataFrame:
-    """Return the trades at which their window's highest price so far is too far from `prev_max`.
+def can_alert(threshold: float) -> Column:
+    """Tell whether any trade of a window with the `OPENING` folds and `prev_max` can alert.
 
-    `openings` gives each window its `prev_max` and, if it already had trades, its `peak`.
+    The running maximum climbs from the first price to the highest, so it is out of bounds at some
+    trade only if one of these two is. That rules out most windows before their trades are ordered.
     """
-    folds = {**PEAK, "prev_max": largest("double(NULL)")}
+    at_start, at_end = (percent_change(name, "prev_max") for name in ("first_price", "curr_max"))
+    return exceeds(at_start, threshold) | exceeds(at_end, threshold)
+
+
+def alerting_trades(trades: DataFrame, threshold: float) -> DataFrame:
+    """Keep the trades whose running `peak` is too far from `prev_max`."""
+    columns = ["seq", *STOCK_WINDOW, "peak.ts AS peak_ts", "prev_max", "peak.price AS curr_max"]
     return (
-        running(windowed, STOCK_WINDOW, ["seq"], folds, earlier=openings, cuts=cuts)
-        .selectExpr(
-            "seq", *STOCK_WINDOW, "peak.ts AS peak_ts", "prev_max", "peak.price AS curr_max"
-        )
+        trades.selectExpr(*columns)
         .withColumn("change_pct", percent_change("curr_max", "prev_max"))
         .where(exceeds("change_pct", threshold))
     )
@@ -63,8 +68,10 @@ def alerts_per_trade(
     trades: DataFrame, size: timedelta = ALERT_WINDOW, threshold: float = THRESHOLD_PCT
 ) -> DataFrame:
     """Test after every trade. Alerts repeat, and a low opening alerts even if it is made up."""
-    openings = price_moves(trades, size).select(*STOCK_WINDOW, "prev_max")
-    return alerts_against(in_windows(trades, "ts", size), openings, threshold)
+    suspects = price_moves(trades, size, OPENING).where(can_alert(threshold))
+    baselines = Lookup(suspects.select(*STOCK_WINDOW, "prev_max"))
+    candidates = checkpointed(baselines.join(in_windows(trades, "ts", size), STOCK_WINDOW))
+    return alerting_trades(running(candidates, STOCK_WINDOW, ["seq"], PEAK), threshold)
 
 
 def alerts_per_window(
@@ -129,6 +136,23 @@ def follow_through(
     )
 
 
+def threshold_backtest(
+    trades: DataFrame, thresholds: Sequence[float] = (1.0, 2.0, 5.0, 10.0, 20.0)
+) -> DataFrame:
+    """Count per stock and threshold the alerts, and those that kept half of their move."""
+    return (
+        follow_through(trades, threshold=min(thresholds))
+        .withColumn("threshold_pct", F.explode(F.lit([float(limit) for limit in thresholds])))
+        .where("abs(change_pct) > threshold_pct")
+        .groupBy("stock", "threshold_pct")
+        .agg(
+            F.expr("count(*) AS n_alerts"),
+            F.expr("count(lasting_pct) AS n_followed"),
+            F.expr("count_if(lasting_pct / change_pct >= 0.5) AS n_lasting"),
+        )
+    )
+
+
 def biggest_moves(trades: DataFrame, size: timedelta = ALERT_WINDOW, limit: int = 10) -> DataFrame:
     """Rank the stocks of each window by the size of their move."""
     moves = price_moves(trades, size).where("change_pct IS NOT NULL")
@@ -158,6 +182,11 @@ def alert_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_through(read_plausible_trades(spark, data_dir))
 
 
+def alert_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many alerts, and how many lasting ones, other thresholds would have raised."""
+    return threshold_backtest(read_plausible_trades(spark, data_dir))
+
+
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stocks whose highest price moved most in each 5-minute window."""
     return biggest_moves(read_plausible_trades(spark, data_dir))

@@ -1,8 +1,7 @@
 """Groups of stocks that trade alike, so that alert thresholds can be set per group."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from tallyweir.functions.clock import MINUTE
 from tallyweir.operators.folds import count, total
 from tallyweir.plans.trades.alerts import price_moves
 from tallyweir.plans.trades.history import read_plausible_trades
+from tallyweir.session import run_together
 from tallyweir.storage import checkpointed
 
 TRAITS = ["activity", "trade_size", "volatility"]
@@ -49,16 +49,12 @@ def _standardised(traits: DataFrame) -> DataFrame:
 
 def _best_k_means(points: DataFrame, clusters: int, starts: int) -> KMeansModel:
     """Keep the tightest of several fits, since k-means can settle in a poor local optimum."""
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id").fit(points)
-
-    with ThreadPoolExecutor(starts) as pool:
-        fits = [
-            pool.submit(inheritable_thread_target(points.sparkSession)(fit), seed)
-            for seed in range(starts)
-        ]
-    return min((future.result() for future in fits), key=lambda model: model.summary.trainingCost)
+    learners = [
+        KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id")
+        for seed in range(starts)
+    ]
+    models = run_together(points.sparkSession, [partial(one.fit, points) for one in learners])
+    return min(models, key=lambda model: model.summary.trainingCost)
 
 
 def cluster_stocks(trades: DataFrame, clusters: int = 4, starts: int = 8) -> DataFrame:

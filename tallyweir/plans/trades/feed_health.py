@@ -33,9 +33,8 @@ def start_resend_filter(
     def step(batch: OrderedBatch) -> None:
         lines = batch.rows.where("line IS NOT NULL").select("seq", "stock", "arrived_at", "line")
         first = {"first": smallest("struct(arrived_at, seq)")}
-        chains = batch.cached(
-            sessions(with_held(batch, "recent", lines), ["stock", "line"], "arrived_at", within, first)
-        )
+        known = with_held(batch, "recent", lines)
+        chains = batch.cached(sessions(known, ["stock", "line"], "arrived_at", within, first))
         # A remembered line has no `seq`, so a chain that it opens keeps nothing.
         openers = chains.select("first.seq", "stock", "first.arrived_at", "line")
         batch.append("kept", openers.where("seq IS NOT NULL"))

@@ -8,13 +8,18 @@ STOCK = ["stock"]
 STOCK_WINDOW = ["stock", "window_start"]
 
 
-def read_complete_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the trades that have every field and a finite price, as the reports show them."""
-    return read_table(spark, data_dir, "trades").where(
+def complete(trades: DataFrame) -> DataFrame:
+    """Keep the trades that have every field and a finite price."""
+    return trades.where(
         "stock IS NOT NULL AND ts IS NOT NULL AND volume IS NOT NULL AND abs(price) < double('inf')"
     )
 
 
+def read_complete_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the `complete` trades, which is what the reports show."""
+    return complete(read_table(spark, data_dir, "trades"))
+
+
 def read_plausible_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the complete trades with a positive price and a volume that is not negative."""
     return read_complete_trades(spark, data_dir).where("price > 0 AND volume >= 0")

@@ -1,5 +1,6 @@
 """How late trades arrive, and what the live report misses because of it."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.functions.clock import HOUR, MILLISECOND, MINUTE, SECOND, units_between, window_start
+from tallyweir.operators.folds import Folds, largest
 from tallyweir.operators.running import running
-from tallyweir.operators.slices import quantile_cuts
-from tallyweir.operators.windows import SEEN, in_windows, missed_window
+from tallyweir.operators.slices import even_cuts
+from tallyweir.operators.windows import SEEN, in_windows, missed_grace, missed_window
 from tallyweir.plans.trades.history import STOCK, STOCK_WINDOW
 from tallyweir.plans.trades.live import with_stock_clock
 from tallyweir.sinks.logs import read_log
@@ -40,12 +42,55 @@ def start_late_trade_split(
     return start_ordered(spark, feed, TRADE, BY_SEQ, output, step, every)
 
 
+def _with_clock(lines: DataFrame, folds: Folds) -> DataFrame:
+    """Parse archived trade lines and add running `folds` per stock, as a live job would."""
+    return running(records(lines, TRADE), STOCK, ["seq"], folds, cuts=even_cuts(lines, ["seq"]))
+
+
+def grace_tradeoff(
+    lines: DataFrame, graces_in_seconds: Sequence[int] = (0, 5, 30, 120, 600, 3600)
+) -> DataFrame:
+    """Count per stock the trades that a live job would drop under each grace period."""
+    dropped = [
+        F.struct(
+            F.lit(seconds).alias("grace_seconds"),
+            F.count_if(missed_grace(seconds * SECOND)).alias("n_dropped"),
+        )
+        for seconds in graces_in_seconds
+    ]
+    return (
+        _with_clock(lines, SEEN)
+        .groupBy("stock")
+        .agg(F.count("*").alias("n_trades"), F.array(*dropped).alias("outcomes"))
+        .selectExpr("stock", "n_trades", "inline(outcomes)")
+        .withColumn("dropped_share", F.expr("n_dropped / n_trades"))
+    )
+
+
+def clock_jumps(lines: DataFrame, size: timedelta = MINUTE) -> DataFrame:
+    """Return the trades stamped for a later window than they arrived in that made others late."""
+    leader = {"leader": largest("struct(ts, ~seq AS earliness, arrived_at)")}
+    return (
+        _with_clock(lines, leader)
+        .withColumn("seen_ts", F.col("leader.ts"))
+        .where(missed_window(size) & (window_start("seen_ts", size) > F.col("leader.arrived_at")))
+        .groupBy("stock", "leader")
+        .agg(F.count("*").alias("n_made_late"))
+        .select(
+            F.expr("~leader.earliness AS seq"),
+            "stock",
+            "leader.ts",
+            units_between("leader.arrived_at", "leader.ts", SECOND).alias("ahead_seconds"),
+            "n_made_late",
+        )
+    )
+
+
 def restatements(lines: DataFrame, size: timedelta = MINUTE) -> DataFrame:
     """Compare the live maxima of each window that had late trades with its final ones."""
-    trades = running(records(lines, TRADE), STOCK, ["seq"], SEEN, cuts=quantile_cuts(lines, "seq"))
     differs = "n_live = 0 OR live_max_price < final_max_price OR live_max_volume < final_max_volume"
     return (
-        in_windows(trades, "ts", size)
+        in_windows(_with_clock(lines, SEEN), "ts", size)
         .withColumn("is_late", missed_window(size))
         .groupBy(*STOCK_WINDOW)
         .agg(
@@ -86,3 +131,13 @@ def trade_report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feed_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long trades take to arrive, hour by hour: a guide to how long windows should wait."""
     return hourly_delays(read_records(spark, data_dir, "trade_lines"))
+
+
+def grace_period_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each stock's live trades that is lost with graces from none to an hour."""
+    return grace_tradeoff(read_table(spark, data_dir, "trade_lines"))
+
+
+def clock_jump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades stamped ahead of time, and how many others each cost the live minute report."""
+    return clock_jumps(read_table(spark, data_dir, "trade_lines"))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.functions.changes import exceeds, percent_change, percent_change_or_zero
-from tallyweir.functions.clock import MINUTE, shifted
-from tallyweir.operators.folds import count, fold, largest, smallest, total
+from tallyweir.functions.clock import MINUTE, shifted, window_start
+from tallyweir.operators.folds import Folds, count, fold, largest, smallest, total
 from tallyweir.operators.ranking import top_per_group
 from tallyweir.operators.windows import (
     SEEN,
@@ -25,12 +25,13 @@ from tallyweir.operators.windows import (
 from tallyweir.plans.trades.alerts import (
     ALERT_WINDOW,
     HIGHEST,
-    PEAK,
+    OPENING,
     THRESHOLD_PCT,
     alert_line,
-    alerts_against,
+    alerting_trades,
+    can_alert,
 )
-from tallyweir.plans.trades.history import STOCK, STOCK_WINDOW, read_complete_trades
+from tallyweir.plans.trades.history import STOCK, STOCK_WINDOW, complete
 from tallyweir.plans.trades.report import (
     CHANGES,
     EXTREMES,
@@ -40,9 +41,11 @@ from tallyweir.plans.trades.report import (
 )
 from tallyweir.sinks.logs import read_log
 from tallyweir.sources.layouts import TRADE
+from tallyweir.sources.tables import read_table
 from tallyweir.storage import checkpointed
 from tallyweir.streaming.carried import (
     closed_windows,
+    fold_onto,
     initialise,
     is_initialised,
     running_across,
@@ -53,10 +56,10 @@ from tallyweir.streaming.ordered import BY_SEQ, OrderedBatch, start_ordered
 from tallyweir.streaming.runs import replay
 
 
-def with_stock_clock(batch: OrderedBatch) -> DataFrame:
-    """Give each trade `seen_ts`, the latest trade time that its stock has delivered so far."""
+def with_stock_clock(batch: OrderedBatch, folds: Folds | None = None) -> DataFrame:
+    """Give each trade `seen_ts`, the latest time that its stock has sent, and running `folds`."""
     trades = batch.rows.drop("arrived_at")
-    return running_across(batch, "clocks", trades, STOCK, SEEN)
+    return running_across(batch, "clocks", trades, STOCK, {**SEEN, **(folds or {})})
 
 
 def _closed_reports(batch: OrderedBatch, trades: DataFrame, size: timedelta) -> DataFrame:
@@ -76,14 +79,13 @@ def _new_alerts(
 ) -> DataFrame:
     """Alert at once: a trade that is on time has already closed the window it is compared with."""
     on_time = in_windows(trades.where(~missed_window(size)), "ts", size)
-    folds = {**HIGHEST, **PEAK}
-    earlier = batch.previous(state("last_peaks"), fold(on_time, STOCK_WINDOW, folds).schema)
-    windows = batch.cached(fold(on_time, STOCK_WINDOW, folds, earlier))
+    folds = {**HIGHEST, **OPENING}
+    windows = batch.cached(fold_onto(batch, "last_maxima", on_time, STOCK_WINDOW, folds))
     last_two = top_per_group(windows, STOCK, [F.desc("window_start")], 2)
-    batch.replace(state("last_peaks"), last_two.drop("pos"))
-    baselines = windows.select(*STOCK_WINDOW, previous_window("curr_max").alias("prev_max"))
-    openings = baselines.unionByName(earlier, allowMissingColumns=True)
-    return alerts_against(on_time, openings, threshold, batch.cuts)
+    batch.replace(state("last_maxima"), last_two.drop("pos"))
+    linked = windows.withColumn("prev_max", previous_window("curr_max"))
+    baselines = linked.where(can_alert(threshold)).select(*STOCK_WINDOW, "prev_max")
+    return alerting_trades(on_time.join(baselines, STOCK_WINDOW), threshold)
 
 
 def start_stock_analysis(
@@ -99,9 +101,13 @@ def start_stock_analysis(
 
     They go to `report_lines` and `alert_lines` as text, and to `reports` and `alerts` as tables.
     """
+    # With the window in front, one running maximum per stock starts afresh in every window and
+    # ignores late trades, so reports and alerts need only one ordered pass between them.
+    window = window_start("ts", alert_window).alias("window")
+    peak = {"peak": largest(F.struct(window, "price", F.expr("~seq AS earliness"), "ts"))}
 
     def step(batch: OrderedBatch) -> None:
-        trades = batch.cached(with_stock_clock(batch))
+        trades = batch.cached(with_stock_clock(batch, peak))
         reports = _closed_reports(batch, trades, report_window)
         batch.append("reports", reports)
         batch.append_lines("report_lines", reports, report_line())
@@ -115,7 +121,7 @@ def start_stock_analysis(
 def _start_from_history(history: DataFrame, output: str, size: timedelta) -> None:
     """Make each stock's latest window in `history` its last closed one."""
     baselines = checkpointed(
-        fold(in_windows(history, "ts", size), STOCK_WINDOW, HIGHEST)
+        fold(in_windows(complete(history), "ts", size), STOCK_WINDOW, HIGHEST)
         .groupBy("stock")
         .agg(
             F.max("window_start").alias("window_start"),
@@ -138,7 +144,7 @@ def start_window_alerts(
 ) -> list[StreamingQuery]:
     """Append to `alerts` each closed window whose highest price moved by more than `threshold`.
 
-    With the complete trades of a `history`, even a stock's first live window has a baseline.
+    With a trade `history`, even a stock's first live window has a baseline.
     """
     if history is not None and not is_initialised(spark, output, state("last_windows")):
         _start_from_history(history, output, size)
@@ -204,7 +210,7 @@ def stock_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alerts_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live 5-minute alerts that continue from where the trade history ends."""
-    job = partial(start_window_alerts, history=read_complete_trades(spark, data_dir))
+    job = partial(start_window_alerts, history=read_table(spark, data_dir, "trades"))
     output = replay(spark, data_dir, job, "trade_lines", by="seq")
     return read_log(spark, f"{output}/alerts")
 

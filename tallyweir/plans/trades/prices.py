@@ -61,7 +61,7 @@ def bad_ticks(
 ) -> DataFrame:
     """Return the trades that repeated clipping removes from their stock's window."""
     windowed = in_windows(trades, "ts", size).select("seq", *STOCK_WINDOW, "price")
-    removed = clipped(windowed, STOCK_WINDOW, "price", deviations, min_fraction, spread_by="seq")
+    removed = clipped(windowed, STOCK_WINDOW, "price", deviations, min_fraction)
     return removed.withColumnRenamed("pass_no", "round_no")
 
 

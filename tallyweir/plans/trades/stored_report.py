@@ -11,10 +11,11 @@ from tallyweir.functions.changes import percent_change_or_zero
 from tallyweir.functions.clock import MINUTE
 from tallyweir.operators.folds import Fold, count, fold, largest, merge
 from tallyweir.operators.windows import in_windows
-from tallyweir.plans.trades.history import STOCK_WINDOW, read_complete_trades
+from tallyweir.plans.trades.history import STOCK_WINDOW, complete
 from tallyweir.plans.trades.report import EXTREMES, previous_window
 from tallyweir.sinks.versions import DailyTable
 from tallyweir.sources.layouts import TRADE
+from tallyweir.sources.tables import read_table
 from tallyweir.streaming.ordered import BY_SEQ, OrderedBatch, start_ordered
 from tallyweir.streaming.runs import replay
 
@@ -86,18 +87,18 @@ def start_report_upserts(
     history: DataFrame | None = None,
     every: timedelta | None = None,
 ) -> list[StreamingQuery]:
-    """Merge a trade feed into `stored_report`, which the complete trades of `history` start off.
+    """Merge a trade feed into `stored_report`, which a trade `history` starts off.
 
     The history is read only on the first start. A batch rewrites just the days on which it
     touches a minute, or corrects the change of the minute after a touched one.
     """
     table = stored_report(spark, output)
     if history is not None and not table.exists():
-        table.replace_days(_with_change(_minutes(history, "history")), version=0)
+        table.replace_days(_with_change(_minutes(complete(history), "history")), version=0)
     return start_ordered(spark, feed, TRADE, BY_SEQ, output, _merge_batch, every)
 
 
 def minute_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report of the trade history after the trade feed has been merged into it."""
-    job = partial(start_report_upserts, history=read_complete_trades(spark, data_dir))
+    job = partial(start_report_upserts, history=read_table(spark, data_dir, "trades"))
     return stored_report(spark, replay(spark, data_dir, job, "trade_lines", by="seq")).read()

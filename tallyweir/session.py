@@ -1,10 +1,15 @@
 """Spark session set-up."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_Result = TypeVar("_Result")
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the command line and for tests.
@@ -15,6 +20,7 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Streaming jobs rebuild and recompile the same plans for every micro-batch.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
@@ -40,3 +46,13 @@ def parallelism(spark: SparkSession) -> int:
     """Return how many tasks a shuffle is expected to be spread over."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], _Result]]) -> list[_Result]:
+    """Run independent Spark actions side by side, so that small ones do not idle the cluster.
+
+    They share the caller's job group and are cancelled with it. All end before an error is raised.
+    """
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in pending]

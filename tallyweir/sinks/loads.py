@@ -1,9 +1,12 @@
 """Batch loads of raw lines: valid ones into a typed table, the others into a quarantine."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir import storage
+from tallyweir.session import run_together
 from tallyweir.sources.delimited import OK, Layout, accepted, parse, rejected
 
 RECORDS = "records"
@@ -34,8 +37,12 @@ def load(lines: DataFrame, layout: Layout, output: str, identity: str = "seq") -
     Rows whose `identity` an earlier load has stored are skipped, so a load can be repeated.
     """
     parsed = parse(lines, layout)
-    _append_missing(accepted(parsed, layout), f"{output}/{RECORDS}", identity)
-    _append_missing(rejected(parsed, layout), f"{output}/{QUARANTINE}", identity)
+    tables = {RECORDS: accepted(parsed, layout), QUARANTINE: rejected(parsed, layout)}
+    appends = [
+        partial(_append_missing, rows, f"{output}/{name}", identity)
+        for name, rows in tables.items()
+    ]
+    run_together(lines.sparkSession, appends)
 
 
 def read_outcome(spark: SparkSession, output: str) -> DataFrame:

@@ -7,7 +7,6 @@ as a restarted job does, changes nothing.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweir import storage
@@ -29,11 +28,11 @@ def versions(spark: SparkSession, table: str, before: int | None = None) -> list
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    columns = [F.lit(None).cast(item.dataType).alias(item.name) for item in schema]
-    return spark.range(1).select(*columns).limit(0)
+    """Return an empty table that the optimizer knows to be empty."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<{schema.simpleString()}>)) LIMIT 0")
 
 
-def write_snapshot(rows: DataFrame, table: str, version: int) -> storage.Publication | None:
+def write_snapshot(rows: DataFrame, table: str, version: int) -> storage.Receipt | None:
     """Publish `rows` as the whole content of `table`."""
     path = _version_path(table, version)
     return storage.publish_once(rows.sparkSession, path, rows.write.parquet)

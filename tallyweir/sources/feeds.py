@@ -1,4 +1,4 @@
-"""Feeds: replayable streams of lines, kept as a folder of numbered Parquet deliveries.
+"""Feeds: replayable streams of lines, kept as a folder of Parquet deliveries.
 
 A delivery appears all at once, by rename, so a micro-batch always holds whole deliveries however
 many files each has. A row without `seq` is a heartbeat: it carries no line and only promises that
@@ -6,6 +6,7 @@ nothing with an earlier `arrived_at` will follow. A heartbeat at `END_OF_FEED` c
 which makes jobs release their last windows.
 """
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +18,6 @@ from tallyweir.sources.tables import LINE_COLUMNS
 
 END_OF_FEED = datetime(9999, 12, 30, tzinfo=timezone.utc)
 
-_DELIVERY = "delivery-"
-
 
 def read_feed(spark: SparkSession, feed: str, layout: Layout) -> DataFrame:
     """Stream the rows of `feed`, heartbeats included, parsed by `layout`."""
@@ -39,25 +38,17 @@ def heartbeat(spark: SparkSession, at: datetime) -> DataFrame:
     )
 
 
-def delivery_path(feed: str, number: int) -> str:
-    """Return the folder of one delivery."""
-    return f"{feed}/{_DELIVERY}{number:09d}"
-
-
-def next_delivery_path(spark: SparkSession, feed: str) -> str:
-    """Return the folder of the delivery that follows the last one in `feed`."""
-    names = [name for name in storage.child_names(spark, feed) if name.startswith(_DELIVERY)]
-    return delivery_path(feed, int(names[-1].removeprefix(_DELIVERY)) + 1 if names else 1)
+def deliver(lines: DataFrame, feed: str, name: str | None = None) -> None:
+    """Add `lines` to `feed` as one delivery. Delivering the same `name` again changes nothing."""
+    path = f"{feed}/delivery-{name or uuid.uuid4().hex}"
+    storage.publish_once(lines.sparkSession, path, lines.write.parquet)
 
 
-def deliver(lines: DataFrame, feed: str) -> None:
-    """Add `lines` to `feed` as its next delivery. A feed has one writer at a time."""
-    spark = lines.sparkSession
-    target = next_delivery_path(spark, feed)
-    if storage.publish_once(spark, target, lines.write.parquet) is None:
-        raise FileExistsError(f"another writer delivered {target} first")
+def send_heartbeat(spark: SparkSession, feed: str, at: datetime) -> None:
+    """Declare that no line from before `at` will come, so that a quiet feed's windows close."""
+    deliver(heartbeat(spark, at), feed)
 
 
 def close_feed(spark: SparkSession, feed: str) -> None:
     """Declare that no more lines will come, so that jobs release what they still hold."""
-    deliver(heartbeat(spark, END_OF_FEED), feed)
+    send_heartbeat(spark, feed, END_OF_FEED)

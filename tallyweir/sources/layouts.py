@@ -20,7 +20,11 @@ UNNAMED_STOCK = "DEFAULT"
 TEXT = Layout(tags={"channel": ""})
 UNPARSED_TRADE = Layout(tags={"stock": UNNAMED_STOCK})
 TRADE = Layout(
-    [Field("ts", utc_date_and_time, width=2), Field("price", plain_decimal), Field("volume", int32)],
+    [
+        Field("ts", utc_date_and_time, width=2),
+        Field("price", plain_decimal),
+        Field("volume", int32),
+    ],
     reasons={"ts": "bad_time"},
     tags=UNPARSED_TRADE.tags,
 )

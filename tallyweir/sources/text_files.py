@@ -3,44 +3,41 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyweir.operators.joins import Lookup
 from tallyweir.storage import checkpointed
 
-# Up to this many file splits, their line offsets are broadcast and the text is not shuffled.
-MAX_BROADCAST_SPLITS = 100_000
+
+def located(scan: DataFrame) -> DataFrame:
+    """Return each `line` of a text scan, batch or stream, with its `file` and `split_start`."""
+    return scan.selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start AS split_start", "value AS line"
+    )
 
 
-def read_numbered_lines(
-    spark: SparkSession, path: str, series: Column | None = None
-) -> DataFrame:
-    """Read the text files below `path` as `series`, `line_no` from 1, and `line`.
+def with_line_no(lines: DataFrame, series: Column) -> DataFrame:
+    """Number the `located` lines of each `series` of files from 1, taking files in name order.
 
-    Each file is a series of its own, unless `series`, an expression on the column `file`, joins
-    several; these then follow each other in name order. Large files are read in parallel splits,
-    and a line's number is its place in its split plus the lines of the splits before.
+    Large files are read in parallel splits. A line's number is its place in its split plus the
+    lines of the splits before, so the text itself is not sorted.
     """
-    scan = spark.read.option("recursiveFileLookup", True).text(path)
     # Spark may choose other splits for a second scan, so the files are scanned only once.
-    lines = checkpointed(
-        scan.selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS row_id",
-            "value AS line",
-        )
-    )
-    before = (
-        Window.partitionBy("series")
-        .orderBy("file", "split_start")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    splits = checkpointed(
-        lines.groupBy("file", "split_start")
-        .agg(F.count("*").alias("n_lines"), F.min("row_id").alias("first_id"))
-        .withColumn("series", F.col("file") if series is None else series)
-        .withColumn("lines_before", F.coalesce(F.sum("n_lines").over(before), F.lit(0)))
-    )
-    if splits.count() <= MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
-    return lines.join(splits, ["file", "split_start"]).selectExpr(
-        "series", "lines_before + (row_id - first_id) + 1 AS line_no", "line"
+    scanned = checkpointed(lines.withColumn("_id", F.monotonically_increasing_id()))
+    split = ["file", "split_start"]
+    up_to_split = F.sum("_lines").over(Window.partitionBy("series").orderBy(*split))
+    offsets = Lookup(
+        scanned.groupBy(*split)
+        .agg(F.count("*").alias("_lines"), F.max("_id").alias("_last_id"))
+        .withColumn("series", series)
+        .select(*split, "series", (up_to_split - F.col("_last_id")).alias("_offset"))
     )
+    numbered = offsets.join(scanned, split).withColumn("line_no", F.expr("_id + _offset"))
+    return numbered.drop(*split, "_id", "_offset")
+
+
+def read_numbered_lines(spark: SparkSession, path: str, series: Column | None = None) -> DataFrame:
+    """Read the text files below `path` as `line`, `series` and `line_no`.
+
+    Each file is a series of its own, unless `series`, an expression on `file`, joins several.
+    """
+    scan = spark.read.option("recursiveFileLookup", True).text(path)
+    return with_line_no(located(scan), F.col("file") if series is None else series)

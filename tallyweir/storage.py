@@ -4,7 +4,8 @@ import json
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Return the Hadoop file system and path objects for `path`."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -76,20 +77,20 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-class Publication:
-    """Receipt for a path that this process has just created: the only kind it may remove."""
+class Receipt:
+    """Stands for a path that this module has just created. Nothing else is ever removed."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._files, self._path = _resolve(spark, path)
 
-    def withdraw(self) -> None:
+    def remove(self) -> None:
         """Remove the path again."""
         self._files.delete(self._path, True)
 
 
 def publish_once(
     spark: SparkSession, path: str, write: Callable[[str], None]
-) -> Publication | None:
+) -> Receipt | None:
     """Let `write` fill a hidden draft, then rename the draft to `path`.
 
     Readers see all of the output or none of it. If `path` is already there, an earlier attempt
@@ -98,10 +99,10 @@ def publish_once(
     draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
     write(draft)
     if exists(spark, path):
-        Publication(spark, draft).withdraw()
+        Receipt(spark, draft).remove()
         return None
     move(spark, draft, path)
-    return Publication(spark, path)
+    return Receipt(spark, path)
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -120,6 +121,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new folder in the shared checkpoint folder, and remove it after the block."""
+    folder = scratch_folder(spark, label)
+    make_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        Receipt(spark, folder).remove()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, safe from executor loss."""
     _checkpoint_folder(rows.sparkSession)

@@ -6,17 +6,15 @@ a batch after a failure, the parts that got through are kept and the missing one
 
 from collections import deque
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyweir import storage
 from tallyweir.functions.clock import interval
-from tallyweir.session import default_settings
+from tallyweir.session import default_settings, run_together
 from tallyweir.sinks.logs import append_once
 from tallyweir.sinks.versions import read_predecessor, write_snapshot
 
@@ -29,6 +27,12 @@ _STREAM_DEFAULTS = {
         f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state, only for a metric, costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A micro-batch is cached too briefly for compression to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Lets adaptive execution merge small partitions, and split skewed ones, in cached results too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Without this, all rows of a hot key reach one task before any sessions are merged.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -51,7 +55,7 @@ class Batch:
         self.output = output
         self.spark = rows.sparkSession
         self._cached: list[DataFrame] = []
-        self._writes: list[Callable[[], storage.Publication | None]] = []
+        self._writes: list[Callable[[], storage.Receipt | None]] = []
 
     def cached(self, rows: DataFrame) -> DataFrame:
         """Keep `rows` until the batch ends. Lost partitions are recomputed from lineage."""
@@ -86,16 +90,13 @@ class Batch:
         """Add to a log whatever `write` puts into the folder that it is given."""
         self.on_commit(lambda: append_once(self.spark, f"{self.output}/{log}", self.number, write))
 
-    def on_commit(self, write: Callable[[], storage.Publication | None]) -> None:
+    def on_commit(self, write: Callable[[], storage.Receipt | None]) -> None:
         """Register a repeatable write. It returns a receipt if its output may expire."""
         self._writes.append(write)
 
-    def commit(self) -> list[storage.Publication]:
-        """Run the writes side by side, since the small ones would leave the cluster idle."""
-        with ThreadPoolExecutor(max(len(self._writes), 1)) as pool:
-            in_job_group = inheritable_thread_target(self.spark)
-            pending = [pool.submit(in_job_group(write)) for write in self._writes]
-        return [receipt for future in pending if (receipt := future.result())]
+    def commit(self) -> list[storage.Receipt]:
+        """Run the registered writes and return their receipts."""
+        return [receipt for receipt in run_together(self.spark, self._writes) if receipt]
 
     def release(self) -> None:
         """Drop what `cached` kept."""
@@ -127,7 +128,7 @@ def start_batches(
     make_batch: Callable[[DataFrame, int, str], Batch] = Batch,
 ) -> StreamingQuery:
     """Call `step` on each micro-batch of `stream` and commit the writes that it registers."""
-    snapshots: deque[list[storage.Publication]] = deque()
+    snapshots: deque[list[storage.Receipt]] = deque()
 
     def process(rows: DataFrame, batch_id: int) -> None:
         batch = make_batch(rows, batch_id + 1, output)
@@ -138,7 +139,7 @@ def start_batches(
             batch.release()
         if len(snapshots) > KEPT_SNAPSHOTS:
             for snapshot in snapshots.popleft():
-                snapshot.withdraw()
+                snapshot.remove()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(process)
     return start_query(stream.sparkSession, writer, f"{output}/checkpoints/results", every)

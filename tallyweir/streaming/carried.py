@@ -39,14 +39,16 @@ def running_across(
     batch: OrderedBatch, name: str, rows: DataFrame, keys: Sequence[str], folds: Folds
 ) -> DataFrame:
     """Add to each row the folds over all rows of its key so far, in the order of the stream."""
-    earlier = batch.previous(state(name), fold(rows, keys, folds).schema)
-    batch.replace(state(name), fold(rows, keys, folds, earlier))
+    totals = fold_onto(batch, name, rows, keys, folds)
+    batch.replace(state(name), totals)
+    earlier = batch.previous(state(name), totals.schema)
     return running(rows, keys, batch.order, folds, earlier=earlier, cuts=batch.cuts)
 
 
-def _with_open_groups(
+def fold_onto(
     batch: Batch, name: str, rows: DataFrame, keys: Sequence[str], folds: Folds
 ) -> DataFrame:
+    """Aggregate `rows` on top of the results that the preceding batch kept as the state `name`."""
     return fold(rows, keys, folds, batch.previous(state(name), fold(rows, keys, folds).schema))
 
 
@@ -77,7 +79,7 @@ def closed_windows(
     watermark cannot do that: it is shared by all keys and moves only between micro-batches.
     """
     measures = {**folds, "_latest": largest(time)}
-    windows = _with_open_groups(batch, name, rows, [*keys, "window_start"], measures)
+    windows = fold_onto(batch, name, rows, [*keys, "window_start"], measures)
     if keys:
         seen = F.max("_latest").over(Window.partitionBy(*keys))
     else:
@@ -118,7 +120,7 @@ def full_groups(
     numbered = running_across(batch, "positions", rows, keys, {"position": count()})
     assigned = numbered.withColumn("batch_no", F.expr(f"(position - 1) DIV {size} + 1"))
     gathered = {"members": members(*batch.order, *columns)}
-    groups = _with_open_groups(batch, "unfinished", assigned, [*keys, "batch_no"], gathered)
+    groups = fold_onto(batch, "unfinished", assigned, [*keys, "batch_no"], gathered)
     return release(batch, "unfinished", groups, F.size("members") == size)
 
 

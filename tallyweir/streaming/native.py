@@ -1,13 +1,13 @@
 """Jobs built from Spark's own streaming aggregations and joins."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.functions.clock import SECOND, interval, shifted, window_start
+from tallyweir.functions.clock import SECOND, interval
 from tallyweir.sinks.loads import QUARANTINE
 from tallyweir.sources.delimited import OK, Layout, accepted, rejected, typed
 from tallyweir.sources.feeds import is_heartbeat, read_feed
@@ -33,7 +33,8 @@ class NativeJob:
 
     def timed_records(self, feed: str, layout: Layout) -> DataFrame:
         """Like `records`, with a watermark on `arrived_at` that every row of the feed advances."""
-        watermarked = self._read(feed, layout).withWatermark("arrived_at", interval(WATERMARK_DELAY))
+        parsed = self._read(feed, layout)
+        watermarked = parsed.withWatermark("arrived_at", interval(WATERMARK_DELAY))
         is_record = (F.col("status") == OK) & ~is_heartbeat()
         # `arrived_at` is never null. Naming it keeps Spark from moving this filter below the
         # watermark, where heartbeats and invalid lines would no longer close windows.
@@ -52,7 +53,8 @@ class NativeJob:
     def _read(self, feed: str, layout: Layout) -> DataFrame:
         parsed = read_feed(self._spark, feed, layout)
         if layout.fields:
-            rejects = rejected(parsed.where(~is_heartbeat()), layout).withColumn("feed", F.lit(feed))
+            lines = parsed.where(~is_heartbeat()).withColumn("feed", F.lit(feed))
+            rejects = rejected(lines, layout)
             self._rejects = rejects if self._rejects is None else self._rejects.unionByName(rejects)
         return parsed
 
@@ -65,51 +67,3 @@ class NativeJob:
         if self._rejects is None:
             return [results]
         return [results, self._start_files(self._rejects, QUARANTINE, QUARANTINE)]
-
-
-def _one_salt(salts: int) -> Column:
-    return F.pmod(F.hash("seq"), F.lit(salts))
-
-
-def _every_salt(salts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-
-
-def window_join(
-    busy: DataFrame, quiet: DataFrame, keys: Sequence[str], time: str, size: timedelta, salts: int
-) -> DataFrame:
-    """Pair rows with equal keys in the same tumbling window, which starts at `window_start`.
-
-    A hot key is split by window and, within one, over `salts` tasks: each `busy` row goes to one
-    of them, chosen by its `seq`, and each `quiet` row to all.
-    """
-
-    def placed(rows: DataFrame, salt: Column) -> DataFrame:
-        window = F.window(time, interval(size)).alias("_window")
-        return rows.withColumn("_salt", salt).select("*", window).drop("seq", time)
-
-    pairs = placed(busy, _one_salt(salts)).join(
-        placed(quiet, _every_salt(salts)), [*keys, "_window", "_salt"]
-    )
-    return pairs.withColumn("window_start", F.col("_window.start")).drop("_window", "_salt")
-
-
-def interval_join(
-    busy: DataFrame, quiet: DataFrame, keys: Sequence[str], time: str, reach: timedelta, salts: int
-) -> DataFrame:
-    """Left-join rows with equal keys at most `reach` apart, as `busy.*` and `quiet.*`.
-
-    Spark compares a new row with all stored rows of its join key, so the key is refined by a time
-    bucket, of which a `quiet` row reaches two, and by salts as in `window_join`.
-    """
-    width = 2 * reach
-    reached = F.array(*(window_start(shifted(time, side), width) for side in (-reach, reach)))
-    left = busy.withColumns({"_bucket": window_start(time, width), "_salt": _one_salt(salts)})
-    right = quiet.withColumn("_bucket", F.explode(reached)).withColumn("_salt", _every_salt(salts))
-    distance = f"INTERVAL {interval(reach)}"
-    conditions = [
-        *(f"busy.{name} = quiet.{name}" for name in (*keys, "_bucket", "_salt")),
-        f"quiet.{time} >= busy.{time} - {distance}",
-        f"quiet.{time} <= busy.{time} + {distance}",
-    ]
-    return left.alias("busy").join(right.alias("quiet"), F.expr(" AND ".join(conditions)), "left")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir import storage
-from tallyweir.operators.slices import quantile_cuts
+from tallyweir.operators.slices import Cuts, even_cuts, rows_per_slice
 from tallyweir.sinks.loads import QUARANTINE
-from tallyweir.sources.delimited import Layout, accepted, rejected
+from tallyweir.sources.delimited import OK, Layout, accepted, rejected
 from tallyweir.sources.feeds import END_OF_FEED, is_heartbeat, read_feed
 from tallyweir.streaming.batches import Batch, start_batches
 
@@ -91,12 +91,18 @@ class OrderedBatch(Batch):
         super().__init__(parsed, number, output)
         self.order = list(order)
         self._layout = layout
+        self.size = 0
         self._progress = self._read_progress(feeds)
 
     def admit(self) -> None:
         """Quarantine invalid and out-of-order lines, and note how far each feed has come."""
-        parsed = self.cached(self._flag_out_of_order(self.rows))
-        seen = parsed.agg(*(_Progress.measure(feed, self.order) for feed in self._progress)).first()
+        parsed = self._flag_out_of_order(self.rows)
+        if self._layout.fields:
+            parsed = parsed.withColumn("line", F.expr(f"if(status = '{OK}', NULL, line)"))
+        parsed = self.cached(parsed)
+        measures = [_Progress.measure(feed, self.order) for feed in self._progress]
+        [seen] = parsed.agg(F.expr("count(*) AS _size"), *measures).collect()
+        self.size = seen["_size"]
         self._progress = {feed: old.advanced(seen[feed]) for feed, old in self._progress.items()}
         self.on_commit(self._write_progress)
 
@@ -123,9 +129,9 @@ class OrderedBatch(Batch):
         return _timestamp(reduce(_later, (feed.arrival for feed in self._progress.values())))
 
     @cached_property
-    def cuts(self) -> list[float]:
+    def cuts(self) -> Cuts:
         """Where to slice the order of this batch."""
-        return quantile_cuts(self.rows, self.order[0])
+        return even_cuts(self.rows, self.order) if self.size > rows_per_slice(self.spark) else []
 
     def _flag_out_of_order(self, parsed: DataFrame) -> DataFrame:
         if not self.order:
@@ -145,7 +151,7 @@ class OrderedBatch(Batch):
         saved = storage.read_json(self.spark, self._progress_path(self.number - 1))
         return {feed: _Progress(**saved[feed]) for feed in feeds}
 
-    def _write_progress(self) -> storage.Publication | None:
+    def _write_progress(self) -> storage.Receipt | None:
         saved = {feed: asdict(progress) for feed, progress in self._progress.items()}
         write = partial(storage.write_json, self.spark, value=saved)
         return storage.publish_once(self.spark, self._progress_path(self.number), write)

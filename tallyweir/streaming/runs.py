@@ -14,13 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir import storage
 from tallyweir.functions.clock import MILLISECOND
-from tallyweir.operators.slices import SLICE, quantile_cuts, with_slice
-from tallyweir.sources.feeds import END_OF_FEED, delivery_path, heartbeat
+from tallyweir.operators.slices import SLICE, even_cuts, with_slice
+from tallyweir.sources.feeds import END_OF_FEED, heartbeat
 from tallyweir.sources.tables import read_table, table_path
 
 # A replayed delivery holds about this much compressed Parquet for each core of the cluster.
 DELIVERY_BYTES_PER_CORE = 128 * 1024**2
 
+_MIN_LINES_PER_FILE = 20_000
+
 _log = logging.getLogger(__name__)
 
 
@@ -63,19 +65,21 @@ def land_in_turn(
         lambda one, other: one.unionByName(other, allowMissingColumns=True),
         (rows.withColumn("feed", F.lit(name)) for name, rows in archives.items()),
     )
-    cuts = quantile_cuts(lines, by, deliveries)
+    cuts = even_cuts(lines, [by], deliveries)
     endings = heartbeat(spark, END_OF_FEED).select(
         "*", F.explode(F.lit(list(archives))).alias("feed"), F.lit(len(cuts)).alias(SLICE)
     )
-    staged = with_slice(lines, by, cuts).unionByName(endings, allowMissingColumns=True)
-    staged.write.partitionBy("feed", SLICE).parquet(f"{folder}/staged")
+    staged = with_slice(lines, [by], cuts).unionByName(endings, allowMissingColumns=True)
+    per_core = lines.count() // (deliveries * spark.sparkContext.defaultParallelism)
+    writer = staged.write.option("maxRecordsPerFile", max(per_core, _MIN_LINES_PER_FILE))
+    writer.partitionBy("feed", SLICE).parquet(f"{folder}/staged")
 
     for number in range(len(cuts) + 1):
         for name in archives:
             storage.make_folder(spark, f"{folder}/{name}")
             part = f"{folder}/staged/feed={name}/{SLICE}={number}"
             if storage.exists(spark, part):
-                storage.move(spark, part, delivery_path(f"{folder}/{name}", number + 1))
+                storage.move(spark, part, f"{folder}/{name}/delivery-{number + 1}")
         yield
 
 
@@ -94,9 +98,10 @@ def replay(
     """
     size = sum(storage.size_in_bytes(spark, table_path(data_dir, name)) for name in tables)
     needed = math.ceil(size / (DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
-    folder = storage.scratch_folder(spark, "replay")
-    feeds, output = [f"{folder}/{name}" for name in tables], f"{folder}/output"
     archives = {name: read_table(spark, data_dir, name) for name in tables}
-    for _ in land_in_turn(archives, folder, by, max(deliveries, needed)):
-        supervise(lambda: job(spark, *feeds, output))
+    output = storage.scratch_folder(spark, "output")
+    with storage.temporary_folder(spark, "feeds") as folder:
+        feeds = [f"{folder}/{name}" for name in tables]
+        for _ in land_in_turn(archives, folder, by, max(deliveries, needed)):
+            supervise(lambda: job(spark, *feeds, output))
     return output

@@ -5,6 +5,7 @@ import os
 import duckdb
 import pytest
 
+from tallyweir.operators.slices import ROWS_PER_SLICE
 from tallyweir.session import build_session
 from tallyweir.sources.tables import SCHEMAS, table_path
 from tests.support.awkward_tables import write_awkward_tables, write_empty_tables
@@ -28,7 +29,7 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in an odd time zone, with tiny Arrow batches: no result may depend on either."""
+    """A session with an odd time zone, tiny slices and tiny Arrow batches, none of which matter."""
     session = build_session(
         "tallyweir-tests",
         {
@@ -37,6 +38,7 @@ def spark():
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
+            ROWS_PER_SLICE: "25",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -22,7 +22,8 @@ def _sample(name):
 
 
 def _held_out(duck, columns):
-    return [{name: row[name] for name in columns} for row in specified_rows(duck, "held_out_windows")]
+    cases = specified_rows(duck, "held_out_windows")
+    return [{name: row[name] for name in columns} for row in cases]
 
 
 def _distances_to_means(points, labels):
@@ -80,7 +81,9 @@ def test_alert_risk_ranks_alerts_above_calm_windows(spark):
     assert (alerts[:, None] > calm).mean() >= 0.65
 
 
-@pytest.mark.parametrize("forecast, estimate", [(forecast_volume, "predicted"), (forecast_alerts, "risk")])
+@pytest.mark.parametrize(
+    "forecast, estimate", [(forecast_volume, "predicted"), (forecast_alerts, "risk")]
+)
 def test_forecasts_do_not_see_their_own_window(spark, forecast, estimate):
     trades = read_plausible_trades(spark, _sample("sf0.001"))
     window = F.expr("unix_seconds(ts) DIV 300")
@@ -88,5 +91,5 @@ def test_forecasts_do_not_see_their_own_window(spark, forecast, estimate):
     altered = trades.withColumns(
         {"price": F.col("price") * factor, "volume": (F.col("volume") * factor).cast("int")}
     )
-    one, other = (forecast(rows).select("stock", "window_start", estimate) for rows in (trades, altered))
-    assert_same_rows(rows_of(one), rows_of(other))
+    columns = ["stock", "window_start", estimate]
+    assert_same_rows(*(rows_of(forecast(rows).select(columns)) for rows in (trades, altered)))

@@ -9,7 +9,15 @@ from tallyweir.plans.purchases.live_totals import labelled_update_sink
 from tallyweir.plans.purchases.windows import live_clock_windows
 from tallyweir.plans.trades.alerts import price_alerts_per_window
 from tallyweir.plans.trades.report import export_report_lines
-from tests.support.compare import assert_as_specified, assert_same_rows, rows_of, specified_rows
+from tests.support.compare import (
+    assert_as_specified,
+    assert_same_rows,
+    grouped,
+    rows_of,
+    specified_rows,
+)
+
+MESSAGE = re.compile(r"Large Change Detected of (\S+) \((\S+) - (\S+)\) at (\S+)")
 
 
 def _spelt(time):
@@ -17,9 +25,9 @@ def _spelt(time):
 
 
 def test_report_lines_read_back_exactly(spark, data_dir, duck):
-    report = {(row["stock"], row["window_start"]): row for row in specified_rows(duck, "trade_report")}
+    report = grouped(specified_rows(duck, "trade_report"), "stock", "window_start")
     for row in rows_of(export_report_lines(spark, data_dir)):
-        _, _, first, last, *numbers = report.pop((row["stock"], row["window_start"])).values()
+        _, _, first, last, *numbers = report.pop((row["stock"], row["window_start"]))[0].values()
         period, *texts = row["line"].split("\t")
         assert period == row["period"] == f"{_spelt(first)}-{_spelt(last)}"
         for text, number in zip(texts, numbers, strict=True):
@@ -32,8 +40,7 @@ def test_alert_messages_read_back_exactly(spark, data_dir, duck):
     alerts = price_alerts_per_window(spark, data_dir)
     assert_as_specified(alerts.drop("line"), duck, "window_alerts")
     for row in rows_of(alerts):
-        message = re.fullmatch(r"Large Change Detected of (\S+) \((\S+) - (\S+)\) at (\S+)", row["line"])
-        *numbers, time = message.groups()
+        *numbers, time = MESSAGE.fullmatch(row["line"]).groups()
         assert list(map(float, numbers)) == [row["change_pct"], row["prev_max"], row["curr_max"]]
         assert time == _spelt(row["peak_ts"])
 

@@ -45,9 +45,10 @@ def test_smoothed_maximum(spark, data_dir, duck):
     expected, levels = [], {}
     for (stock, minute), trades in grouped(_trades(duck, "ts"), "stock", "minute_start").items():
         highest = max(trade["price"] for trade in trades)
-        levels[stock] = 0.1 * highest + 0.9 * levels[stock] if stock in levels else highest
+        level = 0.1 * highest + 0.9 * levels[stock] if stock in levels else highest
+        levels[stock] = level
         expected.append(
-            {"stock": stock, "window_start": minute, "max_price": highest, "smoothed": levels[stock]}
+            {"stock": stock, "window_start": minute, "max_price": highest, "smoothed": level}
         )
     assert_same_rows(rows_of(smoothed_max_price(spark, data_dir)), expected)
 
@@ -78,8 +79,9 @@ def test_outlier_clipping(spark, data_dir, duck):
 
 def test_rolling_archive(spark, data_dir, duck):
     query = "SELECT * FROM text_lines WHERE line IS NOT NULL ORDER BY arrived_at, seq"
+    channels = grouped(duck.sql(query).to_arrow_table().to_pylist(), "channel")
     expected = []
-    for (channel,), lines in grouped(duck.sql(query).to_arrow_table().to_pylist(), "channel").items():
+    for (channel,), lines in channels.items():
         files = [[lines[0]]]
         for line in lines[1:]:
             age, idle = (line["arrived_at"] - files[-1][end]["arrived_at"] for end in (0, -1))

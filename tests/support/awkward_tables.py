@@ -5,8 +5,10 @@ on and one microsecond beside every limit, times lie before 1970, and sums overf
 """
 
 import itertools
+import math
 import random
 from datetime import date, datetime, timedelta, timezone
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -23,11 +25,15 @@ _TYPES = {
 }
 # Shortly before the test session's time zone changes to summer time.
 _START = datetime(2025, 3, 9, 5, 10, tzinfo=timezone.utc)
-_TEXTS = ["", " ", "June ", "june", "Ünï", "😀", "￮", '"a', 'b"c\\', "#x", "a/b=%", "007", "null"]
+_BEFORE_1970 = datetime(1969, 12, 31, 23, 50, tzinfo=timezone.utc)
+# These two sort differently by code point and by UTF-16 unit.
+_SYMBOLS = ["\N{GRINNING FACE}", "\N{HALFWIDTH WHITE CIRCLE}"]
+_TEXTS = ["", " ", "June ", "june", "Ünï", '"a', 'b"c\\', "#x", "a/b=%", "007", "null", *_SYMBOLS]
+_WORDS = ["the"] * 6 + ["The", "it's", "Grüße", "a_b", "42", "İs", "\N{KELVIN SIGN}ey", "\t"]
+_STOCKS = ["HOT"] * 5 + ["A", "a", "A ", "", "Ü", "DEFAULT", None, *_SYMBOLS]
 _BAD_NUMBERS = ["", " 1", "1 ", "1.0", "1e2", "--1", "+", "٣", "0x1F", "1_0", "9" * 25]
-_INT32 = ["+7", "-0", "007", "0" * 40 + "5", "2147483647", "-2147483648", "2147483648"]
+_INT32 = ["+7", "-0", "-3", "007", "0" * 40 + "5", "2147483647", "-2147483648", "2147483648"]
 _INT64 = ["9223372036854775807", "-9223372036854775808", "9223372036854775808", "+01"]
-_STOCKS = ["HOT"] * 5 + ["A", "a", "A ", "", "Ü", "😀", "￮", "DEFAULT", None]
 
 
 def _write(folder, name, rows):
@@ -36,82 +42,72 @@ def _write(folder, name, rows):
     pq.write_table(pa.Table.from_pylist(rows, schema), table_path(str(folder), name))
 
 
-class _Inventor:
-    def __init__(self, seed):
-        self.random = random.Random(seed)
-
+class _Inventor(random.Random):
     def mostly(self, usual, odd, share=0.1):
-        return self.random.choice(odd) if self.random.random() < share else usual
+        return self.choice(odd) if self.random() < share else usual
 
     def number(self, limit, odd=_INT32):
-        return self.mostly(str(self.random.randrange(limit)), [*odd, *odd, *_BAD_NUMBERS])
+        return self.mostly(str(self.randrange(limit)), [*odd, *odd, *_BAD_NUMBERS])
 
     def line(self, *fields):
         text = ",".join(fields)
         damaged = [None, "", text + ",", text + ",x", ",".join(fields[:-1]), text.replace(",", ";")]
         return self.mostly(text, damaged)
 
-    def times(self, count, usual, limits, share, start=_START):
+    def times(self, count, usual, limits=(), share=0.0, start=_START):
         """Rising times; some gaps are exactly one of `limits` seconds, or a microsecond off."""
         odd = [limit + error for limit in limits for error in (-1e-6, 0, 0, 1e-6)]
-        gaps = (self.mostly(self.random.choice([0, usual, usual]), odd, share) for _ in range(count))
+        gaps = [self.mostly(self.choice([0, usual, usual]), odd, share) for _ in range(count)]
         return list(itertools.accumulate((timedelta(seconds=gap) for gap in gaps), initial=start))
 
     def numbered(self, rows):
         """Add a `seq` that only roughly follows the given order, and shuffle the rows."""
-        places = sorted(range(len(rows)), key=lambda place: self.mostly(place, range(len(rows)), 0.01))
-        seq = -500
-        for place in places:
+        places, seq = range(len(rows)), -500
+        for place in sorted(places, key=lambda place: place + self.mostly(0, [-9, 40, 300], 0.03)):
             seq += self.mostly(1, [2, 10**15])
             rows[place]["seq"] = seq
-        return self.random.sample(rows, len(rows))
+        return self.sample(rows, len(rows))
 
-    def feed(self, times, make_row):
-        return self.numbered([{"arrived_at": time, **make_row(time)} for time in times])
+    def feed(self, make_row, *pace):
+        return self.numbered([{"arrived_at": time, **make_row(time)} for time in self.times(*pace)])
 
     def price(self, time):
         level = [100.0, 105.0, 94.0, 94.0, 120.0][int(time.timestamp()) // 300 % 5]
-        return self.mostly(level - self.random.choice([0, 0, 0.25, 0.5]), [0.0, -3.5, 9.0, 30.0], 0.03)
-
-    def trades(self):
-        old = datetime(1969, 12, 31, 23, 50, tzinfo=timezone.utc)
-        times = self.times(100, 10, [30], 0.1, old) + self.times(1500, 2, [30, 300], 0.005)
-        times = [time - timedelta(minutes=70) * (time.year > 2000) for time in times]
-        return self.numbered(
-            [
-                {
-                    "stock": self.random.choice(_STOCKS),
-                    "ts": self.mostly(time, [None], 0.02),
-                    "price": self.mostly(self.price(time), [None, float("nan"), float("-inf")], 0.02),
-                    "volume": self.mostly(self.random.randrange(4) * 1250, [None, -1, 2**31 - 1, 1]),
-                }
-                for time in times
-            ]
-        )
+        return self.mostly(level - self.choice([0, 0, 0.25, 0.5]), [0.0, -3.5, 9.0, 30.0], 0.03)
+
+    def trade(self, time):
+        stock = self.choice(_STOCKS)
+        price = 50.0 if stock == "a" else self.price(time)
+        return {
+            "stock": stock,
+            "ts": self.mostly(time, [None], 0.02),
+            "price": self.mostly(price, [None, math.nan, math.inf, -math.inf], 0.02),
+            "volume": self.mostly(self.randrange(4) * 1250, [None, -1, 2**31 - 1, 1]),
+        }
 
     def trade_line(self, arrival):
         time = arrival - timedelta(seconds=self.mostly(0, [59, 120, 121, 400, 4000, -70]))
-        day = self.mostly(f"{time:%d/%m/%Y}", ["29/02/2025", "1/03/2025", "01/01/0000", "05/10/1582"])
-        clock = self.mostly(f"{time:%H:%M:%S}", ["24:00:00", "08:60:00", "8:00:00", "08:00:60"], 0.03)
-        price = self.mostly(str(self.price(time)), ["+100", "1.", ".5", "NaN", "1e2", "-0.0"], 0.05)
-        line = self.mostly(self.line(day, clock, price, self.number(3)), ["resent", "Resent"], 0.15)
-        return {"stock": self.mostly(self.random.choice(_STOCKS), ["NEW"], 0.05), "line": line}
+        fields = [
+            self.mostly(f"{time:%d/%m/%Y}", ["29/02/2025", "1/3/2025", "01/01/0000", "05/10/1582"]),
+            self.mostly(f"{time:%H:%M:%S}", ["24:00:00", "08:60:00", "8:00:00", "08:00:60"], 0.03),
+            self.mostly(str(self.price(time)), ["+100", "1.", ".5", "NaN", "1e2", "-0.0"], 0.05),
+            self.number(3),
+        ]
+        line = self.mostly(self.line(*fields), ["resent", "Resent"], 0.15)
+        return {"stock": self.mostly(self.choice(_STOCKS), ["NEW"], 0.05), "line": line}
 
     def purchase(self):
-        day = date(2023, 11, 1) + timedelta(days=self.random.randrange(0, 500, 20))
+        day = date(2023, 11, 1) + timedelta(days=self.randrange(0, 500, 20))
         return {
-            "purchase_date": self.mostly(day, [date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)]),
-            "month_name": self.mostly(self.random.choice(["June", f"{day:%B}"]), _TEXTS, 0.2),
-            "category": self.mostly(self.random.choice(["Category5", "Category1"]), _TEXTS),
-            "product": self.random.choice(_TEXTS),
-            "amount": self.mostly(self.random.randrange(-2, 3), [2**31 - 1, -(2**31)]),
+            "purchase_date": self.mostly(day, [date.min, date(1582, 10, 10), date.max]),
+            "month_name": self.mostly(self.choice(["June", f"{day:%B}"]), _TEXTS, 0.2),
+            "category": self.mostly(self.choice(["Category5", "Category1"]), _TEXTS),
+            "product": self.choice(_TEXTS),
+            "amount": self.mostly(self.randrange(-2, 3), [2**31 - 1, -(2**31)]),
         }
 
-    def purchases(self):
-        rows = [self.purchase() for _ in range(400)]
-        return self.numbered(
-            [{name: self.mostly(value, [None]) for name, value in row.items()} for row in rows]
-        )
+    def purchase_with_holes(self):
+        return {name: self.mostly(value, [None]) for name, value in self.purchase().items()}
 
     def purchase_line(self, _):
         day, *texts, _ = self.purchase().values()
@@ -119,24 +115,26 @@ class _Inventor:
         odd_days = ["31-06-2024", "00-01-2024", "01-01-0000", "1-1-2024", "29-02-2024"]
         return {"line": self.line(self.mostly(written, odd_days), *texts, self.number(4))}
 
-    def employee_line(self, hot_share):
-        employee = self.mostly(f"E{self.random.randrange(60)}", _TEXTS)
+    def employee_line(self, _, hot_share):
         fields = [
-            self.mostly(employee, ["HOT"], hot_share),
-            self.random.choice(_TEXTS),
+            self.mostly(self.mostly(f"E{self.randrange(60)}", _TEXTS), ["HOT"], hot_share),
+            self.choice(_TEXTS),
             self.mostly("Clerk", ["", "Chief"], 0.3),
             self.mostly("Stores", _TEXTS),
             self.mostly("D1", _TEXTS, 0.5),
         ]
         return {"line": self.line(*fields)}
 
-    def people(self, count, usual):
-        def make_row(_):
-            person = self.mostly(self.number(12, _INT64), ["7", "007"], 0.33)
-            return {"line": self.line(person, self.random.choice(_TEXTS))}
+    def person_line(self, _):
+        person = self.mostly(self.number(12, _INT64), ["7", "007"], 0.33)
+        return {"line": self.line(person, self.choice(_TEXTS))}
+
+    def redelivered(self, rows):
+        return rows + self.choices(rows, k=len(rows) // 5)
 
-        rows = self.feed(self.times(count, usual, [100], 0.03), make_row)
-        return rows + self.random.choices(rows, k=count // 5)
+    def keyed_line(self, _):
+        key = self.mostly(self.number(8, _INT64), ["1"], 0.33)
+        return {"line": self.line(key, self.number(100, _INT64))}
 
     def timed_line(self, arrival):
         millis = int(arrival.timestamp() * 1000) - self.mostly(0, [1, 1999, 2000, 9000, -3000], 0.3)
@@ -144,35 +142,32 @@ class _Inventor:
         return {"line": self.line(self.mostly(str(millis), odd), self.number(100))}
 
     def text_line(self, _):
-        vocabulary = ["the"] * 6 + ["The", "it's", "Grüße", "a_b", "42", "İs", "Key", "\t", "😀"]
-        text = " ".join(self.random.choices(vocabulary, k=3)) + f" w{self.random.randrange(30)}"
-        channel = self.mostly("main", ["", "Main", "a/b=%", "007", "😀" * 100, "_x"], 0.4)
-        return {"channel": channel, "line": self.mostly(text, [None, "", " ", "﻿marked"], 0.3)}
+        text = " ".join([*self.choices(_WORDS + _SYMBOLS, k=3), f"w{self.randrange(30)}"])
+        channel = self.mostly("main", ["", "Main", "a/b=%", "007", "ü" * 200, "_x"], 0.4)
+        odd = [None, "", " ", "\N{BYTE ORDER MARK}marked"]
+        return {"channel": channel, "line": self.mostly(text, odd, 0.3)}
 
 
 def write_awkward_tables(folder, seed=7):
     """Write every table to `folder`."""
     invent = _Inventor(seed)
-
-    def keyed_line(_):
-        key = invent.mostly(invent.number(8, _INT64), ["1"], 0.33)
-        return {"line": invent.line(key, invent.number(100, _INT64))}
-
+    trade_times = invent.times(100, 10, [30], 0.1, _BEFORE_1970)
+    trade_times += invent.times(2500, 2, [30, 30, 300], 0.003)
+    feed_start = trade_times[-1] - timedelta(minutes=8)
     tables = {
-        "trades": invent.trades(),
-        "purchases": invent.purchases(),
-        "trade_lines": invent.feed(invent.times(700, 3, [300], 0.008), invent.trade_line),
-        "purchase_lines": invent.feed(invent.times(400, 0.25, [1, 2], 0.2), invent.purchase_line),
-        "employee_lines": invent.feed(invent.times(300, 1, [], 0), lambda _: invent.employee_line(0.33)),
-        "resignation_lines": invent.feed(invent.times(50, 4, [], 0), lambda _: invent.employee_line(0.02)),
-        "person_lines": invent.people(100, 50),
-        "location_lines": invent.people(200, 25),
-        "keyed_number_lines": invent.feed(invent.times(600, 0.05, [2], 0.02), keyed_line),
-        "timed_number_lines": invent.feed(invent.times(300, 0.25, [2], 0.05), invent.timed_line),
-        "text_lines": invent.feed(invent.times(300, 30, [300], 0.02), invent.text_line),
+        "trades": invent.numbered([invent.trade(time) for time in trade_times]),
+        "purchases": invent.numbered([invent.purchase_with_holes() for _ in range(400)]),
+        "trade_lines": invent.feed(invent.trade_line, 700, 3, [300], 0.008, feed_start),
+        "purchase_lines": invent.feed(invent.purchase_line, 400, 0.25, [1, 2], 0.2),
+        "employee_lines": invent.feed(partial(invent.employee_line, hot_share=0.33), 300, 1),
+        "resignation_lines": invent.feed(partial(invent.employee_line, hot_share=0.02), 50, 4),
+        "person_lines": invent.redelivered(invent.feed(invent.person_line, 100, 50, [100], 0.03)),
+        "location_lines": invent.redelivered(invent.feed(invent.person_line, 200, 25, [100], 0.03)),
+        "keyed_number_lines": invent.feed(invent.keyed_line, 600, 0.05, [2], 0.02),
+        "timed_number_lines": invent.feed(invent.timed_line, 300, 0.25, [2], 0.05),
+        "text_lines": invent.feed(invent.text_line, 300, 30, [300], 0.02),
         "number_lines": [
-            {"file_name": "numbers.txt", "line": invent.line(invent.number(9, [*_INT32, "-3"]))}
-            for _ in range(300)
+            {"file_name": "numbers.txt", "line": invent.line(invent.number(9))} for _ in range(300)
         ],
     }
     for name, rows in tables.items():

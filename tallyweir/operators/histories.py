@@ -21,8 +21,10 @@ def history(
     still split. The first finds the rows that open a version. In the second, each version is
     completed by the boundary after it: the next opening row, or a mark behind the key's last.
     """
-    cuts = even_cuts(rows, [order])
-    seen = rows.select(*keys, order, F.col(time).alias("_time"), F.struct(*tracked).alias("_value"))
+    seen = checkpointed(
+        rows.select(*keys, order, F.col(time).alias("_time"), F.struct(*tracked).alias("_value"))
+    )
+    cuts = even_cuts(seen, [order])
     behind = {"_before": count(), "_previous": largest(F.struct(order, "_value"))}
     openings = (
         running(seen, keys, [order], behind, inclusive=False, cuts=cuts)

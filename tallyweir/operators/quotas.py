@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweir.operators.slices import SLICE, with_slice
+from tallyweir.operators.slices import SLICE, Cuts, with_slice
 
 # Tasks get these functions with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -159,7 +159,12 @@ def _in_runs(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 
 def with_quota_group(
-    rows: DataFrame, keys: Sequence[str], order: str, weight: str, quota: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    weight: str,
+    quota: int,
+    cuts: Cuts | None = None,
 ) -> DataFrame:
     """Add `group_no`, from 1 per key. The row that brings a group to `quota` is its last.
 
@@ -167,7 +172,7 @@ def with_quota_group(
     """
     piece = [*keys, SLICE]
     capped = F.least(F.col(weight).cast("bigint"), F.lit(quota))
-    sliced = with_slice(rows, [order]).withColumn("_weight", capped)
+    sliced = with_slice(rows, [order], cuts).withColumn("_weight", capped)
     label = sliced.select(*piece).schema.toDDL()
 
     outcomes = _in_runs(sliced.select(*piece, order, "_weight"), piece, order).mapInArrow(

@@ -3,14 +3,13 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyweir.operators.folds import Folds, as_partials, count, merge
+from tallyweir.operators.folds import Folds, as_partials, merge
 from tallyweir.operators.slices import SLICE, Cuts, even_cuts, with_slice
 
 _OPENING = "_opening"
-_POSITION = "_position"
 
 
 def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
@@ -68,9 +67,8 @@ def running(
     return results.where(f"NOT {_OPENING}").drop(SLICE, _OPENING)
 
 
-def with_group_no(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, name: str
-) -> DataFrame:
-    """Cut each key's rows into consecutive groups of `size`, numbered from 1 in column `name`."""
-    numbered = running(rows, keys, order, {_POSITION: count()})
-    return numbered.withColumn(name, F.expr(f"({_POSITION} - 1) DIV {size} + 1")).drop(_POSITION)
+def group_no(position: str, size: int) -> Column:
+    """Return which of the consecutive groups of `size`, from 1, a running count falls in."""
+    if size < 1:
+        raise ValueError("a group holds at least one row")
+    return F.expr(f"({position} - 1) DIV {size} + 1")

@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import micros_between, shifted, window_start
 from tallyweir.operators.folds import Folds, fold
-from tallyweir.operators.slices import SLICE, with_slice
+from tallyweir.operators.slices import SLICE, Cuts, with_slice
 
 
-def _add(one, other):
+def _add(one: Column, other: Column) -> Column:
     return F.coalesce(one + other, one, other)
 
 
@@ -19,7 +19,13 @@ _PAIRWISE = {F.sum: _add, F.max: F.greatest, F.min: F.least}
 
 
 def trailing(
-    rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, folds: Folds, spread_by: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    span: timedelta,
+    folds: Folds,
+    spread_by: str,
+    cuts: Cuts | None = None,
 ) -> DataFrame:
     """Add sums, minima and maxima over the key's rows in `(time - span, time]`.
 
@@ -29,7 +35,7 @@ def trailing(
     and each bucket is its own window partition. Rows of the same instant are aggregated first;
     slices of the unique column `spread_by` keep a crowded instant apart when joining them back.
     """
-    sliced = with_slice(rows, [spread_by])
+    sliced = with_slice(rows, [spread_by], cuts)
     instant = [*keys, time, SLICE]
     own_bucket = window_start(time, span)
     placed = fold(sliced, instant, folds).select(

@@ -12,7 +12,7 @@ from tallyweir.session import run_together
 from tallyweir.sinks.loads import RECORDS, load, read_outcome, validated
 from tallyweir.sources.delimited import Layout
 from tallyweir.sources.layouts import EMPLOYEE, LAYOUTS, PURCHASE, TRADE
-from tallyweir.sources.tables import read_table
+from tallyweir.sources.tables import read_table, table_path
 from tallyweir.storage import scratch_folder
 from tallyweir.streaming.native import NativeJob
 from tallyweir.streaming.runs import replay
@@ -49,7 +49,7 @@ def start_loading(
 
 def _load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     output = scratch_folder(spark, name)
-    load(read_table(spark, data_dir, name), LAYOUTS[name], output)
+    load_lines(spark, table_path(data_dir, name), output, LAYOUTS[name])
     return read_outcome(spark, output).withColumn("feed", F.lit(name))
 
 
@@ -76,14 +76,15 @@ def ingest_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def loaded(name: str) -> DataFrame:
         output = scratch_folder(spark, name)
-        valid = validated(read_table(spark, data_dir, name), LAYOUTS[name], output)
+        lines = read_table(spark, data_dir, name).withColumn("feed", F.lit(name))
+        valid = validated(lines, LAYOUTS[name], output)
         valid.write.parquet(f"{output}/{RECORDS}")
         columns = [
             f"CAST({_SIMPLE_FEEDS[name].get(column, 'NULL')} AS {kind}) AS {column}"
             for column, kind in _COMMON_COLUMNS.items()
         ]
         table = spark.read.schema(valid.schema).parquet(f"{output}/{RECORDS}")
-        return table.selectExpr(f"'{name}' AS feed", *columns)
+        return table.selectExpr("feed", *columns)
 
     tables = run_together(spark, [partial(loaded, name) for name in _SIMPLE_FEEDS])
     return reduce(DataFrame.union, tables)

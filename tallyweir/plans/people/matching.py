@@ -9,7 +9,6 @@ from tallyweir.functions.clock import SECOND, window_start
 from tallyweir.operators.histories import history
 from tallyweir.operators.joins import as_of_join, salted_join
 from tallyweir.sources.layouts import read_records
-from tallyweir.storage import checkpointed
 
 PERSON_ID = ["person_id"]
 PEOPLE_TABLES = ("person_lines", "location_lines")
@@ -80,6 +79,6 @@ def location_names_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's consecutive reports from one place, collapsed into stays."""
-    reports = checkpointed(read_records(spark, data_dir, "location_lines").distinct())
+    reports = read_records(spark, data_dir, "location_lines").distinct()
     stays = history(reports, PERSON_ID, ["place"], "seq", "arrived_at")
     return stays.toDF(*PERSON_ID, "stay_no", "place", "arrived_at", "left_at", "n_reports")

@@ -1,8 +1,9 @@
 """Text lines kept as plain UTF-8 files, one series of files per channel."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,8 +12,9 @@ from tallyweir.functions.text import folder_name
 from tallyweir.operators.folds import count, fold, largest, smallest, total
 from tallyweir.operators.joins import Lookup
 from tallyweir.operators.rollover import periods, with_period
-from tallyweir.operators.running import running
+from tallyweir.operators.running import group_no, running
 from tallyweir.sinks.logs import read_log
+from tallyweir.sinks.text_series import series_of, write_series
 from tallyweir.sources.layouts import TEXT
 from tallyweir.sources.tables import read_table
 from tallyweir.sources.text_files import read_numbered_lines
@@ -25,17 +27,8 @@ _CHANNEL = ["channel"]
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def _file_writer(lines: DataFrame, order: list[str]) -> DataFrameWriter:
-    """Write each channel and `file_no` as one file, in `series=<channel>/file_no=<number>`."""
-    placed = lines.withColumns(
-        {"series": folder_name("channel"), "file_no": F.format_string("%09d", "file_no")}
-    )
-    return (
-        placed.repartition(lines.sparkSession.sparkContext.defaultParallelism, "series", "file_no")
-        .sortWithinPartitions("series", "file_no", *order)
-        .select("series", "file_no", "line")
-        .write.partitionBy("series", "file_no")
-    )
+def _with_series(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("series", folder_name("channel"))
 
 
 def write_channel_files(lines: DataFrame, output: str, lines_per_file: int = 20_000_000) -> None:
@@ -51,18 +44,16 @@ def write_channel_files(lines: DataFrame, output: str, lines_per_file: int = 20_
     guard = F.when(opens_file & text.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
     numbered = (
         running(lines, _CHANNEL, ["seq"], {"line_no": count()})
-        .withColumn("file_no", F.expr(f"(line_no - 1) DIV {lines_per_file} + 1"))
+        .withColumn("file_no", group_no("line_no", lines_per_file))
         .withColumn("line", F.concat(guard, text))
     )
-    _file_writer(numbered, ["seq"]).text(f"{output}/files")
-    channels = lines.select(*_CHANNEL).distinct().withColumn("series", folder_name("channel"))
-    channels.write.parquet(f"{output}/channels")
+    write_series(_with_series(numbered), ["seq"], f"{output}/files")
+    _with_series(lines.select(*_CHANNEL).distinct()).write.parquet(f"{output}/channels")
 
 
 def read_channel_files(spark: SparkSession, output: str) -> DataFrame:
     """Read what `write_channel_files` wrote; line numbers come from the files alone."""
-    series = F.regexp_extract("file", "series=([^/]+)/file_no=[0-9]+/[^/]+$", 1)
-    lines = read_numbered_lines(spark, f"{output}/files", series)
+    lines = read_numbered_lines(spark, f"{output}/files", series_of("file"))
     channels = spark.read.schema("channel STRING, series STRING").parquet(f"{output}/channels")
     return Lookup(channels).join(lines, ["series"]).select(*_CHANNEL, "line_no", "line")
 
@@ -106,7 +97,7 @@ def start_rolling_archive(
 
     def step(batch: OrderedBatch) -> None:
         finished = _finished_lines(batch, max_age, max_idle)
-        batch.append_with("files", _file_writer(finished, batch.order).text)
+        batch.append_with("files", partial(write_series, _with_series(finished), batch.order))
         file, ends = [*_CHANNEL, "file_no"], ["first.seq AS first_seq", "last.seq AS last_seq"]
         entries = fold(finished, file, contents).selectExpr(*file, *ends, "n_lines", "n_bytes")
         batch.append("catalogue", entries)

@@ -18,21 +18,40 @@ from tallyweir.sources.layouts import TEXT
 from tallyweir.sources.tables import read_table
 from tallyweir.storage import scratch_folder
 from tallyweir.streaming.batches import Batch
+from tallyweir.streaming.carried import running_across
 from tallyweir.streaming.native import NativeJob
+from tallyweir.streaming.ordered import BY_SEQ, OrderedBatch, start_ordered
 from tallyweir.streaming.runs import replay
 
+_RUNNING_COUNT = {"running_count": count()}
+
 
 def _one_row_per_word(lines: DataFrame, *columns: str) -> DataFrame:
     return lines.select(*columns, F.explode(words("line")).alias("word"))
 
 
+def _occurrences(lines: DataFrame) -> DataFrame:
+    numbered = lines.select("seq", F.posexplode(words("line")))
+    return numbered.selectExpr("seq", "pos + 1 AS pos", "col AS word")
+
+
 def running_counts(lines: DataFrame) -> DataFrame:
     """Return each occurrence of a word, its `pos` in its line, and how many there were so far."""
-    occurrences = lines.select("seq", F.posexplode(words("line"))).selectExpr(
-        "seq", "pos + 1 AS pos", "col AS word"
-    )
     cuts = even_cuts(lines, ["seq"])
-    return running(occurrences, ["word"], ["seq", "pos"], {"running_count": count()}, cuts=cuts)
+    return running(_occurrences(lines), ["word"], ["seq", "pos"], _RUNNING_COUNT, cuts=cuts)
+
+
+def start_running_word_counts(
+    spark: SparkSession, feed: str, output: str, every: timedelta | None = None
+) -> list[StreamingQuery]:
+    """Append to `occurrences` every single word of a feed, with its count so far."""
+
+    def step(batch: OrderedBatch) -> None:
+        found = _occurrences(batch.rows)
+        counted = running_across(batch, "words", found, ["word"], _RUNNING_COUNT, then_by=["pos"])
+        batch.append("occurrences", counted)
+
+    return start_ordered(spark, feed, TEXT, BY_SEQ, output, step, every)
 
 
 def start_word_counts(

@@ -18,10 +18,11 @@ from tallyweir.operators.folds import (
     total,
 )
 from tallyweir.operators.quotas import with_quota_group
-from tallyweir.operators.running import with_group_no
+from tallyweir.operators.running import group_no, running
 from tallyweir.operators.sessions import sessions
+from tallyweir.operators.slices import Cuts
 from tallyweir.operators.windows import in_windows
-from tallyweir.plans.trades.history import STOCK, STOCK_WINDOW, read_plausible_trades
+from tallyweir.plans.trades.history import STOCK, STOCK_WINDOW, read_plausible_trades, read_seq_cuts
 
 CLOSE = {"close": largest("struct(ts, seq, price)")}
 
@@ -67,17 +68,18 @@ def candles(trades: DataFrame, widths_in_minutes: Sequence[int] = (1, 5, 60, 144
     )
 
 
-def tick_bars(trades: DataFrame, size: int = 10) -> DataFrame:
+def tick_bars(trades: DataFrame, size: int = 10, cuts: Cuts | None = None) -> DataFrame:
     """Summarise every `size` consecutive trades of a stock. An unfinished bar is left out."""
-    numbered = with_group_no(trades, STOCK, ["seq"], size, "bar_no")
+    counted = running(trades, STOCK, ["seq"], {"position": count()}, cuts=cuts)
+    numbered = counted.withColumn("bar_no", group_no("position", size))
     bars = fold(numbered, ["stock", "bar_no"], {**_ENDS, **_RANGE, **_ACTIVITY})
     return bars.where(F.col("n_trades") == size).drop("n_trades")
 
 
-def volume_bars(trades: DataFrame, volume: int = 10_000) -> DataFrame:
+def volume_bars(trades: DataFrame, volume: int = 10_000, cuts: Cuts | None = None) -> DataFrame:
     """Summarise a stock's trades each time they reach `volume`; no excess is carried over."""
     needed = trades.select("stock", "seq", "price", "volume")
-    numbered = with_quota_group(needed, STOCK, "seq", "volume", volume)
+    numbered = with_quota_group(needed, STOCK, "seq", "volume", volume, cuts)
     bars = fold(numbered, ["stock", "group_no"], {**_ENDS, **_RANGE, **_ACTIVITY})
     return bars.where(F.col("total_volume") >= volume).withColumnRenamed("group_no", "bar_no")
 
@@ -120,12 +122,12 @@ def trade_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bar for every ten trades of a stock."""
-    return tick_bars(read_plausible_trades(spark, data_dir))
+    return tick_bars(read_plausible_trades(spark, data_dir), cuts=read_seq_cuts(spark, data_dir))
 
 
 def trade_volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bar each time 10,000 units of a stock have traded."""
-    return volume_bars(read_plausible_trades(spark, data_dir))
+    return volume_bars(read_plausible_trades(spark, data_dir), cuts=read_seq_cuts(spark, data_dir))
 
 
 def trade_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

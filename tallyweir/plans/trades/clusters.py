@@ -50,7 +50,7 @@ def _standardised(traits: DataFrame) -> DataFrame:
 def _best_k_means(points: DataFrame, clusters: int, starts: int) -> KMeansModel:
     """Keep the tightest of several fits, since k-means can settle in a poor local optimum."""
     learners = [
-        KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id")
+        KMeans(k=clusters, seed=seed, initSteps=3, maxIter=100, predictionCol="cluster_id")
         for seed in range(starts)
     ]
     models = run_together(points.sparkSession, [partial(one.fit, points) for one in learners])

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyweir.operators.slices import Cuts, even_cuts
 from tallyweir.sources.tables import read_table
 
 STOCK = ["stock"]
@@ -23,3 +24,8 @@ def read_complete_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_plausible_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the complete trades with a positive price and a volume that is not negative."""
     return read_complete_trades(spark, data_dir).where("price > 0 AND volume >= 0")
+
+
+def read_seq_cuts(spark: SparkSession, data_dir: str) -> Cuts:
+    """Return where to slice the history. Taken before any filter, this reads only `seq`."""
+    return even_cuts(read_table(spark, data_dir, "trades"), ["seq"])

@@ -11,21 +11,24 @@ from tallyweir.functions.clock import MINUTE, utc_date
 from tallyweir.operators.clipping import clipped
 from tallyweir.operators.folds import count, fold, largest, smallest, total
 from tallyweir.operators.running import running
+from tallyweir.operators.slices import Cuts
 from tallyweir.operators.smoothing import smoothed
 from tallyweir.operators.trailing import trailing
 from tallyweir.operators.windows import in_windows
-from tallyweir.plans.trades.history import STOCK, STOCK_WINDOW, read_plausible_trades
+from tallyweir.plans.trades.history import STOCK, STOCK_WINDOW, read_plausible_trades, read_seq_cuts
 
 
-def trailing_stats(trades: DataFrame, span: timedelta = 5 * MINUTE) -> DataFrame:
+def trailing_stats(
+    trades: DataFrame, span: timedelta = 5 * MINUTE, cuts: Cuts | None = None
+) -> DataFrame:
     """Give each trade the count, volume and peak of its stock over the `span` that ends with it."""
     folds = {"n_trades": count(), "total_volume": total("volume"), "max_price": largest("price")}
-    return trailing(trades, STOCK, "ts", span, folds, spread_by="seq").select(
+    return trailing(trades, STOCK, "ts", span, folds, spread_by="seq", cuts=cuts).select(
         "seq", "stock", "ts", *folds, percent_change("price", "max_price").alias("drop_pct")
     )
 
 
-def record_prices(trades: DataFrame) -> DataFrame:
+def record_prices(trades: DataFrame, cuts: Cuts | None = None) -> DataFrame:
     """Return the trades that beat their stock's high or low of the day, in order of arrival."""
     records = {
         "high": largest("struct(price, ~seq AS earliness)"),
@@ -33,7 +36,7 @@ def record_prices(trades: DataFrame) -> DataFrame:
     }
     dated = trades.withColumn("trade_date", utc_date("ts"))
     return (
-        running(dated, ["stock", "trade_date"], ["seq"], records, inclusive=False)
+        running(dated, ["stock", "trade_date"], ["seq"], records, inclusive=False, cuts=cuts)
         .where("price > high.price OR price < low.price")
         .selectExpr(
             "seq",
@@ -91,12 +94,14 @@ def daily_quantiles(
 
 def trade_trailing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade with its stock's last five minutes, and its drop from their peak."""
-    return trailing_stats(read_plausible_trades(spark, data_dir))
+    trades = read_plausible_trades(spark, data_dir)
+    return trailing_stats(trades, cuts=read_seq_cuts(spark, data_dir))
 
 
 def trade_record_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that set a new high or low of the day."""
-    return record_prices(read_plausible_trades(spark, data_dir))
+    trades = read_plausible_trades(spark, data_dir)
+    return record_prices(trades, cuts=read_seq_cuts(spark, data_dir))
 
 
 def smoothed_max_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,12 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.functions.changes import percent_change_or_zero
-from tallyweir.functions.clock import MINUTE
+from tallyweir.functions.clock import MINUTE, utc_date
 from tallyweir.operators.folds import Fold, count, fold, largest, merge
 from tallyweir.operators.windows import in_windows
 from tallyweir.plans.trades.history import STOCK_WINDOW, complete
@@ -16,6 +16,7 @@ from tallyweir.plans.trades.report import EXTREMES, previous_window
 from tallyweir.sinks.versions import DailyTable
 from tallyweir.sources.layouts import TRADE
 from tallyweir.sources.tables import read_table
+from tallyweir.streaming.carried import initialise, is_initialised, state, with_held
 from tallyweir.streaming.ordered import BY_SEQ, OrderedBatch, start_ordered
 from tallyweir.streaming.runs import replay
 
@@ -23,13 +24,10 @@ _SCHEMA = (
     "stock STRING, window_start TIMESTAMP, n_trades BIGINT, max_price DOUBLE, min_price DOUBLE, "
     "max_volume INT, min_volume INT, price_change_pct DOUBLE, origin STRING"
 )
-_FOLDS = {
-    "n_trades": count(),
-    **EXTREMES,
-    "origin": Fold(
-        "origin", lambda name: F.expr(f"if(min({name}) = max({name}), min({name}), 'both')")
-    ),
-}
+_STOCK_DAY = ["stock", "day"]
+_MEASURES = {"n_trades": count(), **EXTREMES}
+_ORIGIN = Fold("origin", lambda name: F.expr(f"if(min({name}) = max({name}), min({name}), 'both')"))
+_DAY_END = {"last": largest("struct(window_start, max_price)")}
 
 
 def stored_report(spark: SparkSession, output: str) -> DailyTable:
@@ -38,8 +36,7 @@ def stored_report(spark: SparkSession, output: str) -> DailyTable:
 
 
 def _minutes(trades: DataFrame, origin: str) -> DataFrame:
-    measures = {"n_trades": count(), **EXTREMES}
-    minutes = fold(in_windows(trades, "ts", MINUTE), STOCK_WINDOW, measures)
+    minutes = fold(in_windows(trades, "ts", MINUTE), STOCK_WINDOW, _MEASURES)
     return minutes.withColumn("origin", F.lit(origin))
 
 
@@ -48,36 +45,34 @@ def _with_change(minutes: DataFrame) -> DataFrame:
     return minutes.withColumn("price_change_pct", change)
 
 
-def _surroundings(stored: DataFrame, since: DataFrame) -> DataFrame:
-    """Return each stock's stored minutes from `since` on, and the last one before."""
-    minutes = stored.join(since, "stock")
-    others = [name for name in stored.columns if name != "stock"]
-    last_before = (
-        minutes.where("window_start < since")
-        .groupBy("stock")
-        .agg(F.max_by(F.struct(*others), "window_start").alias("minute"))
-        .select("stock", "minute.*")
+def _day_ends(minutes: DataFrame) -> DataFrame:
+    """Return each stock's last minute of each day: all that later days need to know about it."""
+    return fold(minutes.withColumn("day", utc_date("window_start")), _STOCK_DAY, _DAY_END)
+
+
+def _affected_days(ends: DataFrame, touched_ends: DataFrame) -> set[str]:
+    """Return the touched days and, where a stock's last minute is touched, its next day."""
+    next_day = F.lead("day").over(Window.partitionBy("stock").orderBy("day"))
+    days = (
+        ends.withColumn("next_day", next_day)
+        .join(touched_ends.selectExpr(*_STOCK_DAY, "last.window_start AS touched"), _STOCK_DAY)
+        .selectExpr("explode(array(day, if(touched = last.window_start, next_day, NULL))) AS day")
     )
-    return minutes.where("window_start >= since").drop("since").unionByName(last_before)
+    return {day for (day,) in days.dropna().selectExpr("string(day)").distinct().collect()}
 
 
 def _merge_batch(batch: OrderedBatch) -> None:
-    table = stored_report(batch.spark, batch.output)
-    touched = batch.cached(_minutes(batch.rows, "feed").withColumn("touched", F.lit(True)))
-    since = batch.measured(touched.groupBy("stock").agg(F.min("window_start").alias("since")))
-    around = _surroundings(table.read(before=batch.number), since)
-    merged = merge(
-        touched.unionByName(around, allowMissingColumns=True),
-        STOCK_WINDOW,
-        {**_FOLDS, "touched": largest("touched")},
-    )
-    changed = batch.cached(
-        _with_change(merged)
-        .withColumn("follows_touched", previous_window("touched"))
-        .where("touched OR follows_touched")
-        .drop("touched", "follows_touched")
-    )
-    batch.on_commit(partial(table.upsert, changed, STOCK_WINDOW, batch.number))
+    touched = batch.cached(_minutes(batch.rows, "feed"))
+    touched_ends = _day_ends(touched)
+    ends = batch.cached(merge(with_held(batch, "day_ends", touched_ends), _STOCK_DAY, _DAY_END))
+    batch.replace(state("day_ends"), ends)
+
+    table, days = stored_report(batch.spark, batch.output), _affected_days(ends, touched_ends)
+    stored = table.read(days, before=batch.number).select(*touched.columns)
+    merged = merge(stored.union(touched), STOCK_WINDOW, {**_MEASURES, "origin": _ORIGIN})
+    other_days = ends.where(~F.col("day").cast("string").isin(days)).select("stock", "last.*")
+    linked = _with_change(merged.unionByName(other_days, allowMissingColumns=True))
+    batch.on_commit(partial(table.replace_days, linked.where("n_trades IS NOT NULL"), batch.number))
 
 
 def start_report_upserts(
@@ -89,12 +84,13 @@ def start_report_upserts(
 ) -> list[StreamingQuery]:
     """Merge a trade feed into `stored_report`, which a trade `history` starts off.
 
-    The history is read only on the first start. A batch rewrites just the days on which it
-    touches a minute, or corrects the change of the minute after a touched one.
+    The history is read only on the first start. A batch reads and rewrites just the days on which
+    it touches a minute, or corrects the change of the minute after a touched one.
     """
-    table = stored_report(spark, output)
-    if history is not None and not table.exists():
+    if history is not None and not is_initialised(spark, output, state("day_ends")):
+        table = stored_report(spark, output)
         table.replace_days(_with_change(_minutes(complete(history), "history")), version=0)
+        initialise(output, state("day_ends"), _day_ends(table.read()))
     return start_ordered(spark, feed, TRADE, BY_SEQ, output, _merge_batch, every)
 
 

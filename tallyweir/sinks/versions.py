@@ -4,7 +4,7 @@ A writer can therefore read version N - 1 while it makes version N, and writing
 as a restarted job does, changes nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -65,40 +65,21 @@ class DailyTable:
         self._schema = StructType.fromDDL(schema)
         self._time = time
 
-    def exists(self) -> bool:
-        """Tell whether any version has been published."""
-        return bool(versions(self._spark, self._path))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """Read the table as it is now, or as it was before the given version."""
-        return self._read(list(self._day_folders(before).values()))
+    def read(self, days: Collection[str] | None = None, before: int | None = None) -> DataFrame:
+        """Read all days or some, given as `yyyy-MM-dd`, as they are now or before a version."""
+        newest = {}
+        for version in versions(self._spark, self._path, before):
+            parent = _version_path(self._path, version)
+            for name in storage.child_names(self._spark, parent):
+                column, _, day = name.partition("=")
+                if column == _DAY and (days is None or day in days):
+                    newest[day] = f"{parent}/{name}"
+        if not newest:
+            return _no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*newest.values())
 
     def replace_days(self, rows: DataFrame, version: int) -> None:
         """Publish `rows` as the whole content of the days that they fall on."""
         by_day = rows.withColumn(_DAY, utc_date(self._time)).hint("rebalance", _DAY)
         path = _version_path(self._path, version)
         storage.publish_once(self._spark, path, by_day.write.partitionBy(_DAY).parquet)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], version: int) -> None:
-        """Insert `rows`, replacing stored rows with the same keys. `rows` is read three times."""
-        touched = {f"{_DAY}={day}" for (day,) in self._days(rows).collect()}
-        folders = self._day_folders(before=version)
-        stored = self._read([folder for name, folder in folders.items() if name in touched])
-        self.replace_days(stored.join(rows, list(keys), "left_anti").unionByName(rows), version)
-
-    def _days(self, rows: DataFrame) -> DataFrame:
-        return rows.select(utc_date(self._time).cast("string")).distinct()
-
-    def _day_folders(self, before: int | None) -> dict[str, str]:
-        """Map the folder name of each day to its path in the newest version that holds it."""
-        folders = {}
-        for version in versions(self._spark, self._path, before):
-            parent = _version_path(self._path, version)
-            names = storage.child_names(self._spark, parent)
-            folders.update({name: f"{parent}/{name}" for name in names if name.startswith(_DAY)})
-        return folders
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return _no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders)

@@ -23,10 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(target)
 
 
-def is_mounted(spark: SparkSession, path: str) -> bool:
-    """Tell whether `path` is on a local or mounted disk, as opposed to HDFS or an object store."""
-    files, _ = _resolve(spark, path)
-    return files.getUri().getScheme() == "file"
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """Return `path` as the operating system knows it, or None on HDFS or an object store."""
+    files, target = _resolve(spark, path)
+    address = files.makeQualified(target).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

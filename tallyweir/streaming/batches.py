@@ -27,8 +27,12 @@ _STREAM_DEFAULTS = {
         f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store per partition for both sides of a join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     # Counting the rows in state, only for a metric, costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A folder is published by rename only when it is complete, so it needs no marker file.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # A micro-batch is cached too briefly for compression to pay.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Lets adaptive execution merge small partitions, and split skewed ones, in cached results too.
@@ -110,7 +114,7 @@ def start_query(
     """Start `writer`: to look for input `every` so often or, with None, to catch up and stop."""
     settings = {
         **_STREAM_DEFAULTS,
-        **(_MOUNTED_DISK_DEFAULTS if storage.is_mounted(spark, checkpoint) else {}),
+        **(_MOUNTED_DISK_DEFAULTS if storage.mounted_path(spark, checkpoint) else {}),
         # Each shuffle partition keeps a state store, and adaptive execution does not merge them.
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import micros, micros_between
 from tallyweir.operators.folds import Folds, count, fold, largest, members, merge
-from tallyweir.operators.running import running
+from tallyweir.operators.running import group_no, running
 from tallyweir.sinks.versions import versions, write_snapshot
 from tallyweir.streaming.batches import Batch
 from tallyweir.streaming.ordered import OrderedBatch
@@ -36,13 +36,21 @@ def initialise(output: str, table: str, rows: DataFrame) -> None:
 
 
 def running_across(
-    batch: OrderedBatch, name: str, rows: DataFrame, keys: Sequence[str], folds: Folds
+    batch: OrderedBatch,
+    name: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    folds: Folds,
+    then_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add to each row the folds over all rows of its key so far, in the order of the stream."""
+    """Add to each row the folds over all rows of its key so far, in the order of the stream.
+
+    `then_by` orders rows that come from the same line.
+    """
     totals = fold_onto(batch, name, rows, keys, folds)
     batch.replace(state(name), totals)
     earlier = batch.previous(state(name), totals.schema)
-    return running(rows, keys, batch.order, folds, earlier=earlier, cuts=batch.cuts)
+    return running(rows, keys, [*batch.order, *then_by], folds, earlier=earlier, cuts=batch.cuts)
 
 
 def fold_onto(
@@ -118,7 +126,7 @@ def full_groups(
     `batch_no` counts a key's groups from 1; `members` holds the order columns and `columns`.
     """
     numbered = running_across(batch, "positions", rows, keys, {"position": count()})
-    assigned = numbered.withColumn("batch_no", F.expr(f"(position - 1) DIV {size} + 1"))
+    assigned = numbered.withColumn("batch_no", group_no("position", size))
     gathered = {"members": members(*batch.order, *columns)}
     groups = fold_onto(batch, "unfinished", assigned, [*keys, "batch_no"], gathered)
     return release(batch, "unfinished", groups, F.size("members") == size)

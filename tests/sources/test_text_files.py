@@ -1,5 +1,8 @@
-"""Text files and CSV tables survive a round trip."""
+"""Text files and CSV tables read back as they were written."""
 
+import pytest
+
+from tallyweir import storage
 from tallyweir.plans.numbers.routing import route_by_parity
 from tallyweir.plans.purchases.rollups import insert_monthly_profit, write_sql_rollup
 from tallyweir.plans.text.archives import read_channel_files, write_channel_files
@@ -16,7 +19,10 @@ def test_lines_keep_their_position_when_a_file_is_split(spark, tmp_path):
     assert sorted(read) == list(enumerate([*lines, "no final line feed"], 1))
 
 
-def test_a_large_channel_continues_in_further_files(spark, tmp_path):
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_large_channel_continues_in_further_files(spark, tmp_path, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(storage, "mounted_path", lambda *_: None)
     rows = [(-seq, "big", f"\ufeff{seq}") for seq in range(25)] + [(1, "small", "a\r\nb")]
     lines = spark.createDataFrame(rows, "seq BIGINT, channel STRING, line STRING")
     write_channel_files(lines, str(tmp_path), lines_per_file=10)

@@ -14,6 +14,7 @@ from tallyweir.plans.purchases.live_totals import start_labelled_updates
 from tallyweir.plans.purchases.windows import start_purchase_sessions
 from tallyweir.plans.staff.live import start_people_headcounts, start_row_headcounts
 from tallyweir.plans.text.archives import start_rolling_archive
+from tallyweir.plans.text.words import start_running_word_counts
 from tallyweir.plans.trades.feed_health import start_resend_filter, start_silence_alarms
 from tallyweir.plans.trades.live import start_stock_analysis
 from tests.support.feeds import Job, at
@@ -78,6 +79,15 @@ def test_groups_keep_their_members_across_a_restart(spark, tmp_path):
     assert job.lines("lines") == ["( 1 2 3 4 5,15)", "( 6 7 8 9 10,40)"]
 
 
+def test_running_word_counts_continue_across_a_restart(spark, tmp_path):
+    job = Job(spark, tmp_path, start_running_word_counts)
+    for line in "b a b", "B":
+        job.feed.send(line)
+        job.run()
+    counts = job.table("occurrences", "seq", "pos", "word", "running_count")
+    assert counts == [(1, 1, "b", 1), (1, 2, "a", 1), (1, 3, "b", 2), (2, 1, "b", 3)]
+
+
 def test_a_reducer_sees_the_values_in_order(spark, tmp_path):
     digits = {"digits": lambda so_far, value: so_far * 10 + value}
     job = Job(spark, tmp_path, start_group_folds, reducers=digits, size=3)

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyweir import storage
 from tallyweir.plans.numbers.groups import start_group_sums
+from tallyweir.plans.staff.live import read_roster, start_roster_merge
 from tallyweir.plans.text.words import start_word_counts
 from tallyweir.plans.trades.stored_report import start_report_upserts, stored_report
 from tallyweir.sinks.versions import versions
@@ -15,6 +16,7 @@ from tallyweir.sources.tables import SCHEMAS
 from tallyweir.streaming import batches
 from tallyweir.streaming.ordered import BY_SEQ, start_ordered
 from tallyweir.streaming.runs import supervise
+from tests.support.compare import rows_of
 from tests.support.feeds import Job, at
 
 
@@ -109,3 +111,21 @@ def test_a_late_trade_rewrites_only_the_days_it_affects_and_only_once(spark, tmp
     rewritten = sorted(path.name for path in job.output.glob("report/version=[12]/day=*"))
     assert rewritten == ["day=2024-01-02", "day=2024-01-03"]
     assert job.table("quarantine", "line", "status") == [(delivery[0]["line"], "out_of_order")]
+
+
+def test_the_roster_remembers_early_resignations_and_ignores_repeats(spark, tmp_path):
+    job = Job(spark, tmp_path, start_roster_merge, feeds=2)
+    employees, resignations = job.feeds
+    resignations.send((1, "E2,Bo,Clerk,Stores,D1"), (1, "E9,Cy,Clerk,Stores,D1"))
+    first = employees.send((2, "E1,Ada,Clerk,Stores,D1"))
+    job.run()
+    employees.send((3, "E1,Ada,Chief,Stores,D1"), (4, "E2,Bo,Clerk,Stores,D1"))
+    job.run()
+    employees.resend(first)
+    job.run()
+    roster = read_roster(spark, str(job.output)).orderBy("employee_id")
+    current = rows_of(roster.select("designation", "first_seen", "resigned_at"))
+    assert [tuple(row.values()) for row in current] == [
+        ("Chief", at(2), None),
+        ("Clerk", at(4), at(1)),
+    ]

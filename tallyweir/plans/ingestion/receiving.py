@@ -37,19 +37,24 @@ def start_receiving(
 ) -> list[StreamingQuery]:
     """Deliver the text files that appear in the folder `source` to the feed `<output>/feed`.
 
-    `source` can also be `socket://host:port`. That suits trials only: a socket is read by one
+    Every look at the source also sends a heartbeat, so windows close while no lines come.
+    `source` can be `socket://host:port` too. That suits trials only: a socket is read by one
     process and cannot repeat what a failed micro-batch took from it.
     """
     feed = f"{output}/feed"
     make_folder(spark, feed)
 
     def step(batch: Batch) -> None:
-        lines = with_line_no(batch.rows, series=F.lit(""))
+        lines = with_line_no(batch.rows.where("file IS NOT NULL"), series=F.lit(""))
         received = fold_onto(batch, "received", lines, [], {"n": count()})
         batch.replace(state("received"), received)
         before = F.coalesce(batch.previous(state("received"), received.schema).scalar(), F.lit(0))
         numbered = lines.select((before + F.col("line_no")).alias("seq"), "arrived_at", "line")
-        batch.on_commit(partial(deliver, numbered, feed, str(batch.number)))
+        heartbeat = batch.rows.where("file IS NULL").select("arrived_at")
+        delivery = numbered.unionByName(heartbeat, allowMissingColumns=True)
+        batch.on_commit(partial(deliver, delivery, feed, str(batch.number)))
 
-    stamped = _text_stream(spark, source).withColumn("arrived_at", F.current_timestamp())
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    ticking = _text_stream(spark, source).unionByName(ticks.select(), allowMissingColumns=True)
+    stamped = ticking.withColumn("arrived_at", F.current_timestamp())
     return [start_batches(stamped, output, step, every)]

@@ -27,8 +27,6 @@ _STREAM_DEFAULTS = {
         f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # One store per partition for both sides of a join, instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
     # Counting the rows in state, only for a metric, costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A folder is published by rename only when it is complete, so it needs no marker file.

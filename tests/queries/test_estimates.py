@@ -4,10 +4,8 @@ import math
 from collections import Counter, defaultdict
 from datetime import timedelta
 
-from tallyweir.plans.numbers.activity import approx_active_keys
-from tallyweir.plans.text.words import approx_distinct_words, approx_frequent_words
-from tallyweir.plans.trades.lateness import approx_feed_delay
-from tallyweir.plans.trades.prices import approx_trade_quantiles
+import pytest
+
 from tests.support.compare import grouped, rows_of, specified_rows
 
 
@@ -21,9 +19,10 @@ def _assert_near_distinct(estimate, values):
     assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
-def test_daily_quantiles(spark, data_dir, duck):
+@pytest.mark.query("approx_trade_quantiles")
+def test_daily_quantiles(result, duck):
     days = grouped(specified_rows(duck, "plausible_trades"), "stock", "trade_date")
-    estimates = grouped(rows_of(approx_trade_quantiles(spark, data_dir)), "stock", "trade_date")
+    estimates = grouped(rows_of(result), "stock", "trade_date")
     assert estimates.keys() == days.keys()
     for day, trades in days.items():
         assert sorted(row["pct"] for row in estimates[day]) == [1, 50, 99]
@@ -34,12 +33,13 @@ def test_daily_quantiles(spark, data_dir, duck):
                 _assert_near_quantile(row[name], values, row["pct"] / 100, 0.005)
 
 
-def test_feed_delay(spark, data_dir, duck):
+@pytest.mark.query("approx_feed_delay")
+def test_feed_delay(result, duck):
     hours = defaultdict(list)
     for trade in specified_rows(duck, "valid_trades"):
         hour = trade["arrived_at"].replace(minute=0, second=0, microsecond=0)
         hours[hour].append((trade["arrived_at"] - trade["ts"]) // timedelta(milliseconds=1))
-    for row in rows_of(approx_feed_delay(spark, data_dir)):
+    for row in rows_of(result):
         delays = hours.pop(row["hour_start"])
         assert (row["n_trades"], row["max_delay_ms"]) == (len(delays), max(delays))
         for name, share in {"p50_ms": 0.5, "p99_ms": 0.99, "p999_ms": 0.999}.items():
@@ -47,21 +47,23 @@ def test_feed_delay(spark, data_dir, duck):
     assert not hours
 
 
-def test_vocabulary_sizes(spark, data_dir, duck):
+@pytest.mark.query("approx_distinct_words")
+def test_vocabulary_sizes(result, duck):
     channels = defaultdict(list)
     for row in specified_rows(duck, "word_occurrences"):
         channels[row["channel"]].append(row["word"])
         channels[None].append(row["word"])
-    for row in rows_of(approx_distinct_words(spark, data_dir)):
+    for row in rows_of(result):
         words = channels.pop(row["channel"])
         assert row["n_words"] == len(words)
         _assert_near_distinct(row["distinct_words"], words)
     assert not channels
 
 
-def test_frequent_words(spark, data_dir, duck):
+@pytest.mark.query("approx_frequent_words")
+def test_frequent_words(result, duck):
     counts = Counter({row["word"]: row["n"] for row in specified_rows(duck, "word_count_stream")})
-    n_words, reported = counts.total(), rows_of(approx_frequent_words(spark, data_dir))
+    n_words, reported = counts.total(), rows_of(result)
     for row in reported:
         assert row["n_words"] == n_words
         assert abs(row["estimate"] - counts[row["word"]]) <= n_words / 2000 <= counts[row["word"]]
@@ -69,13 +71,14 @@ def test_frequent_words(spark, data_dir, duck):
     assert frequent <= {row["word"] for row in reported}
 
 
-def test_active_keys(spark, data_dir, duck):
+@pytest.mark.query("approx_active_keys")
+def test_active_keys(result, duck):
     windows = defaultdict(list)
     for row in specified_rows(duck, "valid_keyed_numbers"):
         latest = int(row["arrived_at"].timestamp()) // 10 * 10
         for start in range(latest - 50, latest + 1, 10):
             windows[start].append(row["key_id"])
-    for row in rows_of(approx_active_keys(spark, data_dir)):
+    for row in rows_of(result):
         keys = windows.pop(row["window_start"].timestamp())
         assert row["n_lines"] == len(keys)
         _assert_near_distinct(row["active_keys"], keys)

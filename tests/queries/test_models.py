@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweir.plans.trades.clusters import TRAITS, stock_clusters
+from tallyweir.plans.trades.clusters import TRAITS
 from tallyweir.plans.trades.forecasts import (
     alert_risk_model,
     forecast_alerts,
@@ -42,8 +42,8 @@ def _least_cost(points, clusters):
     return min(costs)
 
 
-def test_clusters_are_tight(spark, data_dir, duck):
-    result = stock_clusters(spark, data_dir)
+@pytest.mark.query("stock_clusters")
+def test_clusters_are_tight(result, duck):
     assert_as_specified(result.drop("cluster_id"), duck, "stock_traits")
     stocks = result.toPandas()
     if len(stocks) >= 4:
@@ -55,14 +55,16 @@ def test_clusters_are_tight(spark, data_dir, duck):
         assert distances[np.arange(len(labels)), labels].sum() <= 1.3 * _least_cost(points, 4)
 
 
-def test_volume_forecast_covers_the_test_period(spark, data_dir, duck):
-    rows = rows_of(volume_forecast(spark, data_dir))
+@pytest.mark.query("volume_forecast")
+def test_volume_forecast_covers_the_test_period(result, duck):
+    rows = rows_of(result)
     assert all(np.isfinite(row.pop("predicted")) for row in rows)
     assert_same_rows(rows, _held_out(duck, ["stock", "window_start", "actual", "previous"]))
 
 
-def test_alert_risk_covers_the_test_period(spark, data_dir, duck):
-    rows = rows_of(alert_risk_model(spark, data_dir))
+@pytest.mark.query("alert_risk_model")
+def test_alert_risk_covers_the_test_period(result, duck):
+    rows = rows_of(result)
     assert all(0 <= row.pop("risk") <= 1 for row in rows)
     assert_same_rows(rows, _held_out(duck, ["stock", "window_start", "alerted"]))
 

@@ -4,11 +4,9 @@ import re
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
-from tallyweir.plans.purchases.chunks import buffered_sink_delivery
-from tallyweir.plans.purchases.live_totals import labelled_update_sink
+import pytest
+
 from tallyweir.plans.purchases.windows import live_clock_windows
-from tallyweir.plans.trades.alerts import price_alerts_per_window
-from tallyweir.plans.trades.report import export_report_lines
 from tests.support.compare import (
     assert_as_specified,
     assert_same_rows,
@@ -24,9 +22,10 @@ def _spelt(time):
     return f"{time:%Y-%m-%dT%H:%M:%S}".removesuffix(":00")
 
 
-def test_report_lines_read_back_exactly(spark, data_dir, duck):
+@pytest.mark.query("export_report_lines")
+def test_report_lines_read_back_exactly(result, duck):
     report = grouped(specified_rows(duck, "trade_report"), "stock", "window_start")
-    for row in rows_of(export_report_lines(spark, data_dir)):
+    for row in rows_of(result):
         _, _, first, last, *numbers = report.pop((row["stock"], row["window_start"]))[0].values()
         period, *texts = row["line"].split("\t")
         assert period == row["period"] == f"{_spelt(first)}-{_spelt(last)}"
@@ -36,23 +35,24 @@ def test_report_lines_read_back_exactly(spark, data_dir, duck):
     assert not report
 
 
-def test_alert_messages_read_back_exactly(spark, data_dir, duck):
-    alerts = price_alerts_per_window(spark, data_dir)
-    assert_as_specified(alerts.drop("line"), duck, "window_alerts")
-    for row in rows_of(alerts):
+@pytest.mark.query("price_alerts_per_window")
+def test_alert_messages_read_back_exactly(result, duck):
+    assert_as_specified(result.drop("line"), duck, "window_alerts")
+    for row in rows_of(result):
         *numbers, time = MESSAGE.fullmatch(row["line"]).groups()
         assert list(map(float, numbers)) == [row["change_pct"], row["prev_max"], row["curr_max"]]
         assert time == _spelt(row["peak_ts"])
 
 
-def test_update_log_ends_at_the_overall_values(spark, data_dir, duck):
-    current = labelled_update_sink(spark, data_dir)
-    assert current.dtypes[-1] == ("update_no", "bigint")
-    assert_as_specified(current.drop("update_no"), duck, "labelled_current_values")
+@pytest.mark.query("labelled_update_sink")
+def test_update_log_ends_at_the_overall_values(result, duck):
+    assert result.dtypes[-1] == ("update_no", "bigint")
+    assert_as_specified(result.drop("update_no"), duck, "labelled_current_values")
 
 
-def test_chunks_hold_every_purchase_once(spark, data_dir, duck):
-    delivered = rows_of(buffered_sink_delivery(spark, data_dir))
+@pytest.mark.query("buffered_sink_delivery")
+def test_chunks_hold_every_purchase_once(result, duck):
+    delivered = rows_of(result)
     sizes = Counter(row["chunk_id"] for row in delivered)
     assert all(row.pop("chunk_size") == sizes[row.pop("chunk_id")] <= 100 for row in delivered)
     expected = [

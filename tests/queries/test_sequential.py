@@ -5,9 +5,8 @@ import statistics
 from datetime import timedelta
 from operator import itemgetter
 
-from tallyweir.plans.text.archives import rolling_text_sink
-from tallyweir.plans.trades.bars import trade_volume_bars
-from tallyweir.plans.trades.prices import price_outlier_clipping, smoothed_max_price
+import pytest
+
 from tests.support.compare import assert_same_rows, grouped, rows_of, specified_rows
 
 
@@ -15,7 +14,8 @@ def _trades(duck, order):
     return sorted(specified_rows(duck, "plausible_trades"), key=itemgetter(order))
 
 
-def test_volume_bars(spark, data_dir, duck):
+@pytest.mark.query("trade_volume_bars")
+def test_volume_bars(result, duck):
     expected = []
     for (stock,), trades in grouped(_trades(duck, "seq"), "stock").items():
         bar, numbers = [], itertools.count(1)
@@ -38,10 +38,11 @@ def test_volume_bars(spark, data_dir, duck):
                     }
                 )
                 bar = []
-    assert_same_rows(rows_of(trade_volume_bars(spark, data_dir)), expected)
+    assert_same_rows(rows_of(result), expected)
 
 
-def test_smoothed_maximum(spark, data_dir, duck):
+@pytest.mark.query("smoothed_max_price")
+def test_smoothed_maximum(result, duck):
     expected, levels = [], {}
     for (stock, minute), trades in grouped(_trades(duck, "ts"), "stock", "minute_start").items():
         highest = max(trade["price"] for trade in trades)
@@ -50,10 +51,11 @@ def test_smoothed_maximum(spark, data_dir, duck):
         expected.append(
             {"stock": stock, "window_start": minute, "max_price": highest, "smoothed": level}
         )
-    assert_same_rows(rows_of(smoothed_max_price(spark, data_dir)), expected)
+    assert_same_rows(rows_of(result), expected)
 
 
-def test_outlier_clipping(spark, data_dir, duck):
+@pytest.mark.query("price_outlier_clipping")
+def test_outlier_clipping(result, duck):
     ticks = [
         {
             "seq": trade["seq"],
@@ -74,10 +76,11 @@ def test_outlier_clipping(spark, data_dir, duck):
                 break
             expected += [{**tick, "round_no": number} for tick in removed]
             left = [tick for tick in left if abs(tick["price"] - mean) <= allowed]
-    assert_same_rows(rows_of(price_outlier_clipping(spark, data_dir)), expected)
+    assert_same_rows(rows_of(result), expected)
 
 
-def test_rolling_archive(spark, data_dir, duck):
+@pytest.mark.query("rolling_text_sink")
+def test_rolling_archive(result, duck):
     query = "SELECT * FROM text_lines WHERE line IS NOT NULL ORDER BY arrived_at, seq"
     channels = grouped(duck.sql(query).to_arrow_table().to_pylist(), "channel")
     expected = []
@@ -99,4 +102,4 @@ def test_rolling_archive(spark, data_dir, duck):
             }
             for number, file in enumerate(files, 1)
         ]
-    assert_same_rows(rows_of(rolling_text_sink(spark, data_dir)), expected)
+    assert_same_rows(rows_of(result), expected)

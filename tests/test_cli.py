@@ -39,6 +39,14 @@ def test_received_text_feeds_a_streaming_job(spark, tmp_path):
     assert sorted(text_lines(tmp_path / "out/lines")) == ["( 1 2,3)", "( 3 4,7)"]
 
 
+def test_a_receiver_without_lines_still_tells_the_time(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for _ in range(2):
+        _run(f"start_receiving --source {tmp_path}/in --output {tmp_path}/received")
+    heartbeats = spark.read.parquet(f"{tmp_path}/received/feed/*").distinct()
+    assert heartbeats.select("seq", "line").collect() == [(None, None)] * 2
+
+
 def test_a_query_writes_its_result(spark, data_dir, duck, tmp_path):
     _run(f"category_purchases_nested --data-dir {data_dir} --output {tmp_path}/out")
     expected = len(duck.sql("SELECT * FROM purchases WHERE category = 'Category5'"))

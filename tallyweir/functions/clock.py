@@ -22,6 +22,11 @@ def interval(duration: timedelta) -> str:
     return f"{micros(duration)} microseconds"
 
 
+def from_micros(microseconds: int | None) -> Column:
+    """Return a timestamp constant, null for None."""
+    return F.timestamp_micros(F.lit(microseconds).cast("bigint"))
+
+
 def _whole_units(microseconds: Column, unit: timedelta) -> Column:
     """Divide by `unit`, rounding down also below zero."""
     width = F.lit(micros(unit))

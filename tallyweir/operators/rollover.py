@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions.clock import SECOND, micros, shifted, window_start
 from tallyweir.storage import checkpointed
 
+# The clock's resolution bounds the number of distinct instants in so short a cell.
 _CELL = 5 * SECOND
 # A cell with more distinct instants is summarised by its ends until a rollover falls inside it.
 _DETAILED_INSTANTS = 32

@@ -4,6 +4,7 @@ Order-sensitive operators work per key and slice instead of per key, so a key wi
 rows is spread over many tasks. Where the slices are cut affects only the balance, never a result.
 """
 
+import json
 import math
 from collections.abc import Sequence
 
@@ -80,13 +81,14 @@ def with_slice(rows: DataFrame, order: Sequence[str], cuts: Cuts | None = None)
     if not cuts:
         return sliced
 
-    def point(numbers: Sequence[str]) -> str:
-        return numbers[0] if len(numbers) == 1 else f"array({', '.join(numbers)})"
-
-    own = point(order_numbers(rows, order)[: len(cuts[0])])
-    table = ", ".join(point([f"{number}L" for number in cut]) for cut in cuts)
+    numbers = order_numbers(rows, order)[: len(cuts[0])]
+    own, points, kind = numbers[0], [cut[0] for cut in cuts], "BIGINT"
+    if len(numbers) > 1:
+        own, points, kind = f"array({', '.join(numbers)})", cuts, "ARRAY<BIGINT>"
+    # Spark folds this into one constant. Thousands of separate literals would slow down planning.
+    table = f"from_json('{json.dumps(points)}', 'ARRAY<{kind}>')"
     for bit in reversed(range(len(cuts).bit_length())):
         further = f"{SLICE} + {2**bit}"
-        is_reached = f"get(array({table}), {further} - 1) <= {own}"
+        is_reached = f"get({table}, {further} - 1) <= {own}"
         sliced = sliced.withColumn(SLICE, F.expr(f"if({is_reached}, {further}, {SLICE})"))
     return sliced

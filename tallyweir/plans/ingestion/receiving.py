@@ -52,7 +52,7 @@ def start_receiving(
         numbered = lines.select((before + F.col("line_no")).alias("seq"), "arrived_at", "line")
         heartbeat = batch.rows.where("file IS NULL").select("arrived_at")
         delivery = numbered.unionByName(heartbeat, allowMissingColumns=True)
-        batch.on_commit(partial(deliver, delivery, feed, str(batch.number)))
+        batch.submit(partial(deliver, delivery, feed, str(batch.number)))
 
     ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
     ticking = _text_stream(spark, source).unionByName(ticks.select(), allowMissingColumns=True)

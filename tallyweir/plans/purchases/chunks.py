@@ -35,7 +35,7 @@ def start_chunked_delivery(
         records = batch.rows.select("seq", "product", "amount")
         chunks = in_chunks(records, "seq", chunk_size, writers)
         if send is not None:
-            batch.on_commit(partial(send_chunks, batch.cached(chunks), send))
+            batch.submit(partial(send_chunks, batch.cached(chunks), send))
         batch.append("chunks", chunks)
 
     return start_ordered(spark, feed, PURCHASE, BY_SEQ, output, step, every)

@@ -86,7 +86,8 @@ def start_rolling_archive(
     """Archive each channel in `files` that roll over at `max_age`, or after `max_idle` of quiet.
 
     Both are measured in arrival time, so a replay gives the same files. A file is written whole
-    when it closes, and is then listed in `catalogue`.
+    when it closes, and is then listed in `catalogue`. Until then every batch carries its lines
+    along, so a trigger of minutes suits this job best.
     """
     contents = {
         "first": smallest("struct(arrived_at, seq)"),

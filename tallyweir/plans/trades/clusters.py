@@ -21,7 +21,8 @@ def stock_traits(trades: DataFrame, min_minutes: int = 10) -> DataFrame:
     """Describe each stock that traded in at least `min_minutes` different minutes.
 
     `activity` is the log of its number of trades, `trade_size` the mean of `ln(1 + volume)`, and
-    `volatility` the median absolute percent change of its highest price between minutes.
+    `volatility` the median absolute percent change of its highest price between minutes. The
+    median is exact; it is taken over one value per minute, not over the trades.
     """
     return (
         price_moves(trades, MINUTE, {"n": count(), "log_volume": total("log1p(volume)")})

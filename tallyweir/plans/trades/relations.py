@@ -48,7 +48,10 @@ def leader_correlations(trades: DataFrame, leaders: int = 10, min_minutes: int =
 
 
 def _alert_sets(trades: DataFrame, threshold: float, min_size: int) -> DataFrame:
-    """Return each stock's alerts as a sorted array of numbers that encode window and direction."""
+    """Return each stock's alerts as a sorted array of numbers that encode window and direction.
+
+    However much a stock trades, its array grows by at most 288 numbers a day.
+    """
     alert = F.expr("2 * unix_seconds(window_start) + int(change_pct > 0)")
     return (
         price_moves(trades)

@@ -72,7 +72,7 @@ def _merge_batch(batch: OrderedBatch) -> None:
     merged = merge(stored.union(touched), STOCK_WINDOW, {**_MEASURES, "origin": _ORIGIN})
     other_days = ends.where(~F.col("day").cast("string").isin(days)).select("stock", "last.*")
     linked = _with_change(merged.unionByName(other_days, allowMissingColumns=True))
-    batch.on_commit(partial(table.replace_days, linked.where("n_trades IS NOT NULL"), batch.number))
+    batch.submit(partial(table.replace_days, linked.where("n_trades IS NOT NULL"), batch.number))
 
 
 def start_report_upserts(

@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -52,11 +52,20 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], _Result]]) -> list[_Result]:
-    """Run independent Spark actions side by side, so that small ones do not idle the cluster.
+class ActionPool(ThreadPoolExecutor):
+    """Runs independent Spark actions side by side, so that small ones do not idle the cluster."""
 
-    They share the caller's job group and are cancelled with it. All end before an error is raised.
-    """
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(max_workers=16)
+        self._spark = spark
+
+    def start(self, action: Callable[[], _Result]) -> Future[_Result]:
+        """Start `action` in the caller's job group, so that it is cancelled with the caller."""
+        return self.submit(inheritable_thread_target(self._spark)(action))
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], _Result]]) -> list[_Result]:
+    """Return the results of independent actions. All of them end before an error is raised."""
+    with ActionPool(spark) as pool:
+        pending = [pool.start(action) for action in actions]
     return [future.result() for future in pending]

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir import storage
-from tallyweir.session import parallelism
 
 _FILE = ["series", "file_no"]
 
@@ -42,7 +41,7 @@ def write_series(lines: DataFrame, order: Sequence[str], folder: str) -> None:
         raise FileExistsError(folder)
     placed = (
         lines.withColumn("file_no", F.lpad(F.col("file_no").cast("string"), 12, "0"))
-        .repartition(parallelism(spark), *_FILE)
+        .repartition(*_FILE)
         .sortWithinPartitions(*_FILE, *order)
         .select(*_FILE, "line")
     )

@@ -2,6 +2,7 @@
 
 import json
 import posixpath
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -106,20 +107,22 @@ def publish_once(
     return Receipt(spark, path)
 
 
-def _checkpoint_folder(spark: SparkSession) -> str:
-    """Return this application's folder below the shared `spark.checkpoint.dir`."""
+def _shared_folder(spark: SparkSession) -> str:
+    """Return the folder that `spark.checkpoint.dir` names. Only local mode can do without one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not context.master.startswith("local"):
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tallyweir-"))
-    return context.getCheckpointDir()
+        shared = tempfile.mkdtemp(prefix="tallyweir-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared)
+    return shared
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Return a new, unused path in the shared checkpoint folder."""
-    return f"{_checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return posixpath.join(_shared_folder(spark), "tallyweir", f"{label}-{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -135,5 +138,5 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, safe from executor loss."""
-    _checkpoint_folder(rows.sparkSession)
+    _shared_folder(rows.sparkSession)
     return rows.checkpoint()

@@ -6,6 +6,7 @@ a batch after a failure, the parts that got through are kept and the missing one
 
 from collections import deque
 from collections.abc import Callable
+from concurrent.futures import Future
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tallyweir import storage
 from tallyweir.functions.clock import interval
-from tallyweir.session import default_settings, run_together
+from tallyweir.session import ActionPool, default_settings
 from tallyweir.sinks.logs import append_once
 from tallyweir.sinks.versions import read_predecessor, write_snapshot
 
@@ -57,7 +58,8 @@ class Batch:
         self.output = output
         self.spark = rows.sparkSession
         self._cached: list[DataFrame] = []
-        self._writes: list[Callable[[], storage.Receipt | None]] = []
+        self._pool = ActionPool(self.spark)
+        self._writes: list[Future[storage.Receipt | None]] = []
 
     def cached(self, rows: DataFrame) -> DataFrame:
         """Keep `rows` until the batch ends. Lost partitions are recomputed from lineage."""
@@ -78,7 +80,7 @@ class Batch:
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make `rows` the content of `table`."""
-        self.on_commit(lambda: write_snapshot(rows, f"{self.output}/{table}", self.number))
+        self.submit(lambda: write_snapshot(rows, f"{self.output}/{table}", self.number))
 
     def append(self, log: str, rows: DataFrame) -> None:
         """Add `rows` to a Parquet log."""
@@ -90,20 +92,25 @@ class Batch:
 
     def append_with(self, log: str, write: Callable[[str], None]) -> None:
         """Add to a log whatever `write` puts into the folder that it is given."""
-        self.on_commit(lambda: append_once(self.spark, f"{self.output}/{log}", self.number, write))
+        self.submit(lambda: append_once(self.spark, f"{self.output}/{log}", self.number, write))
 
-    def on_commit(self, write: Callable[[], storage.Receipt | None]) -> None:
-        """Register a repeatable write. It returns a receipt if its output may expire."""
-        self._writes.append(write)
+    def submit(self, write: Callable[[], storage.Receipt | None]) -> None:
+        """Start a write that is safe to repeat. It returns a receipt if its output may expire."""
+        self._writes.append(self._pool.start(write))
 
-    def commit(self) -> list[storage.Receipt]:
-        """Run the registered writes and return their receipts."""
-        return [receipt for receipt in run_together(self.spark, self._writes) if receipt]
+    def prepare(self) -> None:
+        """Make `rows` ready for the job's step. A plain batch is ready as it is."""
 
-    def release(self) -> None:
-        """Drop what `cached` kept."""
-        for rows in reversed(self._cached):
-            rows.unpersist()
+    def run(self, step: Callable[["Batch"], object]) -> list[storage.Receipt]:
+        """Apply `step`, wait for all writes that it started, and return their receipts."""
+        try:
+            with self._pool:
+                self.prepare()
+                step(self)
+        finally:
+            for rows in reversed(self._cached):
+                rows.unpersist()
+        return [receipt for write in self._writes if (receipt := write.result())]
 
 
 def start_query(
@@ -129,16 +136,11 @@ def start_batches(
     mode: str = "append",
     make_batch: Callable[[DataFrame, int, str], Batch] = Batch,
 ) -> StreamingQuery:
-    """Call `step` on each micro-batch of `stream` and commit the writes that it registers."""
+    """Call `step` on each micro-batch of `stream`. A batch counts once its writes are done."""
     snapshots: deque[list[storage.Receipt]] = deque()
 
     def process(rows: DataFrame, batch_id: int) -> None:
-        batch = make_batch(rows, batch_id + 1, output)
-        try:
-            step(batch)
-            snapshots.append(batch.commit())
-        finally:
-            batch.release()
+        snapshots.append(make_batch(rows, batch_id + 1, output).run(step))
         if len(snapshots) > KEPT_SNAPSHOTS:
             for snapshot in snapshots.popleft():
                 snapshot.remove()

@@ -1,20 +1,22 @@
 """Jobs whose results depend on the exact order of the lines, but not on where batches are cut."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from datetime import timedelta
 from functools import cached_property, partial, reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir import storage
+from tallyweir.functions.clock import from_micros
 from tallyweir.operators.slices import Cuts, even_cuts, rows_per_slice
 from tallyweir.sinks.loads import QUARANTINE
 from tallyweir.sources.delimited import OK, Layout, accepted, rejected
-from tallyweir.sources.feeds import END_OF_FEED, is_heartbeat, read_feed
+from tallyweir.sources.feeds import is_heartbeat, read_feed
 from tallyweir.streaming.batches import Batch, start_batches
+from tallyweir.streaming.progress import Progress, latest
 
 BY_SEQ = ("seq",)
 BY_ARRIVAL = ("arrived_at", "seq")
@@ -22,61 +24,14 @@ ANY_ORDER = ()
 
 OUT_OF_ORDER = "out_of_order"
 
-_AS_NUMBER = {"seq": "seq", "arrived_at": "unix_micros(arrived_at)"}
-_END_MICROS = int(END_OF_FEED.timestamp()) * 1_000_000
-
-
-def _position_sql(order: Sequence[str]) -> str:
-    return f"array({', '.join(_AS_NUMBER[name] for name in order or BY_SEQ)})"
-
-
-def _later(known, seen):
-    return max((value for value in (known, seen) if value is not None), default=None)
-
-
-def _timestamp(microseconds: int | None) -> Column:
-    return F.timestamp_micros(F.lit(microseconds).cast("bigint"))
-
-
-@dataclass(frozen=True)
-class _Progress:
-    """How far one feed has come: its last line, its latest arrival and whether it has ended."""
-
-    position: list[int] | None = None
-    arrival: int | None = None
-    closed: bool = False
-
-    @staticmethod
-    def measure(feed: str, order: Sequence[str]) -> Column:
-        """Return the aggregate whose result `advanced` takes."""
-        own, arrival = f"feed = '{feed}'", _AS_NUMBER["arrived_at"]
-        return F.expr(f"""
-            struct(
-                max({_position_sql(order)}) FILTER (WHERE {own} AND seq IS NOT NULL) AS position,
-                max({arrival}) FILTER (WHERE {own} AND {arrival} < {_END_MICROS}) AS arrival,
-                count_if({own} AND {arrival} >= {_END_MICROS}) > 0 AS closed
-            ) AS `{feed}`""")
-
-    def advanced(self, seen: Row) -> "_Progress":
-        return _Progress(
-            _later(self.position, seen.position),
-            _later(self.arrival, seen.arrival),
-            self.closed or seen.closed,
-        )
-
-    def passed_sql(self, order: Sequence[str]) -> str:
-        """Return the test for a line that belongs before this point."""
-        tests = [str(self.closed)]
-        if self.position is not None:
-            last = ", ".join(f"{number}L" for number in self.position)
-            tests.append(f"{_position_sql(order)} <= array({last})")
-        if self.arrival is not None and "arrived_at" in order:
-            tests.append(f"{_AS_NUMBER['arrived_at']} < {self.arrival}")
-        return " OR ".join(tests)
-
 
 class OrderedBatch(Batch):
-    """A micro-batch whose `rows` are valid, typed, and all follow those of earlier batches."""
+    """A micro-batch whose `rows` are valid, typed, and all follow those of earlier batches.
+
+    Attributes:
+        order: The columns that order the rows.
+        size: The number of rows that were delivered, valid or not.
+    """
 
     def __init__(
         self,
@@ -90,21 +45,16 @@ class OrderedBatch(Batch):
     ) -> None:
         super().__init__(parsed, number, output)
         self.order = list(order)
-        self._layout = layout
         self.size = 0
+        self._layout = layout
         self._progress = self._read_progress(feeds)
 
-    def admit(self) -> None:
+    def prepare(self) -> None:
         """Quarantine invalid and out-of-order lines, and note how far each feed has come."""
-        parsed = self._flag_out_of_order(self.rows)
+        parsed = self._flag_out_of_order(self.rows) if self.order else self.rows
         if self._layout.fields:
             parsed = parsed.withColumn("line", F.expr(f"if(status = '{OK}', NULL, line)"))
-        parsed = self.cached(parsed)
-        measures = [_Progress.measure(feed, self.order) for feed in self._progress]
-        [seen] = parsed.agg(F.expr("count(*) AS _size"), *measures).collect()
-        self.size = seen["_size"]
-        self._progress = {feed: old.advanced(seen[feed]) for feed, old in self._progress.items()}
-        self.on_commit(self._write_progress)
+        self._advance(self.cached(parsed))
 
         lines = parsed.where(~is_heartbeat())
         if len(self._progress) == 1:
@@ -120,13 +70,13 @@ class OrderedBatch(Batch):
     @property
     def clock(self) -> Column:
         """The time before which no feed can deliver another line; null while one is empty."""
-        times = [_END_MICROS if feed.closed else feed.arrival for feed in self._progress.values()]
-        return _timestamp(None if None in times else min(times))
+        clocks = [feed.clock for feed in self._progress.values()]
+        return from_micros(None if None in clocks else min(clocks))
 
     @property
     def last_arrival(self) -> Column:
         """The latest arrival so far. Unlike `clock`, it stays put when the feeds end."""
-        return _timestamp(reduce(_later, (feed.arrival for feed in self._progress.values())))
+        return from_micros(latest(feed.arrival for feed in self._progress.values()))
 
     @cached_property
     def cuts(self) -> Cuts:
@@ -134,27 +84,29 @@ class OrderedBatch(Batch):
         return even_cuts(self.rows, self.order) if self.size > rows_per_slice(self.spark) else []
 
     def _flag_out_of_order(self, parsed: DataFrame) -> DataFrame:
-        if not self.order:
-            return parsed
         passed = " OR ".join(
-            f"(feed = '{feed}' AND ({progress.passed_sql(self.order)}))"
+            f"(feed = '{feed}' AND ({progress.has_passed_sql(self.order)}))"
             for feed, progress in self._progress.items()
         )
         return parsed.withColumn("status", F.expr(f"if({passed}, '{OUT_OF_ORDER}', status)"))
 
-    def _progress_path(self, number: int) -> str:
-        return f"{self.output}/state/progress/{number}.json"
+    def _advance(self, parsed: DataFrame) -> None:
+        per_feed = [Progress.summary_sql(f"feed = '{feed}'", self.order) for feed in self._progress]
+        [[self.size, *summaries]] = parsed.selectExpr("count(*)", *per_feed).collect()
+        for feed, summary in zip(self._progress, summaries):
+            self._progress[feed] = self._progress[feed].advanced(summary)
+        saved = {feed: asdict(progress) for feed, progress in self._progress.items()}
+        write = partial(storage.write_json, self.spark, value=saved)
+        self.submit(partial(storage.publish_once, self.spark, self._progress_file(), write))
 
-    def _read_progress(self, feeds: Sequence[str]) -> dict[str, _Progress]:
+    def _read_progress(self, feeds: Sequence[str]) -> dict[str, Progress]:
         if self.number == 1:
-            return {feed: _Progress() for feed in feeds}
-        saved = storage.read_json(self.spark, self._progress_path(self.number - 1))
-        return {feed: _Progress(**saved[feed]) for feed in feeds}
+            return {feed: Progress() for feed in feeds}
+        saved = storage.read_json(self.spark, self._progress_file(batches_ago=1))
+        return {feed: Progress(**saved[feed]) for feed in feeds}
 
-    def _write_progress(self) -> storage.Receipt | None:
-        saved = {feed: asdict(progress) for feed, progress in self._progress.items()}
-        write = partial(storage.write_json, self.spark, value=saved)
-        return storage.publish_once(self.spark, self._progress_path(self.number), write)
+    def _progress_file(self, batches_ago: int = 0) -> str:
+        return f"{self.output}/state/progress/{self.number - batches_ago}.json"
 
 
 def start_ordered(
@@ -176,11 +128,6 @@ def start_ordered(
         read_feed(spark, path, layout).withColumn("feed", F.lit(name))
         for name, path in named.items()
     ]
-
-    def admit_and_step(batch: OrderedBatch) -> None:
-        batch.admit()
-        step(batch)
-
     make_batch = partial(OrderedBatch, feeds=list(named), layout=layout, order=order)
     stream = reduce(DataFrame.unionByName, streams)
-    return [start_batches(stream, output, admit_and_step, every, make_batch=make_batch)]
+    return [start_batches(stream, output, step, every, make_batch=make_batch)]

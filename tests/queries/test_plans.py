@@ -26,6 +26,7 @@ def test_windows_over_raw_rows_are_sliced_and_need_no_join(plan_of, name):
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("_slice" in line for line in windows)
     assert not any(word in plan for word in ("Join", "Python", "Arrow", "SinglePartition"))
+    assert "from_json" not in plan
 
 
 def test_the_report_filters_in_the_scan_and_aggregates_before_it_shuffles(plan_of):

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import re
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
@@ -14,7 +15,7 @@ from tallyweir import catalog
 from tallyweir.functions import clock
 from tallyweir.plans.numbers.groups import REDUCERS
 from tallyweir.session import build_session
-from tallyweir.sources.feeds import close_feed, send_heartbeat
+from tallyweir.sources.feeds import Feed, close_feed, send_heartbeat
 from tallyweir.sources.layouts import LAYOUTS
 from tallyweir.streaming.runs import supervise
 
@@ -36,7 +37,7 @@ def _one_of(known: dict[str, Any], name: str) -> Any:
 
 
 # How an option is read: by the parameter's name or, failing that, its type. A DataFrame is given
-# as the path of a Parquet table.
+# as the path of a Parquet table, and a feed with several locations as a comma-separated list.
 _READERS: dict[Any, Callable[[str], Any]] = {
     "layout": lambda text: _one_of(LAYOUTS, text),
     "reducers": lambda text: {name: _one_of(REDUCERS, name) for name in text.split(",")},
@@ -47,12 +48,13 @@ _READERS: dict[Any, Callable[[str], Any]] = {
     timedelta: duration,
     datetime: datetime.fromisoformat,
     DataFrame: str,
+    Feed: lambda text: text.split(","),
 }
 
 
 def _plain_type(parameter: inspect.Parameter) -> Any:
     """Return the parameter's type without `| None`."""
-    if isinstance(parameter.annotation, UnionType):
+    if NoneType in get_args(parameter.annotation) and isinstance(parameter.annotation, UnionType):
         return next(kind for kind in get_args(parameter.annotation) if kind is not NoneType)
     return parameter.annotation
 
@@ -114,5 +116,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = vars(build_parser().parse_args(arguments))
     run, function = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyweir").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"tallyweir {function.__name__}")
     run(spark, function, **options)

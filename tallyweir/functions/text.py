@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 def words(line: Column | str) -> Column:
     """Return the runs of ASCII letters, digits and underscores in the lower-cased line."""
-    return F.regexp_extract_all(F.lower(line), F.lit("[a-z0-9_]+"), 0)
+    return F.regexp_extract_all(F.lower(line), F.lit(r"\w+"), 0)
 
 
 def tuple_text(*values: Column | str) -> Column:

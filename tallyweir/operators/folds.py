@@ -18,6 +18,11 @@ class Fold(NamedTuple):
     value: Column | str
     combine: Callable[[str], Column]
 
+    @property
+    def column(self) -> Column:
+        """`value` as a column."""
+        return F.expr(self.value) if isinstance(self.value, str) else self.value
+
 
 Folds = Mapping[str, Fold]
 
@@ -62,12 +67,7 @@ def members(*columns: str) -> Fold:
 
 def as_partials(rows: DataFrame, folds: Folds) -> DataFrame:
     """Give each row one column per fold, holding the result for that row alone."""
-    return rows.withColumns(
-        {
-            name: F.expr(item.value) if isinstance(item.value, str) else item.value
-            for name, item in folds.items()
-        }
-    )
+    return rows.withColumns({name: item.column for name, item in folds.items()})
 
 
 def merge(partials: DataFrame, keys: Sequence[str], folds: Folds) -> DataFrame:

@@ -1,26 +1,43 @@
 """Running aggregates that do not put a whole key into one task."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweir.operators.folds import Folds, as_partials, merge
+from tallyweir.operators.folds import Folds, as_partials, fold
 from tallyweir.operators.slices import SLICE, Cuts, even_cuts, with_slice
 
 _OPENING = "_opening"
 
 
-def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+def _opening_balances(
+    sliced: DataFrame, keys: Sequence[str], folds: Folds, earlier: DataFrame | None
+) -> DataFrame:
+    """Return the folds over all that precedes each key's slice, where anything does."""
+    totals = fold(sliced, [*keys, SLICE], folds)
+    if earlier is not None:
+        totals = totals.unionByName(earlier.select(*keys, *folds, F.lit(-1).alias(SLICE)))
+    by_slice = Window.partitionBy(*keys).orderBy(SLICE)
+    before = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    balances = {name: item.combine(name).over(before) for name, item in folds.items()}
+    has_past = F.row_number().over(by_slice) > 1
+    return totals.withColumns({**balances, "_has_past": has_past}).where("_has_past")
 
 
-def _accumulate(partials: DataFrame, folds: Folds, window: WindowSpec, end: int) -> DataFrame:
-    frame = window.rowsBetween(Window.unboundedPreceding, end)
-    return partials.withColumns(
-        {name: item.combine(name).over(frame) for name, item in folds.items()}
-    )
+def _behind_balances(
+    sliced: DataFrame, balances: DataFrame, keys: Sequence[str], folds: Folds
+) -> DataFrame:
+    """Bring the partial results of each slice's rows together with its `_OPENING` balance."""
+    openings = balances.select(*keys, SLICE, F.struct(*folds).alias(_OPENING))
+    # Partial results repeat columns of their row, so they are made only after the shuffle.
+    gathered = sliced.unionByName(openings, allowMissingColumns=True).repartition(*keys, SLICE)
+    is_row = F.isnull(_OPENING)
+    partials = {
+        name: F.when(is_row, item.column).otherwise(F.col(f"{_OPENING}.{name}"))
+        for name, item in folds.items()
+    }
+    return gathered.withColumns({**partials, _OPENING: ~is_row})
 
 
 def running(
@@ -45,26 +62,26 @@ def running(
         order: Columns that order a key's rows without ties. The first is a whole number or a time.
         folds: The columns to add.
         inclusive: Whether a row counts in its own result. If not, a key's first row gets nulls.
-        earlier: Results of some or all of the folds, per key, over rows that precede these.
+        earlier: The results of the same folds, per key, over rows that precede these.
         cuts: Where to slice the order, if already known from `even_cuts`.
     """
     cuts = even_cuts(rows, order) if cuts is None else cuts
-    partials = as_partials(with_slice(rows, order, cuts), folds)
-    openings = []
-    if earlier is not None:
-        carried = [name for name in folds if name in earlier.columns]
-        openings = [earlier.select(*keys, *carried, F.expr(f"{-1 if cuts else 0} AS {SLICE}"))]
+    sliced = with_slice(rows, order, cuts)
     if cuts:
-        totals = _stacked([merge(partials, [*keys, SLICE], folds), *openings])
-        by_slice = Window.partitionBy(*keys).orderBy(SLICE)
-        openings = [_accumulate(totals, folds, by_slice, end=-1).where(f"{SLICE} >= 0")]
+        balances = _opening_balances(sliced, keys, folds, earlier)
+        partials = _behind_balances(sliced, balances, keys, folds)
+    elif earlier is not None:
+        partials = _behind_balances(sliced, earlier.withColumn(SLICE, F.lit(0)), keys, folds)
+    else:
+        partials = as_partials(sliced, folds).withColumn(_OPENING, F.lit(False))
 
-    flagged = [
-        part.withColumn(_OPENING, F.lit(part is not partials)) for part in (partials, *openings)
-    ]
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(F.desc(_OPENING), *order)
-    results = _accumulate(_stacked(flagged), folds, in_slice, end=0 if inclusive else -1)
-    return results.where(f"NOT {_OPENING}").drop(SLICE, _OPENING)
+    so_far = (
+        Window.partitionBy(*keys, SLICE)
+        .orderBy(F.desc(_OPENING), *order)
+        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    )
+    results = {name: item.combine(name).over(so_far) for name, item in folds.items()}
+    return partials.withColumns(results).where(f"NOT {_OPENING}").drop(SLICE, _OPENING)
 
 
 def group_no(position: str, size: int) -> Column:

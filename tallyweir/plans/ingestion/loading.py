@@ -11,11 +11,12 @@ from tallyweir.plans.staff.roster import STAFF_TABLES
 from tallyweir.session import run_together
 from tallyweir.sinks.loads import RECORDS, load, read_outcome, validated
 from tallyweir.sources.delimited import Layout
+from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import EMPLOYEE, LAYOUTS, PURCHASE, TRADE
 from tallyweir.sources.tables import read_table, table_path
 from tallyweir.storage import scratch_folder
+from tallyweir.streaming.backfill import replay
 from tallyweir.streaming.native import NativeJob
-from tallyweir.streaming.runs import replay
 
 # The simple feeds share one set of columns, so that they can be looked at together.
 _COMMON_COLUMNS = {
@@ -40,7 +41,7 @@ def load_lines(spark: SparkSession, source: str, output: str, layout: Layout) ->
 
 
 def start_loading(
-    spark: SparkSession, feed: str, output: str, layout: Layout, every: timedelta | None = None
+    spark: SparkSession, feed: Feed, output: str, layout: Layout, every: timedelta | None = None
 ) -> list[StreamingQuery]:
     """Load a feed continuously. After a stop, no line is lost or repeated."""
     job = NativeJob(spark, output, every)
@@ -67,7 +68,8 @@ def ingest_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade line after streaming the feed into its table: status and, if valid, fields."""
-    output = replay(spark, data_dir, partial(start_loading, layout=TRADE), "trade_lines", by="seq")
+    job = partial(start_loading, layout=TRADE)
+    output = replay(spark, data_dir, job, "trade_lines", by="seq", deliveries=2)
     return read_outcome(spark, output).select("seq", "stock", "status", *TRADE.names)
 
 

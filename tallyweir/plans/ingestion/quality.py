@@ -1,11 +1,13 @@
-"""Hourly monitoring of the shape of raw lines."""
+"""Monitoring of raw lines: their shape by the hour, and why they are rejected."""
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import HOUR, window_start
+from tallyweir.plans.staff.roster import STAFF_TABLES
+from tallyweir.sources.delimited import OK, parse
 from tallyweir.sources.layouts import LAYOUTS
 from tallyweir.sources.tables import read_table
 
@@ -33,6 +35,28 @@ def line_quality(lines: DataFrame) -> DataFrame:
     )
 
 
+def rejection_reasons(parsed: DataFrame) -> DataFrame:
+    """Count the parsed lines of each `feed` per reason for rejection, with the first example."""
+    whole_feed = F.sum("n_lines").over(Window.partitionBy("feed"))
+    return (
+        parsed.groupBy("feed", "status")
+        .agg(F.count("*").alias("n_lines"), F.min("seq").alias("first_seq"))
+        .withColumn("share", F.col("n_lines") / whole_feed)
+        .where(F.col("status") != OK)
+    )
+
+
+def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why trade, purchase and staff lines are quarantined: what to ask each sender to fix."""
+    feeds = [
+        parse(read_table(spark, data_dir, name), LAYOUTS[name]).select(
+            F.lit(name).alias("feed"), "seq", "status"
+        )
+        for name in ("trade_lines", "purchase_lines", *STAFF_TABLES)
+    ]
+    return rejection_reasons(reduce(DataFrame.union, feeds))
+
+
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly line quality of every comma-separated feed."""
     feeds = [

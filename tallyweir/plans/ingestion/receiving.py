@@ -4,23 +4,21 @@ from datetime import timedelta
 from functools import partial
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.operators.folds import count
-from tallyweir.sources.feeds import deliver
-from tallyweir.sources.text_files import located, read_numbered_lines, with_line_no
+from tallyweir.sources.feeds import deliver, is_heartbeat
+from tallyweir.sources.text_files import located, read_lines, with_line_no
 from tallyweir.storage import make_folder
 from tallyweir.streaming.batches import Batch, start_batches
-from tallyweir.streaming.carried import fold_onto, state
+from tallyweir.streaming.carried import fold_onto
 
 
 def import_text(spark: SparkSession, source: str, output: str) -> None:
     """Store the text files at `source`, taken in name order, as a line table."""
-    lines = read_numbered_lines(spark, source, series=F.lit(""))
-    stamped = lines.selectExpr("line_no AS seq", "current_timestamp() AS arrived_at", "line")
-    stamped.write.parquet(output)
+    read_lines(spark, source, "text").write.parquet(output)
 
 
 def _text_stream(spark: SparkSession, source: str) -> DataFrame:
@@ -32,24 +30,38 @@ def _text_stream(spark: SparkSession, source: str) -> DataFrame:
     return lines.selectExpr("'' AS file", "0L AS split_start", "value AS line")
 
 
+def _folder_of(file: str) -> Column:
+    """Return the name of the folder that holds a file, given the file's escaped address."""
+    escaped = F.try_element_at(F.split(file, "/"), F.lit(-2))
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
 def start_receiving(
-    spark: SparkSession, source: str, output: str, every: timedelta | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    tag: str | None = None,
+    every: timedelta | None = None,
 ) -> list[StreamingQuery]:
     """Deliver the text files that appear in the folder `source` to the feed `<output>/feed`.
 
-    Every look at the source also sends a heartbeat, so windows close while no lines come.
+    With `tag`, such as `stock` or `channel`, each sender has a subfolder, whose name that column
+    gets. Every look at the source also sends a heartbeat, so windows close while no lines come.
+
     `source` can be `socket://host:port` too. That suits trials only: a socket is read by one
     process and cannot repeat what a failed micro-batch took from it.
     """
     feed = f"{output}/feed"
     make_folder(spark, feed)
+    tags = {tag: _folder_of("file")} if tag else {}
 
     def step(batch: Batch) -> None:
-        lines = with_line_no(batch.rows.where("file IS NOT NULL"), series=F.lit(""))
+        lines = with_line_no(batch.rows.where("file IS NOT NULL").withColumns(tags), F.lit(""))
         received = fold_onto(batch, "received", lines, [], {"n": count()})
-        batch.replace(state("received"), received)
-        before = F.coalesce(batch.previous(state("received"), received.schema).scalar(), F.lit(0))
-        numbered = lines.select((before + F.col("line_no")).alias("seq"), "arrived_at", "line")
+        batch.keep("received", received)
+        before = F.coalesce(batch.kept("received", received.schema).scalar(), F.lit(0))
+        seq = (before + F.col("line_no")).alias("seq")
+        numbered = lines.select(seq, "arrived_at", "line", *tags)
         heartbeat = batch.rows.where("file IS NULL").select("arrived_at")
         delivery = numbered.unionByName(heartbeat, allowMissingColumns=True)
         batch.submit(partial(deliver, delivery, feed, str(batch.number)))
@@ -58,3 +70,8 @@ def start_receiving(
     ticking = _text_stream(spark, source).unionByName(ticks.select(), allowMissingColumns=True)
     stamped = ticking.withColumn("arrived_at", F.current_timestamp())
     return [start_batches(stamped, output, step, every)]
+
+
+def read_received(spark: SparkSession, output: str) -> DataFrame:
+    """Read the lines that `start_receiving` has delivered so far, as a line table."""
+    return spark.read.parquet(f"{output}/feed", recursiveFileLookup=True).where(~is_heartbeat())

@@ -1,20 +1,22 @@
 """How many keys are active, which tells how much state a keyed job has to hold."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.functions.clock import MINUTE, SECOND, interval
+from tallyweir.functions.clock import MINUTE, SECOND, interval, micros
+from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import KEYED_NUMBER
+from tallyweir.streaming.backfill import replay
 from tallyweir.streaming.native import NativeJob
-from tallyweir.streaming.runs import replay
 
 
 def start_active_keys(
     spark: SparkSession,
-    feed: str,
+    feed: Feed,
     output: str,
     size: timedelta = MINUTE,
     slide: timedelta = 10 * SECOND,
@@ -24,14 +26,18 @@ def start_active_keys(
     """Append each closed sliding window to `windows`, with an estimate of its distinct keys.
 
     A window's state is a HyperLogLog sketch of `2 ** precision` buckets: at most 8 KiB, with a
-    standard error of 0.8%, by default.
+    standard error of 0.8%, by default. Each line is sketched once, in a pane that the overlapping
+    windows share, and the windows merge the sketches of their panes.
     """
     job = NativeJob(spark, output, every)
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("key_id", precision))
+    pane = timedelta(microseconds=math.gcd(micros(size), micros(slide)))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     windows = (
         job.timed_records(feed, KEYED_NUMBER)
-        .groupBy(F.window("arrived_at", interval(size), interval(slide)))
-        .agg(F.count("*").alias("n_lines"), estimate.alias("active_keys"))
+        .groupBy(F.window("arrived_at", interval(pane)).alias("pane"))
+        .agg(F.count("*").alias("n"), F.hll_sketch_agg("key_id", precision).alias("sketch"))
+        .groupBy(F.window("pane", interval(size), interval(slide)))
+        .agg(F.sum("n").alias("n_lines"), estimate.alias("active_keys"))
         .selectExpr("window.start AS window_start", "n_lines", "active_keys")
     )
     return job.append("windows", windows)

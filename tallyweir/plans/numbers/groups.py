@@ -15,10 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyweir.functions.clock import SECOND
 from tallyweir.functions.text import tuple_text
 from tallyweir.sinks.logs import read_csv_log, read_log
+from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import KEYED_NUMBER
+from tallyweir.streaming.backfill import replay
 from tallyweir.streaming.carried import full_groups, full_or_idle_groups
 from tallyweir.streaming.ordered import BY_ARRIVAL, BY_SEQ, OrderedBatch, start_ordered
-from tallyweir.streaming.runs import replay
 
 Reducer = Callable[[Column, Column], Column]
 
@@ -48,7 +49,7 @@ def _total() -> Column:
 
 
 def start_group_sums(
-    spark: SparkSession, feed: str, output: str, size: int = 10, every: timedelta | None = None
+    spark: SparkSession, feed: Feed, output: str, size: int = 10, every: timedelta | None = None
 ) -> list[StreamingQuery]:
     """Write `key_id,batch_no,first_seq,last_seq,total` for each full group to `lines`."""
 
@@ -60,7 +61,7 @@ def start_group_sums(
 
 
 def start_group_lists(
-    spark: SparkSession, feed: str, output: str, size: int = 10, every: timedelta | None = None
+    spark: SparkSession, feed: Feed, output: str, size: int = 10, every: timedelta | None = None
 ) -> list[StreamingQuery]:
     """Write each full group's values and sum to `groups` and, like `( 1 2 3,6)`, to `lines`."""
     listed = F.expr("concat(' ', array_join(CAST(members.value AS ARRAY<STRING>), ' ')) AS members")
@@ -76,7 +77,7 @@ def start_group_lists(
 
 def start_group_folds(
     spark: SparkSession,
-    feed: str,
+    feed: Feed,
     output: str,
     reducers: Mapping[str, Reducer] | None = None,
     size: int = 10,
@@ -102,7 +103,7 @@ def start_group_folds(
 
 def start_group_sums_with_timeout(
     spark: SparkSession,
-    feed: str,
+    feed: Feed,
     output: str,
     size: int = 10,
     idle: timedelta = 2 * SECOND,
@@ -153,5 +154,5 @@ def count_batch_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_count_batch_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sums of ten values per key, or of fewer where the key went quiet for two seconds."""
     job = start_group_sums_with_timeout
-    output = replay(spark, data_dir, job, "keyed_number_lines", by="arrived_at")
+    output = replay(spark, data_dir, job, "keyed_number_lines", by="arrived_at", deliveries=2)
     return read_log(spark, f"{output}/groups")

@@ -14,9 +14,12 @@ def route(rows: DataFrame, label: Column, line: Column, output: str) -> None:
     rows.select(label.alias("label"), line.cast("string")).write.partitionBy("label").text(output)
 
 
-def route_by_parity(spark: SparkSession, source: str, output: str) -> None:
-    """Send the numbers of the line table `source` to `numbers/label=even` and `label=odd`."""
-    numbers = validated(spark.read.parquet(source), NUMBER, output)
+def route_by_parity(
+    spark: SparkSession, source: str, output: str, source_format: str = "parquet"
+) -> None:
+    """Send the numbers of a line table or of text files to `numbers/label=even` and `label=odd`."""
+    lines = spark.read.load(source, source_format).withColumnRenamed("value", "line")
+    numbers = validated(lines, NUMBER, output)
     parity = F.expr("if(number % 2 = 0, 'even', 'odd')")
     route(numbers, parity, F.col("number"), f"{output}/numbers")
 

@@ -9,18 +9,19 @@ from tallyweir.functions.clock import SECOND, shifted
 from tallyweir.operators.folds import count, largest, total
 from tallyweir.operators.windows import SEEN, in_windows, missed_window, time_windows
 from tallyweir.sinks.logs import read_log
+from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import TIMED_NUMBER
+from tallyweir.streaming.backfill import replay
 from tallyweir.streaming.carried import closed_windows, running_across
 from tallyweir.streaming.native import NativeJob
 from tallyweir.streaming.ordered import BY_SEQ, OrderedBatch, start_ordered
-from tallyweir.streaming.runs import replay
 
 _SUMS = {"n": count(), "total": total("value")}
 
 
 def start_arrival_sums(
     spark: SparkSession,
-    feed: str,
+    feed: Feed,
     output: str,
     size: timedelta = 2 * SECOND,
     every: timedelta | None = None,
@@ -34,7 +35,7 @@ def start_arrival_sums(
 
 def start_event_time_sums(
     spark: SparkSession,
-    feed: str,
+    feed: Feed,
     output: str,
     size: timedelta = 2 * SECOND,
     every: timedelta | None = None,

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.functions.clock import window_start
-from tallyweir.functions.text import tuple_text
 from tallyweir.operators.slices import rows_per_slice
-from tallyweir.plans.people.matching import JOIN_WINDOW, PEOPLE_TABLES, PERSON_ID
+from tallyweir.plans.people.matching import JOIN_WINDOW, PEOPLE_TABLES, PERSON_ID, match_line
 from tallyweir.sinks.logs import read_log
+from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import LOCATION, PERSON, read_records
+from tallyweir.streaming.backfill import replay
 from tallyweir.streaming.batches import Batch
 from tallyweir.streaming.joins import interval_join, window_join
 from tallyweir.streaming.native import NativeJob
-from tallyweir.streaming.runs import replay
 
 HOT_ID_SALTS = 64
 
@@ -45,16 +45,15 @@ def _salts(hot_ids: Sequence[int]) -> Column:
 
 
 def _publish_pairs(batch: Batch) -> None:
-    fields = [*PERSON_ID, "person_name", "place"]
-    pairs = batch.measured(batch.rows.select("window_start", *fields))
-    batch.append("pairs", pairs.withColumn("line", tuple_text(*fields)))
-    batch.append_lines("lines", pairs, tuple_text(*fields))
+    pairs = batch.measured(batch.rows.select("window_start", *PERSON_ID, "person_name", "place"))
+    batch.append("pairs", pairs.withColumn("line", match_line()))
+    batch.append_lines("lines", pairs, match_line())
 
 
 def start_window_matches(
     spark: SparkSession,
-    persons: str,
-    locations: str,
+    persons: Feed,
+    locations: Feed,
     output: str,
     size: timedelta = JOIN_WINDOW,
     hot_ids: Sequence[int] = (),
@@ -69,8 +68,8 @@ def start_window_matches(
 
 def start_interval_matches(
     spark: SparkSession,
-    persons: str,
-    locations: str,
+    persons: Feed,
+    locations: Feed,
     output: str,
     span: timedelta = JOIN_WINDOW,
     hot_ids: Sequence[int] = (),

@@ -1,27 +1,61 @@
 """Persons matched to locations over the complete files. Ids compare as numbers."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import SECOND, window_start
+from tallyweir.functions.text import tuple_text
 from tallyweir.operators.histories import history
 from tallyweir.operators.joins import as_of_join, salted_join
-from tallyweir.sources.layouts import read_records
+from tallyweir.operators.windows import in_windows
+from tallyweir.sinks.loads import validated
+from tallyweir.sources.layouts import LOCATION, PERSON, read_records
+from tallyweir.sources.text_files import read_lines
 
 PERSON_ID = ["person_id"]
 PEOPLE_TABLES = ("person_lines", "location_lines")
 JOIN_WINDOW = 100 * SECOND
 
 
+def _matches(persons: DataFrame, locations: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # `seq` comes along so that otherwise equal rows of a hot id get different salts.
+    return salted_join(
+        persons.select(*keys, "person_name", F.col("seq").alias("person_seq")),
+        locations.select(*keys, "place", "seq"),
+        keys,
+    ).select(*keys, "person_name", "place")
+
+
 def all_matches(persons: DataFrame, locations: DataFrame) -> DataFrame:
     """Inner-join on the id. Nothing is deduplicated, so repeated rows multiply."""
-    return salted_join(
-        persons.select(*PERSON_ID, "person_name", F.col("seq").alias("person_seq")),
-        locations.select(*PERSON_ID, "place", "seq"),
-        PERSON_ID,
-    ).select(*PERSON_ID, "person_name", "place")
+    return _matches(persons, locations, PERSON_ID)
+
+
+def window_matches(
+    persons: DataFrame, locations: DataFrame, size: timedelta = JOIN_WINDOW
+) -> DataFrame:
+    """Like `all_matches`, for rows that arrived in the same window, given as `window_start`."""
+    sides = [in_windows(rows, "arrived_at", size) for rows in (persons, locations)]
+    return _matches(*sides, ["window_start", *PERSON_ID])
+
+
+def match_line() -> Column:
+    """Spell a match like `(7,Ada,Lisbon)`."""
+    return tuple_text(*PERSON_ID, "person_name", "place")
+
+
+def write_all_matches(
+    spark: SparkSession, persons: str, locations: str, output: str, source_format: str = "parquet"
+) -> None:
+    """Join two line tables, or sets of text files, on the id and write the matches to `lines`."""
+    matches = all_matches(
+        validated(read_lines(spark, persons, source_format), PERSON, output, "persons"),
+        validated(read_lines(spark, locations, source_format), LOCATION, output, "locations"),
+    )
+    matches.select(match_line()).write.text(f"{output}/lines")
 
 
 def reconciliation(
@@ -67,6 +101,11 @@ def person_location_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_matches(*_read_people(spark, data_dir))
 
 
+def person_location_window_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of the 100-second window join over the archives, without streaming state."""
+    return window_matches(*_read_people(spark, data_dir)).withColumn("line", match_line())
+
+
 def person_location_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which ids have no partner, and how many pairs the 100-second window join misses."""
     return reconciliation(*_read_people(spark, data_dir))

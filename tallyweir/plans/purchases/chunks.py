@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.sinks.chunks import Sender, in_chunks, send_chunks
 from tallyweir.sinks.logs import read_log
+from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import PURCHASE
+from tallyweir.streaming.backfill import replay
 from tallyweir.streaming.ordered import BY_SEQ, OrderedBatch, start_ordered
-from tallyweir.streaming.runs import replay
 
 # How many chunks a writer gets to fill, which also bounds the share of partly filled ones.
 _CHUNKS_PER_WRITER = 200
@@ -18,7 +19,7 @@ _CHUNKS_PER_WRITER = 200
 
 def start_chunked_delivery(
     spark: SparkSession,
-    feed: str,
+    feed: Feed,
     output: str,
     chunk_size: int = 100,
     send: Sender | None = None,
@@ -43,6 +44,8 @@ def start_chunked_delivery(
 
 def buffered_sink_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase as delivered in chunks of 100 by a job that was restarted on the way."""
-    output = replay(spark, data_dir, start_chunked_delivery, "purchase_lines", by="seq")
+    output = replay(
+        spark, data_dir, start_chunked_delivery, "purchase_lines", by="seq", deliveries=2
+    )
     chunks = read_log(spark, f"{output}/chunks")
     return chunks.selectExpr("inline(records)", "chunk_id", "size(records) AS chunk_size")

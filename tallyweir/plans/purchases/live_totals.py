@@ -11,17 +11,18 @@ from tallyweir.operators.folds import count, fold, smallest, total
 from tallyweir.plans.purchases.running_totals import AMOUNTS, MONTH
 from tallyweir.sinks.logs import read_latest
 from tallyweir.sinks.versions import read_snapshot
+from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import PURCHASE
 from tallyweir.sources.tables import read_table
-from tallyweir.streaming.batches import Batch
-from tallyweir.streaming.carried import initialise, state, upsert
+from tallyweir.streaming.backfill import replay
+from tallyweir.streaming.batches import Batch, state
+from tallyweir.streaming.carried import initialise, upsert
 from tallyweir.streaming.native import NativeJob
 from tallyweir.streaming.ordered import BY_SEQ, start_ordered
-from tallyweir.streaming.runs import replay
 
 
 def start_labelled_updates(
-    spark: SparkSession, feed: str, output: str, every: timedelta | None = None
+    spark: SparkSession, feed: Feed, output: str, every: timedelta | None = None
 ) -> list[StreamingQuery]:
     """After each delivery, log to `updates` each month's Sum and Minimum, if it has changed."""
     labels = {"Sum": total("amount"), "Minimum": smallest("bigint(amount)")}
@@ -38,7 +39,7 @@ def start_labelled_updates(
 
 def start_daily_totals(
     spark: SparkSession,
-    feed: str,
+    feed: Feed,
     output: str,
     history: DataFrame | None = None,
     every: timedelta | None = None,
@@ -56,7 +57,7 @@ def start_daily_totals(
 
 
 def start_category_ranking(
-    spark: SparkSession, feed: str, output: str, every: timedelta | None = None
+    spark: SparkSession, feed: Feed, output: str, every: timedelta | None = None
 ) -> list[StreamingQuery]:
     """After each delivery, replace `ranking`: each category's months by ascending profit."""
     position = F.row_number().over(Window.partitionBy("category").orderBy("total", *MONTH))
@@ -86,5 +87,7 @@ def purchase_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last ranking of each category's months that the purchase feed leads to."""
-    output = replay(spark, data_dir, start_category_ranking, "purchase_lines", by="seq")
+    output = replay(
+        spark, data_dir, start_category_ranking, "purchase_lines", by="seq", deliveries=2
+    )
     return read_snapshot(spark, f"{output}/ranking")

@@ -13,12 +13,14 @@ from tallyweir.operators.slices import even_cuts
 from tallyweir.session import run_together
 from tallyweir.sinks.loads import validated
 from tallyweir.sinks.logs import read_log
+from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import PURCHASE
-from tallyweir.sources.tables import LINE_COLUMNS, table_path
+from tallyweir.sources.tables import table_path
+from tallyweir.sources.text_files import read_lines
 from tallyweir.storage import scratch_folder
+from tallyweir.streaming.backfill import replay
 from tallyweir.streaming.carried import running_across
 from tallyweir.streaming.ordered import BY_SEQ, OrderedBatch, start_ordered
-from tallyweir.streaming.runs import replay
 
 MONTH = ["month_name"]
 AMOUNTS = {"n": count(), "total": total("amount")}
@@ -44,39 +46,79 @@ def average() -> Column:
     return F.expr("total / n AS average")
 
 
-def _running_from_file(spark: SparkSession, source: str, output: str, folds: Folds) -> DataFrame:
-    lines = spark.read.schema(LINE_COLUMNS).parquet(source)
+def _running_per_month(lines: DataFrame, output: str, folds: Folds) -> DataFrame:
     purchases = validated(lines, PURCHASE, output)
     return running(purchases, MONTH, ["seq"], folds, cuts=even_cuts(lines, ["seq"]))
 
 
-def publish_rolling_aggregates(spark: SparkSession, source: str, output: str) -> None:
-    """After each purchase in the line table `source`, publish its month's sum and extremes.
+def _aggregates(so_far: DataFrame) -> DataFrame:
+    """Finish the `_ROLLING` folds."""
+    purchases = [f"{name}.purchase AS {name}" for name in ("first", "low", "high")]
+    return so_far.selectExpr("seq", *MONTH, *AMOUNTS, *purchases)
+
+
+def _labelled(aggregates: DataFrame) -> dict[str, DataFrame]:
+    """Return each of the `_LABELS` under the folder that it is published in."""
+    return {
+        f"updates/label={label}": aggregates.selectExpr(
+            "seq", *MONTH, f"bigint({value}) AS value", f"{purchase} AS purchase"
+        )
+        for label, (value, purchase) in _LABELS.items()
+    }
+
+
+def _flattened(aggregates: DataFrame) -> DataFrame:
+    extremes = [
+        f"{winner}.{name} AS {prefix}_{name}"
+        for prefix, winner in {"min": "low", "max": "high"}.items()
+        for name in ("amount", "seq", "product")
+    ]
+    return aggregates.selectExpr("seq", *MONTH, *AMOUNTS, "first.seq AS first_seq", *extremes)
+
+
+def publish_rolling_aggregates(
+    spark: SparkSession, source: str, output: str, source_format: str = "parquet"
+) -> None:
+    """After each purchase in a line table or in text files, publish its month's sum and extremes.
 
     `aggregates` gets one wide row per purchase. `updates` gets the same under four labels: Sum
     and Minimum with the month's first purchase, Min By and Max By with the winning one.
     """
-    so_far = _running_from_file(spark, source, output, _ROLLING)
-    purchases = [f"{name}.purchase AS {name}" for name in ("first", "low", "high")]
-    rolling = so_far.selectExpr("seq", *MONTH, *AMOUNTS, *purchases)
-    rolling.write.parquet(f"{output}/aggregates")
-    written = spark.read.schema(rolling.schema).parquet(f"{output}/aggregates")
+    lines = read_lines(spark, source, source_format)
+    aggregates = _aggregates(_running_per_month(lines, output, _ROLLING))
+    aggregates.write.parquet(f"{output}/aggregates")
+    written = spark.read.schema(aggregates.schema).parquet(f"{output}/aggregates")
+    writes = [
+        partial(updates.write.parquet, f"{output}/{folder}")
+        for folder, updates in _labelled(written).items()
+    ]
+    run_together(spark, writes)
 
-    def publish(label: str, value: str, purchase: str) -> None:
-        columns = ["seq", *MONTH, f"bigint({value}) AS value", f"{purchase} AS purchase"]
-        written.selectExpr(*columns).write.parquet(f"{output}/updates/label={label}")
 
-    run_together(spark, [partial(publish, label, *parts) for label, parts in _LABELS.items()])
+def start_rolling_aggregates(
+    spark: SparkSession, feed: Feed, output: str, every: timedelta | None = None
+) -> list[StreamingQuery]:
+    """Append what `publish_rolling_aggregates` writes, while the purchases stream in."""
 
+    def step(batch: OrderedBatch) -> None:
+        so_far = running_across(batch, "months", batch.rows, MONTH, _ROLLING)
+        aggregates = batch.measured(_aggregates(so_far))
+        for folder, rows in {"aggregates": aggregates, **_labelled(aggregates)}.items():
+            batch.append(folder, rows)
 
-def publish_running_averages(spark: SparkSession, source: str, output: str) -> None:
-    """After each purchase in the line table `source`, publish its month's mean to `averages`."""
-    so_far = _running_from_file(spark, source, output, AMOUNTS)
+    return start_ordered(spark, feed, PURCHASE, BY_SEQ, output, step, every)
+
+
+def publish_running_averages(
+    spark: SparkSession, source: str, output: str, source_format: str = "parquet"
+) -> None:
+    """After each purchase in a line table or in text files, add its month's mean to `averages`."""
+    so_far = _running_per_month(read_lines(spark, source, source_format), output, AMOUNTS)
     so_far.select("seq", *MONTH, *AMOUNTS, average()).write.parquet(f"{output}/averages")
 
 
 def start_running_totals(
-    spark: SparkSession, feed: str, output: str, stride: int = 5, every: timedelta | None = None
+    spark: SparkSession, feed: Feed, output: str, stride: int = 5, every: timedelta | None = None
 ) -> list[StreamingQuery]:
     """On every `stride`-th purchase of a month, append its totals since the start to `totals`."""
 
@@ -92,14 +134,13 @@ def monthly_rolling_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every purchase, its month's running sum and its smallest and largest purchase."""
     output = scratch_folder(spark, "rolling-aggregates")
     publish_rolling_aggregates(spark, table_path(data_dir, "purchase_lines"), output)
-    extremes = [
-        f"{winner}.{name} AS {prefix}_{name}"
-        for prefix, winner in {"min": "low", "max": "high"}.items()
-        for name in ("amount", "seq", "product")
-    ]
-    return spark.read.parquet(f"{output}/aggregates").selectExpr(
-        "seq", *MONTH, *AMOUNTS, "first.seq AS first_seq", *extremes
-    )
+    return _flattened(spark.read.parquet(f"{output}/aggregates"))
+
+
+def stream_rolling_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A month's running sum and extreme purchases after every purchase of the live feed."""
+    output = replay(spark, data_dir, start_rolling_aggregates, "purchase_lines", by="seq")
+    return _flattened(read_log(spark, f"{output}/aggregates"))
 
 
 def monthly_running_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,5 +152,5 @@ def monthly_running_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_count_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """A month's cumulative total and average at every fifth of its streamed purchases."""
-    output = replay(spark, data_dir, start_running_totals, "purchase_lines", by="seq")
+    output = replay(spark, data_dir, start_running_totals, "purchase_lines", by="seq", deliveries=2)
     return read_log(spark, f"{output}/totals")

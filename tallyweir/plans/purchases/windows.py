@@ -11,14 +11,15 @@ from tallyweir.functions.clock import SECOND
 from tallyweir.operators.windows import session_windows, time_windows
 from tallyweir.plans.purchases.running_totals import AMOUNTS, MONTH, average
 from tallyweir.sinks.logs import read_latest
+from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import PURCHASE
+from tallyweir.streaming.backfill import replay
 from tallyweir.streaming.native import NativeJob
-from tallyweir.streaming.runs import replay
 
 
 def start_purchase_windows(
     spark: SparkSession,
-    feed: str,
+    feed: Feed,
     output: str,
     size: timedelta = 2 * SECOND,
     slide: timedelta | None = None,
@@ -33,7 +34,7 @@ def start_purchase_windows(
 
 def start_purchase_sessions(
     spark: SparkSession,
-    feed: str,
+    feed: Feed,
     output: str,
     gap: timedelta = SECOND,
     every: timedelta | None = None,
@@ -47,7 +48,7 @@ def start_purchase_sessions(
 
 def start_live_clock_windows(
     spark: SparkSession,
-    feed: str,
+    feed: Feed,
     output: str,
     size: timedelta = 2 * SECOND,
     every: timedelta | None = None,

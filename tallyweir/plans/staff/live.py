@@ -2,27 +2,31 @@
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.operators.folds import count, fold, largest, smallest, total
-from tallyweir.operators.joins import exclude_as_of
-from tallyweir.plans.staff.roster import DEPARTMENT, EMPLOYEE_ID, STAFF_TABLES
+from tallyweir.operators.folds import fold, largest, smallest, total
+from tallyweir.operators.joins import Lookup, exclude_as_of
+from tallyweir.plans.staff.roster import (
+    DEPARTMENT,
+    EMPLOYEE_ID,
+    HEADCOUNT,
+    STAFF_TABLES,
+    headcount_line,
+)
 from tallyweir.sinks.logs import read_latest, read_log
 from tallyweir.sinks.versions import read_snapshot
-from tallyweir.sources.layouts import EMPLOYEE
-from tallyweir.streaming.carried import (
-    Change,
-    release,
-    running_across,
-    state,
-    upsert,
-    with_held,
-)
+from tallyweir.sources.feeds import Feed
+from tallyweir.sources.layouts import EMPLOYEE, read_records
+from tallyweir.streaming.backfill import replay
+from tallyweir.streaming.batches import state
+from tallyweir.streaming.batches import Batch
+from tallyweir.streaming.carried import Change, release, running_across, upsert, with_held
+from tallyweir.streaming.native import NativeJob
 from tallyweir.streaming.ordered import ANY_ORDER, BY_ARRIVAL, OrderedBatch, start_ordered
-from tallyweir.streaming.runs import replay
 
 _IS_EMPLOYEE = "feed = 'employees'"
 _DETAILS = ["employee_name", "designation", "department", "department_id"]
@@ -36,7 +40,7 @@ _ROSTER = {
 
 def _start(
     spark: SparkSession,
-    feeds: tuple[str, str],
+    feeds: tuple[Feed, Feed],
     order: Sequence[str],
     output: str,
     step: Callable[[OrderedBatch], object],
@@ -46,19 +50,39 @@ def _start(
     return start_ordered(spark, named, EMPLOYEE, order, output, step, every)
 
 
+def start_active_employees(
+    spark: SparkSession,
+    employees: Feed,
+    output: str,
+    resigned: DataFrame,
+    every: timedelta | None = None,
+) -> list[StreamingQuery]:
+    """Append to `active` the employee rows whose `employee_id` is not in the table `resigned`.
+
+    The table is read once, when the job starts, and the job keeps no state.
+    """
+    listed = Lookup(resigned.select(*EMPLOYEE_ID).distinct())
+
+    def step(batch: Batch) -> None:
+        batch.append("active", listed.join(batch.rows, EMPLOYEE_ID, "left_anti"))
+
+    job = NativeJob(spark, output, every)
+    return job.each_batch(job.records(employees, EMPLOYEE), step)
+
+
 def _count_rows(batch: OrderedBatch) -> None:
     notices = batch.rows.where(f"NOT {_IS_EMPLOYEE}").select(*EMPLOYEE_ID, "arrived_at")
     first_notice = {"arrived_at": smallest("arrived_at")}
     resigned = batch.cached(fold(with_held(batch, "resigned", notices), EMPLOYEE_ID, first_notice))
-    batch.replace(state("resigned"), resigned)
+    batch.keep("resigned", resigned)
 
     arrivals = batch.rows.where(_IS_EMPLOYEE).select("seq", "arrived_at", *EMPLOYEE_ID, *DEPARTMENT)
     is_decided = F.col("arrived_at") <= batch.clock
     decided = release(batch, "waiting", with_held(batch, "waiting", arrivals), is_decided)
     kept = batch.cached(exclude_as_of(decided, resigned, EMPLOYEE_ID, "arrived_at"))
     counted = batch.cached(
-        running_across(batch, "departments", kept, DEPARTMENT, {"headcount": count()})
-        .withColumn("line", F.format_string("%s -> %s", *DEPARTMENT, "headcount"))
+        running_across(batch, "departments", kept, DEPARTMENT, HEADCOUNT)
+        .withColumn("line", headcount_line())
         .drop("arrived_at")
     )
     batch.append("headcounts", counted)
@@ -67,8 +91,8 @@ def _count_rows(batch: OrderedBatch) -> None:
 
 def start_row_headcounts(
     spark: SparkSession,
-    employees: str,
-    resignations: str,
+    employees: Feed,
+    resignations: Feed,
     output: str,
     every: timedelta | None = None,
 ) -> list[StreamingQuery]:
@@ -86,8 +110,8 @@ def _merge_roster(batch: OrderedBatch) -> Change:
 
 def start_roster_merge(
     spark: SparkSession,
-    employees: str,
-    resignations: str,
+    employees: Feed,
+    resignations: Feed,
     output: str,
     every: timedelta | None = None,
 ) -> list[StreamingQuery]:
@@ -123,8 +147,8 @@ def _count_people(batch: OrderedBatch) -> None:
 
 def start_people_headcounts(
     spark: SparkSession,
-    employees: str,
-    resignations: str,
+    employees: Feed,
+    resignations: Feed,
     output: str,
     every: timedelta | None = None,
 ) -> list[StreamingQuery]:
@@ -135,9 +159,19 @@ def start_people_headcounts(
     return _start(spark, (employees, resignations), ANY_ORDER, output, _count_people, every)
 
 
+def stream_active_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live roster feed without the ids on a resignation list that is known up front."""
+    resigned = read_records(spark, data_dir, "resignation_lines")
+    job = partial(start_active_employees, resigned=resigned)
+    output = replay(spark, data_dir, job, "employee_lines", by="seq")
+    return read_log(spark, f"{output}/active").select("seq", *EMPLOYEE.names)
+
+
 def department_headcount_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running row count per department, without employees who had already resigned."""
-    output = replay(spark, data_dir, start_row_headcounts, *STAFF_TABLES, by="arrived_at")
+    output = replay(
+        spark, data_dir, start_row_headcounts, *STAFF_TABLES, by="arrived_at", deliveries=2
+    )
     return read_log(spark, f"{output}/headcounts")
 
 
@@ -151,6 +185,8 @@ def employee_roster_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_headcount_with_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct current employees per department at the end of both feeds."""
-    output = replay(spark, data_dir, start_people_headcounts, *STAFF_TABLES, by="arrived_at")
+    output = replay(
+        spark, data_dir, start_people_headcounts, *STAFF_TABLES, by="arrived_at", deliveries=2
+    )
     current = read_latest(spark, f"{output}/headcounts", DEPARTMENT)
     return current.where("headcount > 0").drop("update_no")

@@ -1,14 +1,20 @@
 """Analyses of the complete roster and resignation lines. Ids compare exactly."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.operators.folds import count
 from tallyweir.operators.histories import history
 from tallyweir.operators.joins import exclude, exclude_as_of
+from tallyweir.operators.running import running
+from tallyweir.sinks.loads import validated
 from tallyweir.sources.layouts import EMPLOYEE, read_records
+from tallyweir.sources.text_files import read_lines
+from tallyweir.storage import checkpointed
 
 EMPLOYEE_ID = ["employee_id"]
 DEPARTMENT = ["department_id"]
+HEADCOUNT = {"headcount": count()}
 STAFF_TABLES = ("employee_lines", "resignation_lines")
 
 
@@ -30,6 +36,33 @@ def attrition(employees: DataFrame, resignations: DataFrame) -> DataFrame:
     )
 
 
+def headcount_line() -> Column:
+    """Spell a department's count like `D7 -> 12`."""
+    return F.format_string("%s -> %s", *DEPARTMENT, "headcount")
+
+
+def active_headcounts(employees: DataFrame, resignations: DataFrame) -> DataFrame:
+    """Give each row whose id never resigns the number of such rows of its department so far."""
+    rows = employees.select("seq", *EMPLOYEE_ID, *DEPARTMENT)
+    active = checkpointed(exclude(rows, resignations, EMPLOYEE_ID))
+    return running(active, DEPARTMENT, ["seq"], HEADCOUNT).withColumn("line", headcount_line())
+
+
+def write_active_headcounts(
+    spark: SparkSession,
+    employees: str,
+    resignations: str,
+    output: str,
+    source_format: str = "parquet",
+) -> None:
+    """Write the `active_headcounts` of two line tables, or sets of text files, to `lines`."""
+    inputs = [
+        validated(read_lines(spark, source, source_format), EMPLOYEE, output, feed)
+        for feed, source in {"employees": employees, "resignations": resignations}.items()
+    ]
+    active_headcounts(*inputs).select("line").write.text(f"{output}/lines")
+
+
 def change_history(employees: DataFrame) -> DataFrame:
     """Return each employee's successive designations and departments, with their validity."""
     return history(employees, EMPLOYEE_ID, ["designation", *DEPARTMENT], "seq", "arrived_at")
@@ -45,6 +78,11 @@ def active_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return exclude(*read_staff(spark, data_dir), EMPLOYEE_ID).select("seq", *EMPLOYEE.names)
 
 
+def active_department_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running row count per department when all resignations are known up front."""
+    return active_headcounts(*read_staff(spark, data_dir))
+
+
 def employees_before_resignation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster rows that arrived no later than the first resignation of their id, if any."""
     kept = exclude_as_of(*read_staff(spark, data_dir), EMPLOYEE_ID, "arrived_at")

@@ -15,13 +15,14 @@ from tallyweir.operators.rollover import periods, with_period
 from tallyweir.operators.running import group_no, running
 from tallyweir.sinks.logs import read_log
 from tallyweir.sinks.text_series import series_of, write_series
+from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import TEXT
 from tallyweir.sources.tables import read_table
 from tallyweir.sources.text_files import read_numbered_lines
 from tallyweir.storage import scratch_folder
-from tallyweir.streaming.carried import release, state, with_held
+from tallyweir.streaming.backfill import replay
+from tallyweir.streaming.carried import release, with_held
 from tallyweir.streaming.ordered import BY_ARRIVAL, OrderedBatch, start_ordered
-from tallyweir.streaming.runs import replay
 
 _CHANNEL = ["channel"]
 _BYTE_ORDER_MARK = "\ufeff"
@@ -65,9 +66,9 @@ def _finished_lines(batch: OrderedBatch, max_age: timedelta, max_idle: timedelta
     files = periods(lines, _CHANNEL, "arrived_at", max_age, max_idle)
 
     written = {"written": count()}
-    earlier = batch.previous(state("file_counts"), fold(files, _CHANNEL, written).schema)
+    earlier = batch.kept("file_counts", fold(files, _CHANNEL, written).schema)
     is_finished = F.col("closed_at") <= batch.clock
-    batch.replace(state("file_counts"), fold(files.where(is_finished), _CHANNEL, written, earlier))
+    batch.keep("file_counts", fold(files.where(is_finished), _CHANNEL, written, earlier))
     numbered = files.join(earlier, _CHANNEL, "left").withColumn(
         "file_no", F.expr("coalesce(written, 0) + period_no")
     )
@@ -77,7 +78,7 @@ def _finished_lines(batch: OrderedBatch, max_age: timedelta, max_idle: timedelta
 
 def start_rolling_archive(
     spark: SparkSession,
-    feed: str,
+    feed: Feed,
     output: str,
     max_age: timedelta = 15 * MINUTE,
     max_idle: timedelta = 5 * MINUTE,
@@ -115,5 +116,7 @@ def text_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files into which the text feed is archived, with their extent and size."""
-    output = replay(spark, data_dir, start_rolling_archive, "text_lines", by="arrived_at")
+    output = replay(
+        spark, data_dir, start_rolling_archive, "text_lines", by="arrived_at", deliveries=2
+    )
     return read_log(spark, f"{output}/catalogue")

@@ -14,14 +14,15 @@ from tallyweir.operators.running import running
 from tallyweir.operators.slices import even_cuts
 from tallyweir.sinks.logs import read_latest, read_log
 from tallyweir.sinks.versions import read_snapshot
+from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import TEXT
 from tallyweir.sources.tables import read_table
 from tallyweir.storage import scratch_folder
+from tallyweir.streaming.backfill import replay
 from tallyweir.streaming.batches import Batch
 from tallyweir.streaming.carried import running_across
 from tallyweir.streaming.native import NativeJob
 from tallyweir.streaming.ordered import BY_SEQ, OrderedBatch, start_ordered
-from tallyweir.streaming.runs import replay
 
 _RUNNING_COUNT = {"running_count": count()}
 
@@ -42,7 +43,7 @@ def running_counts(lines: DataFrame) -> DataFrame:
 
 
 def start_running_word_counts(
-    spark: SparkSession, feed: str, output: str, every: timedelta | None = None
+    spark: SparkSession, feed: Feed, output: str, every: timedelta | None = None
 ) -> list[StreamingQuery]:
     """Append to `occurrences` every single word of a feed, with its count so far."""
 
@@ -55,7 +56,7 @@ def start_running_word_counts(
 
 
 def start_word_counts(
-    spark: SparkSession, feed: str, output: str, every: timedelta | None = None
+    spark: SparkSession, feed: Feed, output: str, every: timedelta | None = None
 ) -> list[StreamingQuery]:
     """After each delivery, log to `counts` the new count of every word in it."""
     job = NativeJob(spark, output, every)
@@ -65,7 +66,7 @@ def start_word_counts(
 
 def start_trending_words(
     spark: SparkSession,
-    feed: str,
+    feed: Feed,
     output: str,
     size: timedelta = 10 * MINUTE,
     limit: int = 10,
@@ -97,7 +98,7 @@ def start_trending_words(
 
 def start_frequent_words(
     spark: SparkSession,
-    feed: str,
+    feed: Feed,
     output: str,
     one_in: int = 1000,
     every: timedelta | None = None,
@@ -142,9 +143,15 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_counts(read_table(spark, data_dir, "text_lines"))
 
 
+def stream_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At every word of the live text feed, how often it has been seen so far."""
+    output = replay(spark, data_dir, start_running_word_counts, "text_lines", by="seq")
+    return read_log(spark, f"{output}/occurrences")
+
+
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live count of every word at the end of the text feed."""
-    output = replay(spark, data_dir, start_word_counts, "text_lines", by="seq")
+    output = replay(spark, data_dir, start_word_counts, "text_lines", by="seq", deliveries=2)
     return read_latest(spark, f"{output}/counts", ["word"]).drop("update_no")
 
 

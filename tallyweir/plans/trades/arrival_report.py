@@ -13,15 +13,16 @@ from tallyweir.functions.clock import MINUTE
 from tallyweir.operators.windows import time_windows
 from tallyweir.plans.trades.history import STOCK, STOCK_WINDOW
 from tallyweir.plans.trades.report import CHANGES, EXTREMES
+from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import TRADE
+from tallyweir.streaming.backfill import replay
 from tallyweir.streaming.keyed import with_previous_numbers
 from tallyweir.streaming.native import NativeJob
-from tallyweir.streaming.runs import replay
 
 
 def start_arrival_report(
     spark: SparkSession,
-    feed: str,
+    feed: Feed,
     output: str,
     size: timedelta = MINUTE,
     every: timedelta | None = None,

@@ -11,15 +11,16 @@ from tallyweir.operators.folds import largest, smallest
 from tallyweir.operators.sessions import sessions
 from tallyweir.plans.trades.history import STOCK
 from tallyweir.sinks.logs import read_latest, read_log
+from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import UNPARSED_TRADE
-from tallyweir.streaming.carried import state, with_held
+from tallyweir.streaming.backfill import replay
+from tallyweir.streaming.carried import with_held
 from tallyweir.streaming.ordered import BY_ARRIVAL, OrderedBatch, start_ordered
-from tallyweir.streaming.runs import replay
 
 
 def start_resend_filter(
     spark: SparkSession,
-    feed: str,
+    feed: Feed,
     output: str,
     within: timedelta = 5 * MINUTE,
     every: timedelta | None = None,
@@ -41,14 +42,14 @@ def start_resend_filter(
         recent = chains.where(shifted("last_time", within) >= batch.clock).selectExpr(
             "bigint(NULL) AS seq", "stock", "last_time AS arrived_at", "line"
         )
-        batch.replace(state("recent"), recent)
+        batch.keep("recent", recent)
 
     return start_ordered(spark, feed, UNPARSED_TRADE, BY_ARRIVAL, output, step, every)
 
 
 def start_silence_alarms(
     spark: SparkSession,
-    feed: str,
+    feed: Feed,
     output: str,
     patience: timedelta = 5 * MINUTE,
     every: timedelta | None = None,
@@ -77,18 +78,22 @@ def start_silence_alarms(
         news = spells.where("resumed_at IS NOT NULL OR (overdue AND NOT alarmed)")
         batch.append("silences", news.drop("alarmed", "overdue"))
         current = spells.where("resumed_at IS NULL").select("stock", "last_seen", "overdue")
-        batch.replace(state("last_seen"), current.toDF(*signs.columns))
+        batch.keep("last_seen", current.toDF(*signs.columns))
 
     return start_ordered(spark, feed, UNPARSED_TRADE, BY_ARRIVAL, output, step, every)
 
 
 def stream_drop_resent_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade feed without the lines that were sent again within five minutes."""
-    output = replay(spark, data_dir, start_resend_filter, "trade_lines", by="arrived_at")
+    output = replay(
+        spark, data_dir, start_resend_filter, "trade_lines", by="arrived_at", deliveries=2
+    )
     return read_log(spark, f"{output}/kept")
 
 
 def stream_silent_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silence of more than five minutes in a stock's feed."""
-    output = replay(spark, data_dir, start_silence_alarms, "trade_lines", by="arrived_at")
+    output = replay(
+        spark, data_dir, start_silence_alarms, "trade_lines", by="arrived_at", deliveries=2
+    )
     return read_latest(spark, f"{output}/silences", ["stock", "last_seen"]).drop("update_no")

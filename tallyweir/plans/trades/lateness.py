@@ -16,17 +16,18 @@ from tallyweir.plans.trades.history import STOCK, STOCK_WINDOW
 from tallyweir.plans.trades.live import with_stock_clock
 from tallyweir.sinks.logs import read_log
 from tallyweir.sources.delimited import records
+from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import TRADE, read_records
 from tallyweir.sources.tables import read_table
+from tallyweir.streaming.backfill import replay
 from tallyweir.streaming.ordered import BY_SEQ, OrderedBatch, start_ordered
-from tallyweir.streaming.runs import replay
 
 _DELAY_QUANTILES = {"p50_ms": 0.5, "p99_ms": 0.99, "p999_ms": 0.999}
 
 
 def start_late_trade_split(
     spark: SparkSession,
-    feed: str,
+    feed: Feed,
     output: str,
     size: timedelta = MINUTE,
     every: timedelta | None = None,

@@ -40,20 +40,21 @@ from tallyweir.plans.trades.report import (
     report_line,
 )
 from tallyweir.sinks.logs import read_log
+from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import TRADE
 from tallyweir.sources.tables import read_table
 from tallyweir.storage import checkpointed
+from tallyweir.streaming.backfill import replay
+from tallyweir.streaming.batches import state
 from tallyweir.streaming.carried import (
     closed_windows,
     fold_onto,
     initialise,
     is_initialised,
     running_across,
-    state,
     with_previous_window,
 )
 from tallyweir.streaming.ordered import BY_SEQ, OrderedBatch, start_ordered
-from tallyweir.streaming.runs import replay
 
 
 def with_stock_clock(batch: OrderedBatch, folds: Folds | None = None) -> DataFrame:
@@ -82,15 +83,15 @@ def _new_alerts(
     folds = {**HIGHEST, **OPENING}
     windows = batch.cached(fold_onto(batch, "last_maxima", on_time, STOCK_WINDOW, folds))
     last_two = top_per_group(windows, STOCK, [F.desc("window_start")], 2)
-    batch.replace(state("last_maxima"), last_two.drop("pos"))
+    batch.keep("last_maxima", last_two.drop("pos"))
     linked = windows.withColumn("prev_max", previous_window("curr_max"))
-    baselines = linked.where(can_alert(threshold)).select(*STOCK_WINDOW, "prev_max")
+    baselines = batch.measured(linked.where(can_alert(threshold)).select(*STOCK_WINDOW, "prev_max"))
     return alerting_trades(on_time.join(baselines, STOCK_WINDOW), threshold)
 
 
 def start_stock_analysis(
     spark: SparkSession,
-    feed: str,
+    feed: Feed,
     output: str,
     report_window: timedelta = MINUTE,
     alert_window: timedelta = ALERT_WINDOW,
@@ -135,7 +136,7 @@ def _start_from_history(history: DataFrame, output: str, size: timedelta) -> Non
 
 def start_window_alerts(
     spark: SparkSession,
-    feed: str,
+    feed: Feed,
     output: str,
     history: DataFrame | None = None,
     size: timedelta = ALERT_WINDOW,
@@ -168,7 +169,7 @@ def start_window_alerts(
 
 def start_sliding_summaries(
     spark: SparkSession,
-    feed: str,
+    feed: Feed,
     output: str,
     size: timedelta = 5 * MINUTE,
     slide: timedelta = MINUTE,
@@ -194,7 +195,7 @@ def start_sliding_summaries(
 
 def stock_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute reports and per-trade alerts that the live analysis makes of the trade feed."""
-    output = replay(spark, data_dir, start_stock_analysis, "trade_lines", by="seq")
+    output = replay(spark, data_dir, start_stock_analysis, "trade_lines", by="seq", deliveries=2)
     reports = read_log(spark, f"{output}/reports").selectExpr(
         "'report' AS kind", "last_seq AS seq", *STOCK_WINDOW, *EXTREMES, *CHANGES
     )

@@ -16,6 +16,13 @@ from tallyweir.operators.smoothing import smoothed
 from tallyweir.operators.trailing import trailing
 from tallyweir.operators.windows import in_windows
 from tallyweir.plans.trades.history import STOCK, STOCK_WINDOW, read_plausible_trades, read_seq_cuts
+from tallyweir.storage import checkpointed
+
+_STOCK_DAY = ["stock", "trade_date"]
+
+
+def _dated_prices(trades: DataFrame) -> DataFrame:
+    return trades.select("seq", "stock", utc_date("ts").alias("trade_date"), "price")
 
 
 def trailing_stats(
@@ -34,9 +41,15 @@ def record_prices(trades: DataFrame, cuts: Cuts | None = None) -> DataFrame:
         "high": largest("struct(price, ~seq AS earliness)"),
         "low": smallest("struct(price, seq)"),
     }
-    dated = trades.withColumn("trade_date", utc_date("ts"))
+    # Numbers aggregate much faster than structs, so they first find the few trades that matter.
+    bounds = {"high": largest("price"), "low": smallest("price")}
+    record_holders = checkpointed(
+        running(_dated_prices(trades), _STOCK_DAY, ["seq"], bounds, inclusive=False, cuts=cuts)
+        .where("high IS NULL OR price > high OR price < low")
+        .drop(*bounds)
+    )
     return (
-        running(dated, ["stock", "trade_date"], ["seq"], records, inclusive=False, cuts=cuts)
+        running(record_holders, _STOCK_DAY, ["seq"], records, inclusive=False)
         .where("price > high.price OR price < low.price")
         .selectExpr(
             "seq",
@@ -50,6 +63,23 @@ def record_prices(trades: DataFrame, cuts: Cuts | None = None) -> DataFrame:
     )
 
 
+def drawdowns(trades: DataFrame, cuts: Cuts | None = None) -> DataFrame:
+    """Return per stock and day the deepest fall from an earlier price, and the steepest rise.
+
+    Unlike the day's range, these respect the order of arrival: a low before the high is no fall.
+    """
+    bounds = {"high": largest("price"), "low": smallest("price")}
+    return (
+        running(_dated_prices(trades), _STOCK_DAY, ["seq"], bounds, cuts=cuts)
+        .groupBy(*_STOCK_DAY)
+        .agg(
+            F.count("*").alias("n_trades"),
+            F.min(percent_change("price", "high")).alias("drawdown_pct"),
+            F.max(percent_change("price", "low")).alias("run_up_pct"),
+        )
+    )
+
+
 def smoothed_maxima(trades: DataFrame, size: timedelta = MINUTE, weight: float = 0.1) -> DataFrame:
     """Smooth each stock's highest price over its non-empty windows."""
     maxima = fold(in_windows(trades, "ts", size), STOCK_WINDOW, {"max_price": largest("price")})
@@ -104,6 +134,11 @@ def trade_record_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_prices(trades, cuts=read_seq_cuts(spark, data_dir))
 
 
+def daily_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's worst fall and best rise of the day, also if too gradual for an alert."""
+    return drawdowns(read_plausible_trades(spark, data_dir), cuts=read_seq_cuts(spark, data_dir))
+
+
 def smoothed_max_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smoothed minute maximum: a steadier baseline for alerts than the previous window."""
     return smoothed_maxima(read_plausible_trades(spark, data_dir))

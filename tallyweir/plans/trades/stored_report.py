@@ -14,11 +14,13 @@ from tallyweir.operators.windows import in_windows
 from tallyweir.plans.trades.history import STOCK_WINDOW, complete
 from tallyweir.plans.trades.report import EXTREMES, previous_window
 from tallyweir.sinks.versions import DailyTable
+from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import TRADE
 from tallyweir.sources.tables import read_table
-from tallyweir.streaming.carried import initialise, is_initialised, state, with_held
+from tallyweir.streaming.backfill import replay
+from tallyweir.streaming.batches import state
+from tallyweir.streaming.carried import initialise, is_initialised, with_held
 from tallyweir.streaming.ordered import BY_SEQ, OrderedBatch, start_ordered
-from tallyweir.streaming.runs import replay
 
 _SCHEMA = (
     "stock STRING, window_start TIMESTAMP, n_trades BIGINT, max_price DOUBLE, min_price DOUBLE, "
@@ -65,7 +67,7 @@ def _merge_batch(batch: OrderedBatch) -> None:
     touched = batch.cached(_minutes(batch.rows, "feed"))
     touched_ends = _day_ends(touched)
     ends = batch.cached(merge(with_held(batch, "day_ends", touched_ends), _STOCK_DAY, _DAY_END))
-    batch.replace(state("day_ends"), ends)
+    batch.keep("day_ends", ends)
 
     table, days = stored_report(batch.spark, batch.output), _affected_days(ends, touched_ends)
     stored = table.read(days, before=batch.number).select(*touched.columns)
@@ -77,7 +79,7 @@ def _merge_batch(batch: OrderedBatch) -> None:
 
 def start_report_upserts(
     spark: SparkSession,
-    feed: str,
+    feed: Feed,
     output: str,
     history: DataFrame | None = None,
     every: timedelta | None = None,

@@ -13,10 +13,14 @@ RECORDS = "records"
 QUARANTINE = "quarantine"
 
 
-def validated(lines: DataFrame, layout: Layout, output: str) -> DataFrame:
-    """Write the invalid lines to `<output>/quarantine` and return the valid ones, typed."""
+def validated(lines: DataFrame, layout: Layout, output: str, feed: str | None = None) -> DataFrame:
+    """Write the invalid lines to `<output>/quarantine` and return the valid ones, typed.
+
+    A job with several inputs names the `feed`, which then becomes a column of the quarantine.
+    """
     parsed = parse(lines, layout)
-    rejected(parsed, layout).write.parquet(f"{output}/{QUARANTINE}")
+    folder = f"{output}/{QUARANTINE}" + (f"/feed={feed}" if feed else "")
+    rejected(parsed, layout).write.parquet(folder)
     return accepted(parsed, layout)
 
 

@@ -68,12 +68,14 @@ class DailyTable:
     def read(self, days: Collection[str] | None = None, before: int | None = None) -> DataFrame:
         """Read all days or some, given as `yyyy-MM-dd`, as they are now or before a version."""
         newest = {}
-        for version in versions(self._spark, self._path, before):
+        for version in reversed(versions(self._spark, self._path, before)):
+            if days is not None and newest.keys() >= set(days):
+                break
             parent = _version_path(self._path, version)
             for name in storage.child_names(self._spark, parent):
                 column, _, day = name.partition("=")
                 if column == _DAY and (days is None or day in days):
-                    newest[day] = f"{parent}/{name}"
+                    newest.setdefault(day, f"{parent}/{name}")
         if not newest:
             return _no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*newest.values())

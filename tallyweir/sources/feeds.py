@@ -7,7 +7,9 @@ which makes jobs release their last windows.
 """
 
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +20,24 @@ from tallyweir.sources.tables import LINE_COLUMNS
 
 END_OF_FEED = datetime(9999, 12, 30, tzinfo=timezone.utc)
 
+# A feed's folder, or several locations read as one: archived line tables, and then the folder that
+# continues them. That is how a new job catches up on the past without a copy of it.
+Feed = str | Sequence[str]
 
-def read_feed(spark: SparkSession, feed: str, layout: Layout) -> DataFrame:
+
+def locations(feed: Feed) -> list[str]:
+    """Return where the lines of `feed` are. The last location is the one that still grows."""
+    return [feed] if isinstance(feed, str) else list(feed)
+
+
+def read_feed(spark: SparkSession, feed: Feed, layout: Layout) -> DataFrame:
     """Stream the rows of `feed`, heartbeats included, parsed by `layout`."""
     schema = ", ".join([LINE_COLUMNS, *(f"{tag} STRING" for tag in layout.tags)])
-    lines = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(feed)
-    return parse(lines, layout)
+    streams = [
+        spark.readStream.schema(schema).parquet(location, recursiveFileLookup=True)
+        for location in locations(feed)
+    ]
+    return parse(reduce(DataFrame.union, streams), layout)
 
 
 def is_heartbeat() -> Column:

@@ -1,9 +1,12 @@
 """Plain text files, read with the position of every line."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyweir.operators.joins import Lookup
+from tallyweir.sources.tables import LINE_COLUMNS
 from tallyweir.storage import checkpointed
 
 
@@ -41,3 +44,17 @@ def read_numbered_lines(spark: SparkSession, path: str, series: Column | None =
     """
     scan = spark.read.option("recursiveFileLookup", True).text(path)
     return with_line_no(located(scan), F.col("file") if series is None else series)
+
+
+def read_lines(spark: SparkSession, source: str, source_format: str = "parquet") -> DataFrame:
+    """Read the input of a batch job: a `parquet` line table, or plain `text` files.
+
+    Text files are taken in name order, and all their lines arrive at the time of reading.
+    """
+    if source_format == "parquet":
+        return spark.read.schema(LINE_COLUMNS).parquet(source)
+    if source_format != "text":
+        raise ValueError(f"lines come as 'parquet' or 'text', not as {source_format!r}")
+    lines = read_numbered_lines(spark, source, series=F.lit(""))
+    now = F.lit(datetime.now(timezone.utc))
+    return lines.select(F.col("line_no").alias("seq"), now.alias("arrived_at"), "line")

@@ -30,6 +30,10 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in state, only for a metric, costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One state store per partition of a stream join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Lines compress well and are costly to parse, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": str(256 * 1024),
     # A folder is published by rename only when it is complete, so it needs no marker file.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # A micro-batch is cached too briefly for compression to pay.
@@ -49,6 +53,11 @@ _MOUNTED_DISK_DEFAULTS = {
 }
 
 
+def state(name: str) -> str:
+    """Return the table, below a job's output, that holds the state `name`."""
+    return f"state/{name}"
+
+
 class Batch:
     """One micro-batch, numbered from 1. Table and log names are paths below the job's output."""
 
@@ -82,6 +91,14 @@ class Batch:
         """Make `rows` the content of `table`."""
         self.submit(lambda: write_snapshot(rows, f"{self.output}/{table}", self.number))
 
+    def kept(self, name: str, schema: StructType) -> DataFrame:
+        """Read the state `name` as the preceding batch left it."""
+        return self.previous(state(name), schema)
+
+    def keep(self, name: str, rows: DataFrame) -> None:
+        """Hand `rows` to the next batch as the state `name`."""
+        self.replace(state(name), rows)
+
     def append(self, log: str, rows: DataFrame) -> None:
         """Add `rows` to a Parquet log."""
         self.append_with(log, rows.write.parquet)
@@ -98,20 +115,19 @@ class Batch:
         """Start a write that is safe to repeat. It returns a receipt if its output may expire."""
         self._writes.append(self._pool.start(write))
 
-    def prepare(self) -> None:
-        """Make `rows` ready for the job's step. A plain batch is ready as it is."""
-
     def run(self, step: Callable[["Batch"], object]) -> list[storage.Receipt]:
         """Apply `step`, wait for all writes that it started, and return their receipts."""
         try:
             with self._pool:
-                self.prepare()
-                step(self)
+                self._apply(step)
         finally:
             for rows in reversed(self._cached):
                 rows.unpersist()
         return [receipt for write in self._writes if (receipt := write.result())]
 
+    def _apply(self, step: Callable[["Batch"], object]) -> None:
+        step(self)
+
 
 def start_query(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: timedelta | None

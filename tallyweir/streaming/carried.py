@@ -19,11 +19,6 @@ from tallyweir.streaming.batches import Batch
 from tallyweir.streaming.ordered import OrderedBatch
 
 
-def state(name: str) -> str:
-    """Return the table, below a job's output, that holds the state `name`."""
-    return f"state/{name}"
-
-
 def is_initialised(spark: SparkSession, output: str, table: str) -> bool:
     """Tell whether `table` has content, from `initialise` or from a batch."""
     return bool(versions(spark, f"{output}/{table}"))
@@ -48,8 +43,8 @@ def running_across(
     `then_by` orders rows that come from the same line.
     """
     totals = fold_onto(batch, name, rows, keys, folds)
-    batch.replace(state(name), totals)
-    earlier = batch.previous(state(name), totals.schema)
+    batch.keep(name, totals)
+    earlier = batch.kept(name, totals.schema)
     return running(rows, keys, [*batch.order, *then_by], folds, earlier=earlier, cuts=batch.cuts)
 
 
@@ -57,19 +52,19 @@ def fold_onto(
     batch: Batch, name: str, rows: DataFrame, keys: Sequence[str], folds: Folds
 ) -> DataFrame:
     """Aggregate `rows` on top of the results that the preceding batch kept as the state `name`."""
-    return fold(rows, keys, folds, batch.previous(state(name), fold(rows, keys, folds).schema))
+    return fold(rows, keys, folds, batch.kept(name, fold(rows, keys, folds).schema))
 
 
 def release(batch: Batch, name: str, rows: DataFrame, is_final: Column) -> DataFrame:
     """Return the rows that are final, and keep the others as the state `name`."""
     flagged = batch.cached(rows.withColumn("_final", F.coalesce(is_final, F.lit(False))))
-    batch.replace(state(name), flagged.where("NOT _final").drop("_final"))
+    batch.keep(name, flagged.where("NOT _final").drop("_final"))
     return flagged.where("_final").drop("_final")
 
 
 def with_held(batch: Batch, name: str, rows: DataFrame) -> DataFrame:
     """Return `rows` and those that the preceding batch kept as the state `name`."""
-    return rows.unionByName(batch.previous(state(name), rows.schema))
+    return rows.unionByName(batch.kept(name, rows.schema))
 
 
 def closed_windows(
@@ -102,7 +97,7 @@ def with_previous_window(
 ) -> DataFrame:
     """Add `prev_<column>` from the key's preceding window, whichever batch closed it."""
     remembered = [*keys, "window_start", *columns]
-    earlier = batch.previous(state(name), windows.select(*remembered).schema)
+    earlier = batch.kept(name, windows.select(*remembered).schema)
     in_time = Window.partitionBy(*keys).orderBy("window_start")
     linked = batch.cached(
         windows.withColumn("_is_new", F.lit(True))
@@ -114,7 +109,7 @@ def with_previous_window(
             }
         )
     )
-    batch.replace(state(name), linked.where("_is_last").select(*remembered))
+    batch.keep(name, linked.where("_is_last").select(*remembered))
     return linked.where("_is_new").drop("_is_new", "_is_last")
 
 
@@ -160,7 +155,7 @@ def full_or_idle_groups(
     )
     quiet_for = micros_between(F.element_at("members", -1)["arrived_at"], batch.clock)
     has_ended = (F.size("members") == size) | (quiet_for > micros(idle))
-    batch.replace(state("unfinished"), groups.where(~has_ended).select(*keys, F.inline("members")))
+    batch.keep("unfinished", groups.where(~has_ended).select(*keys, F.inline("members")))
     return groups.where(has_ended)
 
 

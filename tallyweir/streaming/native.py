@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyweir.functions.clock import SECOND, interval
 from tallyweir.sinks.loads import QUARANTINE
 from tallyweir.sources.delimited import OK, Layout, accepted, rejected, typed
-from tallyweir.sources.feeds import is_heartbeat, read_feed
+from tallyweir.sources.feeds import Feed, is_heartbeat, locations, read_feed
 from tallyweir.streaming.batches import Batch, start_batches, start_query
 
 # Spark drops rows at the watermark itself and keeps it in whole milliseconds. Trailing a little
@@ -27,11 +27,11 @@ class NativeJob:
         self._every = every
         self._rejects: DataFrame | None = None
 
-    def records(self, feed: str, layout: Layout) -> DataFrame:
+    def records(self, feed: Feed, layout: Layout) -> DataFrame:
         """Stream the valid lines of `feed`, typed."""
         return accepted(self._read(feed, layout).where(~is_heartbeat()), layout)
 
-    def timed_records(self, feed: str, layout: Layout) -> DataFrame:
+    def timed_records(self, feed: Feed, layout: Layout) -> DataFrame:
         """Like `records`, with a watermark on `arrived_at` that every row of the feed advances."""
         parsed = self._read(feed, layout)
         watermarked = parsed.withWatermark("arrived_at", interval(WATERMARK_DELAY))
@@ -50,10 +50,10 @@ class NativeJob:
         """Start handing the results of each micro-batch, in the given output mode, to `step`."""
         return self._with_quarantine(start_batches(results, self._output, step, self._every, mode))
 
-    def _read(self, feed: str, layout: Layout) -> DataFrame:
+    def _read(self, feed: Feed, layout: Layout) -> DataFrame:
         parsed = read_feed(self._spark, feed, layout)
         if layout.fields:
-            lines = parsed.where(~is_heartbeat()).withColumn("feed", F.lit(feed))
+            lines = parsed.where(~is_heartbeat()).withColumn("feed", F.lit(locations(feed)[-1]))
             rejects = rejected(lines, layout)
             self._rejects = rejects if self._rejects is None else self._rejects.unionByName(rejects)
         return parsed

@@ -1,11 +1,12 @@
 """Jobs whose results depend on the exact order of the lines, but not on where batches are cut."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import timedelta
 from functools import cached_property, partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +15,7 @@ from tallyweir.functions.clock import from_micros
 from tallyweir.operators.slices import Cuts, even_cuts, rows_per_slice
 from tallyweir.sinks.loads import QUARANTINE
 from tallyweir.sources.delimited import OK, Layout, accepted, rejected
-from tallyweir.sources.feeds import is_heartbeat, read_feed
+from tallyweir.sources.feeds import Feed, is_heartbeat, read_feed
 from tallyweir.streaming.batches import Batch, start_batches
 from tallyweir.streaming.progress import Progress, latest
 
@@ -24,13 +25,15 @@ ANY_ORDER = ()
 
 OUT_OF_ORDER = "out_of_order"
 
+_log = logging.getLogger(__name__)
+
 
 class OrderedBatch(Batch):
     """A micro-batch whose `rows` are valid, typed, and all follow those of earlier batches.
 
     Attributes:
         order: The columns that order the rows.
-        size: The number of rows that were delivered, valid or not.
+        size: The number of `rows`.
     """
 
     def __init__(
@@ -49,19 +52,6 @@ class OrderedBatch(Batch):
         self._layout = layout
         self._progress = self._read_progress(feeds)
 
-    def prepare(self) -> None:
-        """Quarantine invalid and out-of-order lines, and note how far each feed has come."""
-        parsed = self._flag_out_of_order(self.rows) if self.order else self.rows
-        if self._layout.fields:
-            parsed = parsed.withColumn("line", F.expr(f"if(status = '{OK}', NULL, line)"))
-        self._advance(self.cached(parsed))
-
-        lines = parsed.where(~is_heartbeat())
-        if len(self._progress) == 1:
-            lines = lines.drop("feed")
-        self.append(QUARANTINE, rejected(lines, self._layout))
-        self.rows = accepted(lines, self._layout)
-
     @property
     def closed(self) -> bool:
         """Whether every feed has ended, so that nothing should be held back any longer."""
@@ -83,6 +73,37 @@ class OrderedBatch(Batch):
         """Where to slice the order of this batch."""
         return even_cuts(self.rows, self.order) if self.size > rows_per_slice(self.spark) else []
 
+    def keep(self, name: str, rows: DataFrame) -> None:
+        """Hand `rows` to the next batch. Once the feeds have ended, there is none to need them."""
+        if not self.closed:
+            super().keep(name, rows)
+
+    def _apply(self, step: Callable[["OrderedBatch"], object]) -> None:
+        had_ended = self.closed
+        self._admit()
+        if not had_ended:
+            step(self)
+
+    def _admit(self) -> None:
+        """Quarantine invalid and out-of-order lines, and note how far each feed has come."""
+        parsed = self._flag_out_of_order(self.rows)
+        if self._layout.fields:
+            parsed = parsed.withColumn("line", F.expr(f"if(status = '{OK}', NULL, line)"))
+        counts = [f"count_if(status = '{OK}' AND seq IS NOT NULL)", "count(seq)"]
+        per_feed = [Progress.summary_sql(f"feed = '{feed}'", self.order) for feed in self._progress]
+        [overview] = self.cached(parsed).selectExpr(*counts, *per_feed).collect()
+        self.size, delivered, *summaries = overview
+        _log.info("%s, batch %d: took %d of %d", self.output, self.number, self.size, delivered)
+        self._advance(summaries)
+
+        lines = parsed.where(~is_heartbeat())
+        if len(self._progress) == 1:
+            lines = lines.drop("feed")
+        # The first batch writes even an empty quarantine, so that readers find its columns.
+        if self.size < delivered or self.number == 1:
+            self.append(QUARANTINE, rejected(lines, self._layout))
+        self.rows = accepted(lines, self._layout)
+
     def _flag_out_of_order(self, parsed: DataFrame) -> DataFrame:
         passed = " OR ".join(
             f"(feed = '{feed}' AND ({progress.has_passed_sql(self.order)}))"
@@ -90,9 +111,7 @@ class OrderedBatch(Batch):
         )
         return parsed.withColumn("status", F.expr(f"if({passed}, '{OUT_OF_ORDER}', status)"))
 
-    def _advance(self, parsed: DataFrame) -> None:
-        per_feed = [Progress.summary_sql(f"feed = '{feed}'", self.order) for feed in self._progress]
-        [[self.size, *summaries]] = parsed.selectExpr("count(*)", *per_feed).collect()
+    def _advance(self, summaries: Sequence[Row]) -> None:
         for feed, summary in zip(self._progress, summaries):
             self._progress[feed] = self._progress[feed].advanced(summary)
         saved = {feed: asdict(progress) for feed, progress in self._progress.items()}
@@ -111,7 +130,7 @@ class OrderedBatch(Batch):
 
 def start_ordered(
     spark: SparkSession,
-    feeds: str | Mapping[str, str],
+    feeds: Feed | Mapping[str, Feed],
     layout: Layout,
     order: Sequence[str],
     output: str,
@@ -120,13 +139,13 @@ def start_ordered(
 ) -> list[StreamingQuery]:
     """Call `step` on each micro-batch of one feed, or of several that column `feed` tells apart.
 
-    Deliveries must follow each other in `order`. A line that does not, such as one that is
-    delivered a second time, goes to `<output>/quarantine` along with the invalid ones.
+    Deliveries must follow each other in `order`. A line that does not, such as one that comes a
+    second time or after its feed has ended, goes to `<output>/quarantine` with the invalid ones.
     """
-    named = {"lines": feeds} if isinstance(feeds, str) else feeds
+    named = feeds if isinstance(feeds, Mapping) else {"lines": feeds}
     streams = [
-        read_feed(spark, path, layout).withColumn("feed", F.lit(name))
-        for name, path in named.items()
+        read_feed(spark, feed, layout).withColumn("feed", F.lit(name))
+        for name, feed in named.items()
     ]
     make_batch = partial(OrderedBatch, feeds=list(named), layout=layout, order=order)
     stream = reduce(DataFrame.unionByName, streams)

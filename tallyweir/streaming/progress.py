@@ -56,7 +56,7 @@ class Progress:
     def has_passed_sql(self, order: Sequence[str]) -> str:
         """Return the test for a line that belongs before this point."""
         tests = [str(self.closed)]
-        if self.position is not None:
+        if self.position is not None and order:
             last = ", ".join(f"{number}L" for number in self.position)
             tests.append(f"{_position_sql(order)} <= array({last})")
         if self.arrival is not None and "arrived_at" in order:

@@ -1,27 +1,14 @@
-"""Running jobs: with retries, and over archived lines."""
+"""Running a job to its end, with restarts after failures."""
 
 import logging
-import math
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir import storage
 from tallyweir.functions.clock import MILLISECOND
-from tallyweir.operators.slices import SLICE, even_cuts, with_slice
-from tallyweir.sources.feeds import END_OF_FEED, heartbeat
-from tallyweir.sources.tables import read_table, table_path
-
-# A replayed delivery holds about this much compressed Parquet for each core of the cluster.
-DELIVERY_BYTES_PER_CORE = 128 * 1024**2
-
-_MIN_LINES_PER_FILE = 20_000
 
 _log = logging.getLogger(__name__)
 
@@ -51,57 +38,3 @@ def supervise(
             for query in queries:
                 query.stop()
         time.sleep(pause.total_seconds())
-
-
-def land_in_turn(
-    archives: Mapping[str, DataFrame], folder: str, by: str, deliveries: int
-) -> Iterator[None]:
-    """Fill the feeds `<folder>/<name>` from archived lines, yielding after each delivery.
-
-    All archives are cut at the same values of `by`. The last delivery closes the feeds.
-    """
-    spark = next(iter(archives.values())).sparkSession
-    lines = reduce(
-        lambda one, other: one.unionByName(other, allowMissingColumns=True),
-        (rows.withColumn("feed", F.lit(name)) for name, rows in archives.items()),
-    )
-    cuts = even_cuts(lines, [by], deliveries)
-    endings = heartbeat(spark, END_OF_FEED).select(
-        "*", F.explode(F.lit(list(archives))).alias("feed"), F.lit(len(cuts)).alias(SLICE)
-    )
-    staged = with_slice(lines, [by], cuts).unionByName(endings, allowMissingColumns=True)
-    per_core = lines.count() // (deliveries * spark.sparkContext.defaultParallelism)
-    writer = staged.write.option("maxRecordsPerFile", max(per_core, _MIN_LINES_PER_FILE))
-    writer.partitionBy("feed", SLICE).parquet(f"{folder}/staged")
-
-    for number in range(len(cuts) + 1):
-        for name in archives:
-            storage.make_folder(spark, f"{folder}/{name}")
-            part = f"{folder}/staged/feed={name}/{SLICE}={number}"
-            if storage.exists(spark, part):
-                storage.move(spark, part, f"{folder}/{name}/delivery-{number + 1}")
-        yield
-
-
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    job: Callable[..., Sequence[StreamingQuery]],
-    *tables: str,
-    by: str,
-    deliveries: int = 2,
-) -> str:
-    """Run `job(spark, *feeds, output)` over archived line tables and return its output folder.
-
-    The lines are delivered in ranges of `by`: `deliveries` of them, or more if the tables are
-    large. The job stops after each and resumes from its checkpoint, as a scheduled job would.
-    """
-    size = sum(storage.size_in_bytes(spark, table_path(data_dir, name)) for name in tables)
-    needed = math.ceil(size / (DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
-    archives = {name: read_table(spark, data_dir, name) for name in tables}
-    output = storage.scratch_folder(spark, "output")
-    with storage.temporary_folder(spark, "feeds") as folder:
-        feeds = [f"{folder}/{name}" for name in tables]
-        for _ in land_in_turn(archives, folder, by, max(deliveries, needed)):
-            supervise(lambda: job(spark, *feeds, output))
-    return output

@@ -19,6 +19,11 @@ def pytest_addoption(parser):
         default="sf0.001,awkward",
         help="comma-separated sets of tables: folders in TEST_DATA_DIR, 'awkward' or 'empty'",
     )
+    parser.addoption(
+        "--deliveries",
+        type=int,
+        help="the least number of deliveries of a stream; default: 3 for 'awkward', else 1",
+    )
 
 
 def pytest_generate_tests(metafunc):

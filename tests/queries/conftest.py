@@ -4,10 +4,12 @@ On small tables a query mostly waits for planning, so running a few at once take
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from tallyweir import catalog
+from tallyweir.streaming.backfill import MIN_DELIVERIES
 
 
 def _query_of(test):
@@ -19,8 +21,13 @@ def _query_of(test):
 def query_runs(request, spark, data_dir):
     wanted = dict.fromkeys(filter(None, map(_query_of, request.session.items)))
     queries = catalog.queries()
+    # With three deliveries, every job has a batch that both takes over state and hands it on.
+    usual = 3 if Path(data_dir).name.startswith("awkward") else 1
+    spark.conf.set(MIN_DELIVERIES, request.config.getoption("--deliveries") or usual)
     with ThreadPoolExecutor(max_workers=5) as pool:
-        return {name: pool.submit(queries[name], spark, data_dir) for name in wanted}
+        runs = {name: pool.submit(queries[name], spark, data_dir) for name in wanted}
+    yield runs
+    spark.conf.unset(MIN_DELIVERIES)
 
 
 @pytest.fixture

@@ -17,7 +17,7 @@ from tallyweir.streaming import batches
 from tallyweir.streaming.ordered import BY_SEQ, start_ordered
 from tallyweir.streaming.runs import supervise
 from tests.support.compare import rows_of
-from tests.support.feeds import Job, at
+from tests.support.feeds import Feed, Job, at
 
 
 def _fail_once(monkeypatch, ending, after_the_move):
@@ -56,6 +56,30 @@ def test_a_published_but_uncommitted_update_is_logged_once(spark, tmp_path, monk
     assert job.table("counts", "batch", "word", "n") == [(1, "a", 2), (1, "b", 1), (2, "a", 3)]
 
 
+def test_a_job_catches_up_on_an_archive_and_continues_with_the_feed(spark, tmp_path):
+    archive = Feed(tmp_path / "archive")
+
+    def start(session, feed, output):
+        return start_group_sums(session, [str(archive.folder), feed], output, size=3)
+
+    job = Job(spark, tmp_path, start)
+    archive.resend([{"seq": seq, "arrived_at": at(seq), "line": "1,1"} for seq in range(-4, 0)])
+    job.run()
+    job.feed.send("1,2", "1,4")
+    job.run()
+    assert job.lines("lines") == ["1,1,-4,-2,3", "1,2,-1,2,7"]
+
+
+def test_lines_after_the_end_of_a_feed_are_quarantined(spark, tmp_path):
+    job = Job(spark, tmp_path, start_group_sums, size=2)
+    job.feed.send("1,1", "1,2", "1,4", close=True)
+    job.run()
+    job.feed.send("1,8")
+    job.run()
+    assert job.lines("lines") == ["1,1,1,2,3"]
+    assert job.table("quarantine", "line", "status") == [("1,8", "out_of_order")]
+
+
 def _job_with_step(spark, tmp_path, step, every=None):
     def start(session, feed, output):
         return start_ordered(session, feed, TEXT, BY_SEQ, output, step, every)

@@ -1,8 +1,9 @@
-"""From plain text files to results, through the command line."""
+"""From plain text files to results, through the command line. All lines are made up."""
 
 import pytest
 
 from tallyweir.cli import main
+from tallyweir.plans.ingestion.receiving import read_received
 from tests.support.feeds import text_lines
 
 
@@ -29,6 +30,46 @@ def test_imported_text_feeds_a_batch_job(spark, tmp_path):
     }
 
 
+def _run_on_text(tmp_path, job, **inputs):
+    """Run a batch job on one text file per input, and return its output folder."""
+    for name, lines in inputs.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    options = " ".join(f"--{name} {tmp_path}/{name}" for name in inputs)
+    _run(f"{job} {options} --source-format text --output {tmp_path}/out")
+    return tmp_path / "out"
+
+
+def test_text_files_are_joined(spark, tmp_path):
+    persons, locations = ["1,Ada", "2,Bo", "x,Cy"], ["01,Quay", "1,Mill", "3,Pier", "2"]
+    output = _run_on_text(tmp_path, "write_all_matches", persons=persons, locations=locations)
+    assert sorted(text_lines(output / "lines")) == ["(1,Ada,Mill)", "(1,Ada,Quay)"]
+    quarantine = spark.read.parquet(str(output / "quarantine")).select("feed", "line")
+    assert dict(quarantine.collect()) == {"persons": "x,Cy", "locations": "2"}
+
+
+def test_headcounts_follow_the_order_of_a_text_file(spark, tmp_path):
+    posts = ["E1 D1", "E2 D1", "E3 D2", "E1 D1"]
+    lines = [post.replace(" ", ",Name,Clerk,Stores,") for post in posts]
+    inputs = {"employees": lines, "resignations": lines[1:2]}
+    output = _run_on_text(tmp_path, "write_active_headcounts", **inputs)
+    assert sorted(text_lines(output / "lines")) == ["D1 -> 1", "D1 -> 2", "D2 -> 1"]
+
+
+def test_a_text_file_of_numbers_is_routed(spark, tmp_path):
+    output = _run_on_text(tmp_path, "route_by_parity", source=["6", "7", "seven"])
+    assert text_lines(output / "numbers") == ["6", "7"]
+
+
+def test_a_sender_is_known_by_its_folder(spark, tmp_path):
+    stocks = ["A", "B+ 100%", "Ü"]
+    for stock in stocks:
+        (tmp_path / "in" / stock).mkdir(parents=True)
+        (tmp_path / "in" / stock / "trades.txt").write_text(f"from {stock}", "utf-8")
+    _run(f"start_receiving --source {tmp_path}/in --output {tmp_path}/received --tag stock")
+    received = read_received(spark, f"{tmp_path}/received").select("stock", "line")
+    assert dict(received.collect()) == {stock: f"from {stock}" for stock in stocks}
+
+
 def test_received_text_feeds_a_streaming_job(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for name, text in {"z.txt": "1,1\n1,2\n1,3\n", "a.txt": "1,4\n1,5\n"}.items():

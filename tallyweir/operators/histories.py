@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyweir.operators.folds import count, largest
 from tallyweir.operators.running import running
-from tallyweir.operators.slices import even_cuts
 from tallyweir.storage import checkpointed
 
 
@@ -24,10 +23,9 @@ def history(
     seen = checkpointed(
         rows.select(*keys, order, F.col(time).alias("_time"), F.struct(*tracked).alias("_value"))
     )
-    cuts = even_cuts(seen, [order])
     behind = {"_before": count(), "_previous": largest(F.struct(order, "_value"))}
     openings = (
-        running(seen, keys, [order], behind, inclusive=False, cuts=cuts)
+        running(seen, keys, [order], behind, inclusive=False)
         .where("_value IS DISTINCT FROM _previous._value")
         .fillna(0, "_before")
         .drop("_previous")
@@ -37,7 +35,7 @@ def history(
 
     opened = {"version_no": count(), "_opener": largest("struct(_before, _time, _value)")}
     return (
-        running(boundaries, keys, [order, "_before"], opened, inclusive=False, cuts=cuts)
+        running(boundaries, keys, [order, "_before"], opened, inclusive=False)
         .where("version_no IS NOT NULL")
         .selectExpr(
             *keys,

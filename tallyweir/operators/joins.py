@@ -132,7 +132,7 @@ def as_of_join(
         *keys, time, F.lit(False).alias("_is_left"), F.struct(time, *values).alias("_version")
     )
     both = left.withColumn("_is_left", F.lit(True)).unionByName(versions, allowMissingColumns=True)
-    # The hash only lets slices be cut between rows of the same time.
-    ordered = checkpointed(both.withColumn("_tie", F.hash(*both.columns)))
+    # The id only lets slices be cut between rows of the same time, exact copies included.
+    ordered = checkpointed(both.withColumn("_tie", F.monotonically_increasing_id()))
     carried = running(ordered, keys, [time, "_is_left", "_tie"], {"_version": largest("_version")})
     return carried.where("_is_left").select(*left.columns, *(f"_version.{name}" for name in values))

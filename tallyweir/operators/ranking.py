@@ -16,3 +16,9 @@ def top_per_group(
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("pos", position).where(F.col("pos") <= limit)
+
+
+def newest(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """Keep the row of each key with the greatest `by`, which must be unique within the key."""
+    others = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*(F.max_by(name, by).alias(name) for name in others))

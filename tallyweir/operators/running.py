@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.operators.folds import Folds, as_partials, fold
-from tallyweir.operators.slices import SLICE, Cuts, even_cuts, with_slice
+from tallyweir.operators.slices import SLICE, Cuts, hot_key_cuts, with_slice
 
 _OPENING = "_opening"
 
@@ -26,18 +26,22 @@ def _opening_balances(
 
 
 def _behind_balances(
-    sliced: DataFrame, balances: DataFrame, keys: Sequence[str], folds: Folds
+    sliced: DataFrame, balances: Sequence[DataFrame], keys: Sequence[str], folds: Folds
 ) -> DataFrame:
     """Bring the partial results of each slice's rows together with its `_OPENING` balance."""
-    openings = balances.select(*keys, SLICE, F.struct(*folds).alias(_OPENING))
-    # Partial results repeat columns of their row, so they are made only after the shuffle.
-    gathered = sliced.unionByName(openings, allowMissingColumns=True).repartition(*keys, SLICE)
+    if not balances:
+        return as_partials(sliced, folds).withColumn(_OPENING, F.lit(False))
+    gathered = sliced
+    for part in balances:
+        openings = part.select(*keys, SLICE, F.struct(*folds).alias(_OPENING))
+        gathered = gathered.unionByName(openings, allowMissingColumns=True)
     is_row = F.isnull(_OPENING)
     partials = {
         name: F.when(is_row, item.column).otherwise(F.col(f"{_OPENING}.{name}"))
         for name, item in folds.items()
     }
-    return gathered.withColumns({**partials, _OPENING: ~is_row})
+    # Partial results repeat columns of their row, so they are made only after the shuffle.
+    return gathered.repartition(*keys, SLICE).withColumns({**partials, _OPENING: ~is_row})
 
 
 def running(
@@ -63,17 +67,21 @@ def running(
         folds: The columns to add.
         inclusive: Whether a row counts in its own result. If not, a key's first row gets nulls.
         earlier: The results of the same folds, per key, over rows that precede these.
-        cuts: Where to slice the order, if already known from `even_cuts`.
+        cuts: Where to slice every key, if known from `even_cuts`. By default a sample finds the
+            hot keys and only those are sliced, which suits rows with very many keys.
     """
-    cuts = even_cuts(rows, order) if cuts is None else cuts
-    sliced = with_slice(rows, order, cuts)
+    is_hot, cuts = hot_key_cuts(rows, keys, order) if cuts is None else (F.lit(True), cuts)
+    is_sliced = is_hot & F.lit(bool(cuts))
+    own_slice = F.when(is_sliced, F.col(SLICE)).otherwise(0)
+    sliced = with_slice(rows, order, cuts).withColumn(SLICE, own_slice)
+
+    balances = []
+    if earlier is not None:
+        balances.append(earlier.where(~is_sliced).withColumn(SLICE, F.lit(0)))
+        earlier = earlier.where(is_sliced)
     if cuts:
-        balances = _opening_balances(sliced, keys, folds, earlier)
-        partials = _behind_balances(sliced, balances, keys, folds)
-    elif earlier is not None:
-        partials = _behind_balances(sliced, earlier.withColumn(SLICE, F.lit(0)), keys, folds)
-    else:
-        partials = as_partials(sliced, folds).withColumn(_OPENING, F.lit(False))
+        balances.append(_opening_balances(sliced.where(is_sliced), keys, folds, earlier))
+    partials = _behind_balances(sliced, balances, keys, folds)
 
     so_far = (
         Window.partitionBy(*keys, SLICE)

@@ -6,9 +6,10 @@ rows is spread over many tasks. Where the slices are cut affects only the balanc
 
 import json
 import math
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.session import parallelism
@@ -41,7 +42,7 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
 
 
-def order_numbers(rows: DataFrame, order: Sequence[str]) -> list[str]:
+def _order_numbers(rows: DataFrame, order: Sequence[str]) -> list[str]:
     """Return SQL that turns the leading whole-number and time columns of `order` into numbers."""
     types, numbers = dict(rows.dtypes), []
     for name in order:
@@ -53,25 +54,52 @@ def order_numbers(rows: DataFrame, order: Sequence[str]) -> list[str]:
     return numbers
 
 
-def even_cuts(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> Cuts:
-    """Return the points that cut `rows` into `slices` even ranges, by default as many as needed.
-
-    This runs one job, which counts the rows and draws a sample of fixed size. Cuts taken from raw
-    lines also serve the parsed rows, which saves parsing them once more.
-    """
-    spark, numbers = rows.sparkSession, order_numbers(rows, order)
-    most = slices or max_slices(spark)
-    lots = max(_SAMPLES_PER_SLICE * most, _MIN_SAMPLES)
+def _sample(rows: DataFrame, numbers: Sequence[str], slices: int) -> tuple[int, list[tuple]]:
+    """Return the number of rows and, drawn in the same job, a sample whose size is fixed."""
+    lots = max(_SAMPLES_PER_SLICE * slices, _MIN_SAMPLES)
     drawn = (
-        rows.dropna(subset=list(order[: len(numbers)]))
+        rows.where(" AND ".join(f"{number} IS NOT NULL" for number in numbers))
         .selectExpr("*", f"monotonically_increasing_id() % {lots} AS _lot", "rand(0) AS _ticket")
         .groupBy("_lot")
         .agg(F.expr("count(*)"), *(F.expr(f"min_by({number}, _ticket)") for number in numbers))
         .collect()
     )
-    sample = sorted(row[2:] for row in drawn)
-    slices = slices or min(math.ceil(sum(row[1] for row in drawn) / rows_per_slice(spark)), most)
-    return sorted({sample[len(sample) * cut // slices] for cut in range(1, slices) if sample})
+    return sum(row[1] for row in drawn), [row[2:] for row in drawn]
+
+
+def _slices_for(spark: SparkSession, size: int) -> int:
+    return min(math.ceil(size / rows_per_slice(spark)), max_slices(spark))
+
+
+def _quantiles(points: Sequence[tuple], slices: int) -> Cuts:
+    ordered = sorted(points)
+    return sorted({ordered[len(ordered) * cut // slices] for cut in range(1, slices) if ordered})
+
+
+def even_cuts(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> Cuts:
+    """Return the points that cut `rows` into `slices` even ranges, by default as many as needed.
+
+    This runs one job. Cuts taken from raw lines also serve the parsed rows, which saves parsing
+    them once more.
+    """
+    spark = rows.sparkSession
+    size, points = _sample(rows, _order_numbers(rows, order), slices or max_slices(spark))
+    return _quantiles(points, slices or _slices_for(spark, size))
+
+
+def hot_key_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, Cuts]:
+    """Return the test for a key that is worth slicing, and even cuts for the rows of such keys.
+
+    A key is hot from half the share of the smallest slice, which bounds how many can be.
+    """
+    spark, most = rows.sparkSession, max_slices(rows.sparkSession)
+    fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
+    size, sample = _sample(rows, [fingerprint, *_order_numbers(rows, order)], most)
+    hits = Counter(key for key, *_ in sample)
+    hot = {key for key, found in hits.items() if 2 * most * found >= len(sample)}
+    is_hot = f"{fingerprint} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false"
+    points = [drawn[1:] for drawn in sample if drawn[0] in hot]
+    return F.expr(is_hot), _quantiles(points, _slices_for(spark, size))
 
 
 def with_slice(rows: DataFrame, order: Sequence[str], cuts: Cuts | None = None) -> DataFrame:
@@ -81,7 +109,7 @@ def with_slice(rows: DataFrame, order: Sequence[str], cuts: Cuts | None = None)
     if not cuts:
         return sliced
 
-    numbers = order_numbers(rows, order)[: len(cuts[0])]
+    numbers = _order_numbers(rows, order)[: len(cuts[0])]
     own, points, kind = numbers[0], [cut[0] for cut in cuts], "BIGINT"
     if len(numbers) > 1:
         own, points, kind = f"array({', '.join(numbers)})", cuts, "ARRAY<BIGINT>"

@@ -14,11 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.functions.clock import SECOND
 from tallyweir.functions.text import tuple_text
+from tallyweir.operators.folds import largest, members, smallest, total
 from tallyweir.sinks.logs import read_csv_log, read_log
 from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import KEYED_NUMBER
 from tallyweir.streaming.backfill import replay
-from tallyweir.streaming.carried import full_groups, full_or_idle_groups
+from tallyweir.streaming.groups import full_groups, full_or_idle_groups
 from tallyweir.streaming.ordered import BY_ARRIVAL, BY_SEQ, OrderedBatch, start_ordered
 
 Reducer = Callable[[Column, Column], Column]
@@ -26,6 +27,7 @@ Reducer = Callable[[Column, Column], Column]
 REDUCERS: Mapping[str, Reducer] = {"add": operator.add, "max": F.greatest}
 
 _KEY = ["key_id"]
+_MEMBERS = {"members": members("seq", "value")}
 _WIDE = "decimal(38, 0)"
 _SUM_LINE = "key_id BIGINT, batch_no BIGINT, first_seq BIGINT, last_seq BIGINT, total BIGINT"
 _FOLD_LINE = "reducer STRING, key_id BIGINT, batch_no BIGINT, folded BIGINT"
@@ -52,10 +54,16 @@ def start_group_sums(
     spark: SparkSession, feed: Feed, output: str, size: int = 10, every: timedelta | None = None
 ) -> list[StreamingQuery]:
     """Write `key_id,batch_no,first_seq,last_seq,total` for each full group to `lines`."""
+    sums = {
+        "first_seq": smallest("seq"),
+        "last_seq": largest("seq"),
+        "total": total(F.col("value").cast(_WIDE)),
+    }
 
     def step(batch: OrderedBatch) -> None:
-        groups = full_groups(batch, batch.rows, _KEY, size, ["value"])
-        batch.append_with("lines", groups.select(*_KEY, "batch_no", *_span(), _total()).write.csv)
+        groups = full_groups(batch, batch.rows, _KEY, size, sums)
+        narrowed = groups.withColumn("total", F.col("total").try_cast("bigint"))
+        batch.append_with("lines", narrowed.write.csv)
 
     return start_ordered(spark, feed, KEYED_NUMBER, BY_SEQ, output, step, every)
 
@@ -67,7 +75,7 @@ def start_group_lists(
     listed = F.expr("concat(' ', array_join(CAST(members.value AS ARRAY<STRING>), ' ')) AS members")
 
     def step(batch: OrderedBatch) -> None:
-        full = full_groups(batch, batch.rows, _KEY, size, ["value"])
+        full = full_groups(batch, batch.rows, _KEY, size, _MEMBERS)
         groups = full.select(*_KEY, "batch_no", listed, _total())
         batch.append("groups", groups)
         batch.append_lines("lines", groups, tuple_text("members", "total"))
@@ -94,7 +102,7 @@ def start_group_folds(
     ]
 
     def step(batch: OrderedBatch) -> None:
-        groups = full_groups(batch, batch.rows, _KEY, size, ["value"])
+        groups = full_groups(batch, batch.rows, _KEY, size, _MEMBERS)
         folds = groups.select("*", F.inline(F.array(*results)))
         batch.append_with("lines", folds.select("reducer", *_KEY, "batch_no", "folded").write.csv)
 

@@ -20,7 +20,7 @@ from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import LOCATION, PERSON, read_records
 from tallyweir.streaming.backfill import replay
 from tallyweir.streaming.batches import Batch
-from tallyweir.streaming.joins import interval_join, window_join
+from tallyweir.streaming.joins import interval_join, window_join, without_copies
 from tallyweir.streaming.native import NativeJob
 
 HOT_ID_SALTS = 64
@@ -81,7 +81,7 @@ def start_interval_matches(
     """
     job = NativeJob(spark, output, every)
     sides = [
-        job.timed_records(feed, layout).dropDuplicates(["seq", "arrived_at"])
+        without_copies(job.timed_records(feed, layout))
         for feed, layout in ((locations, LOCATION), (persons, PERSON))
     ]
     matches = interval_join(*sides, PERSON_ID, "arrived_at", span, _salts(hot_ids))

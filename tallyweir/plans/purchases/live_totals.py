@@ -10,15 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyweir.operators.folds import count, fold, smallest, total
 from tallyweir.plans.purchases.running_totals import AMOUNTS, MONTH
 from tallyweir.sinks.logs import read_latest
-from tallyweir.sinks.versions import read_snapshot
+from tallyweir.sinks.versions import KeyedTable, read_snapshot
 from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import PURCHASE
 from tallyweir.sources.tables import read_table
 from tallyweir.streaming.backfill import replay
-from tallyweir.streaming.batches import Batch, state
-from tallyweir.streaming.carried import initialise, upsert
+from tallyweir.streaming.batches import Batch
+from tallyweir.streaming.carried import fold_onto, initialise
 from tallyweir.streaming.native import NativeJob
 from tallyweir.streaming.ordered import BY_SEQ, start_ordered
+from tallyweir.streaming.upserts import upsert
+
+_DAY_CATEGORY = ["purchase_date", "category"]
 
 
 def start_labelled_updates(
@@ -28,9 +31,11 @@ def start_labelled_updates(
     labels = {"Sum": total("amount"), "Minimum": smallest("bigint(amount)")}
 
     def step(batch: Batch) -> None:
+        current = batch.cached(fold_onto(batch, "months", batch.rows, MONTH, labels))
+        batch.keep("months", current)
         before, after = (
             months.unpivot(MONTH, list(labels), "label", "current_value")
-            for months in upsert(batch, state("months"), batch.rows, MONTH, labels)
+            for months in (batch.kept("months", current.schema), current)
         )
         batch.append("updates", after.join(before, after.columns, "left_anti"))
 
@@ -44,18 +49,22 @@ def start_daily_totals(
     history: DataFrame | None = None,
     every: timedelta | None = None,
 ) -> list[StreamingQuery]:
-    """Keep the table `totals`, per day and category, current. A `history` starts it off."""
-    keys = ["purchase_date", "category"]
+    """Keep the table that `read_daily_totals` reads current. A `history` starts it off."""
     if history is not None:
-        past = fold(history.dropna(subset=[*keys, "amount"]), keys, AMOUNTS)
+        past = fold(history.dropna(subset=[*_DAY_CATEGORY, "amount"]), _DAY_CATEGORY, AMOUNTS)
         initialise(output, "totals", past.withColumn("n_from_feed", F.expr("0L")))
 
     def step(batch: Batch) -> None:
-        upsert(batch, "totals", batch.rows, keys, {**AMOUNTS, "n_from_feed": count()})
+        upsert(batch, "totals", batch.rows, _DAY_CATEGORY, {**AMOUNTS, "n_from_feed": count()})
 
     return start_ordered(spark, feed, PURCHASE, BY_SEQ, output, step, every)
 
 
+def read_daily_totals(spark: SparkSession, output: str) -> DataFrame:
+    """Read the current count and total per day and category."""
+    return KeyedTable(spark, f"{output}/totals", _DAY_CATEGORY).read()
+
+
 def start_category_ranking(
     spark: SparkSession, feed: Feed, output: str, every: timedelta | None = None
 ) -> list[StreamingQuery]:
@@ -82,7 +91,7 @@ def purchase_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per category over the history, with the purchase feed streamed into them."""
     job = partial(start_daily_totals, history=read_table(spark, data_dir, "purchases"))
     output = replay(spark, data_dir, job, "purchase_lines", by="seq", deliveries=3)
-    return read_snapshot(spark, f"{output}/totals")
+    return read_daily_totals(spark, output)
 
 
 def stream_category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

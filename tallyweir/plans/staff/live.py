@@ -18,15 +18,16 @@ from tallyweir.plans.staff.roster import (
     headcount_line,
 )
 from tallyweir.sinks.logs import read_latest, read_log
-from tallyweir.sinks.versions import read_snapshot
+from tallyweir.sinks.versions import KeyedTable
 from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import EMPLOYEE, read_records
 from tallyweir.streaming.backfill import replay
 from tallyweir.streaming.batches import state
 from tallyweir.streaming.batches import Batch
-from tallyweir.streaming.carried import Change, release, running_across, upsert, with_held
+from tallyweir.streaming.carried import release, running_across, with_held
 from tallyweir.streaming.native import NativeJob
 from tallyweir.streaming.ordered import ANY_ORDER, BY_ARRIVAL, OrderedBatch, start_ordered
+from tallyweir.streaming.upserts import Change, look_up, store, upsert
 
 _IS_EMPLOYEE = "feed = 'employees'"
 _DETAILS = ["employee_name", "designation", "department", "department_id"]
@@ -70,15 +71,22 @@ def start_active_employees(
     return job.each_batch(job.records(employees, EMPLOYEE), step)
 
 
-def _count_rows(batch: OrderedBatch) -> None:
+def _first_notices(batch: OrderedBatch, employees: DataFrame) -> DataFrame:
+    """Record the batch's resignations, and return the first one of at least these `employees`."""
+    table = state("resigned")
     notices = batch.rows.where(f"NOT {_IS_EMPLOYEE}").select(*EMPLOYEE_ID, "arrived_at")
-    first_notice = {"arrived_at": smallest("arrived_at")}
-    resigned = batch.cached(fold(with_held(batch, "resigned", notices), EMPLOYEE_ID, first_notice))
-    batch.keep("resigned", resigned)
+    concerned = notices.union(employees.select(*notices.columns))
+    known = look_up(batch, table, concerned, EMPLOYEE_ID, notices.schema)
+    first = batch.cached(fold(notices, EMPLOYEE_ID, {"arrived_at": smallest("arrived_at")}, known))
+    store(batch, table, first, EMPLOYEE_ID)
+    return first
+
 
+def _count_rows(batch: OrderedBatch) -> None:
     arrivals = batch.rows.where(_IS_EMPLOYEE).select("seq", "arrived_at", *EMPLOYEE_ID, *DEPARTMENT)
     is_decided = F.col("arrived_at") <= batch.clock
     decided = release(batch, "waiting", with_held(batch, "waiting", arrivals), is_decided)
+    resigned = _first_notices(batch, decided)
     kept = batch.cached(exclude_as_of(decided, resigned, EMPLOYEE_ID, "arrived_at"))
     counted = batch.cached(
         running_across(batch, "departments", kept, DEPARTMENT, HEADCOUNT)
@@ -122,7 +130,8 @@ def start_roster_merge(
 def read_roster(spark: SparkSession, output: str) -> DataFrame:
     """Read one current row per employee. Ids known only from a resignation stay hidden."""
     return (
-        read_snapshot(spark, f"{output}/roster")
+        KeyedTable(spark, f"{output}/roster", EMPLOYEE_ID)
+        .read()
         .where("latest IS NOT NULL")
         .selectExpr(
             *EMPLOYEE_ID,

@@ -11,7 +11,7 @@ from tallyweir.functions.text import words
 from tallyweir.operators.folds import count
 from tallyweir.operators.ranking import top_per_group
 from tallyweir.operators.running import running
-from tallyweir.operators.slices import even_cuts
+from tallyweir.operators.slices import Cuts, even_cuts
 from tallyweir.sinks.logs import read_latest, read_log
 from tallyweir.sinks.versions import read_snapshot
 from tallyweir.sources.feeds import Feed
@@ -19,10 +19,10 @@ from tallyweir.sources.layouts import TEXT
 from tallyweir.sources.tables import read_table
 from tallyweir.storage import scratch_folder
 from tallyweir.streaming.backfill import replay
-from tallyweir.streaming.batches import Batch
-from tallyweir.streaming.carried import running_across
+from tallyweir.streaming.batches import Batch, state
 from tallyweir.streaming.native import NativeJob
 from tallyweir.streaming.ordered import BY_SEQ, OrderedBatch, start_ordered
+from tallyweir.streaming.upserts import upsert
 
 _RUNNING_COUNT = {"running_count": count()}
 
@@ -36,10 +36,14 @@ def _occurrences(lines: DataFrame) -> DataFrame:
     return numbered.selectExpr("seq", "pos + 1 AS pos", "col AS word")
 
 
+def _counted(occurrences: DataFrame, cuts: Cuts, earlier: DataFrame | None = None) -> DataFrame:
+    order = ["seq", "pos"]
+    return running(occurrences, ["word"], order, _RUNNING_COUNT, earlier=earlier, cuts=cuts)
+
+
 def running_counts(lines: DataFrame) -> DataFrame:
     """Return each occurrence of a word, its `pos` in its line, and how many there were so far."""
-    cuts = even_cuts(lines, ["seq"])
-    return running(_occurrences(lines), ["word"], ["seq", "pos"], _RUNNING_COUNT, cuts=cuts)
+    return _counted(_occurrences(lines), even_cuts(lines, ["seq"]))
 
 
 def start_running_word_counts(
@@ -49,8 +53,8 @@ def start_running_word_counts(
 
     def step(batch: OrderedBatch) -> None:
         found = _occurrences(batch.rows)
-        counted = running_across(batch, "words", found, ["word"], _RUNNING_COUNT, then_by=["pos"])
-        batch.append("occurrences", counted)
+        earlier = upsert(batch, state("words"), found, ["word"], _RUNNING_COUNT).before
+        batch.append("occurrences", _counted(found, batch.cuts, earlier))
 
     return start_ordered(spark, feed, TEXT, BY_SEQ, output, step, every)
 

@@ -13,6 +13,7 @@ from tallyweir.operators.joins import Lookup
 from tallyweir.operators.ranking import top_per_group
 from tallyweir.operators.running import running
 from tallyweir.operators.windows import in_windows
+from tallyweir.plans.trades.bars import time_bars
 from tallyweir.plans.trades.history import STOCK_WINDOW, read_complete_trades, read_plausible_trades
 from tallyweir.plans.trades.report import previous_window
 from tallyweir.storage import checkpointed, scratch_folder
@@ -26,15 +27,24 @@ OPENING = {"first_seq": smallest("seq"), "first_price": at_smallest("price", by=
 PEAK = {"peak": largest("struct(price, ~seq AS earliness, ts)")}
 
 
+def _with_move(windows: DataFrame) -> DataFrame:
+    linked = windows.withColumn("prev_max", previous_window("curr_max"))
+    return linked.withColumn("change_pct", percent_change("curr_max", "prev_max"))
+
+
 def price_moves(
     trades: DataFrame, size: timedelta = ALERT_WINDOW, folds: Folds | None = None
 ) -> DataFrame:
     """Return per stock and non-empty window `curr_max`, `prev_max`, `change_pct` and `folds`."""
-    return (
-        fold(in_windows(trades, "ts", size), STOCK_WINDOW, {**HIGHEST, **(folds or {})})
-        .withColumn("prev_max", previous_window("curr_max"))
-        .withColumn("change_pct", percent_change("curr_max", "prev_max"))
-    )
+    measures = {**HIGHEST, **(folds or {})}
+    return _with_move(fold(in_windows(trades, "ts", size), STOCK_WINDOW, measures))
+
+
+def bar_moves(
+    trades: DataFrame, size: timedelta = ALERT_WINDOW, folds: Folds | None = None
+) -> DataFrame:
+    """Like `price_moves`, with each window's `open_price` and `close_price`."""
+    return _with_move(time_bars(trades, size, {**HIGHEST, **(folds or {})}))
 
 
 def alert_line() -> Column:
@@ -78,10 +88,15 @@ def alerts_per_window(
     trades: DataFrame, size: timedelta = ALERT_WINDOW, threshold: float = THRESHOLD_PCT
 ) -> DataFrame:
     """Test once per window, on its final maximum, and add the alert's `line`."""
+    # Few windows alert, so looking up their peaks costs less than tracking the peak of each.
+    alerts = Lookup(price_moves(trades, size).where(exceeds("change_pct", threshold)))
+    move = ["prev_max", "curr_max", "change_pct"]
     return (
-        price_moves(trades, size, PEAK)
-        .where(exceeds("change_pct", threshold))
-        .selectExpr(*STOCK_WINDOW, "peak.ts AS peak_ts", "prev_max", "curr_max", "change_pct")
+        alerts.join(in_windows(trades, "ts", size), STOCK_WINDOW)
+        .where("price = curr_max")
+        .groupBy(*STOCK_WINDOW, *move)
+        .agg(F.min_by("ts", "seq").alias("peak_ts"))
+        .select(*STOCK_WINDOW, "peak_ts", *move)
         .withColumn("line", alert_line())
     )
 
@@ -123,15 +138,15 @@ def follow_through(
         .rangeBetween(1, windows_ahead * micros(size))
     )
     return (
-        price_moves(trades, size, {"n": count(), "last": largest("struct(ts, seq, price)")})
-        .withColumns({"n": F.sum("n").over(ahead), "last": F.max("last").over(ahead)})
+        bar_moves(trades, size, {"n": count()})
+        .withColumns({"n": F.sum("n").over(ahead), "last_price": F.last("close_price").over(ahead)})
         .where(exceeds("change_pct", threshold))
         .select(
             *STOCK_WINDOW,
             "change_pct",
             F.coalesce("n", F.lit(0)).alias("n_trades"),
-            F.col("last.price").alias("last_price"),
-            percent_change("last.price", "prev_max").alias("lasting_pct"),
+            "last_price",
+            percent_change("last_price", "prev_max").alias("lasting_pct"),
         )
     )
 

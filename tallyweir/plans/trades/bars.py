@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import DAY, MINUTE, SECOND, micros, units_between, window_start
+from tallyweir.operators.ends import windows_with_ends
 from tallyweir.operators.folds import (
+    Folds,
+    as_partials,
     at_largest,
     at_smallest,
     count,
@@ -21,11 +24,8 @@ from tallyweir.operators.quotas import with_quota_group
 from tallyweir.operators.running import group_no, running
 from tallyweir.operators.sessions import sessions
 from tallyweir.operators.slices import Cuts
-from tallyweir.operators.windows import in_windows
 from tallyweir.plans.trades.history import STOCK, STOCK_WINDOW, read_plausible_trades, read_seq_cuts
 
-CLOSE = {"close": largest("struct(ts, seq, price)")}
-
 _RANGE = {"max_price": largest("price"), "min_price": smallest("price")}
 _ACTIVITY = {"n_trades": count(), "total_volume": total("volume")}
 _ENDS = {
@@ -36,17 +36,22 @@ _ENDS = {
 }
 
 
+def time_bars(trades: DataFrame, size: timedelta, folds: Folds) -> DataFrame:
+    """Return per stock and non-empty window its `open_price`, `close_price` and `folds`."""
+    return windows_with_ends(trades, STOCK, "ts", size, "seq", "price", folds)
+
+
 def candles(trades: DataFrame, widths_in_minutes: Sequence[int] = (1, 5, 60, 1440)) -> DataFrame:
     """Return open, high, low, close and volume-weighted price at each width.
 
     The trades are aggregated once, by minute; wider candles are merged from those.
     """
-    folds = {
-        "open": smallest("struct(ts, seq, price)"),
-        **CLOSE,
-        **_RANGE,
-        **_ACTIVITY,
-        "turnover": total("price * volume"),
+    folds = {**_RANGE, **_ACTIVITY, "turnover": total("price * volume")}
+    ends = {
+        "first_minute": smallest("window_start"),
+        "last_minute": largest("window_start"),
+        "open_price": at_smallest("open_price", by="first_minute"),
+        "close_price": at_largest("close_price", by="last_minute"),
     }
     wider = [
         F.struct(
@@ -55,14 +60,14 @@ def candles(trades: DataFrame, widths_in_minutes: Sequence[int] = (1, 5, 60, 144
         )
         for width in widths_in_minutes
     ]
-    minutes = fold(in_windows(trades, "ts", MINUTE), STOCK_WINDOW, folds)
-    spread = minutes.select("stock", F.inline(F.array(*wider)), *folds)
-    return merge(spread, ["width_minutes", *STOCK_WINDOW], folds).selectExpr(
+    minutes = as_partials(time_bars(trades, MINUTE, folds), ends)
+    spread = minutes.select("stock", F.inline(F.array(*wider)), *folds, *ends)
+    return merge(spread, ["width_minutes", *STOCK_WINDOW], {**folds, **ends}).selectExpr(
         "width_minutes",
         *STOCK_WINDOW,
-        "open.price AS open_price",
+        "open_price",
         *_RANGE,
-        "close.price AS close_price",
+        "close_price",
         *_ACTIVITY,
         "try_divide(turnover, total_volume) AS vwap",
     )
@@ -102,14 +107,14 @@ def unbroken_minutes(trades: DataFrame) -> DataFrame:
     in_day = Window.partitionBy("stock", window_start("window_start", DAY)).orderBy("window_start")
     until_next = units_between("window_start", F.lead("window_start").over(in_day), MINUTE)
     return (
-        fold(in_windows(trades, "ts", MINUTE), STOCK_WINDOW, {**_ACTIVITY, **CLOSE})
+        time_bars(trades, MINUTE, _ACTIVITY)
         .withColumn("until_next", until_next)
         .withColumn("stale", F.expr("explode(sequence(0L, coalesce(until_next, 1) - 1))"))
         .selectExpr(
             "stock",
             f"timestamp_micros(unix_micros(window_start) + stale * {micros(MINUTE)}) window_start",
             *(f"if(stale = 0, {name}, 0) AS {name}" for name in _ACTIVITY),
-            "close.price AS close_price",
+            "close_price",
             "int(stale) AS stale_minutes",
         )
     )

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions.changes import exceeds, percent_change
 from tallyweir.functions.clock import micros, micros_between, utc_date
 from tallyweir.operators.folds import count, smallest, total
-from tallyweir.plans.trades.alerts import ALERT_WINDOW, THRESHOLD_PCT, price_moves
-from tallyweir.plans.trades.bars import CLOSE
+from tallyweir.plans.trades.alerts import ALERT_WINDOW, THRESHOLD_PCT, bar_moves, price_moves
 from tallyweir.plans.trades.history import STOCK_WINDOW, read_plausible_trades
 from tallyweir.plans.trades.report import previous_window
 from tallyweir.storage import checkpointed
@@ -103,7 +102,7 @@ def forecast_alerts(trades: DataFrame, threshold: float = THRESHOLD_PCT) -> Data
         return F.ln(F.least(F.abs(change), F.lit(2 * threshold)) + 0.1)
 
     alerted, move = exceeds("change_pct", threshold), damped(F.col("change_pct"))
-    retreat = percent_change("close.price", "curr_max")
+    retreat = percent_change("close_price", "curr_max")
     spread = damped(percent_change("low", "curr_max"))
     features = [
         F.sqrt(_past_mean(alerted)),
@@ -111,7 +110,7 @@ def forecast_alerts(trades: DataFrame, threshold: float = THRESHOLD_PCT) -> Data
         *(previous_window(flag) for flag in (alerted, exceeds(retreat, threshold))),
         *_calendar_features(),
     ]
-    windows = price_moves(trades, folds={"n": count(), "low": smallest("price"), **CLOSE})
+    windows = bar_moves(trades, folds={"n": count(), "low": smallest("price")})
     cases = _cases(windows, {"alerted": alerted}, features)
     learner = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)
     risk = vector_to_array(F.col("probability"))[1]

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from tallyweir.functions.changes import exceeds
 from tallyweir.functions.clock import MINUTE, shifted
 from tallyweir.operators.components import connected_components
-from tallyweir.operators.folds import count, fold, total
+from tallyweir.operators.folds import count, total
 from tallyweir.operators.joins import salted_join, with_totals
 from tallyweir.operators.similarity import similar_pairs
-from tallyweir.operators.windows import in_windows
 from tallyweir.plans.trades.alerts import THRESHOLD_PCT, price_moves
-from tallyweir.plans.trades.bars import CLOSE
+from tallyweir.plans.trades.bars import time_bars
 from tallyweir.plans.trades.history import STOCK_WINDOW, read_plausible_trades
 from tallyweir.plans.trades.report import previous_window
 from tallyweir.storage import checkpointed
@@ -24,9 +23,9 @@ def leader_correlations(trades: DataFrame, leaders: int = 10, min_minutes: int =
     """
     follows_directly = shifted(previous_window("window_start"), MINUTE) == F.col("window_start")
     minutes = checkpointed(
-        fold(in_windows(trades, "ts", MINUTE), STOCK_WINDOW, {"n": count(), **CLOSE})
-        .withColumn("before", F.when(follows_directly, previous_window("close.price")))
-        .selectExpr(*STOCK_WINDOW, "n", "try_divide(close.price - before, before) AS change")
+        time_bars(trades, MINUTE, {"n": count()})
+        .withColumn("before", F.when(follows_directly, previous_window("close_price")))
+        .selectExpr(*STOCK_WINDOW, "n", "try_divide(close_price - before, before) AS change")
     )
     busiest = minutes.groupBy("stock").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "stock")
     changes = minutes.where("change IS NOT NULL").drop("n")

@@ -1,5 +1,6 @@
 """Spark session set-up."""
 
+import re
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -24,6 +25,8 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Lines compress well and are costly to parse, so even small files are worth splitting.
+        "spark.sql.files.openCostInBytes": "1m",
         # Streaming jobs rebuild and recompile the same plans for every micro-batch.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
@@ -46,6 +49,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether Spark runs in one process, without a cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def parallelism(spark: SparkSession) -> int:
     """Return how many tasks a shuffle is expected to be spread over."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir import storage
+from tallyweir.operators.ranking import newest
 
 BATCH = "batch"
 
@@ -27,9 +28,5 @@ def read_csv_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
 
 def read_latest(spark: SparkSession, log: str, keys: Sequence[str]) -> DataFrame:
     """Read the newest entry per key from a Parquet log of updates, with its `update_no`."""
-    entries = spark.read.parquet(log)
-    values = [name for name in entries.columns if name not in (*keys, BATCH)]
-    return entries.groupBy(*keys).agg(
-        *(F.max_by(name, BATCH).alias(name) for name in values),
-        F.max(BATCH).cast("bigint").alias("update_no"),
-    )
+    entries = newest(spark.read.parquet(log), keys, BATCH)
+    return entries.withColumn("update_no", F.col(BATCH).cast("bigint")).drop(BATCH)

@@ -4,26 +4,31 @@ A writer can therefore read version N - 1 while it makes version N, and writing
 as a restarted job does, changes nothing.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweir import storage
 from tallyweir.functions.clock import utc_date
+from tallyweir.operators.ranking import newest
 
-_VERSION = "version="
+FULL_EVERY = 10
+
+_VERSION = "version"
 _DAY = "day"
 
 
 def _version_path(table: str, version: int) -> str:
-    return f"{table}/{_VERSION}{version}"
+    return f"{table}/{_VERSION}={version}"
 
 
 def versions(spark: SparkSession, table: str, before: int | None = None) -> list[int]:
     """Return the published versions in ascending order, all or only those below `before`."""
-    names = storage.child_names(spark, table)
-    numbers = [int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION)]
+    folders = (name.partition("=") for name in storage.child_names(spark, table))
+    numbers = [int(number) for column, _, number in folders if column == _VERSION]
     return sorted(number for number in numbers if before is None or number < before)
 
 
@@ -46,16 +51,54 @@ def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(_version_path(table, published[-1]))
 
 
-def read_predecessor(
-    spark: SparkSession, table: str, version: int, schema: StructType
-) -> DataFrame:
-    """Read the snapshot that `version` builds on. Version 0, the starting point, may be absent."""
-    path = _version_path(table, version - 1)
-    if version == 1 and not storage.exists(spark, path):
+def read_version(spark: SparkSession, table: str, version: int, schema: StructType) -> DataFrame:
+    """Read what one version holds. Only version 0, the starting point, may be absent."""
+    path = _version_path(table, version)
+    if version == 0 and not storage.exists(spark, path):
         return _no_rows(spark, schema)
     return spark.read.schema(schema).parquet(path)
 
 
+class KeyedTable:
+    """A large table with one row per key, in which a version holds only the rows that it changes.
+
+    Every `FULL_EVERY`-th version holds all rows, so a reader merges at most that many and older
+    ones can expire. Keys must not be null.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+        self._spark = spark
+        self._path = path
+        self._keys = list(keys)
+
+    def read(self) -> DataFrame:
+        """Read the current row of every key."""
+        schema = read_snapshot(self._spark, self._path).schema
+        return self._newest(self._entries(schema, versions(self._spark, self._path)[-1] + 1))
+
+    def look_up(self, wanted: DataFrame, schema: StructType, before: int) -> DataFrame:
+        """Read the rows of the keys in `wanted`, as they were before a version."""
+        return self._newest(self._entries(schema, before).join(wanted, self._keys, "left_semi"))
+
+    def update(self, rows: DataFrame, version: int) -> storage.Receipt | None:
+        """Publish a version in which `rows` replace those of their keys, or are new."""
+        if version % FULL_EVERY == 0 and version > 0:
+            changes = rows.withColumn(_VERSION, F.lit(version))
+            rows = self._newest(self._entries(rows.schema, version).unionByName(changes))
+        return write_snapshot(rows, self._path, version)
+
+    def _entries(self, schema: StructType, before: int) -> DataFrame:
+        last_full = (before - 1) // FULL_EVERY * FULL_EVERY
+        parts = (
+            read_version(self._spark, self._path, each, schema).withColumn(_VERSION, F.lit(each))
+            for each in range(last_full, before)
+        )
+        return reduce(DataFrame.union, parts)
+
+    def _newest(self, entries: DataFrame) -> DataFrame:
+        return newest(entries, self._keys, _VERSION).drop(_VERSION)
+
+
 class DailyTable:
     """A large table in which a version holds only the UTC days that it changes."""
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir import storage
-from tallyweir.sources.delimited import Layout, parse
+from tallyweir.sources.delimited import Layout
 from tallyweir.sources.tables import LINE_COLUMNS
 
 END_OF_FEED = datetime(9999, 12, 30, tzinfo=timezone.utc)
@@ -31,13 +31,13 @@ def locations(feed: Feed) -> list[str]:
 
 
 def read_feed(spark: SparkSession, feed: Feed, layout: Layout) -> DataFrame:
-    """Stream the rows of `feed`, heartbeats included, parsed by `layout`."""
+    """Stream the unparsed rows of `feed`, heartbeats included, with the tags of `layout`."""
     schema = ", ".join([LINE_COLUMNS, *(f"{tag} STRING" for tag in layout.tags)])
     streams = [
         spark.readStream.schema(schema).parquet(location, recursiveFileLookup=True)
         for location in locations(feed)
     ]
-    return parse(reduce(DataFrame.union, streams), layout)
+    return reduce(DataFrame.union, streams)
 
 
 def is_heartbeat() -> Column:

@@ -2,7 +2,6 @@
 
 import json
 import posixpath
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -11,6 +10,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyweir.session import is_local
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Return the Hadoop file system and path objects for `path`."""
@@ -112,7 +113,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         shared = tempfile.mkdtemp(prefix="tallyweir-")
     if context.getCheckpointDir() is None:

@@ -16,6 +16,8 @@ from tallyweir.streaming.runs import supervise
 
 # A delivery holds about this much compressed Parquet for each core of the cluster.
 DELIVERY_BYTES_PER_CORE = 128 * 1024**2
+# Beyond this many, deliveries grow instead: each costs an ordered job a pass over its state.
+MAX_DELIVERIES = 16
 # The session setting for the least number of deliveries. More of them lose less work in a failure.
 MIN_DELIVERIES = "spark.tallyweir.minDeliveries"
 
@@ -25,7 +27,8 @@ _MIN_LINES_PER_FILE = 20_000
 def _deliveries_needed(spark: SparkSession, archives: Sequence[str]) -> int:
     size = sum(storage.size_in_bytes(spark, archive) for archive in archives)
     capacity = DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return max(math.ceil(size / capacity), int(spark.conf.get(MIN_DELIVERIES, "1")))
+    by_size = min(math.ceil(size / capacity), MAX_DELIVERIES)
+    return max(by_size, int(spark.conf.get(MIN_DELIVERIES, "1")))
 
 
 def _deliver_in_turn(

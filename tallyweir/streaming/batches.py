@@ -15,12 +15,12 @@ from pyspark.sql.types import StructType
 
 from tallyweir import storage
 from tallyweir.functions.clock import interval
-from tallyweir.session import ActionPool, default_settings
+from tallyweir.session import ActionPool, default_settings, is_local, parallelism
 from tallyweir.sinks.logs import append_once
-from tallyweir.sinks.versions import read_predecessor, write_snapshot
+from tallyweir.sinks.versions import FULL_EVERY, read_version, write_snapshot
 
 # A running job removes the snapshots that it wrote more than this many micro-batches ago.
-KEPT_SNAPSHOTS = 20
+KEPT_SNAPSHOTS = 2 * FULL_EVERY
 
 _SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
 _STREAM_DEFAULTS = {
@@ -32,8 +32,6 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # One state store per partition of a stream join instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
-    # Lines compress well and are costly to parse, so even small files are worth splitting.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
     # A folder is published by rename only when it is complete, so it needs no marker file.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # A micro-batch is cached too briefly for compression to pay.
@@ -83,17 +81,13 @@ class Batch:
         self.cached(rows).count()
         return rows
 
-    def previous(self, table: str, schema: StructType) -> DataFrame:
-        """Read `table` as the preceding batch left it."""
-        return read_predecessor(self.spark, f"{self.output}/{table}", self.number, schema)
-
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make `rows` the content of `table`."""
         self.submit(lambda: write_snapshot(rows, f"{self.output}/{table}", self.number))
 
     def kept(self, name: str, schema: StructType) -> DataFrame:
         """Read the state `name` as the preceding batch left it."""
-        return self.previous(state(name), schema)
+        return read_version(self.spark, f"{self.output}/{state(name)}", self.number - 1, schema)
 
     def keep(self, name: str, rows: DataFrame) -> None:
         """Hand `rows` to the next batch as the state `name`."""
@@ -129,6 +123,14 @@ class Batch:
         step(self)
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """Return how many state stores suit a new job. Its checkpoint fixes the number for good.
+
+    One per core is enough on a single machine. A cluster may not have its executors yet.
+    """
+    return spark.sparkContext.defaultParallelism if is_local(spark) else parallelism(spark)
+
+
 def start_query(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: timedelta | None
 ) -> StreamingQuery:
@@ -136,8 +138,7 @@ def start_query(
     settings = {
         **_STREAM_DEFAULTS,
         **(_MOUNTED_DISK_DEFAULTS if storage.mounted_path(spark, checkpoint) else {}),
-        # Each shuffle partition keeps a state store, and adaptive execution does not merge them.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(_state_partitions(spark)),
     }
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
     with default_settings(spark, settings):

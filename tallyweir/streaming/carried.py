@@ -1,19 +1,19 @@
 """Operators that continue from one micro-batch to the next.
 
 Each keeps its summary in a table of its own, `<output>/state/<name>`, with a bounded number of
-rows per key.
+rows per key. Every batch writes that table anew, which suits keys such as stocks or months. For
+keys that grow with the traffic, see `upserts`.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import micros, micros_between
-from tallyweir.operators.folds import Folds, count, fold, largest, members, merge
-from tallyweir.operators.running import group_no, running
+from tallyweir.operators.folds import Folds, fold, largest
+from tallyweir.operators.running import running
 from tallyweir.sinks.versions import versions, write_snapshot
 from tallyweir.streaming.batches import Batch
 from tallyweir.streaming.ordered import OrderedBatch
@@ -31,21 +31,13 @@ def initialise(output: str, table: str, rows: DataFrame) -> None:
 
 
 def running_across(
-    batch: OrderedBatch,
-    name: str,
-    rows: DataFrame,
-    keys: Sequence[str],
-    folds: Folds,
-    then_by: Sequence[str] = (),
+    batch: OrderedBatch, name: str, rows: DataFrame, keys: Sequence[str], folds: Folds
 ) -> DataFrame:
-    """Add to each row the folds over all rows of its key so far, in the order of the stream.
-
-    `then_by` orders rows that come from the same line.
-    """
+    """Add to each row the folds over all rows of its key so far, in the order of the stream."""
     totals = fold_onto(batch, name, rows, keys, folds)
     batch.keep(name, totals)
     earlier = batch.kept(name, totals.schema)
-    return running(rows, keys, [*batch.order, *then_by], folds, earlier=earlier, cuts=batch.cuts)
+    return running(rows, keys, batch.order, folds, earlier=earlier, cuts=batch.cuts)
 
 
 def fold_onto(
@@ -111,66 +103,3 @@ def with_previous_window(
     )
     batch.keep(name, linked.where("_is_last").select(*remembered))
     return linked.where("_is_new").drop("_is_new", "_is_last")
-
-
-def full_groups(
-    batch: OrderedBatch, rows: DataFrame, keys: Sequence[str], size: int, columns: Sequence[str]
-) -> DataFrame:
-    """Cut each key's rows into consecutive groups of `size` and return each when it is full.
-
-    `batch_no` counts a key's groups from 1; `members` holds the order columns and `columns`.
-    """
-    numbered = running_across(batch, "positions", rows, keys, {"position": count()})
-    assigned = numbered.withColumn("batch_no", group_no("position", size))
-    gathered = {"members": members(*batch.order, *columns)}
-    groups = fold_onto(batch, "unfinished", assigned, [*keys, "batch_no"], gathered)
-    return release(batch, "unfinished", groups, F.size("members") == size)
-
-
-def full_or_idle_groups(
-    batch: OrderedBatch,
-    rows: DataFrame,
-    keys: Sequence[str],
-    size: int,
-    idle: timedelta,
-    columns: Sequence[str],
-) -> DataFrame:
-    """Like `full_groups` in arrival order, but more than `idle` without a row also ends a group.
-
-    Returns the keys and `members`. Only keys with an unfinished group have state.
-    """
-    order = batch.order
-    pending = with_held(batch, "unfinished", rows.select(*keys, *order, *columns))
-    behind = {"_before": count(), "_previous": largest("arrived_at")}
-    numbered = batch.cached(
-        running(pending, keys, order, behind, inclusive=False, cuts=batch.cuts).fillna(0, "_before")
-    )
-    follows_pause = micros_between("_previous", "arrived_at") > micros(idle)
-    spell = {"_spell": largest(F.when(follows_pause, F.col("_before")).otherwise(0))}
-    assigned = running(numbered, keys, order, spell, cuts=batch.cuts).withColumn(
-        "_group", F.expr(f"_before - (_before - _spell) % {size}")
-    )
-    groups = batch.cached(
-        fold(assigned, [*keys, "_group"], {"members": members(*order, *columns)}).drop("_group")
-    )
-    quiet_for = micros_between(F.element_at("members", -1)["arrived_at"], batch.clock)
-    has_ended = (F.size("members") == size) | (quiet_for > micros(idle))
-    batch.keep("unfinished", groups.where(~has_ended).select(*keys, F.inline("members")))
-    return groups.where(has_ended)
-
-
-class Change(NamedTuple):
-    """The rows of the keys that an upsert touched, as they were and as they are."""
-
-    before: DataFrame
-    after: DataFrame
-
-
-def upsert(batch: Batch, table: str, rows: DataFrame, keys: Sequence[str], folds: Folds) -> Change:
-    """Fold `rows` into a stored table with one row per key. Keys must not be null."""
-    delta = batch.measured(fold(rows, keys, folds))
-    stored = batch.previous(table, delta.schema)
-    before = batch.cached(stored.join(delta, list(keys), "left_semi"))
-    after = batch.cached(merge(before.unionByName(delta), keys, folds))
-    batch.replace(table, stored.join(delta, list(keys), "left_anti").unionByName(after))
-    return Change(before, after)

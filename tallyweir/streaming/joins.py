@@ -1,7 +1,7 @@
 """Joins of two watermarked streams by how close in time their rows are.
 
 Every key is split by time. Within one stretch of time it is split further over `salts` tasks:
-each `busy` row goes to one of them, chosen by its `seq`, and each `quiet` row to all. `salts` is
+each `busy` row goes to one of them, chosen by a hash, and each `quiet` row to all. `salts` is
 an expression on the keys, so that only hot keys pay for the copies. Rows wait in state under
 their salt, so it must stay the same for the life of a checkpoint.
 
@@ -19,13 +19,22 @@ from tallyweir.functions.clock import interval, shifted, window_start
 
 
 def _scattered(busy: DataFrame, salts: Column) -> DataFrame:
-    return busy.withColumn("_salt", F.pmod(F.hash("seq"), salts))
+    # The partition id parts exact copies. Unlike a random number, it is the same on a retry.
+    return busy.withColumn("_salt", F.pmod(F.hash("seq", F.spark_partition_id()), salts))
 
 
 def _copied(quiet: DataFrame, salts: Column) -> DataFrame:
     return quiet.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """Return each distinct row of a watermarked stream once, when the watermark has passed it.
+
+    `dropDuplicates` would send all copies of a row to one task. Aggregating merges them first.
+    """
+    return rows.groupBy(*rows.columns).count().drop("count")
+
+
 def window_join(
     busy: DataFrame,
     quiet: DataFrame,

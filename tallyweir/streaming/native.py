@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.functions.clock import SECOND, interval
 from tallyweir.sinks.loads import QUARANTINE
-from tallyweir.sources.delimited import OK, Layout, accepted, rejected, typed
+from tallyweir.sources.delimited import OK, Layout, parse, records, rejected, typed
 from tallyweir.sources.feeds import Feed, is_heartbeat, locations, read_feed
 from tallyweir.streaming.batches import Batch, start_batches, start_query
 
@@ -29,16 +29,16 @@ class NativeJob:
 
     def records(self, feed: Feed, layout: Layout) -> DataFrame:
         """Stream the valid lines of `feed`, typed."""
-        return accepted(self._read(feed, layout).where(~is_heartbeat()), layout)
+        return records(self._read(feed, layout).where(~is_heartbeat()), layout)
 
     def timed_records(self, feed: Feed, layout: Layout) -> DataFrame:
         """Like `records`, with a watermark on `arrived_at` that every row of the feed advances."""
-        parsed = self._read(feed, layout)
-        watermarked = parsed.withWatermark("arrived_at", interval(WATERMARK_DELAY))
+        lines = self._read(feed, layout).withWatermark("arrived_at", interval(WATERMARK_DELAY))
+        # Spark moves filters below the watermark where it can, and heartbeats would then no longer
+        # close windows. Filters on parsed fields stop at the parser, and this one stays in place
+        # because it names `arrived_at`, which is never null.
         is_record = (F.col("status") == OK) & ~is_heartbeat()
-        # `arrived_at` is never null. Naming it keeps Spark from moving this filter below the
-        # watermark, where heartbeats and invalid lines would no longer close windows.
-        return typed(watermarked.where(is_record | F.isnull("arrived_at")), layout)
+        return typed(parse(lines, layout).where(is_record | F.isnull("arrived_at")), layout)
 
     def append(self, table: str, results: DataFrame) -> list[StreamingQuery]:
         """Start appending final results to a Parquet table below the output."""
@@ -51,12 +51,12 @@ class NativeJob:
         return self._with_quarantine(start_batches(results, self._output, step, self._every, mode))
 
     def _read(self, feed: Feed, layout: Layout) -> DataFrame:
-        parsed = read_feed(self._spark, feed, layout)
+        rows = read_feed(self._spark, feed, layout)
         if layout.fields:
-            lines = parsed.where(~is_heartbeat()).withColumn("feed", F.lit(locations(feed)[-1]))
-            rejects = rejected(lines, layout)
+            lines = rows.where(~is_heartbeat()).withColumn("feed", F.lit(locations(feed)[-1]))
+            rejects = rejected(parse(lines, layout), layout)
             self._rejects = rejects if self._rejects is None else self._rejects.unionByName(rejects)
-        return parsed
+        return rows
 
     def _start_files(self, rows: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
         writer = rows.writeStream.format("parquet").option("path", f"{self._output}/{table}")

@@ -14,7 +14,7 @@ from tallyweir import storage
 from tallyweir.functions.clock import from_micros
 from tallyweir.operators.slices import Cuts, even_cuts, rows_per_slice
 from tallyweir.sinks.loads import QUARANTINE
-from tallyweir.sources.delimited import OK, Layout, accepted, rejected
+from tallyweir.sources.delimited import OK, Layout, accepted, parse, rejected
 from tallyweir.sources.feeds import Feed, is_heartbeat, read_feed
 from tallyweir.streaming.batches import Batch, start_batches
 from tallyweir.streaming.progress import Progress, latest
@@ -148,5 +148,5 @@ def start_ordered(
         for name, feed in named.items()
     ]
     make_batch = partial(OrderedBatch, feeds=list(named), layout=layout, order=order)
-    stream = reduce(DataFrame.unionByName, streams)
+    stream = parse(reduce(DataFrame.union, streams), layout)
     return [start_batches(stream, output, step, every, make_batch=make_batch)]

@@ -1,0 +1,48 @@
+"""Tables with very many keys, of which a micro-batch merges and writes only those it touches."""
+
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from tallyweir.operators.folds import Folds, fold, merge
+from tallyweir.sinks.versions import KeyedTable
+from tallyweir.streaming.batches import Batch
+
+
+class Change(NamedTuple):
+    """The rows of the keys that an upsert touched, as they were and as they are."""
+
+    before: DataFrame
+    after: DataFrame
+
+
+def _table(batch: Batch, table: str, keys: Sequence[str]) -> KeyedTable:
+    return KeyedTable(batch.spark, f"{batch.output}/{table}", keys)
+
+
+def look_up(
+    batch: Batch, table: str, rows: DataFrame, keys: Sequence[str], schema: StructType
+) -> DataFrame:
+    """Return what earlier batches left in `table` for the keys of `rows`."""
+    stored, wanted = _table(batch, table, keys), rows.select(*keys).distinct()
+    if batch.number == 1:
+        # The table is usually empty then, and Spark drops the lookup unless a cache hides that.
+        return stored.look_up(wanted, schema, before=1)
+    return batch.cached(stored.look_up(batch.measured(wanted), schema, before=batch.number))
+
+
+def store(batch: Batch, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Put `rows`, one per key, into `table`. A job must do so in every batch."""
+    batch.submit(partial(_table(batch, table, keys).update, rows, batch.number))
+
+
+def upsert(batch: Batch, table: str, rows: DataFrame, keys: Sequence[str], folds: Folds) -> Change:
+    """Fold `rows` into `table`: insert new keys and update known ones."""
+    delta = batch.cached(fold(rows, keys, folds))
+    before = look_up(batch, table, delta, keys, delta.schema)
+    after = batch.cached(merge(before.unionByName(delta), keys, folds))
+    store(batch, table, after, keys)
+    return Change(before, after)

@@ -1,12 +1,13 @@
 """Running aggregates, and the slices that spread them."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from tallyweir.operators.folds import count, largest, total
 from tallyweir.operators.running import running
-from tallyweir.operators.slices import SLICE, even_cuts, max_slices, with_slice
+from tallyweir.operators.slices import SLICE, even_cuts, hot_key_cuts, max_slices, with_slice
 
 FOLDS = {"n": count(), "sum": total("value"), "high": largest("value")}
 
@@ -47,3 +48,17 @@ def test_few_rows_are_not_sliced(spark):
 def test_an_order_must_be_sliceable(spark):
     with pytest.raises(TypeError, match="whole number or a time"):
         even_cuts(spark.range(1).selectExpr("'a' AS name"), ["name"])
+
+
+def test_only_hot_keys_are_sliced_and_the_others_still_continue(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id % 1500) AS key", "id AS seq")
+    is_hot, cuts = hot_key_cuts(rows, ["key"], ["seq"])
+    assert cuts and rows.where(is_hot).select("key").distinct().collect() == [(None,)]
+
+    earlier = spark.createDataFrame([(None, 50), (1, 7)], "key BIGINT, n BIGINT")
+    seen = Counter(dict(earlier.collect()))
+    counted = running(rows, ["key"], ["seq"], {"n": count()}, earlier=earlier)
+    for key, _, n in counted.orderBy("seq").collect():
+        seen[key] += 1
+        assert n == seen[key]
+    assert seen.total() == 3057

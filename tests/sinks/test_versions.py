@@ -1,0 +1,34 @@
+"""Tables that change by gaining versions."""
+
+import pytest
+from pyspark.errors import AnalysisException
+
+from tallyweir.sinks import versions
+from tallyweir.sinks.versions import KeyedTable
+
+
+def _rows(spark, values):
+    return spark.createDataFrame(list(values.items()), "key STRING, value INT")
+
+
+def test_a_keyed_table_writes_changes_and_now_and_then_everything(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "FULL_EVERY", 3)
+    table, expected, receipts = KeyedTable(spark, str(tmp_path), ["key"]), {}, []
+    for version, changes in enumerate([{"a": 1, "b": 2}, {"b": None}, {"c": 3}, {}, {"a": 4}], 1):
+        receipts.append(table.update(_rows(spark, changes), version))
+        expected |= changes
+        assert dict(table.read().collect()) == expected
+
+    written = spark.read.parquet(str(tmp_path)).groupBy("version").count()
+    assert dict(written.collect()) == {1: 2, 2: 1, 3: 3, 5: 1}
+    for superseded in receipts[:2]:
+        superseded.remove()
+    wanted = _rows(spark, {"a": 0, "b": 0, "unknown": 0})
+    assert dict(table.look_up(wanted, wanted.schema, before=5).collect()) == {"a": 1, "b": None}
+
+
+def test_a_missing_version_is_an_error_and_not_an_empty_one(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.update(_rows(spark, {"a": 1}), version=2)
+    with pytest.raises(AnalysisException, match="version=1"):
+        table.read()

@@ -35,7 +35,7 @@ def _fail_once(monkeypatch, ending, after_the_move):
     return pending
 
 
-@pytest.mark.parametrize("lost", ["lines/batch=2", "unfinished/version=2"])
+@pytest.mark.parametrize("lost", ["lines/batch=2", "last_groups/version=2"])
 def test_a_half_published_batch_is_completed_on_retry(spark, tmp_path, monkeypatch, lost):
     pending = _fail_once(monkeypatch, lost, after_the_move=False)
     job = Job(spark, tmp_path, start_group_sums, size=3)

@@ -17,6 +17,7 @@ from tallyweir.plans.numbers.groups import REDUCERS
 from tallyweir.session import build_session
 from tallyweir.sources.feeds import Feed, close_feed, send_heartbeat
 from tallyweir.sources.layouts import LAYOUTS
+from tallyweir.streaming.console import start_printing
 from tallyweir.streaming.runs import supervise
 
 _UNITS = {"ms": clock.MILLISECOND, "s": clock.SECOND, "m": clock.MINUTE, "h": clock.HOUR}
@@ -30,6 +31,13 @@ def duration(text: str) -> timedelta:
     return int(match[1]) * _UNITS[match[2]]
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a setting like spark.master=local[4]")
+    return key, value
+
+
 def _one_of(known: dict[str, Any], name: str) -> Any:
     if name not in known:
         raise argparse.ArgumentTypeError(f"{name!r} is not one of {', '.join(known)}")
@@ -41,12 +49,12 @@ def _one_of(known: dict[str, Any], name: str) -> Any:
 _READERS: dict[Any, Callable[[str], Any]] = {
     "layout": lambda text: _one_of(LAYOUTS, text),
     "reducers": lambda text: {name: _one_of(REDUCERS, name) for name in text.split(",")},
-    "hot_ids": lambda text: [int(number) for number in text.split(",")],
     str: str,
     int: int,
     float: float,
     timedelta: duration,
     datetime: datetime.fromisoformat,
+    Sequence[int]: lambda text: [int(number) for number in text.split(",")],
     DataFrame: str,
     Feed: lambda text: text.split(","),
 }
@@ -98,8 +106,11 @@ def _run_job(spark: SparkSession, job: Callable, **options: Any) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """Return the parser for all commands."""
     parser = argparse.ArgumentParser(prog="tallyweir", description=__doc__)
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as key=value"
+    )
     commands = parser.add_subparsers(metavar="command", required=True)
-    jobs = [*catalog.jobs().values(), send_heartbeat, close_feed]
+    jobs = [*catalog.jobs().values(), send_heartbeat, close_feed, start_printing]
     for run, functions in {_run_query: catalog.queries().values(), _run_job: jobs}.items():
         for function in functions:
             about = inspect.getdoc(function)
@@ -118,5 +129,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run, function = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyweir").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"tallyweir {function.__name__}")
-    run(spark, function, **options)
+    name, settings = f"tallyweir {function.__name__}", dict(options.pop("conf"))
+    run(SparkSession.getActiveSession() or build_session(name, settings), function, **options)

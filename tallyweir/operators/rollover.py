@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import SECOND, micros, shifted, window_start
+from tallyweir.operators.joins import Lookup
 from tallyweir.storage import checkpointed
 
 # The clock's resolution bounds the number of distinct instants in so short a cell.
@@ -110,8 +111,8 @@ def with_period(
     first_bucket = window_start("opened_at", max_age)
     reached = F.explode(F.array(first_bucket, shifted(first_bucket, max_age)))
     return (
-        rows.withColumn("_bucket", window_start(time, max_age))
-        .join(spans.withColumn("_bucket", reached), [*keys, "_bucket"])
+        Lookup(spans.withColumn("_bucket", reached))
+        .join(rows.withColumn("_bucket", window_start(time, max_age)), [*keys, "_bucket"])
         .where(f"{time} >= opened_at AND {time} < closed_at")
         .drop("_bucket")
     )

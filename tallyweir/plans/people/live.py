@@ -1,10 +1,11 @@
 """Persons matched to locations while both stream in, by how close together they arrive.
 
-The locations of each of the `hot_ids` are shared among many tasks even within one window. The
-list affects only the speed, but must not change while a job's checkpoint is in use.
+The locations of each of the `hot_ids` are shared among many tasks even within one window, and so
+are the person rows of `hot_person_ids`; `crowded_ids` finds both. The lists affect only the speed,
+but must not change while a job's checkpoint is in use.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyweir.functions.clock import window_start
 from tallyweir.operators.slices import rows_per_slice
 from tallyweir.plans.people.matching import JOIN_WINDOW, PEOPLE_TABLES, PERSON_ID, match_line
+from tallyweir.session import run_together
 from tallyweir.sinks.logs import read_log
 from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import LOCATION, PERSON, read_records
@@ -26,14 +28,12 @@ from tallyweir.streaming.native import NativeJob
 HOT_ID_SALTS = 64
 
 
-def crowded_ids(
-    locations: DataFrame, size: timedelta = JOIN_WINDOW, limit: int = 1000
-) -> list[int]:
-    """Return the ids, at most `limit`, with more past locations in a window than suit one task."""
+def crowded_ids(rows: DataFrame, size: timedelta = JOIN_WINDOW, limit: int = 1000) -> list[int]:
+    """Return the ids, at most `limit`, with more past `rows` in a window than suit one task."""
     crowded = (
-        locations.groupBy(*PERSON_ID, window_start("arrived_at", size))
+        rows.groupBy(*PERSON_ID, window_start("arrived_at", size))
         .count()
-        .where(F.col("count") > rows_per_slice(locations.sparkSession))
+        .where(F.col("count") > rows_per_slice(rows.sparkSession))
         .groupBy(*PERSON_ID)
         .agg(F.max("count").alias("peak"))
     )
@@ -57,12 +57,14 @@ def start_window_matches(
     output: str,
     size: timedelta = JOIN_WINDOW,
     hot_ids: Sequence[int] = (),
+    hot_person_ids: Sequence[int] = (),
     every: timedelta | None = None,
 ) -> list[StreamingQuery]:
     """Append to `pairs`, and as text to `lines`, the rows of one id that share a window."""
     job = NativeJob(spark, output, every)
     sides = job.timed_records(locations, LOCATION), job.timed_records(persons, PERSON)
-    pairs = window_join(*sides, PERSON_ID, "arrived_at", size, _salts(hot_ids))
+    salts = _salts(hot_ids), _salts(hot_person_ids)
+    pairs = window_join(*sides, PERSON_ID, "arrived_at", size, *salts)
     return job.each_batch(pairs, _publish_pairs)
 
 
@@ -85,22 +87,22 @@ def start_interval_matches(
         for feed, layout in ((locations, LOCATION), (persons, PERSON))
     ]
     matches = interval_join(*sides, PERSON_ID, "arrived_at", span, _salts(hot_ids))
-    ids = ["busy.seq AS location_seq", "quiet.seq AS person_seq", "busy.person_id"]
+    ids = ["own.seq AS location_seq", "partner.seq AS person_seq", "own.person_id"]
     return job.append("matches", matches.selectExpr(*ids, "person_name", "place"))
 
 
-def _replay_people(
-    spark: SparkSession, data_dir: str, job: Callable[..., list[StreamingQuery]]
-) -> str:
-    hot_ids = crowded_ids(read_records(spark, data_dir, "location_lines"))
-    return replay(spark, data_dir, partial(job, hot_ids=hot_ids), *PEOPLE_TABLES, by="arrived_at")
-
-
 def person_location_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persons and locations of one id that arrived in the same 100-second window."""
-    return read_log(spark, f"{_replay_people(spark, data_dir, start_window_matches)}/pairs")
+    searches = [partial(crowded_ids, read_records(spark, data_dir, name)) for name in PEOPLE_TABLES]
+    hot_person_ids, hot_ids = run_together(spark, searches)
+    job = partial(start_window_matches, hot_ids=hot_ids, hot_person_ids=hot_person_ids)
+    output = replay(spark, data_dir, job, *PEOPLE_TABLES, by="arrived_at")
+    return read_log(spark, f"{output}/pairs")
 
 
 def stream_person_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location with the persons that arrived within 100 seconds of it, or alone."""
-    return spark.read.parquet(f"{_replay_people(spark, data_dir, start_interval_matches)}/matches")
+    hot_ids = crowded_ids(read_records(spark, data_dir, "location_lines"))
+    job = partial(start_interval_matches, hot_ids=hot_ids)
+    output = replay(spark, data_dir, job, *PEOPLE_TABLES, by="arrived_at")
+    return spark.read.parquet(f"{output}/matches")

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.functions.clock import DAY, MINUTE, SECOND, micros, units_between, window_start
 from tallyweir.operators.ends import windows_with_ends
@@ -24,15 +25,29 @@ from tallyweir.operators.quotas import with_quota_group
 from tallyweir.operators.running import group_no, running
 from tallyweir.operators.sessions import sessions
 from tallyweir.operators.slices import Cuts
-from tallyweir.plans.trades.history import STOCK, STOCK_WINDOW, read_plausible_trades, read_seq_cuts
+from tallyweir.plans.trades.history import (
+    STOCK,
+    STOCK_WINDOW,
+    plausible,
+    read_plausible_trades,
+    read_seq_cuts,
+)
+from tallyweir.sinks.logs import read_log
+from tallyweir.sources.feeds import Feed
+from tallyweir.sources.layouts import TRADE
+from tallyweir.streaming.backfill import replay
+from tallyweir.streaming.groups import full_groups
+from tallyweir.streaming.ordered import BY_SEQ, OrderedBatch, start_ordered
 
 _RANGE = {"max_price": largest("price"), "min_price": smallest("price")}
 _ACTIVITY = {"n_trades": count(), "total_volume": total("volume")}
-_ENDS = {
+_BAR = {
     "first_seq": smallest("seq"),
     "last_seq": largest("seq"),
     "open_price": at_smallest("price", by="first_seq"),
     "close_price": at_largest("price", by="last_seq"),
+    **_RANGE,
+    **_ACTIVITY,
 }
 
 
@@ -77,15 +92,27 @@ def tick_bars(trades: DataFrame, size: int = 10, cuts: Cuts | None = None) -> Da
     """Summarise every `size` consecutive trades of a stock. An unfinished bar is left out."""
     counted = running(trades, STOCK, ["seq"], {"position": count()}, cuts=cuts)
     numbered = counted.withColumn("bar_no", group_no("position", size))
-    bars = fold(numbered, ["stock", "bar_no"], {**_ENDS, **_RANGE, **_ACTIVITY})
+    bars = fold(numbered, ["stock", "bar_no"], _BAR)
     return bars.where(F.col("n_trades") == size).drop("n_trades")
 
 
+def start_tick_bars(
+    spark: SparkSession, feed: Feed, output: str, size: int = 10, every: timedelta | None = None
+) -> list[StreamingQuery]:
+    """Append to `bars` the `tick_bars` of a feed's plausible trades, each as soon as it is full."""
+
+    def step(batch: OrderedBatch) -> None:
+        bars = full_groups(batch, plausible(batch.rows), STOCK, size, _BAR)
+        batch.append("bars", bars.withColumnRenamed("batch_no", "bar_no").drop("n_trades"))
+
+    return start_ordered(spark, feed, TRADE, BY_SEQ, output, step, every)
+
+
 def volume_bars(trades: DataFrame, volume: int = 10_000, cuts: Cuts | None = None) -> DataFrame:
     """Summarise a stock's trades each time they reach `volume`; no excess is carried over."""
     needed = trades.select("stock", "seq", "price", "volume")
     numbered = with_quota_group(needed, STOCK, "seq", "volume", volume, cuts)
-    bars = fold(numbered, ["stock", "group_no"], {**_ENDS, **_RANGE, **_ACTIVITY})
+    bars = fold(numbered, ["stock", "group_no"], _BAR)
     return bars.where(F.col("total_volume") >= volume).withColumnRenamed("group_no", "bar_no")
 
 
@@ -130,6 +157,12 @@ def trade_tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return tick_bars(read_plausible_trades(spark, data_dir), cuts=read_seq_cuts(spark, data_dir))
 
 
+def stream_tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A bar for every ten trades of a stock in the live feed."""
+    output = replay(spark, data_dir, start_tick_bars, "trade_lines", by="seq")
+    return read_log(spark, f"{output}/bars")
+
+
 def trade_volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bar each time 10,000 units of a stock have traded."""
     return volume_bars(read_plausible_trades(spark, data_dir), cuts=read_seq_cuts(spark, data_dir))

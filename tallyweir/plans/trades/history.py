@@ -16,14 +16,19 @@ def complete(trades: DataFrame) -> DataFrame:
     )
 
 
+def plausible(trades: DataFrame) -> DataFrame:
+    """Keep the complete trades with a positive price and a volume that is not negative."""
+    return complete(trades).where("price > 0 AND volume >= 0")
+
+
 def read_complete_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the `complete` trades, which is what the reports show."""
     return complete(read_table(spark, data_dir, "trades"))
 
 
 def read_plausible_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the complete trades with a positive price and a volume that is not negative."""
-    return read_complete_trades(spark, data_dir).where("price > 0 AND volume >= 0")
+    """Read the `plausible` trades, which is what statistics are computed from."""
+    return plausible(read_table(spark, data_dir, "trades"))
 
 
 def read_seq_cuts(spark: SparkSession, data_dir: str) -> Cuts:

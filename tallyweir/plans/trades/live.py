@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyweir.functions.changes import exceeds, percent_change, percent_change_or_zero
 from tallyweir.functions.clock import MINUTE, shifted, window_start
 from tallyweir.operators.folds import Folds, count, fold, largest, smallest, total
+from tallyweir.operators.joins import Lookup
 from tallyweir.operators.ranking import top_per_group
 from tallyweir.operators.windows import (
     SEEN,
@@ -85,8 +86,8 @@ def _new_alerts(
     last_two = top_per_group(windows, STOCK, [F.desc("window_start")], 2)
     batch.keep("last_maxima", last_two.drop("pos"))
     linked = windows.withColumn("prev_max", previous_window("curr_max"))
-    baselines = batch.measured(linked.where(can_alert(threshold)).select(*STOCK_WINDOW, "prev_max"))
-    return alerting_trades(on_time.join(baselines, STOCK_WINDOW), threshold)
+    baselines = Lookup(linked.where(can_alert(threshold)).select(*STOCK_WINDOW, "prev_max"))
+    return alerting_trades(baselines.join(on_time, STOCK_WINDOW), threshold)
 
 
 def start_stock_analysis(

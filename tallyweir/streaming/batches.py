@@ -23,15 +23,17 @@ from tallyweir.sinks.versions import FULL_EVERY, read_version, write_snapshot
 KEPT_SNAPSHOTS = 2 * FULL_EVERY
 
 _SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
-_STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider"
-    ),
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider"
+_ROCKS_DB_DEFAULTS = {
+    _PROVIDER: _ROCKS_DB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in state, only for a metric, costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # One state store per partition of a stream join instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+_STREAM_DEFAULTS = {
     # A folder is published by rename only when it is complete, so it needs no marker file.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # A micro-batch is cached too briefly for compression to pay.
@@ -137,6 +139,7 @@ def start_query(
     """Start `writer`: to look for input `every` so often or, with None, to catch up and stop."""
     settings = {
         **_STREAM_DEFAULTS,
+        **(_ROCKS_DB_DEFAULTS if spark.conf.get(_PROVIDER, _ROCKS_DB) == _ROCKS_DB else {}),
         **(_MOUNTED_DISK_DEFAULTS if storage.mounted_path(spark, checkpoint) else {}),
         "spark.sql.shuffle.partitions": str(_state_partitions(spark)),
     }

@@ -1,9 +1,9 @@
 """Joins of two watermarked streams by how close in time their rows are.
 
-Every key is split by time. Within one stretch of time it is split further over `salts` tasks:
-each `busy` row goes to one of them, chosen by a hash, and each `quiet` row to all. `salts` is
-an expression on the keys, so that only hot keys pay for the copies. Rows wait in state under
-their salt, so it must stay the same for the life of a checkpoint.
+Every key is split by time. Within one stretch of time, a side's rows can be split further over
+several salts; the other side's rows are then copied to each. The number of salts is an expression
+on the keys, so that only hot keys pay for the copies. Rows wait in state under their salt, so it
+must stay the same for the life of a checkpoint.
 
 Spark saves only the slower stream's watermark. After a restart, time therefore moves on only once
 both streams have delivered again, if only a heartbeat.
@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from tallyweir.functions.clock import interval, shifted, window_start
 
 
-def _scattered(busy: DataFrame, salts: Column) -> DataFrame:
+def _one_of(salts: Column) -> Column:
     # The partition id parts exact copies. Unlike a random number, it is the same on a retry.
-    return busy.withColumn("_salt", F.pmod(F.hash("seq", F.spark_partition_id()), salts))
+    return F.pmod(F.hash("seq", F.spark_partition_id()), salts)
 
 
-def _copied(quiet: DataFrame, salts: Column) -> DataFrame:
-    return quiet.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+def _each_of(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), salts - 1))
 
 
 def without_copies(rows: DataFrame) -> DataFrame:
@@ -36,43 +36,55 @@ def without_copies(rows: DataFrame) -> DataFrame:
 
 
 def window_join(
-    busy: DataFrame,
-    quiet: DataFrame,
+    left: DataFrame,
+    right: DataFrame,
     keys: Sequence[str],
     time: str,
     size: timedelta,
-    salts: Column,
+    left_salts: Column,
+    right_salts: Column,
 ) -> DataFrame:
     """Pair rows with equal keys in the same tumbling window, which starts at `window_start`."""
-    left, right = (
-        rows.withColumn("_window", F.window(time, interval(size))).drop("seq", time)
-        for rows in (_scattered(busy, salts), _copied(quiet, salts))
-    )
-    pairs = left.join(right, [*keys, "_window", "_salt"])
-    return pairs.withColumn("window_start", F.col("_window.start")).drop("_window", "_salt")
+
+    def placed(rows: DataFrame, left_salt: Column, right_salt: Column) -> DataFrame:
+        return (
+            rows.withColumn("_left_salt", left_salt)
+            .withColumn("_right_salt", right_salt)
+            .withColumn("_window", F.window(time, interval(size)))
+            .drop("seq", time)
+        )
+
+    cell = ["_window", "_left_salt", "_right_salt"]
+    lefts = placed(left, _one_of(left_salts), _each_of(right_salts))
+    rights = placed(right, _each_of(left_salts), _one_of(right_salts))
+    pairs = lefts.join(rights, [*keys, *cell])
+    return pairs.withColumn("window_start", F.col("_window.start")).drop(*cell)
 
 
 def interval_join(
-    busy: DataFrame,
-    quiet: DataFrame,
+    left: DataFrame,
+    right: DataFrame,
     keys: Sequence[str],
     time: str,
     span: timedelta,
-    salts: Column,
+    left_salts: Column,
 ) -> DataFrame:
-    """Left-join rows with equal keys at most `span` apart, as `busy.*` and `quiet.*`.
+    """Left-join rows with equal keys at most `span` apart, as `own.*` and `partner.*`.
 
     Spark compares a new row with all stored rows of its join key, so the key is refined by a time
-    bucket, of which a `quiet` row reaches two.
+    bucket, of which a right row reaches two. Only the left side can be split: a left row must see
+    all of its partners to know that it has none.
     """
     width = 2 * span
     reached = F.array(*(window_start(shifted(time, side), width) for side in (-span, span)))
-    left = _scattered(busy, salts).withColumn("_bucket", window_start(time, width))
-    right = _copied(quiet, salts).withColumn("_bucket", F.explode(reached))
+    lefts = left.withColumns({"_salt": _one_of(left_salts), "_bucket": window_start(time, width)})
+    rights = right.select("*", _each_of(left_salts).alias("_salt"))
+    rights = rights.withColumn("_bucket", F.explode(reached))
     distance = f"INTERVAL {interval(span)}"
     conditions = [
-        *(f"busy.{name} = quiet.{name}" for name in (*keys, "_bucket", "_salt")),
-        f"quiet.{time} >= busy.{time} - {distance}",
-        f"quiet.{time} <= busy.{time} + {distance}",
+        *(f"own.{name} = partner.{name}" for name in (*keys, "_bucket", "_salt")),
+        f"partner.{time} >= own.{time} - {distance}",
+        f"partner.{time} <= own.{time} + {distance}",
     ]
-    return left.alias("busy").join(right.alias("quiet"), F.expr(" AND ".join(conditions)), "left")
+    is_match = F.expr(" AND ".join(conditions))
+    return lefts.alias("own").join(rights.alias("partner"), is_match, "left")

@@ -1,5 +1,6 @@
 """What jobs publish, and when. Each `run` is a restart; all lines are made up for the tests."""
 
+import itertools
 from datetime import timedelta
 
 from tallyweir.plans.numbers.groups import (
@@ -8,7 +9,7 @@ from tallyweir.plans.numbers.groups import (
     start_group_sums_with_timeout,
 )
 from tallyweir.plans.numbers.windows import start_event_time_sums
-from tallyweir.plans.people.live import start_interval_matches
+from tallyweir.plans.people.live import start_interval_matches, start_window_matches
 from tallyweir.plans.purchases.chunks import start_chunked_delivery
 from tallyweir.plans.purchases.live_totals import start_labelled_updates
 from tallyweir.plans.purchases.windows import start_purchase_sessions
@@ -150,6 +151,18 @@ def test_an_emptied_department_is_withdrawn(spark, tmp_path):
     assert log == [(1, "D1", 2), (1, "D3", 1), (2, "D1", 0), (2, "D2", 1)]
 
 
+def test_salting_both_sides_pairs_rows_once_across_deliveries(spark, tmp_path):
+    job = Job(spark, tmp_path, start_window_matches, feeds=2, hot_ids=[1, 2], hot_person_ids=[1, 3])
+    persons, locations = job.feeds
+    ids, names, places = range(1, 5), ["Ada", "Bo"], ["Mill", "Quay"]
+    for name, place in zip(names, places):
+        persons.send(*(f"{person},{name}" for person in ids))
+        locations.send(*(f"{person},{place}" for person in ids))
+        job.run()
+    pairs = job.table("pairs", "person_id", "person_name", "place")
+    assert pairs == list(itertools.product(ids, names, places))
+
+
 def test_a_lone_location_waits_until_no_person_can_come(spark, tmp_path):
     job = Job(spark, tmp_path, start_interval_matches, feeds=2, hot_ids=[1])
     persons, locations = job.feeds

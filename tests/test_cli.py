@@ -1,10 +1,12 @@
 """From plain text files to results, through the command line. All lines are made up."""
 
+from datetime import timedelta
+
 import pytest
 
-from tallyweir.cli import main
+from tallyweir.cli import build_parser, main
 from tallyweir.plans.ingestion.receiving import read_received
-from tests.support.feeds import text_lines
+from tests.support.feeds import Feed, text_lines
 
 
 def _run(command):
@@ -88,6 +90,24 @@ def test_a_receiver_without_lines_still_tells_the_time(spark, tmp_path):
     assert heartbeats.select("seq", "line").collect() == [(None, None)] * 2
 
 
+def test_published_counts_can_be_watched(spark, tmp_path, capsys):
+    Feed(tmp_path / "feed").send("to be or not to be")
+    _run(f"start_word_counts --feed {tmp_path}/feed --output {tmp_path}/out")
+    _run(f"start_printing --table {tmp_path}/out/counts")
+    assert "|be|2|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_options_are_read_by_their_type():
+    command = (
+        "--conf spark.driver.memory=8g start_window_matches --persons old,new --locations places "
+        "--output out --size 2m --hot-ids 7,8 --hot-person-ids 9"
+    )
+    options = build_parser().parse_args(command.split())
+    assert options.conf == [("spark.driver.memory", "8g")]
+    assert (options.persons, options.size) == (["old", "new"], timedelta(minutes=2))
+    assert (options.hot_ids, options.hot_person_ids) == ([7, 8], [9])
+
+
 def test_a_query_writes_its_result(spark, data_dir, duck, tmp_path):
     _run(f"category_purchases_nested --data-dir {data_dir} --output {tmp_path}/out")
     expected = len(duck.sql("SELECT * FROM purchases WHERE category = 'Category5'"))

@@ -62,8 +62,9 @@ _READERS: dict[Any, Callable[[str], Any]] = {
 
 def _plain_type(parameter: inspect.Parameter) -> Any:
     """Return the parameter's type without `| None`."""
-    if NoneType in get_args(parameter.annotation) and isinstance(parameter.annotation, UnionType):
-        return next(kind for kind in get_args(parameter.annotation) if kind is not NoneType)
+    kinds = get_args(parameter.annotation) if isinstance(parameter.annotation, UnionType) else ()
+    if NoneType in kinds:
+        return next(kind for kind in kinds if kind is not NoneType)
     return parameter.annotation
 
 

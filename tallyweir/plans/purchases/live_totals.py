@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.operators.folds import count, fold, smallest, total
+from tallyweir.operators.folds import count, fold, merge, smallest, total
 from tallyweir.plans.purchases.running_totals import AMOUNTS, MONTH
 from tallyweir.sinks.logs import read_latest
-from tallyweir.sinks.versions import KeyedTable, read_snapshot
+from tallyweir.sinks.versions import read_snapshot
 from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import PURCHASE
 from tallyweir.sources.tables import read_table
@@ -19,9 +19,9 @@ from tallyweir.streaming.batches import Batch
 from tallyweir.streaming.carried import fold_onto, initialise
 from tallyweir.streaming.native import NativeJob
 from tallyweir.streaming.ordered import BY_SEQ, start_ordered
-from tallyweir.streaming.upserts import upsert
 
 _DAY_CATEGORY = ["purchase_date", "category"]
+_DAILY_TOTALS = {**AMOUNTS, "n_from_feed": count()}
 
 
 def start_labelled_updates(
@@ -55,14 +55,16 @@ def start_daily_totals(
         initialise(output, "totals", past.withColumn("n_from_feed", F.expr("0L")))
 
     def step(batch: Batch) -> None:
-        upsert(batch, "totals", batch.rows, _DAY_CATEGORY, {**AMOUNTS, "n_from_feed": count()})
+        added = fold(batch.rows, _DAY_CATEGORY, _DAILY_TOTALS)
+        stored = batch.previous("totals", added.schema)
+        batch.replace("totals", merge(stored.unionByName(added), _DAY_CATEGORY, _DAILY_TOTALS))
 
     return start_ordered(spark, feed, PURCHASE, BY_SEQ, output, step, every)
 
 
 def read_daily_totals(spark: SparkSession, output: str) -> DataFrame:
     """Read the current count and total per day and category."""
-    return KeyedTable(spark, f"{output}/totals", _DAY_CATEGORY).read()
+    return read_snapshot(spark, f"{output}/totals")
 
 
 def start_category_ranking(

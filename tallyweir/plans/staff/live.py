@@ -75,8 +75,8 @@ def _first_notices(batch: OrderedBatch, employees: DataFrame) -> DataFrame:
     """Record the batch's resignations, and return the first one of at least these `employees`."""
     table = state("resigned")
     notices = batch.rows.where(f"NOT {_IS_EMPLOYEE}").select(*EMPLOYEE_ID, "arrived_at")
-    concerned = notices.union(employees.select(*notices.columns))
-    known = look_up(batch, table, concerned, EMPLOYEE_ID, notices.schema)
+    concerned = notices.select(*EMPLOYEE_ID).union(employees.select(*EMPLOYEE_ID)).distinct()
+    known = look_up(batch, table, concerned, notices.schema)
     first = batch.cached(fold(notices, EMPLOYEE_ID, {"arrived_at": smallest("arrived_at")}, known))
     store(batch, table, first, EMPLOYEE_ID)
     return first

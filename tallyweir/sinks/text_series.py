@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from operator import itemgetter
 from pathlib import Path
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,17 +18,17 @@ _FILE = ["series", "file_no"]
 def _write_directly(placed: DataFrame, folder: Path) -> None:
     """Write the files from the tasks. A repeated task replaces a file with the same content."""
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for (series, file_no), lines in itertools.groupby(rows, itemgetter(0, 1)):
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces = (piece for batch in batches for piece in batch.groupby(_FILE, sort=False)["line"])
+        for (series, file_no), of_file in itertools.groupby(pieces, itemgetter(0)):
             draft = folder / f"series={series}" / f"file_no={file_no}" / f"_{uuid.uuid4().hex}"
             draft.parent.mkdir(parents=True, exist_ok=True)
             with draft.open("w", encoding="utf-8", newline="") as file:
-                file.writelines(f"{line}\n" for _, _, line in lines)
+                file.writelines("\n".join(lines.to_numpy()) + "\n" for _, lines in of_file)
             draft.replace(draft.with_name("part-00000.txt"))
         return iter(())
 
-    placed.mapInArrow(write, "unused INT").write.format("noop").mode("append").save()
+    placed.mapInPandas(write, "unused INT").write.format("noop").mode("append").save()
 
 
 def write_series(lines: DataFrame, order: Sequence[str], folder: str) -> None:

@@ -37,14 +37,14 @@ def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<{schema.simpleString()}>)) LIMIT 0")
 
 
-def write_snapshot(rows: DataFrame, table: str, version: int) -> storage.Receipt | None:
-    """Publish `rows` as the whole content of `table`."""
+def write_version(rows: DataFrame, table: str, version: int) -> storage.Receipt | None:
+    """Publish `rows` as one version of `table`."""
     path = _version_path(table, version)
     return storage.publish_once(rows.sparkSession, path, rows.write.parquet)
 
 
 def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
-    """Read the newest snapshot."""
+    """Read the newest version of a table whose versions each hold all of it."""
     published = versions(spark, table)
     if not published:
         raise FileNotFoundError(f"nothing has been published in {table}")
@@ -85,7 +85,7 @@ class KeyedTable:
         if version % FULL_EVERY == 0 and version > 0:
             changes = rows.withColumn(_VERSION, F.lit(version))
             rows = self._newest(self._entries(rows.schema, version).unionByName(changes))
-        return write_snapshot(rows, self._path, version)
+        return write_version(rows, self._path, version)
 
     def _entries(self, schema: StructType, before: int) -> DataFrame:
         last_full = (before - 1) // FULL_EVERY * FULL_EVERY
@@ -110,18 +110,18 @@ class DailyTable:
 
     def read(self, days: Collection[str] | None = None, before: int | None = None) -> DataFrame:
         """Read all days or some, given as `yyyy-MM-dd`, as they are now or before a version."""
-        newest = {}
+        folders = {}
         for version in reversed(versions(self._spark, self._path, before)):
-            if days is not None and newest.keys() >= set(days):
+            if days is not None and folders.keys() >= set(days):
                 break
             parent = _version_path(self._path, version)
             for name in storage.child_names(self._spark, parent):
                 column, _, day = name.partition("=")
                 if column == _DAY and (days is None or day in days):
-                    newest.setdefault(day, f"{parent}/{name}")
-        if not newest:
+                    folders.setdefault(day, f"{parent}/{name}")
+        if not folders:
             return _no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*newest.values())
+        return self._spark.read.schema(self._schema).parquet(*folders.values())
 
     def replace_days(self, rows: DataFrame, version: int) -> None:
         """Publish `rows` as the whole content of the days that they fall on."""

@@ -17,7 +17,7 @@ from tallyweir import storage
 from tallyweir.functions.clock import interval
 from tallyweir.session import ActionPool, default_settings, is_local, parallelism
 from tallyweir.sinks.logs import append_once
-from tallyweir.sinks.versions import FULL_EVERY, read_version, write_snapshot
+from tallyweir.sinks.versions import FULL_EVERY, read_version, write_version
 
 # A running job removes the snapshots that it wrote more than this many micro-batches ago.
 KEPT_SNAPSHOTS = 2 * FULL_EVERY
@@ -83,13 +83,17 @@ class Batch:
         self.cached(rows).count()
         return rows
 
+    def previous(self, table: str, schema: StructType) -> DataFrame:
+        """Read `table` as the preceding batch left it."""
+        return read_version(self.spark, f"{self.output}/{table}", self.number - 1, schema)
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make `rows` the content of `table`."""
-        self.submit(lambda: write_snapshot(rows, f"{self.output}/{table}", self.number))
+        self.submit(lambda: write_version(rows, f"{self.output}/{table}", self.number))
 
     def kept(self, name: str, schema: StructType) -> DataFrame:
         """Read the state `name` as the preceding batch left it."""
-        return read_version(self.spark, f"{self.output}/{state(name)}", self.number - 1, schema)
+        return self.previous(state(name), schema)
 
     def keep(self, name: str, rows: DataFrame) -> None:
         """Hand `rows` to the next batch as the state `name`."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions.clock import micros, micros_between
 from tallyweir.operators.folds import Folds, fold, largest
 from tallyweir.operators.running import running
-from tallyweir.sinks.versions import versions, write_snapshot
+from tallyweir.sinks.versions import versions, write_version
 from tallyweir.streaming.batches import Batch
 from tallyweir.streaming.ordered import OrderedBatch
 
@@ -27,7 +27,7 @@ def is_initialised(spark: SparkSession, output: str, table: str) -> bool:
 def initialise(output: str, table: str, rows: DataFrame) -> None:
     """Give `table` the content that the first batch starts from, unless it already has some."""
     if not is_initialised(rows.sparkSession, output, table):
-        write_snapshot(rows, f"{output}/{table}", 0)
+        write_version(rows, f"{output}/{table}", 0)
 
 
 def running_across(

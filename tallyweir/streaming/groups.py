@@ -25,7 +25,8 @@ def full_groups(
     is its last group, with the `position` that its rows have reached.
     """
     table, counter = state("last_groups"), {"position": count()}
-    earlier = look_up(batch, table, rows, keys, fold(rows, keys, {**counter, **folds}).schema)
+    schema = fold(rows, keys, {**counter, **folds}).schema
+    earlier = look_up(batch, table, rows.select(*keys).distinct(), schema)
     numbered = running(rows, keys, batch.order, counter, earlier=earlier, cuts=batch.cuts)
 
     batch_no, is_full = group_no("position", size), F.col("position") % size == 0

@@ -39,8 +39,14 @@ class Progress:
     @staticmethod
     def summary_sql(is_own: str, order: Sequence[str]) -> str:
         """Return the aggregate, over the rows for which `is_own` holds, that `advanced` takes."""
+        lines = f"FILTER (WHERE {is_own} AND seq IS NOT NULL)"
+        if "arrived_at" in order:
+            position = f"max({_position_sql(order)}) {lines}"
+        else:
+            # Spark generates code for the maximum of a number, but not for that of an array.
+            position = f"nvl2(max(seq) {lines}, array(max(seq) {lines}), NULL)"
         return f"""struct(
-            max({_position_sql(order)}) FILTER (WHERE {is_own} AND seq IS NOT NULL) AS position,
+            {position} AS position,
             max({_ARRIVAL}) FILTER (WHERE {is_own} AND {_ARRIVAL} < {_END}) AS arrival,
             count_if({is_own} AND {_ARRIVAL} >= {_END}) > 0 AS closed
         )"""

@@ -23,11 +23,9 @@ def _table(batch: Batch, table: str, keys: Sequence[str]) -> KeyedTable:
     return KeyedTable(batch.spark, f"{batch.output}/{table}", keys)
 
 
-def look_up(
-    batch: Batch, table: str, rows: DataFrame, keys: Sequence[str], schema: StructType
-) -> DataFrame:
-    """Return what earlier batches left in `table` for the keys of `rows`."""
-    stored, wanted = _table(batch, table, keys), rows.select(*keys).distinct()
+def look_up(batch: Batch, table: str, wanted: DataFrame, schema: StructType) -> DataFrame:
+    """Return what earlier batches left in `table` for the distinct keys that make up `wanted`."""
+    stored = _table(batch, table, wanted.columns)
     if batch.number == 1:
         # The table is usually empty then, and Spark drops the lookup unless a cache hides that.
         return stored.look_up(wanted, schema, before=1)
@@ -42,7 +40,7 @@ def store(batch: Batch, table: str, rows: DataFrame, keys: Sequence[str]) -> Non
 def upsert(batch: Batch, table: str, rows: DataFrame, keys: Sequence[str], folds: Folds) -> Change:
     """Fold `rows` into `table`: insert new keys and update known ones."""
     delta = batch.cached(fold(rows, keys, folds))
-    before = look_up(batch, table, delta, keys, delta.schema)
+    before = look_up(batch, table, delta.select(*keys), delta.schema)
     after = batch.cached(merge(before.unionByName(delta), keys, folds))
     store(batch, table, after, keys)
     return Change(before, after)

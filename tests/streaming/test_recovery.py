@@ -1,12 +1,13 @@
 """Failures, repeats and restarts neither lose nor duplicate output."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyweir import storage
 from tallyweir.plans.numbers.groups import start_group_sums
+from tallyweir.plans.purchases.live_totals import read_daily_totals, start_daily_totals
 from tallyweir.plans.staff.live import read_roster, start_roster_merge
 from tallyweir.plans.text.words import start_word_counts
 from tallyweir.plans.trades.stored_report import start_report_upserts, stored_report
@@ -137,6 +138,18 @@ def test_a_late_trade_rewrites_only_the_days_it_affects_and_only_once(spark, tmp
     assert job.table("quarantine", "line", "status") == [(delivery[0]["line"], "out_of_order")]
 
 
+def test_daily_totals_count_a_repeated_delivery_once(spark, tmp_path):
+    rows = [(day, date(2024, 6, day), "June", "Category1", "Pen", 100) for day in (1, 2)]
+    history = spark.createDataFrame(rows, SCHEMAS["purchases"])
+    job = Job(spark, tmp_path, start_daily_totals, history=history)
+    delivery = job.feed.send(*(f"0{day}-06-2024,June,Category1,Pen,5" for day in (2, 3)))
+    job.run()
+    job.feed.resend(delivery)
+    job.run()
+    totals = read_daily_totals(spark, str(job.output)).orderBy("purchase_date")
+    assert totals.select("total", "n_from_feed").collect() == [(100, 0), (105, 1), (5, 1)]
+
+
 def test_the_roster_remembers_early_resignations_and_ignores_repeats(spark, tmp_path):
     job = Job(spark, tmp_path, start_roster_merge, feeds=2)
     employees, resignations = job.feeds

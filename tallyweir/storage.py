@@ -32,6 +32,12 @@ def mounted_path(spark: SparkSession, path: str) -> str | None:
     return address.getPath() if address.getScheme() == "file" else None
 
 
+def task_path(spark: SparkSession, path: str) -> str:
+    """Return `path` as a task can open it without Hadoop: mounted, or else as a full address."""
+    files, target = _resolve(spark, path)
+    return mounted_path(spark, path) or files.makeQualified(target).toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names in `folder`, or none if it does not exist."""
     files, target = _resolve(spark, folder)
@@ -60,26 +66,36 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a small value to a new JSON file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
     files, target = _resolve(spark, path)
     stream = files.create(target, False)
     try:
-        stream.write(json.dumps(value).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a file made by `write_json`."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     files, target = _resolve(spark, path)
     stream = files.open(target)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small value to a new JSON file."""
+    write_bytes(spark, path, json.dumps(value).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a file made by `write_json`."""
+    return json.loads(read_bytes(spark, path))
+
+
 class Receipt:
     """Stands for a path that this module has just created. Nothing else is ever removed."""
 

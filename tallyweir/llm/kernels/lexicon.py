@@ -27,7 +27,7 @@ class Term(NamedTuple):
 
 
 class Automaton:
-    """Matches words against `terms`. The nearest term wins, and among equally near ones the first."""
+    """Matches words against `terms`: the nearest wins, then a whole word, then the first."""
 
     def __init__(self, terms: Sequence[Term]) -> None:
         self._terms = terms
@@ -62,7 +62,7 @@ class Automaton:
     def _forget_states(self) -> None:
         self._states: list[tuple[_State, int]] = []
         self._numbers: dict[tuple[_State, int], int] = {}
-        self._matches: list[tuple[int, int]] = []
+        self._matches: list[tuple[int, bool, int]] = []
         self._table = np.full((64, len(self._letters) + 1), _UNEXPLORED, np.int32)
         self._entries = 0
         self._number([], -1)
@@ -78,17 +78,17 @@ class Automaton:
                 # A letter of the term is missing from the word.
                 reached += [(child, edits + 1) for child in self._children[node].values()]
         found = [
-            (edits, number)
+            (edits, self._terms[number].is_stem, number)
             for node, edits in fewest.items()
             for number in self._ending[node]
             if edits <= self._terms[number].max_edits
-        ] + [(0, stem)] * (stem >= 0)
-        stems = [number for edits, number in found if not edits and self._terms[number].is_stem]
+        ] + [(0, True, stem)] * (stem >= 0)
+        stems = [number for _, is_stem, number in found if is_stem]
         state = (tuple(sorted(fewest.items())), min(stems, default=-1))
         if state not in self._numbers:
             self._numbers[state] = len(self._states)
             self._states.append(state)
-            self._matches.append(min(found, default=(0, -1)))
+            self._matches.append(min(found, default=(0, False, -1)))
             self._entries += len(fewest) + len(self._letters)
             if len(self._states) > len(self._table):
                 self._table = np.vstack([self._table, np.full_like(self._table, _UNEXPLORED)])
@@ -122,5 +122,5 @@ class Automaton:
             final[words] = states = self._table.take(moves)
             going = np.flatnonzero((states != _DEAD) & (at + 1 < ends))
             words, states, at, ends = words[going], states[going], at[going] + 1, ends[going]
-        edits, terms = np.array(self._matches).T
+        edits, _, terms = np.array(self._matches).T
         return terms[final], edits[final]

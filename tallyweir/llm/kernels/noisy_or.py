@@ -12,43 +12,55 @@ MAX_EDITS = 2
 
 # Log odds before any label is seen. Labels move them only where they have something to say.
 _PRIOR_UNEXPLAINED = -4.0
-_PRIOR_BY_EDITS = (2.0, -0.5, -1.0)
-_PRIOR_QUOTED_REPORTED_ADDRESSED = (-4.5, -1.5, 1.0)
+_PRIOR_BY_EDITS = (2.0, -0.5, -1.5)
+_PRIOR_COMPANY = 1.0
+_PRIOR_QUOTED_REPORTED_ADDRESSED = (-5.0, -1.5, 1.0)
 _PLAIN_CONTEXT = 3.0
 _PRIOR_VARIANCE = 2.0
 _FITTING_STEPS = 200
 
 
 class Evidence(NamedTuple):
-    """Kinds of mention: in which text, of which term, how misspelt, in which context, how often."""
+    """Kinds of mention, and how many `times` each occurs in its `text`.
+
+    A mention has company if another word of the text matches a term without an edit.
+    """
 
     text: np.ndarray
     term: np.ndarray
     edits: np.ndarray
+    has_company: np.ndarray
     context: np.ndarray
     times: np.ndarray
 
 
-def _logistic(log_odds: np.ndarray | float) -> np.ndarray:
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
 class Weights(NamedTuple):
-    """Log odds: of toxicity without a mention, by term and edits, and added by each context."""
+    """Log odds of toxicity without a mention, and those that each trait of a mention adds."""
 
     unexplained: np.ndarray
-    spellings: np.ndarray
+    edits: np.ndarray
+    term_edits: np.ndarray
+    company: np.ndarray
     contexts: np.ndarray
 
     @classmethod
     def prior(cls, terms: int) -> "Weights":
         """Return the weights that hold without labels."""
-        spellings = np.tile(_PRIOR_BY_EDITS, (terms, 1))
-        contexts = np.array(_PRIOR_QUOTED_REPORTED_ADDRESSED)
-        return cls(np.array([_PRIOR_UNEXPLAINED]), spellings, contexts)
+        return cls(
+            np.array([_PRIOR_UNEXPLAINED]),
+            np.array(_PRIOR_BY_EDITS),
+            np.zeros((terms, MAX_EDITS + 1)),
+            np.array([_PRIOR_COMPANY]),
+            np.array(_PRIOR_QUOTED_REPORTED_ADDRESSED),
+        )
 
     def _chances(self, evidence: Evidence) -> tuple[np.ndarray, np.ndarray]:
-        is_meant = _logistic(self.spellings[evidence.term, evidence.edits])
+        spelling = self.edits[evidence.edits] + self.term_edits[evidence.term, evidence.edits]
+        is_meant = _logistic(spelling + self.company * evidence.has_company)
         return is_meant, _logistic(_PLAIN_CONTEXT + evidence.context @ self.contexts)
 
     def scores(self, evidence: Evidence, texts: int) -> np.ndarray:
@@ -63,10 +75,15 @@ class Weights(NamedTuple):
         surprise = labels / self.scores(evidence, len(labels)) - 1
         abuse = is_meant * stands
         pull = surprise[evidence.text] * evidence.times * abuse / (1 - abuse)
-        spellings = np.zeros_like(self.spellings)
-        np.add.at(spellings, (evidence.term, evidence.edits), pull * (1 - is_meant))
-        unexplained = surprise.sum() * _logistic(self.unexplained)
-        return Weights(unexplained, spellings, (pull * (1 - stands)) @ evidence.context)
+        term_edits = np.zeros_like(self.term_edits)
+        np.add.at(term_edits, (evidence.term, evidence.edits), pull * (1 - is_meant))
+        return Weights(
+            surprise.sum() * _logistic(self.unexplained),
+            term_edits.sum(axis=0),
+            term_edits,
+            (pull * (1 - is_meant)) @ evidence.has_company,
+            (pull * (1 - stands)) @ evidence.context,
+        )
 
 
 def fit_weights(evidence: Evidence, labels: np.ndarray, terms: int) -> Weights:
@@ -74,7 +91,8 @@ def fit_weights(evidence: Evidence, labels: np.ndarray, terms: int) -> Weights:
     prior, weights = Weights.prior(terms), Weights.prior(terms)
     moves = [np.full_like(values, 0.1) for values in weights]
     for _ in range(_FITTING_STEPS):
-        for values, mean, slope, move in zip(weights, prior, weights.slopes(evidence, labels), moves):
+        slopes = weights.slopes(evidence, labels)
+        for values, mean, slope, move in zip(weights, prior, slopes, moves):
             uphill = np.where(slope - (values - mean) / _PRIOR_VARIANCE < 0, -1, 1)
             move[:] = uphill * np.minimum(abs(move) * np.where(uphill * move > 0, 1.2, 0.5), 0.5)
             values += move

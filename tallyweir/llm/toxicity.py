@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ MAX_TERMS = 2_000
 
 _CONTEXTS = ("is_quoted", "is_reported", "is_addressed")
 _LETTERS_PER_EDIT = 4
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(3, 9)
 # A term that mostly accompanies a better one is dropped, unless it also explains texts alone.
 _MAX_OVERLAP = 0.75
 
@@ -95,7 +97,7 @@ def _candidates(sample: DataFrame, toxic_examples: Sequence[int]) -> list[tuple[
 
     def with_stems(word: Column) -> Column:
         stems = [
-            F.when(F.char_length(word) >= n, F.concat(F.left(word, F.lit(n)), F.lit("*")))
+            F.when(F.char_length(word) > n, F.concat(F.left(word, F.lit(n)), F.lit("*")))
             for n in _STEM_LENGTHS
         ]
         return F.array(word, *stems)
@@ -133,30 +135,40 @@ def _learn_lexicon(sample: DataFrame, label_of: dict[int, bool]) -> list[str]:
     def rank(candidate: tuple[str, int, int]) -> tuple:
         entry, clean, texts = candidate
         surprise = _surprise(texts.bit_count(), clean, base_rate)
-        return -surprise, entry.endswith("*"), -len(entry), entry
+        return entry.endswith("*"), -surprise, -len(entry), entry
 
     chosen: dict[str, int] = {}
     explained = 0
     for entry, clean, texts in sorted(_candidates(sample, toxic_examples), key=rank):
         overlap = max(((texts & other).bit_count() for other in chosen.values()), default=0)
         own = texts if overlap <= _MAX_OVERLAP * texts.bit_count() else texts & ~explained
-        if _surprise(own.bit_count(), clean, base_rate) >= needed:
+        has_shorter_stem = any(f"{entry[:length]}*" in chosen for length in range(len(entry)))
+        if _surprise(own.bit_count(), clean, base_rate) >= needed and not has_shorter_stem:
             chosen[entry] = texts
             explained |= texts
     return list(chosen)
 
 
 def _evidence(mentions: pa.Table, text: np.ndarray, times: np.ndarray) -> Evidence:
+    edits = mentions["edits"].to_numpy()
+    word = mentions["word"].combine_chunks().dictionary_encode().indices.to_numpy()
+    texts_of_exact_words = np.unique(((text << 32) | word)[edits == 0]) >> 32
+    exact_words = np.bincount(texts_of_exact_words, minlength=text.max(initial=0) + 1)
+    has_company = exact_words[text] > (edits == 0)
     context = np.column_stack([mentions[name].to_numpy() for name in _CONTEXTS]).astype(float)
-    return Evidence(text, mentions["term"].to_numpy(), mentions["edits"].to_numpy(), context, times)
+    return Evidence(text, mentions["term"].to_numpy(), edits, has_company, context, times)
 
 
-def _harmless_words(mentions: pa.Table) -> list[str]:
-    """Return the near matches that several clean texts have, and fewer toxic ones.
+def _without(mentions: pa.Table, words: Sequence[str]) -> pa.Table:
+    return mentions.filter(~pc.field("word").isin(pa.array(words, pa.string())))
+
+
+def _harmless_words(mentions: pa.Table, entries: Sequence[str]) -> list[str]:
+    """Return the inexact matches that several clean texts have, and fewer toxic ones.
 
     Those of one clean text stay matches. They show the fit how often a new one is innocent.
     """
-    near = mentions.filter(mentions["edits"].to_numpy() > 0)
+    near = _without(mentions, entries)
     uses = near.group_by(["word", "toxic", "example"]).aggregate([])
     texts = Counter(zip(uses["word"].to_pylist(), uses["toxic"].to_pylist()))
     common = [
@@ -182,22 +194,21 @@ def train_toxicity(
     """
     sample = _sample(docs, labels, sample_rows)
     label_of = dict(sorted(sample.select("example", "toxic").collect()))
-    entries = dict.fromkeys([*lexicon, *_learn_lexicon(sample, label_of)])
-    model = model_from_lexicon(list(entries), window=window)
+    entries = list(dict.fromkeys([*map(str.lower, lexicon), *_learn_lexicon(sample, label_of)]))
+    model = model_from_lexicon(entries, window=window)
 
     kinds = ["example", "toxic", "word", "term", "edits", *_CONTEXTS]
     found = with_mentions(sample, model).select("example", "toxic", F.inline_outer("mentions"))
     mentions = found.dropna().groupBy(kinds).count().toArrow()
-    harmless = _harmless_words(mentions)
-    mentions = mentions.filter(~np.isin(mentions["word"].to_numpy(), harmless))
-    mentions = mentions.sort_by([(name, "ascending") for name in kinds])
+    harmless = _harmless_words(mentions, entries)
+    mentions = _without(mentions, harmless).sort_by([(name, "ascending") for name in kinds])
     text = np.searchsorted(list(label_of), mentions["example"].to_numpy())
     evidence = _evidence(mentions, text, mentions["count"].to_numpy())
     weights = fit_weights(evidence, np.array(list(label_of.values()), float), len(model.terms))
     return model._replace(harmless=harmless, weights=weights)
 
 
-def _finder(docs: DataFrame, model: ToxicityModel):
+def _finder(docs: DataFrame, model: ToxicityModel) -> Broadcast:
     """Broadcast a finder, so that each Python worker keeps its explored states between tasks."""
     finder = MentionFinder(model.terms, model.harmless, model.window)
     return docs.sparkSession.sparkContext.broadcast(finder)

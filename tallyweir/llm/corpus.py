@@ -47,11 +47,15 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 
 
+def columns_of(rows: DataFrame) -> list[Column]:
+    """Return all columns, also those with a dot or a backtick in their name."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+
+
 def row_hash(rows: DataFrame, seed: int = 0) -> Column:
     """A 64-bit hash of a whole row. Unlike a random number, it is the same when a task is redone."""
     values = []
-    for field in rows.schema:
-        value = F.col("`" + field.name.replace("`", "``") + "`")
+    for field, value in zip(rows.schema, columns_of(rows)):
         is_hashable = isinstance(field.dataType, (BinaryType, NumericType))
         values += [F.isnull(value), value if is_hashable else value.cast("string")]
     return F.xxhash64(F.lit(seed), *values)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyweir.llm.corpus import small_table, spare_names, whole_text
+from tallyweir.llm.corpus import columns_of, small_table, spare_names, whole_text
 from tallyweir.llm.license_templates import TEMPLATES, Template
 from tallyweir.operators.joins import salted_join
 from tallyweir.storage import checkpointed
@@ -160,47 +160,37 @@ def scan_licenses(
     name. A file with a null path inherits nothing. A null or empty text has no notice. Repeated
     rows and paths each keep their row.
     """
-    key, directory, own, inherited = spare_names(files, "file", "directory", "own", "inherited")
     parts = F.array_remove(F.array_remove(F.split("path", "/"), ""), ".")
-    is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    # Hashes of path and text, which stand for a file in the shuffles.
-    identity = F.struct(F.xxhash64("path").alias("path"), F.xxhash64("text").alias("text"))
-
-    texts = files.select(
-        identity.alias("file"), is_license_file.alias("is_license_file"), whole_text().alias("text")
-    )
-    matches = _best_matches(texts, templates, min_similarity).select(
-        F.col("file").alias(key), F.struct("license", "similarity").alias(own)
+    is_license_file = F.col("is_license_file")
+    located = files.select(
+        # Hashes of the path and the text stand for a file in the shuffles.
+        F.struct(F.xxhash64("path"), F.xxhash64("text")).alias("file"),
+        "path",
+        F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))).alias("directory"),
+        F.col("path").rlike(_LICENSE_FILE).eqNullSafe(True).alias("is_license_file"),
+        whole_text().alias("text"),
+        F.struct(*columns_of(files.drop("text"))).alias("row"),
     )
-    unread = F.struct(F.lit(UNKNOWN).alias("license"), F.lit(None).cast("double").alias("similarity"))
     scanned = checkpointed(
-        files.withColumn(key, identity)
-        .drop("text")
-        .join(matches, key, "left")
-        .withColumn(own, F.coalesce(own, F.when(is_license_file, unread)))
-        .withColumn(directory, F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))))
+        located.drop("text")
+        .join(_best_matches(located, templates, min_similarity), "file", "left")
+        .withColumn("license", F.coalesce("license", F.when(is_license_file, UNKNOWN)))
+        .drop("file")
     )
-    found = scanned.select(
-        "path", F.col(directory).alias("directory"), is_license_file.alias("is_license_file"), f"{own}.*"
-    )
-    nearest = checkpointed(_inherited(found)).toDF(directory, inherited)
-
-    finding = F.coalesce(F.col(own).withField("path", F.col("path")), inherited)
+    has_own = F.isnotnull("license")
     origin = (
         F.when(is_license_file, "license_file")
-        .when(F.isnotnull(own), "notice")
-        .when(F.isnotnull(inherited), "inherited")
+        .when(has_own, "notice")
+        .when(F.isnotnull("finding"), "inherited")
         .otherwise("none")
     )
+    finding = F.when(has_own, F.struct("license", "similarity", "path")).otherwise(F.col("finding"))
+    found, how = spare_names(files, "found", "how")
+    results = {"license": "license", "similarity": "similarity", "license_path": "path"}
     return (
-        salted_join(scanned, nearest, [directory], "left")
-        .withColumns(
-            {
-                "license": finding.license,
-                "similarity": finding.similarity,
-                "license_path": finding.path,
-                "origin": origin,
-            }
-        )
-        .drop(key, directory, own, inherited)
+        salted_join(scanned, checkpointed(_inherited(scanned)), ["directory"], "left")
+        .select("row.*", finding.alias(found), origin.alias(how))
+        .withColumns({name: F.col(found)[field] for name, field in results.items()})
+        .withColumn("origin", F.col(how))
+        .drop(found, how)
     )

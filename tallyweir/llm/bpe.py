@@ -21,15 +21,17 @@ from tallyweir.llm.corpus import spare_names
 from tallyweir.llm.kernels.arrays import as_lists, flat, join_lists, offsets_of
 from tallyweir.llm.kernels.merges import MergeTable
 from tallyweir.llm.tasks import apply_kernel, valid_text
-from tallyweir.llm.tokenizing import Encoder, WordCache, encodes_wordwise, read_tokenizer, steps
-
-# In a byte-level vocabulary these bytes stand for themselves; the others are shown from U+0100 on.
-_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_HIDDEN = sorted(set(range(0x100)) - set(_VISIBLE))
-_BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {
-    chr(0x100 + nth): byte for nth, byte in enumerate(_HIDDEN)
-}
-
+from tallyweir.llm.tokenizing import (
+    SYMBOL_OF_BYTE,
+    Encoder,
+    PlainSplitter,
+    WordCache,
+    encodes_wordwise,
+    read_tokenizer,
+    steps,
+)
+
+_BYTE_OF = {symbol: byte for byte, symbol in SYMBOL_OF_BYTE.items()}
 _UNSUPPORTED_IN_MODEL = ("dropout", "continuing_subword_prefix", "ignore_merges", "unk_token")
 _UNSUPPORTED_IN_TOKEN = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -62,7 +64,7 @@ class Codec:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = [[vocabulary[token] for token in (*pair, "".join(pair))] for pair in pairs]
         self._merges = MergeTable(np.array(merges, np.int64).reshape(-1, 3))
-        alphabet = [chr(point) for point in range(0x100 + len(_HIDDEN))]
+        alphabet = [chr(point) for point in range(ord(max(_BYTE_OF)) + 1)]
         self._inner_ids = np.array([vocabulary.get(symbol, -1) for symbol in alphabet])
         self._final_ids = np.array([vocabulary.get(symbol + suffix, -1) for symbol in alphabet])
         if not all(symbol in vocabulary and symbol + suffix in vocabulary for symbol in _BYTE_OF):
@@ -71,7 +73,7 @@ class Codec:
         self._added = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._is_wordwise = encodes_wordwise(definition)
+        self._is_wordwise, self._split_plain = encodes_wordwise(definition), PlainSplitter(definition)
         no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         self._splitter_definition = json.dumps(config | no_model)
 
@@ -89,9 +91,13 @@ class Codec:
         """The function from texts to their ids."""
         return WordCache(self._encode) if self._is_wordwise else self._encode
 
+    def _split(self, text: str) -> list[str]:
+        if normalizer := self._splitter.normalizer:
+            text = normalizer.normalize_str(text)
+        return [word for word, _ in self._splitter.pre_tokenizer.pre_tokenize_str(text)]
+
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         """Split `texts` into added tokens and words, and merge each distinct word once."""
-        normalizer, pre_tokenizer = self._splitter.normalizer, self._splitter.pre_tokenizer
         added = {content: number for number, content in enumerate(self._added)}
         words: dict[str, int] = {}
         units, offsets = [], [0]
@@ -99,8 +105,8 @@ class Codec:
             for nth, stretch in enumerate(self._added_pattern.split(text)):
                 if nth % 2:
                     units.append(added[stretch])
-                elif stretch := normalizer.normalize_str(stretch) if normalizer else stretch:
-                    for word, _ in pre_tokenizer.pre_tokenize_str(stretch):
+                elif stretch:
+                    for word in self._split_plain(stretch) or self._split(stretch):
                         units.append(words.setdefault(word, len(added) + len(words)))
             offsets.append(len(units))
         added_ids = pa.array([[number] for number in self._added.values()], pa.list_(pa.int32()))

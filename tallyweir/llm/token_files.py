@@ -21,8 +21,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyweir.llm.kernels.arrays import as_lists, flat, offsets_of
-from tallyweir.llm.tasks import ship_package, slices, valid_text
-from tallyweir.llm.tokenizing import Encoder, WordCache, encodes_wordwise, read_tokenizer
+from tallyweir.llm.tasks import slices, valid_text
+from tallyweir.llm.tokenizing import (
+    Encoder,
+    PlainSplitter,
+    WordCache,
+    encodes_wordwise,
+    read_tokenizer,
+)
+from tallyweir.shipping import ship_package
 
 _ENCODED = "doc_id BIGINT, offset BIGINT, n_tokens BIGINT, token_ids ARRAY<INT>"
 _TOKENS = f"{_ENCODED}, part INT"
@@ -59,17 +66,22 @@ class _LibraryTokenizer:
 
     def __init__(self, definition: str) -> None:
         self._definition, self._is_wordwise = definition, encodes_wordwise(definition)
+        self._split_plain = PlainSplitter(definition)
 
     @cached_property
     def encode(self) -> Encoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        split_plain, tokenize = self._split_plain, tokenizer.model.tokenize
+
+        def ids_of(text: str) -> list[int]:
+            if pieces := split_plain(text):
+                return [token.id for piece in pieces for token in tokenize(piece)]
+            return tokenizer.encode(text, add_special_tokens=False).ids
 
         def encode(texts: pa.Array) -> pa.ListArray:
-            strings = texts.to_numpy(zero_copy_only=False).tolist()
-            encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
+            ids = [ids_of(text) for text in texts.to_numpy(zero_copy_only=False)]
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
             return as_lists(offsets_of(lengths), np.fromiter(chain.from_iterable(ids), np.int32))
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from tallyweir.llm.kernels.arrays import join_lists
+from tallyweir.llm.kernels.arrays import as_lists, flat
 from tallyweir.llm.kernels.words import split_words
 from tallyweir.storage import read_bytes, size_in_bytes
 
@@ -28,16 +29,23 @@ _WORDWISE_NORMALIZERS = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
-_WORDWISE_SPLITTERS = [
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-]
+_LETTER_RUNS = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_WORDWISE_SPLITTERS = [{"type": "Whitespace"}, {"type": "WhitespaceSplit"}, _LETTER_RUNS]
+_BYTES_ONLY = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
+# Latin-1 letters and then punctuation, which every version of Unicode treats alike.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,:;!?]*)")
+
+# In a byte-level vocabulary these bytes stand for themselves; the others are shown from U+0100 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_HIDDEN = sorted(set(range(0x100)) - set(_VISIBLE))
+SYMBOL_OF_BYTE = {byte: chr(byte) for byte in _VISIBLE} | {
+    byte: chr(0x100 + nth) for nth, byte in enumerate(_HIDDEN)
+}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -76,31 +84,65 @@ def encodes_wordwise(definition: str) -> bool:
     )
 
 
+class PlainSplitter:
+    """Normalises and splits the commonest kind of word several times faster than a tokenizer does."""
+
+    def __init__(self, definition: str) -> None:
+        config = json.loads(definition)
+        splitters = steps(config["pre_tokenizer"], "pretokenizers")
+        self._applies = (
+            encodes_wordwise(definition)
+            and splitters[:-1] == [_LETTER_RUNS]
+            and _BYTES_ONLY.items() <= splitters[-1].items()
+            and not any(_PLAIN_WORD.fullmatch(token["content"]) for token in config["added_tokens"])
+        )
+        lowers = {"type": "Lowercase"} in steps(config["normalizer"], "normalizers")
+        letters = (chr(point).lower() if lowers else chr(point) for point in range(0x100))
+        self._symbols = ["".join(map(SYMBOL_OF_BYTE.get, letter.encode())) for letter in letters]
+
+    def __call__(self, text: str) -> list[str] | None:
+        """Return what the tokenizer's model would be given, or None unless `text` is that plain."""
+        if self._applies and (match := _PLAIN_WORD.fullmatch(text)):
+            return [run.translate(self._symbols) for run in match.groups() if run]
+        return None
+
+
+def _as_bytes(id_lists: pa.ListArray) -> pa.Array:
+    """Return each list as one binary value, which Arrow copies much faster."""
+    offsets, ids = flat(id_lists)
+    buffers = [None, pa.py_buffer(4 * offsets), pa.py_buffer(ids.to_numpy())]
+    return pa.Array.from_buffers(pa.large_binary(), len(id_lists), buffers)
+
+
 class WordCache:
     """Encodes texts word by word, and remembers the ids of the most recently used words."""
 
     def __init__(self, encode: Encoder, capacity: int = _CACHED_WORDS) -> None:
         self._encode, self._capacity = encode, capacity
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         offsets, words = split_words(texts)
         coded = words.dictionary_encode()
-        return join_lists(offsets, self._ids_of(coded.dictionary).take(coded.indices))
+        _, bounds, content = self._ids_of(coded.dictionary).take(coded.indices).buffers()
+        starts = np.frombuffer(bounds, np.int64, len(words) + 1)[offsets] // 4
+        return as_lists(starts, np.frombuffer(content, np.int32, starts[-1]))
 
-    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
         # Probing the few new words with the many cached ones keeps the hash table small.
         wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        hits, idle = np.flatnonzero(wanted_as >= 0), np.flatnonzero(wanted_as < 0)
-        misses = np.setdiff1d(np.arange(len(words)), wanted_as[hits], assume_unique=True)
+        is_hit = wanted_as >= 0
+        source = np.full(len(words), -1)
+        source[wanted_as[is_hit]] = np.arange(is_hit.sum())
+        misses = np.flatnonzero(source < 0)
+        source[misses] = np.arange(len(words) - len(misses), len(words))
         encoded = [
-            self._encode(words.take(misses[start : start + _WORDS_PER_CALL]))
+            _as_bytes(self._encode(words.take(misses[start : start + _WORDS_PER_CALL])))
             for start in range(0, len(misses), _WORDS_PER_CALL)
         ]
-        order = np.argsort(np.concatenate([wanted_as[hits], misses]))
-        ids = pa.concat_arrays([self._ids.take(hits), *encoded]).take(order)
+        ids = pa.concat_arrays([self._ids.filter(is_hit), *encoded]).take(source)
 
-        kept = idle[: max(self._capacity - len(words), 0)]
-        self._words = pa.concat_arrays([words, self._words.take(kept)])
-        self._ids = pa.concat_arrays([ids, self._ids.take(kept)])
+        room = max(self._capacity - len(words), 0)
+        self._words = pa.concat_arrays([words, self._words.filter(~is_hit)[:room]])
+        self._ids = pa.concat_arrays([ids, self._ids.filter(~is_hit)[:room]])
         return ids

@@ -58,6 +58,7 @@ class FileLayout(NamedTuple):
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
             "parquet.page.size.row.check.min": 1,
+            "parquet.page.size.row.check.max": self.page_rows,
         }
 
 

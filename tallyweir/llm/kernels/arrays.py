@@ -1,6 +1,6 @@
 """Helpers for flat arrays that hold many lists one after another."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -43,6 +43,17 @@ def groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(keys[order[run.start]]), order[run]
 
 
+def row_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Return one number per row that sorts like the row. Several columns must not be negative."""
+    key = columns[0]
+    for column in columns[1:]:
+        span = int(column.max(initial=0)) + 1
+        if int(key.max(initial=0)) >= 2**63 // span:
+            key = np.unique(key, return_inverse=True)[1]
+        key = key * span + column
+    return key
+
+
 def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """Return flat `values` as Arrow lists."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

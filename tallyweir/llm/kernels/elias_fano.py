@@ -75,12 +75,15 @@ class EliasFano(NamedTuple):
         high = np.minimum(wanted >> width, int(self.zeros_before[-1]) - 2)
         low = wanted & (2**width - 1)
         first, end = self._select(high, 0) - high, self._select(high + 1, 0) - high - 1
-        last, pending = end.copy(), np.flatnonzero(first < end)
-        while len(pending):
-            lower, upper = first[pending], last[pending]
-            middle = (lower + upper) >> 1
-            is_below = self._low_bits(middle) < low[pending]
-            lower, upper = np.where(is_below, middle + 1, lower), np.where(is_below, upper, middle)
-            first[pending], last[pending] = lower, upper
-            pending = pending[lower < upper]
+        # A binary search among those with equal high bits. With the longest searches in front,
+        # each step works on a prefix of the queries.
+        steps = np.frexp(end - first)[1].astype(np.uint8)
+        order = np.argsort(steps, kind="stable")[::-1]
+        at, size, target = first[order], (end - first)[order], low[order]
+        for active in len(steps) - np.cumsum(np.bincount(steps))[:-1]:
+            half = size[:active] >> 1
+            is_below = self._low_bits(at[:active] + half) < target[:active]
+            at[:active] += is_below * (size[:active] - half)
+            size = half
+        first[order] = at
         return first, (first < end) & (self._low_bits(first) == low)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallyweir.llm.kernels.arrays import changes, offsets_of
+from tallyweir.llm.kernels.arrays import changes, offsets_of, row_keys
 from tallyweir.llm.kernels.elias_fano import EliasFano
 
 # Logarithms are whole multiples of this, so that their sums do not depend on the order of adding.
@@ -43,13 +43,17 @@ class Level(NamedTuple):
         return cls(EliasFano.encode(pointers), EliasFano.encode(offsets_of(gaps)))
 
     def find(self, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Return the node of each id below its parent, or -1. Runs of one parent share work."""
-        is_first = changes(parents)
-        distinct, run = parents[is_first], np.cumsum(is_first) - 1
+        """Return the node of each id below its parent, or -1. Equal questions are asked once."""
+        keys, question = np.unique(row_keys([parents, ids]), return_inverse=True)
+        example = np.empty(len(keys), np.int64)
+        example[question] = np.arange(len(question))
+        is_first = changes(parents[example])
+        distinct, run = parents[example[is_first]], np.cumsum(is_first) - 1
+
         base = self.ids.at(self.pointers.at(distinct))
-        position, is_equal = self.ids.search(base[run] + ids + 1)
+        position, is_equal = self.ids.search(base[run] + ids[example] + 1)
         in_range = position <= self.pointers.at(distinct + 1)[run]
-        return np.where(is_equal & in_range, position - 1, -1)
+        return (position * (is_equal & in_range) - 1)[question]
 
 
 class Quantised(NamedTuple):

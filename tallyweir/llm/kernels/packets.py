@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 import numpy as np
 import zstandard
 
-from tallyweir.llm.kernels.arrays import changes
+from tallyweir.llm.kernels.arrays import changes, row_keys
 
 Columns = Sequence[np.ndarray]
 
@@ -45,17 +45,9 @@ def stack(tables: Iterable[Columns]) -> list[np.ndarray]:
 
 
 def add_up(table: Columns) -> list[np.ndarray]:
-    """Return the distinct rows of a non-empty table in order, with its last column summed.
-
-    Where there are several other columns, they must hold natural numbers.
-    """
+    """Return the distinct rows of a non-empty table in order, with its last column summed."""
     *columns, counts = table
-    key = columns[0]
-    for column in columns[1:]:
-        span = int(column.max()) + 1
-        if int(key.max()) >= 2**63 // span:
-            key = np.unique(key, return_inverse=True)[1]
-        key = key * span + column
+    key = row_keys(columns)
     order = np.argsort(key)
     firsts = np.flatnonzero(changes(key[order]))
     distinct = order[firsts]

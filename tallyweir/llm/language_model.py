@@ -38,7 +38,7 @@ CONTEXT_TOKENS = 500_000
 
 # A shard of the vocabulary covers this many bytes of text for each token in a shard of the trie.
 _VOCABULARY_SPAN = 64
-_NGRAMS_PER_LOOKUP = 2**17
+_NGRAMS_PER_LOOKUP = 2**18
 # The packet that describes a slice's documents travels with its n-grams, under this shard number.
 _DOCUMENTS = -1
 _MAIL = f"{PACKETS}, slice BIGINT"

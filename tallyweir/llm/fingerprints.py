@@ -76,8 +76,10 @@ def with_signature(
 
     def sign(text_lists: pa.Array) -> pa.Array:
         offsets, texts = flat(text_lists)
-        signed = [_signatures(texts[rows], samples, term_words, seed) for rows in slices(texts)]
-        return as_lists(offsets, pa.concat_arrays(signed))
+        coded = texts.dictionary_encode()
+        distinct = (coded.dictionary[rows] for rows in slices(coded.dictionary))
+        signed = [_signatures(some, samples, term_words, seed) for some in distinct]
+        return as_lists(offsets, pa.concat_arrays(signed).take(coded.indices))
 
     [name] = spare_names(docs, "signatures")
     signatures = F.arrow_udf(sign, "ARRAY<ARRAY<INT>>")(F.array(*map(valid_text, columns)))

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, NumericType
 
+from tallyweir.operators.joins import MAX_HOT_KEYS
+from tallyweir.operators.slices import rows_per_slice
+from tallyweir.session import parallelism
 from tallyweir.sources.tables import table_path
-from tallyweir.storage import scratch_folder, write_json
+from tallyweir.storage import checkpointed, scratch_folder, write_json
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -61,6 +64,27 @@ def row_hash(rows: DataFrame, seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *values)
 
 
+def with_repeats_parted(rows: DataFrame, ticket: str) -> DataFrame:
+    """Give each copy of a very often repeated row a `ticket`, its `row_hash`, of its own.
+
+    Such a row is counted, reduced to one and made again in numbered pieces, so the outcome does
+    not depend on where its copies lay.
+    """
+    copies, nth = spare_names(rows, "copies", "nth")
+    piece = rows_per_slice(rows.sparkSession)
+    counted = rows.groupBy(ticket).agg(F.count("*").alias(copies)).where(F.col(copies) > piece)
+    repeated = F.broadcast(checkpointed(counted.sort(F.desc(copies), ticket).limit(MAX_HOT_KEYS)))
+    remade = (
+        rows.join(repeated, ticket)
+        .dropDuplicates([ticket])
+        .withColumn(nth, F.expr(f"explode(sequence(0, {copies} - 1, {piece}))"))
+        .repartition(parallelism(rows.sparkSession), ticket, nth)
+        .withColumn(nth, F.expr(f"explode(sequence({nth}, least({nth} + {piece}, {copies}) - 1))"))
+        .withColumn(ticket, F.xxhash64(ticket, nth))
+    )
+    return rows.join(repeated, ticket, "left_anti").union(remade.drop(copies, nth))
+
+
 def spare_names(rows: DataFrame, *labels: str) -> list[str]:
     """Return a name for each of an operator's working columns that no column of `rows` has."""
     taken, prefix = {name.lower() for name in rows.columns}, "_"

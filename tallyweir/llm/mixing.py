@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyweir.llm.corpus import row_hash, spare_names, whole_text, word_count
+from tallyweir.llm.corpus import row_hash, spare_names, whole_text, with_repeats_parted, word_count
 from tallyweir.llm.kernels.arrays import as_lists, flat, offsets_of, owners, scramble
 from tallyweir.llm.kernels.sampling import deal, even_shares, permute
+from tallyweir.operators.slices import rows_per_slice
 from tallyweir.session import parallelism
 from tallyweir.shipping import ship_package
 from tallyweir.storage import checkpointed
@@ -77,6 +78,14 @@ def source_targets(sizes: Mapping[Source, int], recipe: Recipe) -> dict[Source,
     return targets
 
 
+def _has_crowded_bucket(buckets: DataFrame) -> bool:
+    """Tell whether a bucket has far more than its share of a source, as only repeats bring about."""
+    spark = buckets.sparkSession
+    excess = F.max("rows") - F.sum("rows") / parallelism(spark)
+    crowding = buckets.groupBy("source").agg(excess.alias("excess"))
+    return not crowding.where(F.col("excess") > rows_per_slice(spark)).isEmpty()
+
+
 def _source_sizes(buckets: DataFrame) -> dict[Source, int]:
     totals = buckets.groupBy("source").agg(F.sum("words")).take(MAX_SOURCES + 1)
     if len(totals) > MAX_SOURCES:
@@ -122,12 +131,17 @@ def _place(docs: DataFrame, recipe: Recipe, result: str) -> tuple[DataFrame, int
     )
     # Buckets are ranges of the tickets, so their number has no effect on the order.
     ticket_range = F.shiftright(ticket, 64 - parallelism(spark).bit_length() - 1)
-    sized = docs.withColumns(
-        {ticket: row_hash(docs, recipe.seed), size: word_count(whole_text())}
-    ).withColumn(bucket, F.struct(F.col("source").alias("source"), ticket_range.alias("range")))
-    buckets = checkpointed(
-        sized.groupBy(bucket).agg(F.sum(size).alias("words")).select("*", f"{bucket}.*")
-    )
+    place = F.struct(F.col("source").alias("source"), ticket_range.alias("range"))
+
+    def measured(ticketed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = ticketed.withColumns({size: word_count(whole_text()), bucket: place})
+        totals = rows.groupBy(bucket).agg(F.sum(size).alias("words"), F.count("*").alias("rows"))
+        return rows, checkpointed(totals.select("*", f"{bucket}.*"))
+
+    ticketed = docs.withColumn(ticket, row_hash(docs, recipe.seed))
+    sized, buckets = measured(ticketed)
+    if _has_crowded_bucket(buckets):
+        sized, buckets = measured(with_repeats_parted(ticketed, ticket))
 
     sizes = _source_sizes(buckets)
     targets = source_targets(sizes, recipe)

@@ -15,9 +15,10 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweir.llm.corpus import row_hash, small_table, spare_names
+from tallyweir.llm.corpus import row_hash, small_table, spare_names, with_repeats_parted
 from tallyweir.llm.kernels.arrays import offsets_of
 from tallyweir.llm.kernels.sampling import deal, even_shares
+from tallyweir.operators.slices import rows_per_slice
 
 # The matrix is broadcast. These bounds keep it below 64 MB.
 MAX_PARTS = 2048
@@ -26,7 +27,7 @@ _MAX_CELLS = MAX_PARTS**2
 
 
 def _part_sizes(ticketed: DataFrame, ticket: str, shards: int) -> np.ndarray:
-    """Count the rows of each part. There are about half as many parts as the root of the rows."""
+    """Count the rows of each part. Their number is a power of two near the root of the rows."""
     counts = np.zeros(MAX_PARTS, np.int64)
     for remainder, rows in ticketed.groupBy(F.pmod(ticket, F.lit(MAX_PARTS))).count().collect():
         counts[remainder] = rows
@@ -50,6 +51,9 @@ def shard_rows(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     ticketed = rows.withColumn(ticket, row_hash(rows, seed))
 
     part_sizes = _part_sizes(ticketed, ticket, shards)
+    if part_sizes.max() > rows_per_slice(spark) + 2 * np.median(part_sizes):
+        ticketed = with_repeats_parted(ticketed, ticket)
+        part_sizes = _part_sizes(ticketed, ticket, shards)
     ranges = math.ceil(len(part_sizes) / shards)
     range_sizes = [even_shares(size, ranges) for size in even_shares(part_sizes.sum(), shards)]
     matrix = deal(part_sizes, np.concatenate(range_sizes), np.random.default_rng(seed))

@@ -233,14 +233,16 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     # Any task can map any shard, so the questions to each are spread over several.
-    readers = max(4, math.ceil(4 * parallelism(docs.sparkSession) / len(model.tries)))
-    reader = F.expr(f"if(shard = {_DOCUMENTS}, slice, pmod(xxhash64(slice), {readers}))")
+    tasks = parallelism(docs.sparkSession)
+    readers = max(4, math.ceil(tasks / len(model.tries)))
+    spread = f"pmod(xxhash64(slice), if(shard = {_DOCUMENTS}, {tasks}, {readers}))"
+    task = F.expr(f"int(pmod(shard * {readers} + {spread}, {tasks}))")
     return (
         docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
         # A task that is redone must cut and number its slices as before.
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(partial(_ask, model=model), _MAIL)
-        .repartition("shard", reader)
+        .repartitionById(tasks, task)
         .sortWithinPartitions("shard")
         .mapInArrow(partial(_answer, model=model), _MAIL)
         .groupBy("slice")

@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding, by merges that NumPy applies to many words at once.
 
 The results equal those of the `tokenizers` library for a byte-level BPE `tokenizer.json`, without
-added special tokens, truncation or padding. That library still normalises the text and splits it
-into words, so that the same Unicode tables apply. It is given no vocabulary. Nothing is shuffled.
+added special tokens, truncation or padding. That library normalises and splits all but plain Latin
+words, so that the same Unicode tables apply. It is given no vocabulary. Nothing is shuffled.
 """
 
 import json
@@ -73,7 +73,8 @@ class Codec:
         self._added = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._is_wordwise, self._split_plain = encodes_wordwise(definition), PlainSplitter(definition)
+        self._is_wordwise = encodes_wordwise(definition)
+        self._split_plain = PlainSplitter(definition)
         no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         self._splitter_definition = json.dumps(config | no_model)
 
@@ -177,8 +178,9 @@ def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     [both] = spare_names(docs, "both")
     result_type = "STRUCT<token_ids: ARRAY<INT>, decoded: STRING>"
+    result = apply_kernel(docs.sparkSession, there_and_back, valid_text(), result_type)
     return (
-        docs.withColumn(both, apply_kernel(docs.sparkSession, there_and_back, valid_text(), result_type))
+        docs.withColumn(both, result)
         .withColumns({"token_ids": F.col(both).token_ids, "decoded": F.col(both).decoded})
         .drop(both)
     )

@@ -56,7 +56,7 @@ def columns_of(rows: DataFrame) -> list[Column]:
 
 
 def row_hash(rows: DataFrame, seed: int = 0) -> Column:
-    """A 64-bit hash of a whole row. Unlike a random number, it is the same when a task is redone."""
+    """A 64-bit hash of a whole row. Unlike a random number, it is the same on a retry."""
     values = []
     for field, value in zip(rows.schema, columns_of(rows)):
         is_hashable = isinstance(field.dataType, (BinaryType, NumericType))

@@ -30,7 +30,7 @@ def _digests(docs: DataFrame) -> DataFrame:
 
 
 def frequent_digests(digests: DataFrame, counters: int) -> DataFrame:
-    """Return at most `counters` digest hashes, among them all with over 1/(counters + 1) of the rows.
+    """Return up to `counters` hashes, with those of all digests above a 1/(counters + 1) share.
 
     Summaries are mergeable (Agarwal et al. 2012): add up the counters, subtract the largest one
     that does not fit, and keep those that stay positive. That is done for each chunk of at most

@@ -39,7 +39,7 @@ def _parents(level: _Level) -> _Level:
 
 
 class GrayIndex:
-    """The fingerprints of one or more buckets, sorted by bucket and Gray rank, under a binary tree."""
+    """The fingerprints of some buckets, sorted by bucket and Gray rank, under a binary tree."""
 
     def __init__(self, fingerprints: np.ndarray, buckets: np.ndarray) -> None:
         codes = fingerprints.view(np.uint64)
@@ -61,7 +61,8 @@ class GrayIndex:
         while pending:
             height, one, other = pending.pop()
             mask, pattern, first_bucket, last_bucket = self._levels[height]
-            differences = np.bitwise_count((pattern[one] ^ pattern[other]) & mask[one] & mask[other])
+            shared = mask[one] & mask[other]
+            differences = np.bitwise_count((pattern[one] ^ pattern[other]) & shared)
             is_open = (differences <= max_distance) & (last_bucket[one] >= first_bucket[other])
             one, other = one[is_open], other[is_open]
             if height == 0:

@@ -34,7 +34,7 @@ class Automaton:
         self._letters = sorted({letter for term in terms for letter in term.text})
         # The symbol 0 stands for every letter that no term has.
         self._symbol_of = np.zeros(max(map(ord, self._letters), default=0) + 2, np.int64)
-        self._symbol_of[[ord(letter) for letter in self._letters]] = range(1, len(self._letters) + 1)
+        self._symbol_of[list(map(ord, self._letters))] = range(1, len(self._letters) + 1)
         self._longest = max((len(term.text) + term.max_edits for term in terms), default=0)
 
         self._children: list[dict[int, int]] = [{}]
@@ -69,7 +69,7 @@ class Automaton:
         self._number([(0, 0)], -1)
 
     def _number(self, reached: list[tuple[int, int]], stem: int) -> int:
-        """Return the state for nodes with their edits, and for the `stem` that the word began with."""
+        """Return the state for nodes with their edits, and the `stem` that the word has."""
         fewest: dict[int, int] = {}
         while reached:
             node, edits = reached.pop()

@@ -41,7 +41,9 @@ def _character_kinds() -> np.ndarray:
     return kinds
 
 
-def _is_quoted(kinds: np.ndarray, at: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+def _is_quoted(
+    kinds: np.ndarray, at: np.ndarray, first: np.ndarray, last: np.ndarray
+) -> np.ndarray:
     """Tell whether the nearest marks around each position open and close between two others."""
     marks = np.flatnonzero(kinds == _QUOTE)
     opens = kinds[marks + 1] == _LETTER

@@ -45,7 +45,8 @@ class MergeTable:
         changed, and sets aside the words that are finished.
         """
         tokens = np.full(len(symbols), -1, np.int32)
-        symbols, origin, lengths = symbols.astype(np.int32), np.arange(len(tokens)), np.diff(offsets)
+        symbols, lengths = symbols.astype(np.int32), np.diff(offsets)
+        origin = np.arange(len(symbols))
         ranks = np.zeros(len(symbols), np.int32)
         ranks[offsets[1:] - 1] = _WORD_END
         is_new = np.ones(len(symbols), bool)
@@ -65,5 +66,6 @@ class MergeTable:
             is_new[at], stays[at + 1] = True, False
             merged = np.diff(np.searchsorted(at, starts), append=len(at))
             lengths = (lengths - merged)[lowest < _NO_MERGE]
-            symbols, ranks, origin, is_new = (kept[stays] for kept in (symbols, ranks, origin, is_new))
+            symbols, ranks = symbols[stays], ranks[stays]
+            origin, is_new = origin[stays], is_new[stays]
         return offsets_of(tokens >= 0)[offsets], tokens[tokens >= 0]

@@ -114,7 +114,8 @@ def build_layers(
         nodes, words, counts, shorter = tables.pop()
         totals = np.bincount(nodes, counts)
         backoffs = discount * np.bincount(nodes) / totals
-        probabilities = (counts - discount) / totals[nodes] + backoffs[nodes] * probabilities[shorter]
+        discounted = (counts - discount) / totals[nodes]
+        probabilities = discounted + backoffs[nodes] * probabilities[shorter]
         successors = Level.encode(nodes, words)
         layers.append(
             Layer(level, Quantised.encode(backoffs), successors, Quantised.encode(probabilities))
@@ -136,7 +137,9 @@ def score_ngrams(
     for layer, rows, nodes in reversed(known):
         rows, nodes = rows[is_open[rows]], nodes[is_open[rows]]
         found = layer.successors.find(nodes, words[rows])
-        scores[rows] += np.where(found >= 0, layer.probabilities.at(found), layer.backoffs.at(nodes))
+        scores[rows] += np.where(
+            found >= 0, layer.probabilities.at(found), layer.backoffs.at(nodes)
+        )
         is_open[rows] = found < 0
     scores[is_open] += log_units(unigrams(words[is_open]))
     return scores

@@ -75,7 +75,9 @@ class LanguageModel(NamedTuple):
         return scramble(nearest) % len(self.tries)
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(
+    batches: Iterator[pa.RecordBatch], model: LanguageModel
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["text"]):
             tokens = Tokens.of(batch["text"][rows])
@@ -193,7 +195,9 @@ def _answer(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator
             by_context = np.argsort(ngrams[0])
             *contexts, words = (column[by_context] for column in ngrams)
             scores = np.empty(len(words), np.int64)
-            scores[by_context] = ngram_trie.score_ngrams(layers, contexts, words, vocabulary.unigrams)
+            scores[by_context] = ngram_trie.score_ngrams(
+                layers, contexts, words, vocabulary.unigrams
+            )
             ends = offsets_of([len(table[0]) for table in portion.values()])[1:-1]
             sums = map(_per_document, np.split(documents, ends), np.split(scores, ends))
             yield pa.record_batch(

@@ -41,7 +41,9 @@ def _term_counts(passages: DataFrame, keys: Sequence[str]) -> DataFrame:
     count = "struct(terms[stop - 1] AS term, bigint(stop - coalesce(get(stops, nth - 1), 0)) AS tf)"
     return (
         passages.select(*keys, terms.alias("terms"))
-        .withColumn("stops", F.expr(f"array_compact(transform(terms, (term, nth) -> {last_of_run}))"))
+        .withColumn(
+            "stops", F.expr(f"array_compact(transform(terms, (term, nth) -> {last_of_run}))")
+        )
         .select(*keys, F.expr(f"transform(stops, (stop, nth) -> {count})").alias("counts"))
         .withColumn("squares", F.expr("aggregate(counts, 0L, (sum, own) -> sum + own.tf * own.tf)"))
         .select(*keys, "squares", F.inline_outer("counts"))
@@ -126,7 +128,7 @@ def _preference() -> list[Column]:
 
 
 def _inherited(found: DataFrame) -> DataFrame:
-    """Return for each `directory` that is at or below a licence file the `finding` of the nearest."""
+    """Return for each `directory` the `finding` of the nearest licence file in or above it."""
     finding = F.struct("license", "similarity", "path").alias("finding")
     licensed = (
         found.where("is_license_file")
@@ -149,9 +151,9 @@ def _inherited(found: DataFrame) -> DataFrame:
 def scan_licenses(
     files: DataFrame, templates: Sequence[Template] = TEMPLATES, min_similarity: float = 0.75
 ) -> DataFrame:
-    """Return each row of `files`, which have `path` and `text`, without its text and with a licence.
+    """Return each row of `files`, which have `path` and `text`, with a licence for its text.
 
-    The added columns are `license`, its `similarity`, `license_path`, where it was read, and
+    In place of `text` come `license`, its `similarity`, `license_path`, where it was read, and
     `origin`: `notice`, `license_file`, `inherited` or, with nulls in the other three, `none`.
 
     A file's own notice comes first. Otherwise the nearest `LICENSE` or `COPYING` in or above its

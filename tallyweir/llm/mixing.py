@@ -79,7 +79,7 @@ def source_targets(sizes: Mapping[Source, int], recipe: Recipe) -> dict[Source,
 
 
 def _has_crowded_bucket(buckets: DataFrame) -> bool:
-    """Tell whether a bucket has far more than its share of a source, as only repeats bring about."""
+    """Tell whether a bucket has far more than its share of a source, which takes repeats."""
     spark = buckets.sparkSession
     excess = F.max("rows") - F.sum("rows") / parallelism(spark)
     crowding = buckets.groupBy("source").agg(excess.alias("excess"))

@@ -121,7 +121,7 @@ def _checksums(id_lists: pa.Array) -> pa.Array:
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document lies in the token files, with a checksum of the ids that are read back."""
+    """Where each document lies in the token files, with a checksum of its ids as read back."""
     folder = scratch_folder(spark, "tokens")
     write_token_files(read_documents(spark, data_dir), folder, tokenizer_path(TOKENIZER), END_ID)
     checksum = apply_kernel(spark, _checksums, F.col("token_ids"), "BIGINT").alias("ids_crc32")

@@ -73,7 +73,10 @@ def _bucketed(fingerprints: DataFrame, max_distance: int, bucket_rows: int) -> D
         entries = entries.withColumn("bucket", F.expr(_BUCKET))
         too_large = (
             entries.groupBy("bucket", "mask")
-            .agg(F.expr("count(*) AS n"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"))
+            .agg(
+                F.expr("count(*) AS n"),
+                F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"),
+            )
             # Above this size, more than `max_distance` bits vary, so every split makes progress.
             .where(F.col("n") > max(bucket_rows, 2**max_distance))
         )
@@ -105,7 +108,7 @@ def _search(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa
 def fingerprint_components(
     fingerprints: DataFrame, max_distance: int = 3, bucket_rows: int = BUCKET_ROWS
 ) -> DataFrame:
-    """Add `component`: the least `fingerprint` reachable in steps of at most `max_distance` bits."""
+    """Add `component`: the least `fingerprint` reachable in steps of `max_distance` bits."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the distance must be from 0 to {MAX_DISTANCE}, not {max_distance}")
     ship_package(fingerprints.sparkSession)

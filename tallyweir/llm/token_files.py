@@ -92,7 +92,7 @@ class _LibraryTokenizer:
 def write_token_files(
     docs: DataFrame, output: str, tokenizer: str, end_id: int, layout: FileLayout = FileLayout()
 ) -> None:
-    """Encode each text with the file `tokenizer`, append `end_id`, and write the new folder `output`.
+    """Write each text's ids by the file `tokenizer`, then `end_id`, to the new folder `output`.
 
     A null or empty text is `end_id` alone. Null ids come first, rows with the same id follow the
     hashes of their texts, and a repeated row is written again. Other columns are not written.
@@ -156,7 +156,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
     """Return the documents that start from token `start` to before `stop`, and read no others."""
-    parts = _parts(spark, folder).where(f"part_start < {stop} AND part_start + part_tokens > {start}")
+    parts = _parts(spark, folder).where(
+        f"part_start < {stop} AND part_start + part_tokens > {start}"
+    )
     [[first, last]] = parts.agg(F.min(F.struct("*")), F.max(F.struct("*"))).collect()
     wanted = "false"
     if first:

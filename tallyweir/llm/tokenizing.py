@@ -85,7 +85,7 @@ def encodes_wordwise(definition: str) -> bool:
 
 
 class PlainSplitter:
-    """Normalises and splits the commonest kind of word several times faster than a tokenizer does."""
+    """Normalises and splits the commonest kind of word much faster than a tokenizer does."""
 
     def __init__(self, definition: str) -> None:
         config = json.loads(definition)

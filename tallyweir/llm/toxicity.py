@@ -57,7 +57,7 @@ def _term(entry: str) -> Term:
 def model_from_lexicon(
     lexicon: Sequence[str], harmless: Sequence[str] = (), window: int = 8
 ) -> ToxicityModel:
-    """Return a model of single words and `stem*` entries with default weights. It needs no labels."""
+    """Return a model of single words and `stem*` entries with default weights, without labels."""
     terms = [_term(entry) for entry in lexicon]
     return ToxicityModel(terms, list(harmless), window, Weights.prior(len(terms)))
 
@@ -77,7 +77,9 @@ def _sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
         .dropDuplicates(["example"])
     )
     # An id that several texts share must not let the sample outgrow its bound.
-    return examples.join(F.broadcast(examples.select("example").sort("example").limit(rows)), "example")
+    return examples.join(
+        F.broadcast(examples.select("example").sort("example").limit(rows)), "example"
+    )
 
 
 def _surprise(toxic: int, clean: int, base_rate: float) -> float:
@@ -89,7 +91,7 @@ def _surprise(toxic: int, clean: int, base_rate: float) -> float:
 
 
 def _candidates(sample: DataFrame, toxic_examples: Sequence[int]) -> list[tuple[str, int, int]]:
-    """Return the most toxic words and stems, each with its clean count and its toxic texts as bits."""
+    """Return the most toxic words and stems, with their clean count and toxic texts as bits."""
     words = F.filter(
         F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")),
         lambda word: F.char_length(word).between(3, 32),
@@ -221,7 +223,9 @@ def with_mentions(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def find(texts: pa.Array) -> pa.Array:
         return finder.value.find(texts)
 
-    return docs.withColumn("mentions", apply_kernel(docs.sparkSession, find, valid_text(), MENTIONS))
+    return docs.withColumn(
+        "mentions", apply_kernel(docs.sparkSession, find, valid_text(), MENTIONS)
+    )
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:

@@ -5,6 +5,8 @@ count as empty, ids and sources may be null, an empty input gives an empty outpu
 are carried along. The operators' docstrings say how ties and repeated rows are settled.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.llm import queries
@@ -15,6 +17,7 @@ from tallyweir.llm.mixing import mix_sources
 from tallyweir.llm.simhash import drop_near_copies
 from tallyweir.llm.tokenizing import tokenizer_path
 from tallyweir.llm.toxicity import drop_toxic
+from tallyweir.session import build_session
 from tallyweir.storage import scratch_folder
 
 
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="folder with the documents and labels")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

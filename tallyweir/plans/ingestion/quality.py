@@ -1,12 +1,11 @@
 """Monitoring of raw lines: their shape by the hour, and why they are rejected."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import HOUR, window_start
-from tallyweir.plans.staff.roster import STAFF_TABLES
 from tallyweir.sources.delimited import OK, parse
 from tallyweir.sources.layouts import LAYOUTS
 from tallyweir.sources.tables import read_table
@@ -47,14 +46,17 @@ def rejection_reasons(parsed: DataFrame) -> DataFrame:
 
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why trade, purchase and staff lines are quarantined: what to ask each sender to fix."""
+    """Why the lines of each parsed feed are quarantined: what to ask each sender to fix."""
     feeds = [
-        parse(read_table(spark, data_dir, name), LAYOUTS[name]).select(
-            F.lit(name).alias("feed"), "seq", "status"
-        )
-        for name in ("trade_lines", "purchase_lines", *STAFF_TABLES)
+        parse(read_table(spark, data_dir, name), layout)
+        .drop(*layout.names)
+        .withColumn("feed", F.lit(name))
+        for name, layout in LAYOUTS.items()
+        if layout.fields
     ]
-    return rejection_reasons(reduce(DataFrame.union, feeds))
+    return rejection_reasons(
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
+    )
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Which keys dominate a feed: what to size a cluster for, and which ids a stream join salts."""
+"""Which keys dominate a feed: what to size a cluster for."""
 
 from functools import reduce
 
@@ -13,9 +13,11 @@ GROUPING_KEYS = {
     "trade_lines": "stock",
     "purchase_lines": "month_name",
     "employee_lines": "department_id",
+    "resignation_lines": "employee_id",
     "person_lines": "person_id",
     "location_lines": "person_id",
     "keyed_number_lines": "key_id",
+    "text_lines": "channel",
 }
 
 

@@ -14,8 +14,14 @@ from tallyweir.operators.ranking import top_per_group
 from tallyweir.operators.running import running
 from tallyweir.operators.windows import in_windows
 from tallyweir.plans.trades.bars import time_bars
-from tallyweir.plans.trades.history import STOCK_WINDOW, read_complete_trades, read_plausible_trades
+from tallyweir.plans.trades.history import (
+    STOCK_WINDOW,
+    read_complete_trades,
+    read_history,
+    read_plausible_trades,
+)
 from tallyweir.plans.trades.report import previous_window
+from tallyweir.sources.tables import table_path
 from tallyweir.storage import checkpointed, scratch_folder
 
 ALERT_WINDOW = 5 * MINUTE
@@ -101,6 +107,19 @@ def alerts_per_window(
     )
 
 
+def write_window_alerts(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    size: timedelta = ALERT_WINDOW,
+    threshold: float = THRESHOLD_PCT,
+) -> DataFrame:
+    """Write the `alerts_per_window` of the trade table `source` as text, and return them."""
+    alerts = checkpointed(alerts_per_window(read_history(spark, source), size, threshold))
+    alerts.select("line").write.text(output)
+    return alerts
+
+
 def episodes(
     trades: DataFrame, size: timedelta = ALERT_WINDOW, threshold: float = THRESHOLD_PCT
 ) -> DataFrame:
@@ -182,9 +201,8 @@ def price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_alerts_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert, also written as text, for each 5-minute maximum that moved by over 5%."""
-    alerts = checkpointed(alerts_per_window(read_complete_trades(spark, data_dir)))
-    alerts.select("line").write.text(scratch_folder(spark, "alert-lines"))
-    return alerts
+    output = scratch_folder(spark, "alert-lines")
+    return write_window_alerts(spark, table_path(data_dir, "trades"), output)
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

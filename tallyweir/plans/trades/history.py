@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.operators.slices import Cuts, even_cuts
-from tallyweir.sources.tables import read_table
+from tallyweir.sources.tables import SCHEMAS, read_table, table_path
 
 STOCK = ["stock"]
 STOCK_WINDOW = ["stock", "window_start"]
@@ -21,9 +21,14 @@ def plausible(trades: DataFrame) -> DataFrame:
     return complete(trades).where("price > 0 AND volume >= 0")
 
 
+def read_history(spark: SparkSession, source: str) -> DataFrame:
+    """Read the `complete` trades of the table at `source`."""
+    return complete(spark.read.schema(SCHEMAS["trades"]).parquet(source))
+
+
 def read_complete_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the `complete` trades, which is what the reports show."""
-    return complete(read_table(spark, data_dir, "trades"))
+    return read_history(spark, table_path(data_dir, "trades"))
 
 
 def read_plausible_trades(spark: SparkSession, data_dir: str) -> DataFrame:

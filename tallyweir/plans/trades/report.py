@@ -9,7 +9,8 @@ from tallyweir.functions.changes import percent_change_or_zero
 from tallyweir.functions.clock import MINUTE, iso_text
 from tallyweir.operators.folds import at_largest, at_smallest, fold, largest, smallest
 from tallyweir.operators.windows import in_windows
-from tallyweir.plans.trades.history import STOCK_WINDOW, read_complete_trades
+from tallyweir.plans.trades.history import STOCK_WINDOW, read_complete_trades, read_history
+from tallyweir.sources.tables import table_path
 from tallyweir.storage import checkpointed, scratch_folder
 
 EXTREMES = {
@@ -63,8 +64,11 @@ def report_line() -> Column:
     return F.concat_ws("\t", report_period(), *numbers)
 
 
-def export_report(report: DataFrame, output: str) -> DataFrame:
-    """Write `report` as text lines to the new folder `output`, and return them with their keys."""
+def write_report_lines(
+    spark: SparkSession, source: str, output: str, size: timedelta = MINUTE
+) -> DataFrame:
+    """Write the report of the trade table `source` as text; return the lines and their keys."""
+    report = minute_report(read_history(spark, source), size)
     lines = checkpointed(
         report.select(*STOCK_WINDOW, report_period().alias("period"), report_line().alias("line"))
     )
@@ -79,4 +83,5 @@ def trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute report, exported as tab-separated text."""
-    return export_report(trade_report(spark, data_dir), scratch_folder(spark, "report-lines"))
+    output = scratch_folder(spark, "report-lines")
+    return write_report_lines(spark, table_path(data_dir, "trades"), output)

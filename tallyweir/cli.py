@@ -50,11 +50,11 @@ _READERS: dict[Any, Callable[[str], Any]] = {
     "layout": lambda text: _one_of(LAYOUTS, text),
     "reducers": lambda text: {name: _one_of(REDUCERS, name) for name in text.split(",")},
     str: str,
+    bool: lambda text: _one_of({"yes": True, "no": False}, text),
     int: int,
     float: float,
     timedelta: duration,
     datetime: datetime.fromisoformat,
-    Sequence[int]: lambda text: [int(number) for number in text.split(",")],
     DataFrame: str,
     Feed: lambda text: text.split(","),
 }

@@ -27,6 +27,12 @@ def from_micros(microseconds: int | None) -> Column:
     return F.timestamp_micros(F.lit(microseconds).cast("bigint"))
 
 
+def wall_clock() -> Column:
+    """Return the time at which a task handles the row. `current_timestamp` is one per query."""
+    now = F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis"))
+    return F.timestamp_millis(now.cast("bigint"))
+
+
 def _whole_units(microseconds: Column, unit: timedelta) -> Column:
     """Divide by `unit`, rounding down also below zero."""
     width = F.lit(micros(unit))

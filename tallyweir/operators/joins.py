@@ -78,16 +78,16 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
-        self._rows = checkpointed(rows)
-        [[size]] = self._rows.selectExpr("sum(octet_length(to_json(struct(*))))").collect()
+        self.rows = checkpointed(rows)
+        [[size]] = self.rows.selectExpr("sum(octet_length(to_json(struct(*))))").collect()
         self.is_empty = size is None
         self._is_small = self.is_empty or size <= max_broadcast_bytes
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join `rows`, on the left, to this table."""
         if self._is_small:
-            return rows.join(F.broadcast(self._rows), list(keys), how)
-        return salted_join(rows, self._rows, keys, how)
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        return salted_join(rows, self.rows, keys, how)
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], folds: Folds, spread_by: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tallyweir.sources.layouts import EMPLOYEE, LAYOUTS, PURCHASE, TRADE
 from tallyweir.sources.tables import read_table, table_path
 from tallyweir.storage import scratch_folder
 from tallyweir.streaming.backfill import replay
-from tallyweir.streaming.native import NativeJob
+from tallyweir.streaming.ordered import ANY_ORDER, OrderedBatch, start_ordered
 
 # The simple feeds share one set of columns, so that they can be looked at together.
 _COMMON_COLUMNS = {
@@ -44,8 +44,11 @@ def start_loading(
     spark: SparkSession, feed: Feed, output: str, layout: Layout, every: timedelta | None = None
 ) -> list[StreamingQuery]:
     """Load a feed continuously. After a stop, no line is lost or repeated."""
-    job = NativeJob(spark, output, every)
-    return job.append(RECORDS, job.records(feed, layout))
+
+    def step(batch: OrderedBatch) -> None:
+        batch.append(RECORDS, batch.rows)
+
+    return start_ordered(spark, feed, layout, ANY_ORDER, output, step, every)
 
 
 def _load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.operators.folds import count
+from tallyweir.operators.folds import largest, total
 from tallyweir.sources.feeds import deliver, is_heartbeat
 from tallyweir.sources.text_files import located, read_lines, with_line_no
 from tallyweir.storage import make_folder
 from tallyweir.streaming.batches import Batch, start_batches
 from tallyweir.streaming.carried import fold_onto
 
+_RECEIVED = {"n": total("nvl2(line_no, 1L, 0L)"), "clock": largest("landed_at")}
+
 
 def import_text(spark: SparkSession, source: str, output: str) -> None:
     """Store the text files at `source`, taken in name order, as a line table."""
@@ -24,10 +26,12 @@ def import_text(spark: SparkSession, source: str, output: str) -> None:
 def _text_stream(spark: SparkSession, source: str) -> DataFrame:
     address = urlsplit(source)
     if address.scheme != "socket":
-        return located(spark.readStream.option("recursiveFileLookup", True).text(source))
+        # By default Spark would pass over a file that is a week older than the newest.
+        scan = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d").text(source)
+        return located(scan, "_metadata.file_modification_time AS landed_at")
     options = {"host": address.hostname, "port": address.port, "numPartitions": 1}
-    lines = spark.readStream.format("socket").options(**options).load()
-    return lines.selectExpr("'' AS file", "0L AS split_start", "value AS line")
+    lines = spark.readStream.load(format="socket", includeTimestamp=True, **options)
+    return lines.selectExpr("'' file", "0L split_start", "value line", "timestamp landed_at")
 
 
 def _folder_of(file: str) -> Column:
@@ -41,12 +45,18 @@ def start_receiving(
     source: str,
     output: str,
     tag: str | None = None,
+    heartbeats: bool = True,
     every: timedelta | None = None,
 ) -> list[StreamingQuery]:
     """Deliver the text files that appear in the folder `source` to the feed `<output>/feed`.
 
+    Lines arrive when their file was last written, and are numbered by that time, then by file name.
+    So it does not matter when, or in how many runs, they are read. A file that is older than what
+    the feed already has comes next in line and takes the feed's latest time.
+
     With `tag`, such as `stock` or `channel`, each sender has a subfolder, whose name that column
-    gets. Every look at the source also sends a heartbeat, so windows close while no lines come.
+    gets. With `heartbeats`, every look at the source moves the feed's time on to the present, so
+    that windows close while no lines come.
 
     `source` can be `socket://host:port` too. That suits trials only: a socket is read by one
     process and cannot repeat what a failed micro-batch took from it.
@@ -56,20 +66,23 @@ def start_receiving(
     tags = {tag: _folder_of("file")} if tag else {}
 
     def step(batch: Batch) -> None:
-        lines = with_line_no(batch.rows.where("file IS NOT NULL").withColumns(tags), F.lit(""))
-        received = fold_onto(batch, "received", lines, [], {"n": count()})
+        is_line = F.isnotnull("file")
+        lines = with_line_no(batch.rows.where(is_line).withColumns(tags), F.lit(""), ["landed_at"])
+        rows = lines.unionByName(batch.rows.where(~is_line).select("landed_at"), True)
+        received = fold_onto(batch, "received", rows, [], _RECEIVED)
         batch.keep("received", received)
-        before = F.coalesce(batch.kept("received", received.schema).scalar(), F.lit(0))
-        seq = (before + F.col("line_no")).alias("seq")
-        numbered = lines.select(seq, "arrived_at", "line", *tags)
-        heartbeat = batch.rows.where("file IS NULL").select("arrived_at")
-        delivery = numbered.unionByName(heartbeat, allowMissingColumns=True)
+        before = batch.kept("received", received.schema)
+        seq = F.coalesce(before.select("n").scalar(), F.lit(0)) + F.col("line_no")
+        arrived_at = F.greatest("landed_at", before.select("clock").scalar())
+        delivery = rows.select(seq.alias("seq"), arrived_at.alias("arrived_at"), "line", *tags)
         batch.submit(partial(deliver, delivery, feed, str(batch.number)))
 
-    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-    ticking = _text_stream(spark, source).unionByName(ticks.select(), allowMissingColumns=True)
-    stamped = ticking.withColumn("arrived_at", F.current_timestamp())
-    return [start_batches(stamped, output, step, every)]
+    stream = _text_stream(spark, source)
+    if heartbeats:
+        ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        now = ticks.select(F.current_timestamp().alias("landed_at"))
+        stream = stream.unionByName(now, allowMissingColumns=True)
+    return [start_batches(stream, output, step, every)]
 
 
 def read_received(spark: SparkSession, output: str) -> DataFrame:

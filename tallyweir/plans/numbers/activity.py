@@ -29,11 +29,11 @@ def start_active_keys(
     standard error of 0.8%, by default. Each line is sketched once, in a pane that the overlapping
     windows share, and the windows merge the sketches of their panes.
     """
-    job = NativeJob(spark, output, every)
+    job = NativeJob(spark, output, every, size=size, slide=slide, precision=precision)
     pane = timedelta(microseconds=math.gcd(micros(size), micros(slide)))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     windows = (
-        job.timed_records(feed, KEYED_NUMBER)
+        job.timed_records(feed, KEYED_NUMBER, slide, "key_id")
         .groupBy(F.window("arrived_at", interval(pane)).alias("pane"))
         .agg(F.count("*").alias("n"), F.hll_sketch_agg("key_id", precision).alias("sketch"))
         .groupBy(F.window("pane", interval(size), interval(slide)))

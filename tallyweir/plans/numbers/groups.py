@@ -14,13 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.functions.clock import SECOND
 from tallyweir.functions.text import tuple_text
-from tallyweir.operators.folds import largest, members, smallest, total
+from tallyweir.operators.folds import Folds, largest, members, smallest, total
 from tallyweir.sinks.logs import read_csv_log, read_log
 from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import KEYED_NUMBER
+from tallyweir.storage import scratch_folder
 from tallyweir.streaming.backfill import replay
-from tallyweir.streaming.groups import full_groups, full_or_idle_groups
-from tallyweir.streaming.ordered import BY_ARRIVAL, BY_SEQ, OrderedBatch, start_ordered
+from tallyweir.streaming.batches import Batch
+from tallyweir.streaming.groups import CountGroups, full_or_idle_groups, read_unfinished
+from tallyweir.streaming.ordered import BY_ARRIVAL, OrderedBatch, start_ordered
 
 Reducer = Callable[[Column, Column], Column]
 
@@ -50,6 +52,10 @@ def _total() -> Column:
     return _folded(operator.add).alias("total")
 
 
+def _groups(size: int, folds: Folds) -> CountGroups:
+    return CountGroups(KEYED_NUMBER, lambda rows: rows.drop("arrived_at"), _KEY, size, folds)
+
+
 def start_group_sums(
     spark: SparkSession, feed: Feed, output: str, size: int = 10, every: timedelta | None = None
 ) -> list[StreamingQuery]:
@@ -60,12 +66,18 @@ def start_group_sums(
         "total": total(F.col("value").cast(_WIDE)),
     }
 
-    def step(batch: OrderedBatch) -> None:
-        groups = full_groups(batch, batch.rows, _KEY, size, sums)
+    def publish(batch: Batch, groups: DataFrame) -> None:
         narrowed = groups.withColumn("total", F.col("total").try_cast("bigint"))
         batch.append_with("lines", narrowed.write.csv)
 
-    return start_ordered(spark, feed, KEYED_NUMBER, BY_SEQ, output, step, every)
+    return _groups(size, sums).start(spark, feed, output, publish, every)
+
+
+def export_unfinished_groups(spark: SparkSession, saved: str, output: str) -> None:
+    """Write as a table how many values each key still has in the group job that wrote `saved`."""
+    added = f"aggregate(value, CAST(0 AS {_WIDE}), (so_far, next) -> so_far + next)"
+    pending = ["size(value) AS n_pending", f"try_cast({added} AS BIGINT) AS pending_total"]
+    read_unfinished(spark, saved).selectExpr(*_KEY, *pending).write.parquet(output)
 
 
 def start_group_lists(
@@ -74,13 +86,11 @@ def start_group_lists(
     """Write each full group's values and sum to `groups` and, like `( 1 2 3,6)`, to `lines`."""
     listed = F.expr("concat(' ', array_join(CAST(members.value AS ARRAY<STRING>), ' ')) AS members")
 
-    def step(batch: OrderedBatch) -> None:
-        full = full_groups(batch, batch.rows, _KEY, size, _MEMBERS)
+    def publish(batch: Batch, full: DataFrame) -> None:
         groups = full.select(*_KEY, "batch_no", listed, _total())
-        batch.append("groups", groups)
-        batch.append_lines("lines", groups, tuple_text("members", "total"))
+        batch.append_both("groups", "lines", groups, tuple_text("members", "total"))
 
-    return start_ordered(spark, feed, KEYED_NUMBER, BY_SEQ, output, step, every)
+    return _groups(size, _MEMBERS).start(spark, feed, output, publish, every)
 
 
 def start_group_folds(
@@ -101,12 +111,11 @@ def start_group_folds(
         for name, reducer in (reducers or {"add": operator.add}).items()
     ]
 
-    def step(batch: OrderedBatch) -> None:
-        groups = full_groups(batch, batch.rows, _KEY, size, _MEMBERS)
+    def publish(batch: Batch, groups: DataFrame) -> None:
         folds = groups.select("*", F.inline(F.array(*results)))
         batch.append_with("lines", folds.select("reducer", *_KEY, "batch_no", "folded").write.csv)
 
-    return start_ordered(spark, feed, KEYED_NUMBER, BY_SEQ, output, step, every)
+    return _groups(size, _MEMBERS).start(spark, feed, output, publish, every)
 
 
 def start_group_sums_with_timeout(
@@ -146,6 +155,14 @@ def resumable_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_log(spark, f"{output}/lines", _SUM_LINE)
 
 
+def saved_state_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that a stopped job for sums of ten holds in its state, and has never published."""
+    saved = replay(spark, data_dir, start_group_sums, "keyed_number_lines", by="seq", close=False)
+    output = scratch_folder(spark, "unfinished-groups")
+    export_unfinished_groups(spark, saved, output)
+    return spark.read.parquet(output)
+
+
 def count_batch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members and the sum of every ten consecutive values of each key."""
     output = replay(spark, data_dir, start_group_lists, "keyed_number_lines", by="seq")

@@ -27,9 +27,9 @@ def start_arrival_sums(
     every: timedelta | None = None,
 ) -> list[StreamingQuery]:
     """Append each closed window of arrival time to `windows`. No number can be late for one."""
-    job = NativeJob(spark, output, every)
+    job = NativeJob(spark, output, every, size=size)
     folds = {**_SUMS, "last_arrival": largest("arrived_at")}
-    numbers = job.timed_records(feed, TIMED_NUMBER)
+    numbers = job.timed_records(feed, TIMED_NUMBER, size, "value")
     return job.append("windows", time_windows(numbers, [], "arrived_at", folds, size))
 
 

@@ -1,53 +1,55 @@
-"""Persons matched to locations while both stream in, by how close together they arrive.
+"""Persons matched to locations while both stream in, by how close together they arrive."""
 
-The locations of each of the `hot_ids` are shared among many tasks even within one window, and so
-are the person rows of `hot_person_ids`; `crowded_ids` finds both. The lists affect only the speed,
-but must not change while a job's checkpoint is in use.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.functions.clock import window_start
-from tallyweir.operators.slices import rows_per_slice
+from tallyweir.functions.fields import int64, non_empty
 from tallyweir.plans.people.matching import JOIN_WINDOW, PEOPLE_TABLES, PERSON_ID, match_line
-from tallyweir.session import run_together
 from tallyweir.sinks.logs import read_log
-from tallyweir.sources.feeds import Feed
-from tallyweir.sources.layouts import LOCATION, PERSON, read_records
+from tallyweir.sources.delimited import Field, Layout
+from tallyweir.sources.feeds import Feed, is_heartbeat
+from tallyweir.streaming import joins
 from tallyweir.streaming.backfill import replay
 from tallyweir.streaming.batches import Batch
-from tallyweir.streaming.joins import interval_join, window_join, without_copies
-from tallyweir.streaming.native import NativeJob
-
-HOT_ID_SALTS = 64
+from tallyweir.streaming.native import NativeJob, with_heartbeat
+from tallyweir.streaming.ordered import BY_CLOCK, OrderedBatch
 
+# The lines of both feeds: an id, and a name or a place.
+_ID_AND_TEXT = Layout([Field("person_id", int64), Field("text", non_empty)])
+_ENTRY = "seq BIGINT, arrived_at TIMESTAMP, person_id BIGINT, text STRING, is_left BOOLEAN"
 
-def crowded_ids(rows: DataFrame, size: timedelta = JOIN_WINDOW, limit: int = 1000) -> list[int]:
-    """Return the ids, at most `limit`, with more past `rows` in a window than suit one task."""
-    crowded = (
-        rows.groupBy(*PERSON_ID, window_start("arrived_at", size))
-        .count()
-        .where(F.col("count") > rows_per_slice(rows.sparkSession))
-        .groupBy(*PERSON_ID)
-        .agg(F.max("count").alias("peak"))
-    )
-    return [row.person_id for row in crowded.orderBy(F.desc("peak")).take(limit)]
 
-
-def _salts(hot_ids: Sequence[int]) -> Column:
-    return F.when(F.col("person_id").isin(list(hot_ids)), HOT_ID_SALTS).otherwise(1)
+def _sides(
+    job: NativeJob,
+    persons: Feed,
+    locations: Feed,
+    step: timedelta,
+    place: Callable[[OrderedBatch, DataFrame], DataFrame],
+) -> list[DataFrame]:
+    """Parse and salt both feeds once, and return the streams of locations and of persons."""
+
+    def entries(batch: OrderedBatch) -> DataFrame:
+        rows = batch.rows.withColumn("is_left", F.col("feed") == "locations").drop("feed")
+        return with_heartbeat(batch, place(batch, rows))
+
+    feeds = {"persons": persons, "locations": locations}
+    log = job.admitted(feeds, _ID_AND_TEXT, BY_CLOCK, entries, f"{_ENTRY}, {joins.PLACEMENT}")
+    return [
+        job.watermarked(log.where(is_heartbeat() | (F.col("is_left") == is_left)), step)
+        .drop("is_left")
+        .withColumnRenamed("text", name)
+        for is_left, name in {True: "place", False: "person_name"}.items()
+    ]
 
 
 def _publish_pairs(batch: Batch) -> None:
-    pairs = batch.measured(batch.rows.select("window_start", *PERSON_ID, "person_name", "place"))
-    batch.append("pairs", pairs.withColumn("line", match_line()))
-    batch.append_lines("lines", pairs, match_line())
+    pairs = batch.rows.select("window_start", *PERSON_ID, "person_name", "place")
+    batch.append_both("pairs", "lines", pairs.withColumn("line", match_line()), "line")
 
 
 def start_window_matches(
@@ -56,15 +58,12 @@ def start_window_matches(
     locations: Feed,
     output: str,
     size: timedelta = JOIN_WINDOW,
-    hot_ids: Sequence[int] = (),
-    hot_person_ids: Sequence[int] = (),
     every: timedelta | None = None,
 ) -> list[StreamingQuery]:
     """Append to `pairs`, and as text to `lines`, the rows of one id that share a window."""
-    job = NativeJob(spark, output, every)
-    sides = job.timed_records(locations, LOCATION), job.timed_records(persons, PERSON)
-    salts = _salts(hot_ids), _salts(hot_person_ids)
-    pairs = window_join(*sides, PERSON_ID, "arrived_at", size, *salts)
+    job = NativeJob(spark, output, every, size=size)
+    place = partial(joins.window_entries, keys=PERSON_ID, size=size)
+    pairs = joins.window_join(*_sides(job, persons, locations, size, place), PERSON_ID, size)
     return job.each_batch(pairs, _publish_pairs)
 
 
@@ -74,35 +73,26 @@ def start_interval_matches(
     locations: Feed,
     output: str,
     span: timedelta = JOIN_WINDOW,
-    hot_ids: Sequence[int] = (),
     every: timedelta | None = None,
 ) -> list[StreamingQuery]:
     """Append to `matches` each location with the persons of its id that arrive within `span`.
 
     A location without one is appended alone, once none can come. Redelivered rows count once.
     """
-    job = NativeJob(spark, output, every)
-    sides = [
-        without_copies(job.timed_records(feed, layout))
-        for feed, layout in ((locations, LOCATION), (persons, PERSON))
-    ]
-    matches = interval_join(*sides, PERSON_ID, "arrived_at", span, _salts(hot_ids))
+    job = NativeJob(spark, output, every, span=span)
+    place = partial(joins.interval_entries, keys=PERSON_ID, span=span)
+    matches = joins.interval_join(*_sides(job, persons, locations, span, place), PERSON_ID, span)
     ids = ["own.seq AS location_seq", "partner.seq AS person_seq", "own.person_id"]
     return job.append("matches", matches.selectExpr(*ids, "person_name", "place"))
 
 
 def person_location_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persons and locations of one id that arrived in the same 100-second window."""
-    searches = [partial(crowded_ids, read_records(spark, data_dir, name)) for name in PEOPLE_TABLES]
-    hot_person_ids, hot_ids = run_together(spark, searches)
-    job = partial(start_window_matches, hot_ids=hot_ids, hot_person_ids=hot_person_ids)
-    output = replay(spark, data_dir, job, *PEOPLE_TABLES, by="arrived_at")
+    output = replay(spark, data_dir, start_window_matches, *PEOPLE_TABLES, by="arrived_at")
     return read_log(spark, f"{output}/pairs")
 
 
 def stream_person_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location with the persons that arrived within 100 seconds of it, or alone."""
-    hot_ids = crowded_ids(read_records(spark, data_dir, "location_lines"))
-    job = partial(start_interval_matches, hot_ids=hot_ids)
-    output = replay(spark, data_dir, job, *PEOPLE_TABLES, by="arrived_at")
+    output = replay(spark, data_dir, start_interval_matches, *PEOPLE_TABLES, by="arrived_at")
     return spark.read.parquet(f"{output}/matches")

@@ -77,7 +77,8 @@ def start_category_ranking(
         batch.replace("ranking", batch.rows.withColumn("pos", position.cast("bigint")))
 
     job = NativeJob(spark, output, every)
-    totals = fold(job.records(feed, PURCHASE), ["category", *MONTH], {"total": total("amount")})
+    purchases = job.records(feed, PURCHASE, "category", *MONTH, "amount")
+    totals = fold(purchases, ["category", *MONTH], {"total": total("amount")})
     return job.each_batch(totals, step, "complete")
 
 

@@ -1,28 +1,38 @@
 """Profit per month for one category, over purchases that are kept as a CSV table."""
 
+from collections.abc import Callable
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.functions.fields import int32
 from tallyweir.functions.text import tuple_text
 from tallyweir.operators.folds import count
+from tallyweir.operators.ranking import newest
 from tallyweir.operators.running import running
 from tallyweir.plans.purchases.history import FEATURED_CATEGORY
-from tallyweir.sources.csv_tables import declare_result_table, declare_source_table
+from tallyweir.sinks.logs import BATCH
+from tallyweir.sources.csv_tables import result_table, source_table
 from tallyweir.sources.delimited import Field, Layout
+from tallyweir.sources.feeds import Feed, read_feed
 from tallyweir.sources.tables import read_table
 from tallyweir.storage import checkpointed, scratch_folder
+from tallyweir.streaming.backfill import replay
+from tallyweir.streaming.batches import Batch
+from tallyweir.streaming.native import NativeJob
 
+# The name by which SQL text refers to the purchases.
 SOURCE_TABLE = "purchases_csv"
-RESULT_TABLE = "monthly_profit_csv"
 
 PROFIT_PER_MONTH_SQL = f"""
     SELECT month_name, sum(profit) AS total
     FROM {SOURCE_TABLE}
     WHERE category = :category
     GROUP BY month_name
-    ORDER BY total, month_name
 """
+RANKED_PROFIT_PER_MONTH_SQL = f"{PROFIT_PER_MONTH_SQL} ORDER BY total, month_name"
 
 _SOURCE_LAYOUT = Layout(
     [*map(Field, ["date", "month_name", "category", "product"]), Field("profit", int32)],
@@ -30,34 +40,64 @@ _SOURCE_LAYOUT = Layout(
 )
 
 
+def sql_rollup(lines: DataFrame, sql: str, category: str = FEATURED_CATEGORY) -> DataFrame:
+    """Run `sql` over the stored or streamed `lines` of a CSV table of purchases."""
+    with source_table(lines, _SOURCE_LAYOUT) as table:
+        scoped = f"WITH {SOURCE_TABLE} AS (TABLE {table}) ({sql.strip().rstrip(';')}\n)"
+        return lines.sparkSession.sql(scoped, args={"category": category})
+
+
 def write_sql_rollup(
     spark: SparkSession,
     source: str,
     output: str,
     category: str = FEATURED_CATEGORY,
-    sql: str = PROFIT_PER_MONTH_SQL,
+    sql: str = RANKED_PROFIT_PER_MONTH_SQL,
 ) -> DataFrame:
     """Run `sql` over the CSV files in `source`; write its rows in order as text and return them."""
-    declare_source_table(spark, SOURCE_TABLE, source, _SOURCE_LAYOUT)
-    result = checkpointed(spark.sql(sql, args={"category": category}))
+    result = checkpointed(sql_rollup(spark.read.text(source).toDF("line"), sql, category))
     result.select(tuple_text(*result.columns)).write.text(output)
     return result
 
 
+def start_sql_rollup(
+    spark: SparkSession,
+    feed: Feed,
+    output: str,
+    category: str = FEATURED_CATEGORY,
+    sql: str = PROFIT_PER_MONTH_SQL,
+    then: Callable[[DataFrame], DataFrame] | None = None,
+    every: timedelta | None = None,
+) -> list[StreamingQuery]:
+    """Run `sql` over a purchase feed, and append each new or changed result row to `lines`.
+
+    `then` can add steps to the stream of those changes before they are written.
+    """
+
+    def step(batch: Batch) -> None:
+        batch.append_lines("lines", batch.rows, tuple_text(*batch.rows.columns))
+
+    changes = sql_rollup(read_feed(spark, feed, _SOURCE_LAYOUT), sql, category)
+    job = NativeJob(spark, output, every, sql=sql, category=category)
+    return job.each_batch(then(changes) if then else changes, step, "update")
+
+
 def insert_monthly_profit(
     spark: SparkSession, source: str, output: str, category: str = FEATURED_CATEGORY
 ) -> DataFrame:
     """Insert the ascending sums into the CSV table at `output`, and return that table."""
-    declare_source_table(spark, SOURCE_TABLE, source, _SOURCE_LAYOUT)
-    declare_result_table(spark, RESULT_TABLE, output, "month_name STRING, total BIGINT")
-    sums = (
-        spark.table(SOURCE_TABLE)
-        .where(F.col("category") == category)
-        .groupBy("month_name")
-        .agg(F.sum("profit").alias("total"))
-    )
-    sums.orderBy("total", "month_name").write.insertInto(RESULT_TABLE)
-    return spark.table(RESULT_TABLE).fillna({"month_name": ""})
+    with (
+        source_table(spark.read.text(source).toDF("line"), _SOURCE_LAYOUT) as purchases,
+        result_table(spark, output, "month_name STRING, total BIGINT") as monthly_profit,
+    ):
+        sums = (
+            spark.table(purchases)
+            .where(F.col("category") == category)
+            .groupBy("month_name")
+            .agg(F.sum("profit").alias("total"))
+        )
+        sums.orderBy("total", "month_name").write.insertInto(monthly_profit)
+        return spark.table(monthly_profit).fillna({"month_name": ""})
 
 
 def _exported_as_csv(spark: SparkSession, data_dir: str) -> str:
@@ -74,6 +114,19 @@ def category_profit_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return running(rollup, [], ["total", "month_name"], {"pos": count()})
 
 
+def sql_rollup_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's newest entry in the text that the SQL rollup of the purchase feed wrote."""
+    output = replay(spark, data_dir, start_sql_rollup, "purchase_lines", by="seq", deliveries=3)
+    lines = spark.read.schema(f"line STRING, {BATCH} BIGINT").text(f"{output}/lines")
+    fields = "split(substring(line, 2, length(line) - 2), ',')"
+    changes = lines.selectExpr(
+        f"{fields}[0] AS month_name", f"bigint({fields}[1]) AS total", f"{BATCH} AS update_no"
+    )
+    current = checkpointed(newest(changes, ["month_name"], "update_no"))
+    ranked = running(current, [], ["total", "month_name"], {"pos": count()})
+    return ranked.select("month_name", "total", "pos", "update_no")
+
+
 def category_profit_csv_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rollup, as read back from the CSV table that it was inserted into."""
     output = scratch_folder(spark, "monthly-profit")

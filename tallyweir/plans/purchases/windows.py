@@ -1,21 +1,25 @@
 """Streamed purchases totalled per month in short windows of arrival time."""
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.functions.clock import SECOND
+from tallyweir.functions.clock import SECOND, wall_clock
 from tallyweir.operators.windows import session_windows, time_windows
 from tallyweir.plans.purchases.running_totals import AMOUNTS, MONTH, average
 from tallyweir.sinks.logs import read_latest
+from tallyweir.sources.delimited import Field
 from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import PURCHASE
 from tallyweir.streaming.backfill import replay
 from tallyweir.streaming.native import NativeJob
 
+_READ_AT = Field("read_at", wall_clock, width=0)
+_STAMPED_PURCHASE = replace(PURCHASE, fields=[*PURCHASE.fields, _READ_AT])
+
 
 def start_purchase_windows(
     spark: SparkSession,
@@ -26,8 +30,8 @@ def start_purchase_windows(
     every: timedelta | None = None,
 ) -> list[StreamingQuery]:
     """Append each closed window to `windows`. They are back to back, or start every `slide`."""
-    job = NativeJob(spark, output, every)
-    purchases = job.timed_records(feed, PURCHASE)
+    job = NativeJob(spark, output, every, size=size, slide=slide)
+    purchases = job.timed_records(feed, PURCHASE, slide or size, *MONTH, "amount")
     windows = time_windows(purchases, MONTH, "arrived_at", AMOUNTS, size, slide)
     return job.append("windows", windows.select("*", average()))
 
@@ -40,8 +44,9 @@ def start_purchase_sessions(
     every: timedelta | None = None,
 ) -> list[StreamingQuery]:
     """Append each burst of a month's purchases to `sessions` once a pause over `gap` ends it."""
-    job = NativeJob(spark, output, every)
-    bursts = session_windows(job.timed_records(feed, PURCHASE), MONTH, "arrived_at", AMOUNTS, gap)
+    job = NativeJob(spark, output, every, gap=gap)
+    purchases = job.timed_records(feed, PURCHASE, gap, *MONTH, "amount")
+    bursts = session_windows(purchases, MONTH, "arrived_at", AMOUNTS, gap)
     bounds = {"window_start": "session_start", "window_end": "session_end"}
     return job.append("sessions", bursts.withColumnsRenamed(bounds).select("*", average()))
 
@@ -55,14 +60,15 @@ def start_live_clock_windows(
 ) -> list[StreamingQuery]:
     """Window purchases by the time they are read, for feeds that record no arrival time.
 
-    Spark logs one clock reading per micro-batch, so a repeated batch lands in the same window.
-    Nothing would close the last window of a quiet feed, so `windows` is a log of updates.
+    Each task looks at its machine's clock for every line. The stamps are logged before they are
+    counted, so a repeated batch lands in the same windows. Nothing would close the last window of
+    a quiet feed, so `windows` is a log of updates.
     """
-    job = NativeJob(spark, output, every)
-    stamped = job.records(feed, PURCHASE).withColumn("read_at", F.current_timestamp())
+    job = NativeJob(spark, output, every, size=size)
+    stamped = job.records(feed, _STAMPED_PURCHASE, "read_at", *MONTH, "amount")
     expiring = stamped.withWatermark("read_at", "1 hour")
     windows = time_windows(expiring, MONTH, "read_at", AMOUNTS, size).select("*", average())
-    return job.each_batch(windows, lambda batch: batch.append("windows", batch.rows), "update")
+    return job.log_updates("windows", windows)
 
 
 def purchase_tumbling_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,12 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.operators.folds import fold, largest, smallest, total
+from tallyweir.operators.folds import Folds, fold, largest, merge, smallest, total
 from tallyweir.operators.joins import Lookup, exclude_as_of
 from tallyweir.plans.staff.roster import (
     DEPARTMENT,
@@ -18,37 +19,48 @@ from tallyweir.plans.staff.roster import (
     headcount_line,
 )
 from tallyweir.sinks.logs import read_latest, read_log
-from tallyweir.sinks.versions import KeyedTable
-from tallyweir.sources.feeds import Feed
+from tallyweir.sources.feeds import Feed, no_records
 from tallyweir.sources.layouts import EMPLOYEE, read_records
 from tallyweir.streaming.backfill import replay
-from tallyweir.streaming.batches import state
 from tallyweir.streaming.batches import Batch
-from tallyweir.streaming.carried import release, running_across, with_held
+from tallyweir.streaming.carried import release, running_onto, with_held
+from tallyweir.streaming.keyed import advanced, apart, beside
 from tallyweir.streaming.native import NativeJob
 from tallyweir.streaming.ordered import ANY_ORDER, BY_ARRIVAL, OrderedBatch, start_ordered
-from tallyweir.streaming.upserts import Change, look_up, store, upsert
 
 _IS_EMPLOYEE = "feed = 'employees'"
 _DETAILS = ["employee_name", "designation", "department", "department_id"]
+_RESIGNED = {"resigned_at": smallest(f"if({_IS_EMPLOYEE}, NULL, arrived_at)")}
 # Only minima and maxima, so lines may be merged in any order and any number of times.
 _ROSTER = {
     "latest": largest(f"if({_IS_EMPLOYEE}, struct(seq, {', '.join(_DETAILS)}), NULL)"),
     "first_seen": smallest(f"if({_IS_EMPLOYEE}, arrived_at, NULL)"),
-    "resigned_at": smallest(f"if({_IS_EMPLOYEE}, NULL, arrived_at)"),
+    **_RESIGNED,
 }
+# A resignation outranks every post, and a later post an earlier one.
+_STANDING = {"standing": largest(f"struct(NOT {_IS_EMPLOYEE} AS has_resigned, seq, department_id)")}
+_STANDING_COLUMNS = {"has_resigned": "BOOLEAN", "seq": "BIGINT", "department_id": "STRING"}
 
 
-def _start(
-    spark: SparkSession,
+def _admitted(
+    job: NativeJob,
     feeds: tuple[Feed, Feed],
     order: Sequence[str],
-    output: str,
-    step: Callable[[OrderedBatch], object],
-    every: timedelta | None,
-) -> list[StreamingQuery]:
+    reduced: Callable[[DataFrame], DataFrame],
+    delayed: Callable[[OrderedBatch, DataFrame], DataFrame] = lambda _, rows: rows,
+) -> DataFrame:
+    """Stream what `reduced` makes of each delivery of employee and resignation lines."""
     named = dict(zip(("employees", "resignations"), feeds))
-    return start_ordered(spark, named, EMPLOYEE, order, output, step, every)
+    schema = reduced(no_records(job.spark, EMPLOYEE).withColumn("feed", F.lit(""))).schema
+
+    def entries(batch: OrderedBatch) -> DataFrame:
+        return delayed(batch, reduced(batch.rows))
+
+    return job.admitted(named, EMPLOYEE, order, entries, schema)
+
+
+def _per_employee(folds: Folds) -> Callable[[DataFrame], DataFrame]:
+    return partial(fold, keys=EMPLOYEE_ID, folds=folds)
 
 
 def start_active_employees(
@@ -67,34 +79,23 @@ def start_active_employees(
     def step(batch: Batch) -> None:
         batch.append("active", listed.join(batch.rows, EMPLOYEE_ID, "left_anti"))
 
-    job = NativeJob(spark, output, every)
-    return job.each_batch(job.records(employees, EMPLOYEE), step)
-
-
-def _first_notices(batch: OrderedBatch, employees: DataFrame) -> DataFrame:
-    """Record the batch's resignations, and return the first one of at least these `employees`."""
-    table = state("resigned")
-    notices = batch.rows.where(f"NOT {_IS_EMPLOYEE}").select(*EMPLOYEE_ID, "arrived_at")
-    concerned = notices.select(*EMPLOYEE_ID).union(employees.select(*EMPLOYEE_ID)).distinct()
-    known = look_up(batch, table, concerned, notices.schema)
-    first = batch.cached(fold(notices, EMPLOYEE_ID, {"arrived_at": smallest("arrived_at")}, known))
-    store(batch, table, first, EMPLOYEE_ID)
-    return first
-
-
-def _count_rows(batch: OrderedBatch) -> None:
-    arrivals = batch.rows.where(_IS_EMPLOYEE).select("seq", "arrived_at", *EMPLOYEE_ID, *DEPARTMENT)
-    is_decided = F.col("arrived_at") <= batch.clock
-    decided = release(batch, "waiting", with_held(batch, "waiting", arrivals), is_decided)
-    resigned = _first_notices(batch, decided)
-    kept = batch.cached(exclude_as_of(decided, resigned, EMPLOYEE_ID, "arrived_at"))
-    counted = batch.cached(
-        running_across(batch, "departments", kept, DEPARTMENT, HEADCOUNT)
-        .withColumn("line", headcount_line())
-        .drop("arrived_at")
-    )
-    batch.append("headcounts", counted)
-    batch.append_lines("lines", counted, "line")
+    return start_ordered(spark, employees, EMPLOYEE, ANY_ORDER, output, step, every)
+
+
+def _decided(batch: OrderedBatch, rows: DataFrame) -> DataFrame:
+    """Hold back the employee rows that a resignation can still precede."""
+    is_decided = ~F.expr(_IS_EMPLOYEE) | (F.col("arrived_at") <= batch.clock)
+    return release(batch, "waiting", with_held(batch, "waiting", rows), is_decided)
+
+
+def _count_rows(batch: Batch) -> None:
+    rows, resigned = apart(batch)
+    employees = rows.where(_IS_EMPLOYEE).drop("feed")
+    notices = resigned.withColumnRenamed("resigned_at", "arrived_at")
+    kept = exclude_as_of(employees, notices, EMPLOYEE_ID, "arrived_at")
+    counted = running_onto(batch, "departments", kept, DEPARTMENT, BY_ARRIVAL, HEADCOUNT)
+    spelt = counted.drop("arrived_at").withColumn("line", headcount_line())
+    batch.append_both("headcounts", "lines", spelt, "line")
 
 
 def start_row_headcounts(
@@ -109,11 +110,13 @@ def start_row_headcounts(
     Each new count goes to `headcounts` and, as text, to `lines`. A row waits until both feeds have
     reached its arrival time, so the result does not depend on which feed is read first.
     """
-    return _start(spark, (employees, resignations), BY_ARRIVAL, output, _count_rows, every)
-
-
-def _merge_roster(batch: OrderedBatch) -> Change:
-    return upsert(batch, "roster", batch.rows, EMPLOYEE_ID, _ROSTER)
+    job, columns = NativeJob(spark, output, every), [*BY_ARRIVAL, *EMPLOYEE_ID, *DEPARTMENT, "feed"]
+    log = _admitted(
+        job, (employees, resignations), BY_ARRIVAL, lambda rows: rows[columns], _decided
+    )
+    # An employee row touches its id, so the aggregation hands over that id's first resignation.
+    resigned = fold(log, EMPLOYEE_ID, _RESIGNED).where("resigned_at IS NOT NULL")
+    return job.each_batch(beside(log, resigned), _count_rows, "update")
 
 
 def start_roster_merge(
@@ -123,15 +126,19 @@ def start_roster_merge(
     output: str,
     every: timedelta | None = None,
 ) -> list[StreamingQuery]:
-    """Merge each delivery into the table that `read_roster` reads."""
-    return _start(spark, (employees, resignations), ANY_ORDER, output, _merge_roster, every)
+    """Merge each delivery into the table that `read_roster` reads.
+
+    A delivery adds the new row of each id that it touches, and reads no other id.
+    """
+    job = NativeJob(spark, output, every)
+    changes = _admitted(job, (employees, resignations), ANY_ORDER, _per_employee(_ROSTER))
+    return job.log_updates("roster", merge(changes, EMPLOYEE_ID, _ROSTER))
 
 
 def read_roster(spark: SparkSession, output: str) -> DataFrame:
     """Read one current row per employee. Ids known only from a resignation stay hidden."""
     return (
-        KeyedTable(spark, f"{output}/roster", EMPLOYEE_ID)
-        .read()
+        read_latest(spark, f"{output}/roster", EMPLOYEE_ID)
         .where("latest IS NOT NULL")
         .selectExpr(
             *EMPLOYEE_ID,
@@ -143,15 +150,17 @@ def read_roster(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def _count_people(batch: OrderedBatch) -> None:
-    def members(roster: DataFrame, sign: int) -> DataFrame:
-        active = roster.where("latest IS NOT NULL AND resigned_at IS NULL")
-        return active.select("latest.department_id", F.lit(sign).alias("headcount"))
+def _counts_in(has_resigned: bool, _seq: int, department_id: str) -> str | None:
+    return None if has_resigned else department_id
+
 
-    people, net = _merge_roster(batch), {"headcount": total("headcount")}
-    moves = fold(members(people.before, -1).union(members(people.after, 1)), DEPARTMENT, net)
-    changed = upsert(batch, state("departments"), moves.where("headcount <> 0"), DEPARTMENT, net)
-    batch.append("headcounts", changed.after)
+def _moves(before: tuple | None, standings: pd.DataFrame) -> tuple[tuple, list[tuple]]:
+    """Return an employee's highest standing, and by how much that changes which departments."""
+    reported = zip(*(standings[name].tolist() for name in _STANDING_COLUMNS))
+    after = max(*reported, before or ())
+    left, joined = _counts_in(*before) if before else None, _counts_in(*after)
+    moves = [] if left == joined else [(left, -1), (joined, 1)]
+    return after, [(department, change) for department, change in moves if department]
 
 
 def start_people_headcounts(
@@ -165,7 +174,16 @@ def start_people_headcounts(
 
     Counts fall when someone moves or resigns. An entry of 0 withdraws the department.
     """
-    return _start(spark, (employees, resignations), ANY_ORDER, output, _count_people, every)
+    job = NativeJob(spark, output, every)
+    standings = _admitted(job, (employees, resignations), ANY_ORDER, _per_employee(_STANDING))
+    moves = advanced(
+        standings.select(*EMPLOYEE_ID, "standing.*"),
+        EMPLOYEE_ID,
+        _moves,
+        state=", ".join(map(" ".join, _STANDING_COLUMNS.items())),
+        output="department_id STRING, change BIGINT",
+    )
+    return job.log_updates("headcounts", fold(moves, DEPARTMENT, {"headcount": total("change")}))
 
 
 def stream_active_employees(spark: SparkSession, data_dir: str) -> DataFrame:

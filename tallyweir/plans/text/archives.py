@@ -7,48 +7,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.functions.clock import MINUTE
+from tallyweir.functions.clock import MINUTE, window_start
 from tallyweir.functions.text import folder_name
 from tallyweir.operators.folds import count, fold, largest, smallest, total
 from tallyweir.operators.joins import Lookup
 from tallyweir.operators.rollover import periods, with_period
-from tallyweir.operators.running import group_no, running
-from tallyweir.sinks.logs import read_log
-from tallyweir.sinks.text_series import series_of, write_series
+from tallyweir.sinks.logs import BATCH, read_log
+from tallyweir.sinks.text_series import series_of, with_marks_kept, write_series
 from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import TEXT
 from tallyweir.sources.tables import read_table
 from tallyweir.sources.text_files import read_numbered_lines
-from tallyweir.storage import scratch_folder
+from tallyweir.storage import Receipt, checkpointed, publish_once, scratch_folder
 from tallyweir.streaming.backfill import replay
-from tallyweir.streaming.carried import release, with_held
 from tallyweir.streaming.ordered import BY_ARRIVAL, OrderedBatch, start_ordered
+from tallyweir.streaming.runs import pin_settings
 
 _CHANNEL = ["channel"]
-_BYTE_ORDER_MARK = "\ufeff"
+_CONTENTS = {
+    "first": smallest("struct(arrived_at, seq)"),
+    "last": largest("struct(arrived_at, seq)"),
+    "n_lines": count(),
+    "n_bytes": total("octet_length(line) + 1"),
+}
 
 
 def _with_series(rows: DataFrame) -> DataFrame:
     return rows.withColumn("series", folder_name("channel"))
 
 
-def write_channel_files(lines: DataFrame, output: str, lines_per_file: int = 20_000_000) -> None:
-    """Write each channel's lines in order as one text file below `<output>/files`.
+def write_channel_files(lines: DataFrame, output: str) -> None:
+    """Write each channel's lines in order as one text file, of any size, below `<output>/files`.
 
-    A file is written by one task, so a channel beyond `lines_per_file` continues in further files.
     A null line is stored as an empty one, and a line break inside a line as a space.
     `<output>/channels` tells which folder holds which channel.
     """
-    text = F.translate(F.coalesce("line", F.lit("")), "\r\n", "  ")
-    opens_file = F.expr(f"(line_no - 1) % {lines_per_file} = 0")
-    # Readers drop a byte order mark at the start of a file, so text that starts with one gets two.
-    guard = F.when(opens_file & text.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
-    numbered = (
-        running(lines, _CHANNEL, ["seq"], {"line_no": count()})
-        .withColumn("file_no", group_no("line_no", lines_per_file))
-        .withColumn("line", F.concat(guard, text))
-    )
-    write_series(_with_series(numbered), ["seq"], f"{output}/files")
+    text = F.regexp_replace(F.coalesce("line", F.lit("")), r"[\r\n]", " ")
+    placed = _with_series(lines).withColumns({"file_no": F.lit(1), "line": text})
+    write_series(with_marks_kept(placed, "seq"), ["seq"], f"{output}/files")
     _with_series(lines.select(*_CHANNEL).distinct()).write.parquet(f"{output}/channels")
 
 
@@ -59,21 +55,85 @@ def read_channel_files(spark: SparkSession, output: str) -> DataFrame:
     return Lookup(channels).join(lines, ["series"]).select(*_CHANNEL, "line_no", "line")
 
 
-def _finished_lines(batch: OrderedBatch, max_age: timedelta, max_idle: timedelta) -> DataFrame:
-    """Return the lines of the files that can get no more, with `file_no`; hold back the others."""
-    arrivals = batch.rows.where("line IS NOT NULL").select(*_CHANNEL, *batch.order, "line")
-    lines = batch.cached(with_held(batch, "open_files", arrivals))
-    files = periods(lines, _CHANNEL, "arrived_at", max_age, max_idle)
+class _RollingArchive:
+    """The step of `start_rolling_archive`.
 
-    written = {"written": count()}
-    earlier = batch.kept("file_counts", fold(files, _CHANNEL, written).schema)
-    is_finished = F.col("closed_at") <= batch.clock
-    batch.keep("file_counts", fold(files.where(is_finished), _CHANNEL, written, earlier))
-    numbered = files.join(earlier, _CHANNEL, "left").withColumn(
-        "file_no", F.expr("coalesce(written, 0) + period_no")
-    )
-    assigned = with_period(lines, numbered, _CHANNEL, "arrived_at", max_age)
-    return release(batch, "open_files", assigned, is_finished)
+    Lines of files that stay open are written once, to the log `spool`. The state holds only a few
+    arrival times per open file, each with the batch `since` which the spool has its lines.
+    """
+
+    def __init__(self, max_age: timedelta, max_idle: timedelta) -> None:
+        self._max_age, self._max_idle = max_age, max_idle
+        self._spooled: dict[int, Receipt] = {}
+
+    def __call__(self, batch: OrderedBatch) -> None:
+        arrivals = batch.rows.where("line IS NOT NULL").select(*_CHANNEL, *batch.order, "line")
+        new_times = arrivals.select(*_CHANNEL, "arrived_at", F.lit(batch.number).alias("since"))
+        held_times = batch.kept("open_files", new_times.schema)
+        times = new_times.union(held_times)
+        files = self._files(batch, times)
+        if not batch.closed:
+            self._hold_back(batch, arrivals, times, files.where("NOT is_finished"))
+
+        finished = files.where("is_finished")
+        closing = finished.select(*_CHANNEL, "is_finished").distinct()
+        [[needed, wanted]] = (
+            held_times.join(closing, _CHANNEL, "left")
+            .selectExpr("min(since)", "min(since) FILTER (WHERE is_finished)")
+            .collect()
+        )
+        for number in [number for number in [*self._spooled] if number < (needed or batch.number)]:
+            self._spooled.pop(number).remove()
+        if wanted:
+            spooled = [self._spool(batch, number) for number in range(wanted, batch.number)]
+            arrivals = arrivals.union(batch.spark.read.schema(arrivals.schema).parquet(*spooled))
+        self._publish(batch, with_period(arrivals, finished, _CHANNEL, "arrived_at", self._max_age))
+
+    @staticmethod
+    def _spool(batch: OrderedBatch, number: int) -> str:
+        return f"{batch.output}/spool/{BATCH}={number}"
+
+    def _files(self, batch: OrderedBatch, times: DataFrame) -> DataFrame:
+        """Return the files that `times` fall in, with `file_no` and whether each `is_finished`."""
+        files = periods(times, _CHANNEL, "arrived_at", self._max_age, self._max_idle)
+        written = {"written": count()}
+        earlier = batch.kept("file_counts", fold(files, _CHANNEL, written).schema)
+        numbered = checkpointed(
+            files.join(earlier, _CHANNEL, "left")
+            .withColumn("file_no", F.expr("coalesce(written, 0) + period_no"))
+            .withColumn("is_finished", F.col("closed_at") <= batch.clock)
+        )
+        batch.keep("file_counts", fold(numbered.where("is_finished"), _CHANNEL, written, earlier))
+        return numbered
+
+    def _hold_back(
+        self, batch: OrderedBatch, arrivals: DataFrame, times: DataFrame, open_files: DataFrame
+    ) -> None:
+        openings = Lookup(open_files.select(*_CHANNEL, "opened_at"))
+        lines, open_times = (
+            openings.join(rows, _CHANNEL).where("arrived_at >= opened_at").drop("opened_at")
+            for rows in (arrivals, times)
+        )
+        # The ends of stretches this short show the same start and the same pauses as all times do.
+        ends = F.array(F.min("arrived_at"), F.max("arrived_at")).alias("arrived_at")
+        stretches = open_times.groupBy(*_CHANNEL, window_start("arrived_at", self._max_idle))
+        thinned = stretches.agg(ends, F.min("since").alias("since")).select(times.columns)
+        batch.keep("open_files", thinned.withColumn("arrived_at", F.explode("arrived_at")))
+
+        def spool() -> None:
+            path = self._spool(batch, batch.number)
+            if receipt := publish_once(batch.spark, path, lines.write.parquet):
+                self._spooled[batch.number] = receipt
+
+        batch.submit(spool)
+
+    @staticmethod
+    def _publish(batch: OrderedBatch, lines: DataFrame) -> None:
+        file, ends = [*_CHANNEL, "file_no"], ["first.seq AS first_seq", "last.seq AS last_seq"]
+        lines = batch.cached(lines.select(*file, *batch.order, "line"))
+        batch.append_with("files", partial(write_series, _with_series(lines), batch.order))
+        entries = fold(lines, file, _CONTENTS).selectExpr(*file, *ends, "n_lines", "n_bytes")
+        batch.append("catalogue", entries)
 
 
 def start_rolling_archive(
@@ -86,24 +146,11 @@ def start_rolling_archive(
 ) -> list[StreamingQuery]:
     """Archive each channel in `files` that roll over at `max_age`, or after `max_idle` of quiet.
 
-    Both are measured in arrival time, so a replay gives the same files. A file is written whole
-    when it closes, and is then listed in `catalogue`. Until then every batch carries its lines
-    along, so a trigger of minutes suits this job best.
+    Both are measured in arrival time, so a replay gives the same files. A file is put together
+    when it closes, and is then listed in `catalogue`.
     """
-    contents = {
-        "first": smallest("struct(arrived_at, seq)"),
-        "last": largest("struct(arrived_at, seq)"),
-        "n_lines": count(),
-        "n_bytes": total("octet_length(line) + 1"),
-    }
-
-    def step(batch: OrderedBatch) -> None:
-        finished = _finished_lines(batch, max_age, max_idle)
-        batch.append_with("files", partial(write_series, _with_series(finished), batch.order))
-        file, ends = [*_CHANNEL, "file_no"], ["first.seq AS first_seq", "last.seq AS last_seq"]
-        entries = fold(finished, file, contents).selectExpr(*file, *ends, "n_lines", "n_bytes")
-        batch.append("catalogue", entries)
-
+    pin_settings(spark, output, max_age=max_age, max_idle=max_idle)
+    step = _RollingArchive(max_age, max_idle)
     return start_ordered(spark, feed, TEXT, BY_ARRIVAL, output, step, every)
 
 

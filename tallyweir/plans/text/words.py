@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.functions.clock import MINUTE, interval, shifted
 from tallyweir.functions.text import words
-from tallyweir.operators.folds import count
+from tallyweir.operators.folds import count, fold, total
 from tallyweir.operators.ranking import top_per_group
 from tallyweir.operators.running import running
 from tallyweir.operators.slices import Cuts, even_cuts
@@ -19,10 +19,10 @@ from tallyweir.sources.layouts import TEXT
 from tallyweir.sources.tables import read_table
 from tallyweir.storage import scratch_folder
 from tallyweir.streaming.backfill import replay
-from tallyweir.streaming.batches import Batch, state
+from tallyweir.streaming.batches import Batch
+from tallyweir.streaming.keyed import apart, beside
 from tallyweir.streaming.native import NativeJob
-from tallyweir.streaming.ordered import BY_SEQ, OrderedBatch, start_ordered
-from tallyweir.streaming.upserts import upsert
+from tallyweir.streaming.ordered import BY_SEQ, OrderedBatch
 
 _RUNNING_COUNT = {"running_count": count()}
 
@@ -49,14 +49,25 @@ def running_counts(lines: DataFrame) -> DataFrame:
 def start_running_word_counts(
     spark: SparkSession, feed: Feed, output: str, every: timedelta | None = None
 ) -> list[StreamingQuery]:
-    """Append to `occurrences` every single word of a feed, with its count so far."""
+    """Append to `occurrences` every single word of a feed, with its count so far.
 
-    def step(batch: OrderedBatch) -> None:
-        found = _occurrences(batch.rows)
-        earlier = upsert(batch, state("words"), found, ["word"], _RUNNING_COUNT).before
-        batch.append("occurrences", _counted(found, batch.cuts, earlier))
+    Spark's state has each word's count after a micro-batch, which gives the count before it.
+    """
+
+    def step(batch: Batch) -> None:
+        lines, totals = apart(batch)
+        found = _occurrences(lines)
+        earlier = fold(found, ["word"], {"running_count": total("-1L")}, totals)
+        cuts = even_cuts(lines, ["seq"])
+        batch.append("occurrences", _counted(found, cuts, earlier.where("running_count > 0")))
 
-    return start_ordered(spark, feed, TEXT, BY_SEQ, output, step, every)
+    def entries(batch: OrderedBatch) -> DataFrame:
+        return batch.rows.select("seq", "line")
+
+    job = NativeJob(spark, output, every)
+    log = job.admitted(feed, TEXT, BY_SEQ, entries, "seq BIGINT, line STRING")
+    counts = fold(_one_row_per_word(log), ["word"], _RUNNING_COUNT)
+    return job.each_batch(beside(log, counts), step, "update")
 
 
 def start_word_counts(
@@ -64,8 +75,8 @@ def start_word_counts(
 ) -> list[StreamingQuery]:
     """After each delivery, log to `counts` the new count of every word in it."""
     job = NativeJob(spark, output, every)
-    counts = _one_row_per_word(job.records(feed, TEXT)).groupBy("word").agg(F.count("*").alias("n"))
-    return job.each_batch(counts, lambda batch: batch.append("counts", batch.rows), "update")
+    found = _one_row_per_word(job.records(feed, TEXT, "line"))
+    return job.log_updates("counts", found.groupBy("word").agg(F.count("*").alias("n")))
 
 
 def start_trending_words(
@@ -87,10 +98,10 @@ def start_trending_words(
         top = top_per_group(risers, ["window_start"], [F.desc("gain"), "word"], limit)
         batch.append("trends", top.select("window_start", "pos", "word", "n", "prev_n", "gain"))
 
-    job = NativeJob(spark, output, every)
+    job = NativeJob(spark, output, every, size=size)
     middle = shifted("both.start", size)
     counts = (
-        _one_row_per_word(job.timed_records(feed, TEXT), "arrived_at")
+        _one_row_per_word(job.timed_records(feed, TEXT, size, "line"), "arrived_at")
         .withColumn("both", F.window("arrived_at", interval(2 * size), interval(size)))
         .withColumn("is_recent", F.col("arrived_at") >= middle)
         .groupBy("both", "word")
@@ -118,7 +129,7 @@ def start_frequent_words(
         batch.replace("frequent", ranked.where(f"estimate * {one_in} >= n_words"))
 
     job = NativeJob(spark, output, every)
-    summary = _one_row_per_word(job.records(feed, TEXT)).agg(
+    summary = _one_row_per_word(job.records(feed, TEXT, "line")).agg(
         F.expr(f"approx_top_k(word, {2 * one_in}, {10 * one_in}) AS top"),
         F.expr("count(*) AS n_words"),
     )

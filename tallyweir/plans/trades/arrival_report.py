@@ -28,8 +28,9 @@ def start_arrival_report(
     every: timedelta | None = None,
 ) -> list[StreamingQuery]:
     """Append to `reports` each stock's closed arrival windows: extremes, and how maxima changed."""
-    job = NativeJob(spark, output, every)
-    windows = time_windows(job.timed_records(feed, TRADE), STOCK, "arrived_at", EXTREMES, size)
+    job = NativeJob(spark, output, every, size=size)
+    trades = job.timed_records(feed, TRADE, size, *STOCK, "price", "volume")
+    windows = time_windows(trades, STOCK, "arrived_at", EXTREMES, size)
     linked = with_previous_numbers(windows.drop("window_end"), STOCK, list(CHANGES.values()))
     changes = [
         percent_change_or_zero(maximum, f"prev_{maximum}").alias(change)

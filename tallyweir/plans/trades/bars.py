@@ -36,8 +36,8 @@ from tallyweir.sinks.logs import read_log
 from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import TRADE
 from tallyweir.streaming.backfill import replay
-from tallyweir.streaming.groups import full_groups
-from tallyweir.streaming.ordered import BY_SEQ, OrderedBatch, start_ordered
+from tallyweir.streaming.batches import Batch
+from tallyweir.streaming.groups import CountGroups
 
 _RANGE = {"max_price": largest("price"), "min_price": smallest("price")}
 _ACTIVITY = {"n_trades": count(), "total_volume": total("volume")}
@@ -101,11 +101,13 @@ def start_tick_bars(
 ) -> list[StreamingQuery]:
     """Append to `bars` the `tick_bars` of a feed's plausible trades, each as soon as it is full."""
 
-    def step(batch: OrderedBatch) -> None:
-        bars = full_groups(batch, plausible(batch.rows), STOCK, size, _BAR)
+    def select(trades: DataFrame) -> DataFrame:
+        return plausible(trades).drop("arrived_at")
+
+    def publish(batch: Batch, bars: DataFrame) -> None:
         batch.append("bars", bars.withColumnRenamed("batch_no", "bar_no").drop("n_trades"))
 
-    return start_ordered(spark, feed, TRADE, BY_SEQ, output, step, every)
+    return CountGroups(TRADE, select, STOCK, size, _BAR).start(spark, feed, output, publish, every)
 
 
 def volume_bars(trades: DataFrame, volume: int = 10_000, cuts: Cuts | None = None) -> DataFrame:

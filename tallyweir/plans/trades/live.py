@@ -4,18 +4,20 @@ Time is the trades' own, and each stock has its own clock: a window closes, and
 are dropped, once that stock has delivered a trade from a later window.
 """
 
+import math
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.functions.changes import exceeds, percent_change, percent_change_or_zero
-from tallyweir.functions.clock import MINUTE, shifted, window_start
-from tallyweir.operators.folds import Folds, count, fold, largest, smallest, total
+from tallyweir.functions.clock import MINUTE, micros, shifted, window_start
+from tallyweir.operators.folds import count, fold, largest, smallest, total
 from tallyweir.operators.joins import Lookup
-from tallyweir.operators.ranking import top_per_group
+from tallyweir.operators.ranking import newest
+from tallyweir.operators.running import running
 from tallyweir.operators.windows import (
     SEEN,
     in_sliding_windows,
@@ -27,6 +29,7 @@ from tallyweir.plans.trades.alerts import (
     ALERT_WINDOW,
     HIGHEST,
     OPENING,
+    PEAK,
     THRESHOLD_PCT,
     alert_line,
     alerting_trades,
@@ -56,17 +59,40 @@ from tallyweir.streaming.carried import (
     with_previous_window,
 )
 from tallyweir.streaming.ordered import BY_SEQ, OrderedBatch, start_ordered
+from tallyweir.streaming.runs import pin_settings
 
 
-def with_stock_clock(batch: OrderedBatch, folds: Folds | None = None) -> DataFrame:
-    """Give each trade `seen_ts`, the latest time that its stock has sent, and running `folds`."""
-    trades = batch.rows.drop("arrived_at")
-    return running_across(batch, "clocks", trades, STOCK, {**SEEN, **(folds or {})})
+def with_stock_clock(batch: OrderedBatch) -> DataFrame:
+    """Give each trade `seen_ts`, the latest time that its stock has sent."""
+    return running_across(batch, "clocks", batch.rows.drop("arrived_at"), STOCK, SEEN)
+
+
+def _on_time(batch: OrderedBatch, *sizes: timedelta) -> list[DataFrame]:
+    """Return for each window size the trades that came before their `window_start` closed.
+
+    The first trade of any later window closes a window. That takes only the least `seq` of each
+    window to find, so the trades are neither sorted nor shuffled.
+    """
+    pane = timedelta(microseconds=math.gcd(*map(micros, sizes)))
+    trades = batch.rows.drop("arrived_at").withColumn("pane", window_start("ts", pane))
+    panes = fold_onto(batch, "last_panes", trades, [*STOCK, "pane"], {"opener": smallest("seq")})
+
+    def closer(size: timedelta) -> Column:
+        latest_first = F.unix_micros(window_start("pane", size)).desc()
+        later = Window.partitionBy(*STOCK).orderBy(latest_first)
+        return F.min("opener").over(later.rangeBetween(Window.unboundedPreceding, -1))
+
+    closers = Lookup(panes.withColumn("closers", F.array(*map(closer, sizes))))
+    batch.keep("last_panes", newest(closers.rows.drop("closers"), STOCK, "pane"))
+    judged = closers.join(trades, [*STOCK, "pane"])
+    return [
+        in_windows(judged.where(f"(seq < closers[{nth}]) IS NOT FALSE"), "ts", size)
+        for nth, size in enumerate(sizes)
+    ]
 
 
 def _closed_reports(batch: OrderedBatch, trades: DataFrame, size: timedelta) -> DataFrame:
-    on_time = in_windows(trades.where(~missed_window(size)), "ts", size)
-    closed = closed_windows(batch, "open_reports", on_time, STOCK, "ts", size, REPORT_FOLDS)
+    closed = closed_windows(batch, "open_reports", trades, STOCK, "ts", size, REPORT_FOLDS)
     linked = with_previous_window(batch, "last_reports", closed, STOCK, list(CHANGES.values()))
     return linked.withColumns(
         {
@@ -76,18 +102,28 @@ def _closed_reports(batch: OrderedBatch, trades: DataFrame, size: timedelta) ->
     )
 
 
-def _new_alerts(
-    batch: OrderedBatch, trades: DataFrame, size: timedelta, threshold: float
-) -> DataFrame:
-    """Alert at once: a trade that is on time has already closed the window it is compared with."""
-    on_time = in_windows(trades.where(~missed_window(size)), "ts", size)
-    folds = {**HIGHEST, **OPENING}
-    windows = batch.cached(fold_onto(batch, "last_maxima", on_time, STOCK_WINDOW, folds))
-    last_two = top_per_group(windows, STOCK, [F.desc("window_start")], 2)
-    batch.keep("last_maxima", last_two.drop("pos"))
-    linked = windows.withColumn("prev_max", previous_window("curr_max"))
-    baselines = Lookup(linked.where(can_alert(threshold)).select(*STOCK_WINDOW, "prev_max"))
-    return alerting_trades(baselines.join(on_time, STOCK_WINDOW), threshold)
+def _new_alerts(batch: OrderedBatch, trades: DataFrame, threshold: float) -> DataFrame:
+    """Alert at once: a trade that is on time has already closed the window it is compared with.
+
+    Peaks are followed only in the windows that can alert, and in each stock's open one.
+    """
+    windows = fold_onto(batch, "last_maxima", trades, STOCK_WINDOW, {**HIGHEST, **OPENING})
+    age = F.row_number().over(Window.partitionBy(*STOCK).orderBy(F.desc("window_start")))
+    linked = windows.withColumns({"prev_max": previous_window("curr_max"), "age": age})
+    watched = Lookup(
+        linked.withColumn("can_alert", can_alert(threshold)).where("can_alert OR age <= 2")
+    )
+    batch.keep("last_maxima", watched.rows.where("age <= 2").select(windows.columns))
+
+    followed = watched.join(trades.select(*STOCK_WINDOW, "seq", "ts", "price"), STOCK_WINDOW)
+    peaks = fold_onto(
+        batch, "peaks", followed.where("age = 1 AND price = curr_max"), STOCK_WINDOW, PEAK
+    )
+    batch.keep("peaks", newest(peaks, STOCK, "window_start"))
+    suspects = followed.where("can_alert").select(*STOCK_WINDOW, "seq", "ts", "price", "prev_max")
+    earlier = batch.kept("peaks", peaks.schema)
+    so_far = running(suspects, STOCK_WINDOW, batch.order, PEAK, earlier=earlier, cuts=batch.cuts)
+    return alerting_trades(so_far, threshold)
 
 
 def start_stock_analysis(
@@ -103,19 +139,14 @@ def start_stock_analysis(
 
     They go to `report_lines` and `alert_lines` as text, and to `reports` and `alerts` as tables.
     """
-    # With the window in front, one running maximum per stock starts afresh in every window and
-    # ignores late trades, so reports and alerts need only one ordered pass between them.
-    window = window_start("ts", alert_window).alias("window")
-    peak = {"peak": largest(F.struct(window, "price", F.expr("~seq AS earliness"), "ts"))}
+    pin_settings(spark, output, report_window=report_window, alert_window=alert_window)
 
     def step(batch: OrderedBatch) -> None:
-        trades = batch.cached(with_stock_clock(batch, peak))
-        reports = _closed_reports(batch, trades, report_window)
-        batch.append("reports", reports)
-        batch.append_lines("report_lines", reports, report_line())
-        alerts = batch.cached(_new_alerts(batch, trades, alert_window, threshold))
-        batch.append("alerts", alerts)
-        batch.append_lines("alert_lines", alerts, alert_line())
+        reported, watched = _on_time(batch, report_window, alert_window)
+        reports = _closed_reports(batch, reported, report_window)
+        batch.append_both("reports", "report_lines", reports, report_line())
+        alerts = _new_alerts(batch, watched, threshold)
+        batch.append_both("alerts", "alert_lines", alerts, alert_line())
 
     return start_ordered(spark, feed, TRADE, BY_SEQ, output, step, every)
 

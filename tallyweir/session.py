@@ -12,6 +12,16 @@ from pyspark.sql import SparkSession
 
 _Result = TypeVar("_Result")
 
+# On a local disk Hadoop keeps checksums itself, and Spark's default file manager starts several
+# shell commands for every rename.
+_ONE_MACHINE_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _settings_lock = threading.RLock()
 
 
@@ -32,7 +42,11 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
     options = {**defaults, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    if is_local(spark):
+        for key, value in _ONE_MACHINE_DEFAULTS.items():
+            spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 @contextmanager

@@ -7,18 +7,25 @@ from pyspark.sql import functions as F
 
 from tallyweir import storage
 from tallyweir.session import run_together
-from tallyweir.sources.delimited import OK, Layout, accepted, parse, rejected
+from tallyweir.sources.delimited import OK, Layout, accepted, lightened, parse, rejected
 
 RECORDS = "records"
 QUARANTINE = "quarantine"
 
 
+def _parsed_into(folder: str, lines: DataFrame, layout: Layout) -> DataFrame:
+    """Parse `lines` once, however often the result is read."""
+    parsed = lightened(parse(lines, layout), layout)
+    parsed.write.parquet(folder)
+    return lines.sparkSession.read.schema(parsed.schema).parquet(folder)
+
+
 def validated(lines: DataFrame, layout: Layout, output: str, feed: str | None = None) -> DataFrame:
     """Write the invalid lines to `<output>/quarantine` and return the valid ones, typed.
 
     A job with several inputs names the `feed`, which then becomes a column of the quarantine.
     """
-    parsed = parse(lines, layout)
+    parsed = _parsed_into(storage.scratch_folder(lines.sparkSession, "parsed"), lines, layout)
     folder = f"{output}/{QUARANTINE}" + (f"/feed={feed}" if feed else "")
     rejected(parsed, layout).write.parquet(folder)
     return accepted(parsed, layout)
@@ -40,13 +47,14 @@ def load(lines: DataFrame, layout: Layout, output: str, identity: str = "seq") -
 
     Rows whose `identity` an earlier load has stored are skipped, so a load can be repeated.
     """
-    parsed = parse(lines, layout)
-    tables = {RECORDS: accepted(parsed, layout), QUARANTINE: rejected(parsed, layout)}
-    appends = [
-        partial(_append_missing, rows, f"{output}/{name}", identity)
-        for name, rows in tables.items()
-    ]
-    run_together(lines.sparkSession, appends)
+    with storage.temporary_folder(lines.sparkSession, "load") as folder:
+        parsed = _parsed_into(f"{folder}/parsed", lines, layout)
+        tables = {RECORDS: accepted(parsed, layout), QUARANTINE: rejected(parsed, layout)}
+        appends = [
+            partial(_append_missing, rows, f"{output}/{name}", identity)
+            for name, rows in tables.items()
+        ]
+        run_together(lines.sparkSession, appends)
 
 
 def read_outcome(spark: SparkSession, output: str) -> DataFrame:

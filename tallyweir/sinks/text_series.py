@@ -1,57 +1,59 @@
 """Series of numbered text files, each with its lines in a set order."""
 
-import itertools
-import uuid
-from collections.abc import Iterator, Sequence
-from operator import itemgetter
-from pathlib import Path
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import partial
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir import storage
+from tallyweir.operators.joins import Lookup
+from tallyweir.session import parallelism, run_together
 
 _FILE = ["series", "file_no"]
-
-
-def _write_directly(placed: DataFrame, folder: Path) -> None:
-    """Write the files from the tasks. A repeated task replaces a file with the same content."""
-
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = (piece for batch in batches for piece in batch.groupby(_FILE, sort=False)["line"])
-        for (series, file_no), of_file in itertools.groupby(pieces, itemgetter(0)):
-            draft = folder / f"series={series}" / f"file_no={file_no}" / f"_{uuid.uuid4().hex}"
-            draft.parent.mkdir(parents=True, exist_ok=True)
-            with draft.open("w", encoding="utf-8", newline="") as file:
-                file.writelines("\n".join(lines.to_numpy()) + "\n" for _, lines in of_file)
-            draft.replace(draft.with_name("part-00000.txt"))
-        return iter(())
-
-    placed.mapInPandas(write, "unused INT").write.format("noop").mode("append").save()
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def write_series(lines: DataFrame, order: Sequence[str], folder: str) -> None:
     """Write each `series` and `file_no` as one UTF-8 file in `series=<name>/file_no=<number>`.
 
+    Tasks write even ranges of all lines, however those fall into files. The parts of a file that
+    spans several tasks are then concatenated; there are fewer such files than tasks.
     `folder` must be new, `series` must be legal as a folder name, and no `line` may be null.
     """
     spark = lines.sparkSession
-    if storage.exists(spark, folder):
-        raise FileExistsError(folder)
-    placed = (
+    (
         lines.withColumn("file_no", F.lpad(F.col("file_no").cast("string"), 12, "0"))
-        .repartition(*_FILE)
+        .repartitionByRange(parallelism(spark), *_FILE, *order)
         .sortWithinPartitions(*_FILE, *order)
         .select(*_FILE, "line")
+        .write.option("maxRecordsPerFile", 0)
+        .partitionBy(*_FILE)
+        .text(folder)
+    )
+    parts_of = defaultdict(list)
+    for address in spark.read.text(folder, recursiveFileLookup=True).inputFiles():
+        *_, series, file_no, name = address.split("/")
+        task = int(name.split("-")[1])
+        parts_of[series, file_no].append((task, f"{folder}/{series}/{file_no}/{name}"))
+    split = [[path for _, path in sorted(parts)] for parts in parts_of.values() if len(parts) > 1]
+    run_together(spark, [partial(storage.concatenate, spark, parts) for parts in split])
+
+
+def with_marks_kept(lines: DataFrame, order: str) -> DataFrame:
+    """Double a byte order mark at the very start of a file, because readers drop the first."""
+    firsts = lines.groupBy(*_FILE).agg(
+        F.min(order).alias(order),
+        F.min_by(F.col("line").startswith(_BYTE_ORDER_MARK), order).alias("_is_marked"),
     )
-    # Without its native library, Hadoop starts three processes for each file on a mounted disk,
-    # which takes far longer than writing thousands of small files does.
-    if mounted := storage.mounted_path(spark, folder):
-        storage.make_folder(spark, folder)
-        _write_directly(placed, Path(mounted))
-    else:
-        placed.write.partitionBy(*_FILE).text(folder)
+    marked = Lookup(firsts.where("_is_marked"))
+    if marked.is_empty:
+        return lines
+    guarded = F.concat(F.when(F.col("_is_marked"), _BYTE_ORDER_MARK).otherwise(""), "line")
+    return marked.join(
+        lines, [*_FILE, order], "left"
+    ).withColumn("line", guarded).drop("_is_marked")
 
 
 def series_of(file: Column | str) -> Column:

@@ -1,6 +1,10 @@
-"""Temporary tables declared over folders of headerless CSV files."""
+"""Temporary tables declared over headerless CSV, each under a name that no other call has."""
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir import storage
 from tallyweir.sources.delimited import Layout, records
@@ -14,16 +18,26 @@ _LOSSLESS_CSV = {
 }
 
 
-def declare_source_table(spark: SparkSession, name: str, path: str, layout: Layout) -> None:
-    """Declare a typed table over existing files. Its rows are the lines that fit `layout`.
+@contextmanager
+def _declared(rows: DataFrame) -> Iterator[str]:
+    name = f"csv_{uuid.uuid4().hex}"
+    rows.createTempView(name)
+    try:
+        yield name
+    finally:
+        rows.sparkSession.catalog.dropTempView(name)
+
+
+def source_table(lines: DataFrame, layout: Layout) -> AbstractContextManager[str]:
+    """Declare, for a block, a typed table of the stored or streamed `lines` that fit `layout`.
 
     Spark's CSV reader checks only the columns that a query uses, so the rows of its tables
     depend on the query. Here they do not.
     """
-    records(spark.read.text(path).toDF("line"), layout).createOrReplaceTempView(name)
+    return _declared(records(lines.select("line"), layout))
 
 
-def declare_result_table(spark: SparkSession, name: str, path: str, schema: str) -> None:
-    """Declare a table to insert into. As usual in CSV, empty text reads back as null."""
+def result_table(spark: SparkSession, path: str, schema: str) -> AbstractContextManager[str]:
+    """Declare, for a block, a table to insert into. As usual in CSV, empty text reads as null."""
     storage.make_folder(spark, path)
-    spark.read.schema(schema).options(**_LOSSLESS_CSV).csv(path).createOrReplaceTempView(name)
+    return _declared(spark.read.schema(schema).options(**_LOSSLESS_CSV).csv(path))

@@ -93,6 +93,13 @@ def parse(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def lightened(parsed: DataFrame, layout: Layout) -> DataFrame:
+    """Blank the raw line of the rows of `parse` whose fields have replaced it."""
+    if not layout.fields:
+        return parsed
+    return parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line")))
+
+
 def typed(valid: DataFrame, layout: Layout) -> DataFrame:
     """Drop what valid rows no longer need: the status and, if it has fields, the raw line."""
     return valid.drop("status", "line") if layout.fields else valid.drop("status")

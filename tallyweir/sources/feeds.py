@@ -8,17 +8,19 @@ which makes jobs release their last windows.
 
 import uuid
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir import storage
-from tallyweir.sources.delimited import Layout
+from tallyweir.functions.clock import from_micros
+from tallyweir.sources.delimited import Layout, records
 from tallyweir.sources.tables import LINE_COLUMNS
 
-END_OF_FEED = datetime(9999, 12, 30, tzinfo=timezone.utc)
+# In microseconds since 1970: ten thousand years after the last date that a line can have.
+END_OF_FEED = 2**59
 
 # A feed's folder, or several locations read as one: archived line tables, and then the folder that
 # continues them. That is how a new job catches up on the past without a copy of it.
@@ -30,25 +32,33 @@ def locations(feed: Feed) -> list[str]:
     return [feed] if isinstance(feed, str) else list(feed)
 
 
+def _schema(layout: Layout) -> str:
+    return ", ".join([LINE_COLUMNS, *(f"{tag} STRING" for tag in layout.tags)])
+
+
 def read_feed(spark: SparkSession, feed: Feed, layout: Layout) -> DataFrame:
     """Stream the unparsed rows of `feed`, heartbeats included, with the tags of `layout`."""
-    schema = ", ".join([LINE_COLUMNS, *(f"{tag} STRING" for tag in layout.tags)])
     streams = [
-        spark.readStream.schema(schema).parquet(location, recursiveFileLookup=True)
+        spark.readStream.schema(_schema(layout)).parquet(location, recursiveFileLookup=True)
         for location in locations(feed)
     ]
     return reduce(DataFrame.union, streams)
 
 
+def no_records(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Return an empty table with the columns of a feed's valid lines."""
+    return records(spark.createDataFrame([], _schema(layout)), layout)
+
+
 def is_heartbeat() -> Column:
     """Tell a heartbeat from a line."""
     return F.isnull("seq")
 
 
-def heartbeat(spark: SparkSession, at: datetime) -> DataFrame:
+def heartbeat(spark: SparkSession, at: Column) -> DataFrame:
     """Return the one row that tells jobs that the receiver's clock has reached `at`."""
     return spark.range(0, 1, numPartitions=1).select(
-        F.lit(None).cast("bigint").alias("seq"), F.lit(at).alias("arrived_at")
+        F.lit(None).cast("bigint").alias("seq"), at.alias("arrived_at")
     )
 
 
@@ -60,9 +70,9 @@ def deliver(lines: DataFrame, feed: str, name: str | None = None) -> None:
 
 def send_heartbeat(spark: SparkSession, feed: str, at: datetime) -> None:
     """Declare that no line from before `at` will come, so that a quiet feed's windows close."""
-    deliver(heartbeat(spark, at), feed)
+    deliver(heartbeat(spark, F.lit(at)), feed)
 
 
 def close_feed(spark: SparkSession, feed: str) -> None:
     """Declare that no more lines will come, so that jobs release what they still hold."""
-    send_heartbeat(spark, feed, END_OF_FEED)
+    deliver(heartbeat(spark, from_micros(END_OF_FEED)), feed)

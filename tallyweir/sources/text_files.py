@@ -1,5 +1,6 @@
 """Plain text files, read with the position of every line."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,22 +11,21 @@ from tallyweir.sources.tables import LINE_COLUMNS
 from tallyweir.storage import checkpointed
 
 
-def located(scan: DataFrame) -> DataFrame:
+def located(scan: DataFrame, *columns: str) -> DataFrame:
     """Return each `line` of a text scan, batch or stream, with its `file` and `split_start`."""
-    return scan.selectExpr(
-        "_metadata.file_path AS file", "_metadata.file_block_start AS split_start", "value AS line"
-    )
+    place = ["_metadata.file_path AS file", "_metadata.file_block_start AS split_start"]
+    return scan.selectExpr(*place, "value AS line", *columns)
 
 
-def with_line_no(lines: DataFrame, series: Column) -> DataFrame:
-    """Number the `located` lines of each `series` of files from 1, taking files in name order.
+def with_line_no(lines: DataFrame, series: Column, file_order: Sequence[str] = ()) -> DataFrame:
+    """Number the `located` lines of each `series` of files from 1, by `file_order` and then name.
 
     Large files are read in parallel splits. A line's number is its place in its split plus the
     lines of the splits before, so the text itself is not sorted.
     """
     # Spark may choose other splits for a second scan, so the files are scanned only once.
     scanned = checkpointed(lines.withColumn("_id", F.monotonically_increasing_id()))
-    split = ["file", "split_start"]
+    split = [*file_order, "file", "split_start"]
     up_to_split = F.sum("_lines").over(Window.partitionBy("series").orderBy(*split))
     offsets = Lookup(
         scanned.groupBy(*split)
@@ -34,7 +34,7 @@ def with_line_no(lines: DataFrame, series: Column) -> DataFrame:
         .select(*split, "series", (up_to_split - F.col("_last_id")).alias("_offset"))
     )
     numbered = offsets.join(scanned, split).withColumn("line_no", F.expr("_id + _offset"))
-    return numbered.drop(*split, "_id", "_offset")
+    return numbered.drop("file", "split_start", "_id", "_offset")
 
 
 def read_numbered_lines(spark: SparkSession, path: str, series: Column | None = None) -> DataFrame:

@@ -1,11 +1,13 @@
 """Folders on the cluster's shared file system: scratch space and publishing by rename."""
 
+import atexit
 import json
 import posixpath
+import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,24 +68,40 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def concatenate(spark: SparkSession, parts: Sequence[str]) -> None:
+    """Join files that the caller has just written to one folder into a single file.
+
+    HDFS only relinks their blocks. A file system that cannot do so has the bytes copied.
+    """
+    files, first = _resolve(spark, parts[0])
+    hadoop = spark._jvm.org.apache.hadoop
+    others = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(parts) - 1)
+    for position, part in enumerate(parts[1:]):
+        others[position] = _resolve(spark, part)[1]
+    if files.hasPathCapability(first, "fs.capability.paths.concat"):
+        files.concat(first, others)
+        return
+    stem, extension = posixpath.splitext(parts[0])
+    with closing(files.create(_resolve(spark, f"{stem}.whole{extension}")[1], False)) as whole:
+        for part in (first, *others):
+            with closing(files.open(part)) as content:
+                hadoop.io.IOUtils.copyBytes(content, whole, 1024**2, False)
+    for part in (first, *others):
+        files.delete(part, False)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file."""
     files, target = _resolve(spark, path)
-    stream = files.create(target, False)
-    try:
+    with closing(files.create(target, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """Read a small file."""
     files, target = _resolve(spark, path)
-    stream = files.open(target)
-    try:
+    with closing(files.open(target)) as stream:
         return bytes(stream.readAllBytes())
-    finally:
-        stream.close()
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
@@ -132,6 +150,7 @@ def _shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         shared = tempfile.mkdtemp(prefix="tallyweir-")
+        atexit.register(shutil.rmtree, shared, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared)
     return shared

@@ -1,7 +1,8 @@
 """Structured Streaming jobs over feeds.
 
-Jobs come in two forms. Those in `native` use Spark's own watermarks, aggregations and joins.
-Those in `ordered` depend on the exact order of a key's rows. Keyed state would send a hot key
-through one task, so they apply the sliced batch operators to each micro-batch instead and carry
-a small summary per key to the next.
+A job in `ordered` parses each micro-batch once, quarantines what is invalid or out of order, and
+applies the sliced batch operators to the rest, carrying small summaries from batch to batch.
+
+A job in `native` logs what that first step admits, and runs a second query over the log. That one
+uses Spark's own watermarks, joins and state store, which suits state that grows with the traffic.
 """

@@ -1,6 +1,5 @@
 """Running a streaming job over archived lines, to get what it would have published live."""
 
-import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 
@@ -14,23 +13,13 @@ from tallyweir.sources.feeds import close_feed
 from tallyweir.sources.tables import read_table, table_path
 from tallyweir.streaming.runs import supervise
 
-# A delivery holds about this much compressed Parquet for each core of the cluster.
-DELIVERY_BYTES_PER_CORE = 128 * 1024**2
-# Beyond this many, deliveries grow instead: each costs an ordered job a pass over its state.
-MAX_DELIVERIES = 16
-# The session setting for the least number of deliveries. More of them lose less work in a failure.
+# The session setting for the least number of deliveries. More of them make smaller micro-batches
+# and lose less work in a failure.
 MIN_DELIVERIES = "spark.tallyweir.minDeliveries"
 
 _MIN_LINES_PER_FILE = 20_000
 
 
-def _deliveries_needed(spark: SparkSession, archives: Sequence[str]) -> int:
-    size = sum(storage.size_in_bytes(spark, archive) for archive in archives)
-    capacity = DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    by_size = min(math.ceil(size / capacity), MAX_DELIVERIES)
-    return max(by_size, int(spark.conf.get(MIN_DELIVERIES, "1")))
-
-
 def _deliver_in_turn(
     archives: Mapping[str, DataFrame], folder: str, by: str, deliveries: int
 ) -> Iterator[None]:
@@ -69,15 +58,16 @@ def replay(
     *tables: str,
     by: str,
     deliveries: int = 1,
+    close: bool = True,
 ) -> str:
     """Run `job(spark, *feeds, output)` over archived line tables and return its output folder.
 
-    The lines are delivered in ranges of `by`: `deliveries` of them, or more if the tables are
-    large. The job stops after each and resumes from its checkpoint, as a scheduled job would.
-    Where one delivery is enough, the tables are streamed from where they are, without a copy.
+    The lines are delivered in `deliveries` ranges of `by`, whatever their size. The job stops after
+    each and resumes from its checkpoint, as a scheduled job would. A single delivery is streamed
+    from where the tables are. With `close`, the feeds end after their last line.
     """
     archives = [table_path(data_dir, name) for name in tables]
-    deliveries = max(deliveries, _deliveries_needed(spark, archives))
+    deliveries = max(deliveries, int(spark.conf.get(MIN_DELIVERIES, "1")))
     output = storage.scratch_folder(spark, "output")
     with storage.temporary_folder(spark, "feeds") as folder:
         folders = [f"{folder}/{name}" for name in tables]
@@ -88,6 +78,8 @@ def replay(
             for _ in _deliver_in_turn(lines, folder, by, deliveries):
                 supervise(start)
         for feed in folders:
-            close_feed(spark, feed)
+            storage.make_folder(spark, feed)
+            if close:
+                close_feed(spark, feed)
         supervise(start)
     return output

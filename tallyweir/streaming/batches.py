@@ -16,15 +16,14 @@ from pyspark.sql.types import StructType
 from tallyweir import storage
 from tallyweir.functions.clock import interval
 from tallyweir.session import ActionPool, default_settings, is_local, parallelism
-from tallyweir.sinks.logs import append_once
-from tallyweir.sinks.versions import FULL_EVERY, read_version, write_version
+from tallyweir.sinks.logs import BATCH, append_once
+from tallyweir.sinks.versions import read_version, write_version
 
 # A running job removes the snapshots that it wrote more than this many micro-batches ago.
-KEPT_SNAPSHOTS = 2 * FULL_EVERY
+KEPT_SNAPSHOTS = 20
 
-_SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _ROCKS_DB_DEFAULTS = {
     _PROVIDER: _ROCKS_DB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -43,14 +42,6 @@ _STREAM_DEFAULTS = {
     # Without this, all rows of a hot key reach one task before any sessions are merged.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-# On a mounted disk Hadoop keeps checksums itself, and Spark's default file manager starts
-# several shell commands for every rename.
-_MOUNTED_DISK_DEFAULTS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
 
 
 def state(name: str) -> str:
@@ -107,6 +98,18 @@ class Batch:
         """Add one line per row to a folder of UTF-8 text."""
         self.append_with(log, rows.select(line).write.text)
 
+    def append_both(self, log: str, text_log: str, rows: DataFrame, line: Column | str) -> None:
+        """Add `rows` to a Parquet log, and from there, without computing them again, as text."""
+
+        def write() -> None:
+            table = f"{self.output}/{log}"
+            append_once(self.spark, table, self.number, rows.write.parquet)
+            written = self.spark.read.schema(rows.schema).parquet(f"{table}/{BATCH}={self.number}")
+            text = f"{self.output}/{text_log}"
+            append_once(self.spark, text, self.number, written.select(line).write.text)
+
+        self.submit(write)
+
     def append_with(self, log: str, write: Callable[[str], None]) -> None:
         """Add to a log whatever `write` puts into the folder that it is given."""
         self.submit(lambda: append_once(self.spark, f"{self.output}/{log}", self.number, write))
@@ -144,7 +147,6 @@ def start_query(
     settings = {
         **_STREAM_DEFAULTS,
         **(_ROCKS_DB_DEFAULTS if spark.conf.get(_PROVIDER, _ROCKS_DB) == _ROCKS_DB else {}),
-        **(_MOUNTED_DISK_DEFAULTS if storage.mounted_path(spark, checkpoint) else {}),
         "spark.sql.shuffle.partitions": str(_state_partitions(spark)),
     }
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
@@ -159,6 +161,7 @@ def start_batches(
     every: timedelta | None,
     mode: str = "append",
     make_batch: Callable[[DataFrame, int, str], Batch] = Batch,
+    name: str = "results",
 ) -> StreamingQuery:
     """Call `step` on each micro-batch of `stream`. A batch counts once its writes are done."""
     snapshots: deque[list[storage.Receipt]] = deque()
@@ -170,4 +173,4 @@ def start_batches(
                 snapshot.remove()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(process)
-    return start_query(stream.sparkSession, writer, f"{output}/checkpoints/results", every)
+    return start_query(stream.sparkSession, writer, f"{output}/checkpoints/{name}", every)

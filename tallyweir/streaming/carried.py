@@ -2,7 +2,7 @@
 
 Each keeps its summary in a table of its own, `<output>/state/<name>`, with a bounded number of
 rows per key. Every batch writes that table anew, which suits keys such as stocks or months. For
-keys that grow with the traffic, see `upserts`.
+keys that grow with the traffic, see `keyed`.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions.clock import micros, micros_between
 from tallyweir.operators.folds import Folds, fold, largest
 from tallyweir.operators.running import running
+from tallyweir.operators.slices import Cuts
 from tallyweir.sinks.versions import versions, write_version
 from tallyweir.streaming.batches import Batch
 from tallyweir.streaming.ordered import OrderedBatch
@@ -30,14 +31,26 @@ def initialise(output: str, table: str, rows: DataFrame) -> None:
         write_version(rows, f"{output}/{table}", 0)
 
 
-def running_across(
-    batch: OrderedBatch, name: str, rows: DataFrame, keys: Sequence[str], folds: Folds
+def running_onto(
+    batch: Batch,
+    name: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    folds: Folds,
+    cuts: Cuts | None = None,
 ) -> DataFrame:
-    """Add to each row the folds over all rows of its key so far, in the order of the stream."""
+    """Like `running`, on top of the totals that the preceding batch kept as the state `name`."""
     totals = fold_onto(batch, name, rows, keys, folds)
     batch.keep(name, totals)
-    earlier = batch.kept(name, totals.schema)
-    return running(rows, keys, batch.order, folds, earlier=earlier, cuts=batch.cuts)
+    return running(rows, keys, order, folds, earlier=batch.kept(name, totals.schema), cuts=cuts)
+
+
+def running_across(
+    batch: OrderedBatch, name: str, rows: DataFrame, keys: Sequence[str], folds: Folds
+) -> DataFrame:
+    """Add to each of the batch's own rows the folds over its key so far, in the stream's order."""
+    return running_onto(batch, name, rows, keys, batch.order, folds, batch.cuts)
 
 
 def fold_onto(

@@ -1,44 +1,116 @@
 """A stream's rows in consecutive groups of a fixed count per key, which may span micro-batches."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.functions.clock import micros, micros_between
 from tallyweir.operators.folds import Folds, count, fold, largest, members
-from tallyweir.operators.ranking import newest
+from tallyweir.operators.ranking import top_per_group
 from tallyweir.operators.running import group_no, running
-from tallyweir.streaming.batches import state
+from tallyweir.sources.delimited import Layout
+from tallyweir.sources.feeds import Feed, no_records
+from tallyweir.streaming.batches import Batch
 from tallyweir.streaming.carried import with_held
-from tallyweir.streaming.ordered import OrderedBatch
-from tallyweir.streaming.upserts import look_up, store
+from tallyweir.streaming.keyed import advanced, apart, beside
+from tallyweir.streaming.native import NativeJob
+from tallyweir.streaming.ordered import BY_SEQ, OrderedBatch
 
 
-def full_groups(
-    batch: OrderedBatch, rows: DataFrame, keys: Sequence[str], size: int, folds: Folds
-) -> DataFrame:
-    """Cut each key's rows into consecutive groups of `size` and return each when it is full.
+def _advance(
+    before: tuple | None, summaries: pd.DataFrame, size: int, columns: Sequence[str]
+) -> tuple[tuple, list[tuple]]:
+    """Put out a key's state as it was, and keep its count and the rows of its unfinished group."""
+    position, *held = before or (0, *([] for _ in columns))
+    position += int(summaries["position"].to_numpy().sum())
+    in_order = np.argsort([tail[0] for tail in summaries["seq"].to_numpy()])
+    pending = []
+    for name, values in zip(columns, held):
+        values = [*values, *np.concatenate(summaries[name].to_numpy()[in_order]).tolist()]
+        pending.append(values[len(values) - position % size :])
+    return (position, *pending), [before] if before else []
 
-    Returns the keys, `batch_no`, which counts a key's groups from 1, and the folds. A key's state
-    is its last group, with the `position` that its rows have reached.
-    """
-    table, counter = state("last_groups"), {"position": count()}
-    schema = fold(rows, keys, {**counter, **folds}).schema
-    earlier = look_up(batch, table, rows.select(*keys).distinct(), schema)
-    numbered = running(rows, keys, batch.order, counter, earlier=earlier, cuts=batch.cuts)
-
-    batch_no, is_full = group_no("position", size), F.col("position") % size == 0
-    groups = fold(
-        numbered.withColumn("batch_no", batch_no),
-        [*keys, "batch_no"],
-        {"position": largest("position"), **folds},
-        earlier.where(~is_full).withColumn("batch_no", batch_no),
+
+def _with_times(rows: DataFrame, like: DataFrame, convert: Callable[[str], Column]) -> DataFrame:
+    """Convert the columns that are times in `like`. Pandas would get them as local times."""
+    return rows.withColumns(
+        {name: convert(name) for name, kind in like.dtypes if kind == "timestamp"}
     )
-    if not batch.closed:
-        store(batch, table, newest(batch.cached(groups).drop("batch_no"), keys, "position"), keys)
-    return groups.where(is_full).drop("position")
+
+
+@dataclass(frozen=True)
+class CountGroups:
+    """Cuts each key's rows into consecutive groups of `size`, and folds each when it is full.
+
+    Spark's state store holds a key's `position`, the number of its rows so far, and the columns of
+    its unfinished group as arrays. It sees one summary per key and delivery. The rows themselves go
+    past it and are numbered in slices, so a hot key is spread over many tasks.
+
+    `select` picks rows and columns from the valid lines: the keys, `seq`, numbers and times.
+    """
+
+    layout: Layout
+    select: Callable[[DataFrame], DataFrame]
+    keys: Sequence[str]
+    size: int
+    folds: Folds
+
+    def start(
+        self,
+        spark: SparkSession,
+        feed: Feed,
+        output: str,
+        publish: Callable[[Batch, DataFrame], None],
+        every: timedelta | None,
+    ) -> list[StreamingQuery]:
+        """Hand `publish` the keys, `batch_no` from 1 and the folds of the groups that fill up."""
+        if self.size < 1:
+            raise ValueError("a group holds at least one row")
+        job = NativeJob(spark, output, every, size=self.size)
+        schema = self._entries(no_records(spark, self.layout)).schema
+        log = job.admitted(
+            feed, self.layout, BY_SEQ, lambda batch: self._entries(batch.rows), schema
+        )
+
+        summaries = log.where("seq IS NULL").select(*self.keys, "_summary.*")
+        state = summaries.drop(*self.keys).schema
+        advance = partial(_advance, size=self.size, columns=state.names[1:])
+        earlier = advanced(summaries, self.keys, advance, state.toDDL(), state.toDDL())
+        both = beside(log.where("seq IS NOT NULL").drop("_summary"), earlier)
+        return job.each_batch(both, lambda batch: publish(batch, self._full(*apart(batch))))
+
+    def _entries(self, records: DataFrame) -> DataFrame:
+        """Return the rows and a summary per key: their number and the last `size` of them."""
+        rows = self.select(records)
+        columns = rows.drop(*self.keys).columns
+        numeric = _with_times(rows, rows, F.unix_micros)
+        last = top_per_group(numeric, self.keys, [F.desc("seq")], self.size)
+        tails = fold(last, self.keys, {"_tail": members("seq", *sorted({*columns} - {"seq"}))})
+        summary = F.struct("position", *(F.col(f"_tail.{name}").alias(name) for name in columns))
+        summaries = tails.join(fold(rows, self.keys, {"position": count()}), list(self.keys))
+        return rows.unionByName(summaries.select(*self.keys, summary.alias("_summary")), True)
+
+    def _full(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        columns = rows.drop(*self.keys).columns
+        numbered = running(rows, self.keys, ["seq"], {"position": count()}, earlier=earlier)
+        held = earlier.select(*self.keys, "position", F.inline(F.arrays_zip(*columns)))
+        everything = numbered.unionByName(_with_times(held, rows, F.timestamp_micros))
+        placed = everything.withColumn("batch_no", group_no("position", self.size))
+        groups = fold(placed, [*self.keys, "batch_no"], {"_rows": count(), **self.folds})
+        return groups.where(F.col("_rows") == self.size).drop("_rows")
+
+
+def read_unfinished(spark: SparkSession, output: str) -> DataFrame:
+    """Read, without changing it, the saved state of the `CountGroups` job that wrote `output`."""
+    saved = spark.read.format("statestore").load(f"{output}/checkpoints/results")
+    return saved.select("key.*", "value.groupState.*").where("size(seq) > 0")
 
 
 def full_or_idle_groups(
@@ -49,7 +121,7 @@ def full_or_idle_groups(
     idle: timedelta,
     columns: Sequence[str],
 ) -> DataFrame:
-    """Like `full_groups` in arrival order, but more than `idle` without a row also ends a group.
+    """Like `CountGroups` in arrival order, but more than `idle` without a row also ends a group.
 
     Returns the keys and `members`. Only keys with an unfinished group have state.
     """

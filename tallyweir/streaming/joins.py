@@ -1,12 +1,11 @@
-"""Joins of two watermarked streams by how close in time their rows are.
+"""Joins of two streams by how close in time their rows are, with hot keys found as they go.
 
-Every key is split by time. Within one stretch of time, a side's rows can be split further over
-several salts; the other side's rows are then copied to each. The number of salts is an expression
-on the keys, so that only hot keys pay for the copies. Rows wait in state under their salt, so it
-must stay the same for the life of a checkpoint.
+Both sides come as one table, told apart by `is_left`. Every key is split into cells of time. A busy
+cell is split further into a grid of salts: a row goes to one salt of its own side and to every salt
+of the other. Rows wait in Spark's state under their salt, so a cell's grid is fixed by the first
+micro-batch that reaches the cell. A key that turns hot later is spread from its next cell on.
 
-Spark saves only the slower stream's watermark. After a restart, time therefore moves on only once
-both streams have delivered again, if only a heartbeat.
+The `*_entries` functions salt each admitted micro-batch, and the joins run on the log of them.
 """
 
 from collections.abc import Sequence
@@ -15,19 +14,121 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.clock import interval, shifted, window_start
-
+from tallyweir.functions.clock import from_micros, interval, shifted, units_between
+from tallyweir.operators.folds import largest
+from tallyweir.operators.joins import Lookup
+from tallyweir.operators.slices import MAX_SLICES, max_slices, rows_per_slice
+from tallyweir.streaming.carried import fold_onto
+from tallyweir.streaming.ordered import OrderedBatch
+from tallyweir.streaming.progress import CLOCK_GRACE
+
+# The columns that the `*_entries` functions add.
+PLACEMENT = "cell BIGINT, salt INT, sees_all BOOLEAN"
+
+_GRID = {"lefts": largest("lefts"), "rights": largest("rights")}
+# A key stays spread for this many cells after the last one in which it was busy.
+_CELLS_AHEAD = 2
+_WITNESS = -1
+
+
+def _cell(time: Column | str, width: timedelta) -> Column:
+    return units_between(from_micros(0), time, width)
+
+
+def _grids(
+    batch: OrderedBatch, rows: DataFrame, keys: Sequence[str], width: timedelta, reach: timedelta
+) -> Lookup:
+    """Return how many `lefts` and `rights` salts the busy cells have, and keep those still open."""
+    limit, most = rows_per_slice(batch.spark), max_slices(batch.spark)
+    first_untouched = _cell(shifted(batch.earlier_arrival, reach), width) + 1
+    since = F.greatest("cell", first_untouched)
+    wanted = (
+        rows.groupBy(*keys, "cell")
+        .agg(
+            F.expr("greatest(count_if(is_left), 1D) AS n_left"),
+            F.expr("greatest(count_if(NOT is_left), 1D) AS n_right"),
+        )
+        .where(f"n_left * n_right > {limit}")
+        .withColumn("parts", F.expr(f"ceil(least(n_left * n_right / {limit}, {most}))"))
+        .withColumn("lefts", F.expr("int(least(ceil(sqrt(parts * n_left / n_right)), parts))"))
+        .withColumn("rights", F.expr("int(ceil(parts / lefts))"))
+        .withColumn("cell", F.explode(F.sequence(since, since + _CELLS_AHEAD)))
+    )
+    grids = Lookup(fold_onto(batch, "grids", wanted, [*keys, "cell"], _GRID))
+    is_past = F.col("cell") < _cell(shifted(batch.clock, -reach - CLOCK_GRACE), width)
+    batch.keep("grids", grids.rows.where(~is_past.eqNullSafe(True)))
+    return grids
+
+
+def _with_grid(rows: DataFrame, grids: Lookup, keys: Sequence[str]) -> DataFrame:
+    if grids.is_empty:
+        return rows.withColumns(dict.fromkeys(_GRID, F.lit(1)))
+    return grids.join(rows, [*keys, "cell"], "left").fillna(1, list(_GRID))
+
+
+def _salted(gridded: DataFrame, spread: str) -> DataFrame:
+    """Copy each row to its salts. It `sees_all` partners if the right side is not split."""
+    own = f"pmod(hash({spread}), if(is_left, lefts, rights))"
+    salt = f"if(is_left, {own} * {MAX_SLICES} + other, other * {MAX_SLICES} + {own})"
+    return (
+        gridded.selectExpr("*", "explode(sequence(0, if(is_left, rights, lefts) - 1)) AS other")
+        .selectExpr("*", f"{salt} AS salt", "rights = 1 AS sees_all")
+        .drop("other", *_GRID)
+    )
+
+
+def window_entries(
+    batch: OrderedBatch, rows: DataFrame, keys: Sequence[str], size: timedelta
+) -> DataFrame:
+    """Place the rows of a micro-batch for `window_join`."""
+    placed = rows.withColumn("cell", _cell("arrived_at", size))
+    grids = _grids(batch, placed, keys, size, reach=timedelta(0))
+    # The partition id parts exact copies.
+    return _salted(_with_grid(placed, grids, keys), "seq, spark_partition_id()")
 
-def _one_of(salts: Column) -> Column:
-    # The partition id parts exact copies. Unlike a random number, it is the same on a retry.
-    return F.pmod(F.hash("seq", F.spark_partition_id()), salts)
 
+def window_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], size: timedelta
+) -> DataFrame:
+    """Pair rows with equal keys in the same tumbling window, which starts at `window_start`."""
+    window = F.window("arrived_at", interval(size))
+    lefts, rights = (
+        rows.withColumn("_window", window).drop("seq", "arrived_at", "cell", "sees_all")
+        for rows in (left, right)
+    )
+    pairs = lefts.join(rights, [*keys, "_window", "salt"])
+    return pairs.withColumn("window_start", F.col("_window.start")).drop("_window", "salt")
 
-def _each_of(salts: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), salts - 1))
 
+def interval_entries(
+    batch: OrderedBatch, rows: DataFrame, keys: Sequence[str], span: timedelta
+) -> DataFrame:
+    """Place the rows of a micro-batch for `interval_join`. A right row reaches two cells.
 
-def without_copies(rows: DataFrame) -> DataFrame:
+    Where the right side is split, no salt can tell that a left row has no partner. The row then
+    also meets a few witnesses: the first and last right row of each stretch as long as `span`. If
+    any right row is near enough, so is one of those.
+    """
+    width = 2 * span
+    reached = F.array(*(_cell(shifted("arrived_at", side), width) for side in (-span, span)))
+    cells = F.when(F.col("is_left"), F.array(_cell("arrived_at", width))).otherwise(reached)
+    placed = rows.withColumn("cell", F.explode(cells))
+    gridded = _with_grid(placed, _grids(batch, placed, keys, width, reach=span), keys)
+
+    split = gridded.where("rights > 1").drop(*_GRID)
+    ends = F.array(F.min("arrived_at"), F.max("arrived_at"))
+    witnesses = (
+        split.where("NOT is_left")
+        .groupBy(*keys, "is_left", "cell", _cell("arrived_at", span).alias("seq"))
+        .agg(ends.alias("arrived_at"))
+        .withColumn("arrived_at", F.explode("arrived_at"))
+    )
+    hearing = split.where("is_left").unionByName(witnesses, allowMissingColumns=True)
+    hearing = hearing.withColumns({"salt": F.lit(_WITNESS), "sees_all": F.lit(True)})
+    return _salted(gridded, "seq").unionByName(hearing)
+
+
+def _without_copies(rows: DataFrame) -> DataFrame:
     """Return each distinct row of a watermarked stream once, when the watermark has passed it.
 
     `dropDuplicates` would send all copies of a row to one task. Aggregating merges them first.
@@ -35,56 +136,16 @@ def without_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).count().drop("count")
 
 
-def window_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    size: timedelta,
-    left_salts: Column,
-    right_salts: Column,
-) -> DataFrame:
-    """Pair rows with equal keys in the same tumbling window, which starts at `window_start`."""
-
-    def placed(rows: DataFrame, left_salt: Column, right_salt: Column) -> DataFrame:
-        return (
-            rows.withColumn("_left_salt", left_salt)
-            .withColumn("_right_salt", right_salt)
-            .withColumn("_window", F.window(time, interval(size)))
-            .drop("seq", time)
-        )
-
-    cell = ["_window", "_left_salt", "_right_salt"]
-    lefts = placed(left, _one_of(left_salts), _each_of(right_salts))
-    rights = placed(right, _each_of(left_salts), _one_of(right_salts))
-    pairs = lefts.join(rights, [*keys, *cell])
-    return pairs.withColumn("window_start", F.col("_window.start")).drop(*cell)
-
-
 def interval_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    span: timedelta,
-    left_salts: Column,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], span: timedelta
 ) -> DataFrame:
-    """Left-join rows with equal keys at most `span` apart, as `own.*` and `partner.*`.
-
-    Spark compares a new row with all stored rows of its join key, so the key is refined by a time
-    bucket, of which a right row reaches two. Only the left side can be split: a left row must see
-    all of its partners to know that it has none.
-    """
-    width = 2 * span
-    reached = F.array(*(window_start(shifted(time, side), width) for side in (-span, span)))
-    lefts = left.withColumns({"_salt": _one_of(left_salts), "_bucket": window_start(time, width)})
-    rights = right.select("*", _each_of(left_salts).alias("_salt"))
-    rights = rights.withColumn("_bucket", F.explode(reached))
+    """Left-join distinct rows with equal keys at most `span` apart, as `own.*` and `partner.*`."""
     distance = f"INTERVAL {interval(span)}"
     conditions = [
-        *(f"own.{name} = partner.{name}" for name in (*keys, "_bucket", "_salt")),
-        f"partner.{time} >= own.{time} - {distance}",
-        f"partner.{time} <= own.{time} + {distance}",
+        *(f"own.{name} = partner.{name}" for name in (*keys, "cell", "salt")),
+        f"partner.arrived_at >= own.arrived_at - {distance}",
+        f"partner.arrived_at <= own.arrived_at + {distance}",
     ]
-    is_match = F.expr(" AND ".join(conditions))
-    return lefts.alias("own").join(rights.alias("partner"), is_match, "left")
+    own, partner = _without_copies(left).alias("own"), _without_copies(right).alias("partner")
+    joined = own.join(partner, F.expr(" AND ".join(conditions)), "left")
+    return joined.where(f"if(partner.seq IS NULL, own.sees_all, own.salt <> {_WITNESS})")

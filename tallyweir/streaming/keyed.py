@@ -1,20 +1,61 @@
-"""Keyed state for rows that a windowed aggregation has already thinned out.
+"""State per key in Spark's state store, for rows that have already been reduced per key.
 
-A key gets one row per window here, however busy it is, so one task per key is no bottleneck.
+A key gets one row per delivery or per window here, however busy it is, so one task per key is no
+bottleneck. A micro-batch reads and writes the state of only the keys that it touches.
 """
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import TimerValues
+from pyspark.sql.types import StructType
 
-# Tasks get the processor with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tallyweir.shipping import ship_package
+from tallyweir.streaming.batches import Batch
+
+# From a key's state, None at first, and its new summaries to its next state and some output rows.
+Advance = Callable[[tuple | None, pd.DataFrame], tuple[tuple, Sequence[tuple]]]
+
+_STATE = "_state"
+
+
+def advanced(
+    summaries: DataFrame, keys: Sequence[str], advance: Advance, state: str, output: str
+) -> DataFrame:
+    """Stream the `keys` with the rows that `advance` puts out. The last two arguments are DDL."""
+    ship_package(summaries.sparkSession)
+    schema = StructType.fromDDL(f"{summaries.select(*keys).schema.toDDL()}, {output}")
+    names = pd.Index(schema.names)
+
+    def update(
+        key: tuple, parts: Iterator[pd.DataFrame], held: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        first, *others = parts
+        following, rows = advance(held.getOption, pd.concat([first, *others]) if others else first)
+        held.update(following)
+        if rows:
+            yield pd.DataFrame([(*key, *row) for row in rows], columns=names, dtype=object)
+
+    grouped = summaries.groupBy(*keys)
+    return grouped.applyInPandasWithState(
+        update, schema, state, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def beside(rows: DataFrame, states: DataFrame) -> DataFrame:
+    """Return one stream of `rows`, which no key gathers, and of the `states` of their keys."""
+    return rows.unionByName(states.select(F.struct("*").alias(_STATE)), allowMissingColumns=True)
+
+
+def apart(batch: Batch) -> tuple[DataFrame, DataFrame]:
+    """Return the rows and the states of a micro-batch of `beside`, which is computed just once."""
+    both = batch.measured(batch.rows)
+    is_row = F.isnull(_STATE)
+    return both.where(is_row).drop(_STATE), both.where(~is_row).select(f"{_STATE}.*")
 
 
 class _PreviousWindow(StatefulProcessor):
@@ -43,6 +84,7 @@ def with_previous_numbers(
     windows: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Add `prev_<column>`, as a double, to a stream of closed windows: `lag` for streams."""
+    ship_package(windows.sparkSession)
     # Instants travel as numbers, because pandas would get them as ambiguous local times.
     numeric = windows.withColumn("window_start", F.unix_micros("window_start"))
     schema = ", ".join([numeric.schema.toDDL(), *(f"prev_{name} DOUBLE" for name in columns)])

@@ -1,69 +1,128 @@
-"""Jobs built from Spark's own streaming aggregations and joins."""
+"""Jobs built from Spark's own streaming aggregations, joins and keyed state."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tallyweir.functions.clock import SECOND, interval
-from tallyweir.sinks.loads import QUARANTINE
-from tallyweir.sources.delimited import OK, Layout, parse, records, rejected, typed
-from tallyweir.sources.feeds import Feed, is_heartbeat, locations, read_feed
+from tallyweir import storage
+from tallyweir.functions.clock import DAY, MILLISECOND, interval, shifted
+from tallyweir.sources.delimited import Layout, records
+from tallyweir.sources.feeds import Feed, heartbeat, is_heartbeat, no_records, read_feed
 from tallyweir.streaming.batches import Batch, start_batches, start_query
+from tallyweir.streaming.ordered import ANY_ORDER, BY_CLOCK, OrderedBatch, start_ordered
+from tallyweir.streaming.progress import CLOCK_GRACE
+from tallyweir.streaming.runs import Start, in_sequence, pin_settings
 
-# Spark drops rows at the watermark itself and keeps it in whole milliseconds. Trailing a little
-# lets lines of the same instant be split between two deliveries.
-WATERMARK_DELAY = SECOND
+ADMITTED = "admitted"
+
+# Spark drops rows at the watermark itself and keeps it in whole milliseconds. This far behind, it
+# never reaches a line that was admitted.
+_WATERMARK_DELAY = CLOCK_GRACE + MILLISECOND
+# Spark's watermark starts at 1970. On a clock that is this far ahead, the year 1 comes after that.
+_LEAST_LEAD = 2000 * 366 * DAY
+
+
+def with_heartbeat(batch: OrderedBatch, rows: DataFrame) -> DataFrame:
+    """Add the row that tells the time of `batch`, which its invalid lines move on too."""
+    return rows.unionByName(heartbeat(batch.spark, batch.clock).dropna(how="all"), True)
 
 
 class NativeJob:
-    """The feeds that a job reads, and the queries that write its result and its quarantine."""
+    """The query that admits a job's lines to a typed log, and the one that computes its result.
+
+    `settings` are the parameters that shape the job's state. It refuses to resume with others.
+    """
 
-    def __init__(self, spark: SparkSession, output: str, every: timedelta | None) -> None:
-        self._spark = spark
+    def __init__(
+        self, spark: SparkSession, output: str, every: timedelta | None, **settings: object
+    ) -> None:
+        pin_settings(spark, output, **settings)
+        self.spark = spark
         self._output = output
         self._every = every
-        self._rejects: DataFrame | None = None
+        self._admission: list[Start] = []
+        self._lead = timedelta(0)
+
+    def admitted(
+        self,
+        feeds: Feed | Mapping[str, Feed],
+        layout: Layout,
+        order: Sequence[str],
+        entries: Callable[[OrderedBatch], DataFrame],
+        schema: StructType | str,
+    ) -> DataFrame:
+        """Stream the `entries`, of this `schema`, that are logged for the valid, ordered lines."""
+        log = f"{self._output}/{ADMITTED}"
+        storage.make_folder(self.spark, log)
+
+        def step(batch: OrderedBatch) -> None:
+            batch.append(ADMITTED, entries(batch))
+
+        arguments = self.spark, feeds, layout, order, self._output, step, self._every
+        self._admission = [partial(start_ordered, *arguments, name=ADMITTED)]
+        return self.spark.readStream.schema(schema).parquet(log, recursiveFileLookup=True)
 
-    def records(self, feed: Feed, layout: Layout) -> DataFrame:
-        """Stream the valid lines of `feed`, typed."""
-        return records(self._read(feed, layout).where(~is_heartbeat()), layout)
+    def records(self, feed: Feed, layout: Layout, *columns: str) -> DataFrame:
+        """Stream `columns` of the valid lines of `feed`, in whatever order they come."""
+        if not layout.fields:
+            lines = read_feed(self.spark, feed, layout).where(~is_heartbeat())
+            return records(lines, layout).select(*columns)
+        schema = no_records(self.spark, layout).select(*columns).schema
+        return self.admitted(feed, layout, ANY_ORDER, lambda batch: batch.rows[columns], schema)
 
-    def timed_records(self, feed: Feed, layout: Layout) -> DataFrame:
-        """Like `records`, with a watermark on `arrived_at` that every row of the feed advances."""
-        lines = self._read(feed, layout).withWatermark("arrived_at", interval(WATERMARK_DELAY))
-        # Spark moves filters below the watermark where it can, and heartbeats would then no longer
-        # close windows. Filters on parsed fields stop at the parser, and this one stays in place
-        # because it names `arrived_at`, which is never null.
-        is_record = (F.col("status") == OK) & ~is_heartbeat()
-        return typed(parse(lines, layout).where(is_record | F.isnull("arrived_at")), layout)
+    def timed_records(
+        self, feed: Feed, layout: Layout, step: timedelta, *columns: str
+    ) -> DataFrame:
+        """Like `records`, with a `watermarked` arrival time. Late lines go to the quarantine."""
+        logged = ["seq", "arrived_at", *columns]
+
+        def entries(batch: OrderedBatch) -> DataFrame:
+            return with_heartbeat(batch, batch.rows.select(logged))
+
+        schema = no_records(self.spark, layout).select(logged).schema
+        return self.watermarked(self.admitted(feed, layout, BY_CLOCK, entries, schema), step)
+
+    def watermarked(self, entries: DataFrame, step: timedelta) -> DataFrame:
+        """Put a watermark on `arrived_at`, and drop the heartbeats once they have advanced it.
+
+        The times run ahead by a multiple of `step`, the distance between two windows, so that no
+        date is too early for Spark. All times in the job's result are set back again.
+        """
+        self._lead = -(-_LEAST_LEAD // step) * step
+        ahead = entries.withColumn("arrived_at", shifted("arrived_at", self._lead))
+        # Spark moves filters, also those that joins imply, below the watermark unless they involve
+        # its time. There they would drop the heartbeats, so every column is tied to the time.
+        others = entries.drop("arrived_at").columns
+        tied = {name: F.when(F.isnotnull("arrived_at"), F.col(name)) for name in others}
+        marked = ahead.withWatermark("arrived_at", interval(_WATERMARK_DELAY))
+        return marked.withColumns(tied).where(~is_heartbeat())
 
     def append(self, table: str, results: DataFrame) -> list[StreamingQuery]:
         """Start appending final results to a Parquet table below the output."""
-        return self._with_quarantine(self._start_files(results, table, "results"))
+        writer = self._set_back(results).writeStream.format("parquet")
+        writer = writer.option("path", f"{self._output}/{table}")
+        checkpoint = f"{self._output}/checkpoints/results"
+        return self._start(lambda: [start_query(self.spark, writer, checkpoint, self._every)])
 
     def each_batch(
         self, results: DataFrame, step: Callable[[Batch], None], mode: str = "append"
     ) -> list[StreamingQuery]:
         """Start handing the results of each micro-batch, in the given output mode, to `step`."""
-        return self._with_quarantine(start_batches(results, self._output, step, self._every, mode))
-
-    def _read(self, feed: Feed, layout: Layout) -> DataFrame:
-        rows = read_feed(self._spark, feed, layout)
-        if layout.fields:
-            lines = rows.where(~is_heartbeat()).withColumn("feed", F.lit(locations(feed)[-1]))
-            rejects = rejected(parse(lines, layout), layout)
-            self._rejects = rejects if self._rejects is None else self._rejects.unionByName(rejects)
-        return rows
-
-    def _start_files(self, rows: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-        writer = rows.writeStream.format("parquet").option("path", f"{self._output}/{table}")
-        location = f"{self._output}/checkpoints/{checkpoint}"
-        return start_query(self._spark, writer, location, self._every)
-
-    def _with_quarantine(self, results: StreamingQuery) -> list[StreamingQuery]:
-        if self._rejects is None:
-            return [results]
-        return [results, self._start_files(self._rejects, QUARANTINE, QUARANTINE)]
+        stream = self._set_back(results)
+        return self._start(lambda: [start_batches(stream, self._output, step, self._every, mode)])
+
+    def log_updates(self, log: str, results: DataFrame) -> list[StreamingQuery]:
+        """Start appending to a Parquet log the rows that each micro-batch adds or changes."""
+        return self.each_batch(results, lambda batch: batch.append(log, batch.rows), "update")
+
+    def _set_back(self, results: DataFrame) -> DataFrame:
+        times = [name for name, kind in results.dtypes if kind == "timestamp" and self._lead]
+        return results.withColumns({name: shifted(name, -self._lead) for name in times})
+
+    def _start(self, results: Start) -> list[StreamingQuery]:
+        return in_sequence([*self._admission, results], self._every)

@@ -14,13 +14,14 @@ from tallyweir import storage
 from tallyweir.functions.clock import from_micros
 from tallyweir.operators.slices import Cuts, even_cuts, rows_per_slice
 from tallyweir.sinks.loads import QUARANTINE
-from tallyweir.sources.delimited import OK, Layout, accepted, parse, rejected
+from tallyweir.sources.delimited import OK, Layout, accepted, lightened, parse, rejected
 from tallyweir.sources.feeds import Feed, is_heartbeat, read_feed
 from tallyweir.streaming.batches import Batch, start_batches
 from tallyweir.streaming.progress import Progress, latest
 
 BY_SEQ = ("seq",)
 BY_ARRIVAL = ("arrived_at", "seq")
+BY_CLOCK = ("arrived_at",)
 ANY_ORDER = ()
 
 OUT_OF_ORDER = "out_of_order"
@@ -34,6 +35,7 @@ class OrderedBatch(Batch):
     Attributes:
         order: The columns that order the rows.
         size: The number of `rows`.
+        earlier_arrival: The `last_arrival` of the preceding batch.
     """
 
     def __init__(
@@ -51,6 +53,7 @@ class OrderedBatch(Batch):
         self.size = 0
         self._layout = layout
         self._progress = self._read_progress(feeds)
+        self.earlier_arrival = self.last_arrival
 
     @property
     def closed(self) -> bool:
@@ -86,9 +89,7 @@ class OrderedBatch(Batch):
 
     def _admit(self) -> None:
         """Quarantine invalid and out-of-order lines, and note how far each feed has come."""
-        parsed = self._flag_out_of_order(self.rows)
-        if self._layout.fields:
-            parsed = parsed.withColumn("line", F.expr(f"if(status = '{OK}', NULL, line)"))
+        parsed = lightened(self._flag_out_of_order(self.rows), self._layout)
         counts = [f"count_if(status = '{OK}' AND seq IS NOT NULL)", "count(seq)"]
         per_feed = [Progress.summary_sql(f"feed = '{feed}'", self.order) for feed in self._progress]
         [overview] = self.cached(parsed).selectExpr(*counts, *per_feed).collect()
@@ -136,6 +137,7 @@ def start_ordered(
     output: str,
     step: Callable[[OrderedBatch], None],
     every: timedelta | None,
+    name: str = "results",
 ) -> list[StreamingQuery]:
     """Call `step` on each micro-batch of one feed, or of several that column `feed` tells apart.
 
@@ -149,4 +151,4 @@ def start_ordered(
     ]
     make_batch = partial(OrderedBatch, feeds=list(named), layout=layout, order=order)
     stream = parse(reduce(DataFrame.union, streams), layout)
-    return [start_batches(stream, output, step, every, make_batch=make_batch)]
+    return [start_batches(stream, output, step, every, make_batch=make_batch, name=name)]

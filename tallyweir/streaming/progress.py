@@ -6,10 +6,14 @@ from typing import TypeVar
 
 from pyspark.sql import Row
 
+from tallyweir.functions.clock import SECOND, micros
 from tallyweir.sources.feeds import END_OF_FEED
 
+# How far a line may be behind its feed's latest arrival in a job that needs no exact order.
+CLOCK_GRACE = SECOND
+
 _ARRIVAL = "unix_micros(arrived_at)"
-_END = int(END_OF_FEED.timestamp()) * 1_000_000
+_IS_END_MARK = f"(seq IS NULL AND {_ARRIVAL} >= {END_OF_FEED})"
 
 _Point = TypeVar("_Point", int, list[int])
 
@@ -20,7 +24,7 @@ def latest(points: Iterable[_Point | None]) -> _Point | None:
 
 
 def _position_sql(order: Sequence[str]) -> str:
-    return f"array({_ARRIVAL}, seq)" if "arrived_at" in order else "array(seq)"
+    return f"array({_ARRIVAL}, seq)" if len(order) > 1 else "array(seq)"
 
 
 @dataclass(frozen=True)
@@ -34,21 +38,21 @@ class Progress:
     @property
     def clock(self) -> int | None:
         """The time before which the feed delivers nothing more, if it has delivered anything."""
-        return _END if self.closed else self.arrival
+        return END_OF_FEED if self.closed else self.arrival
 
     @staticmethod
     def summary_sql(is_own: str, order: Sequence[str]) -> str:
         """Return the aggregate, over the rows for which `is_own` holds, that `advanced` takes."""
         lines = f"FILTER (WHERE {is_own} AND seq IS NOT NULL)"
-        if "arrived_at" in order:
+        if len(order) > 1:
             position = f"max({_position_sql(order)}) {lines}"
         else:
             # Spark generates code for the maximum of a number, but not for that of an array.
             position = f"nvl2(max(seq) {lines}, array(max(seq) {lines}), NULL)"
         return f"""struct(
             {position} AS position,
-            max({_ARRIVAL}) FILTER (WHERE {is_own} AND {_ARRIVAL} < {_END}) AS arrival,
-            count_if({is_own} AND {_ARRIVAL} >= {_END}) > 0 AS closed
+            max({_ARRIVAL}) FILTER (WHERE {is_own} AND NOT {_IS_END_MARK}) AS arrival,
+            count_if({is_own} AND {_IS_END_MARK}) > 0 AS closed
         )"""
 
     def advanced(self, summary: Row) -> "Progress":
@@ -62,9 +66,10 @@ class Progress:
     def has_passed_sql(self, order: Sequence[str]) -> str:
         """Return the test for a line that belongs before this point."""
         tests = [str(self.closed)]
-        if self.position is not None and order:
+        if self.position is not None and "seq" in order:
             last = ", ".join(f"{number}L" for number in self.position)
             tests.append(f"{_position_sql(order)} <= array({last})")
         if self.arrival is not None and "arrived_at" in order:
-            tests.append(f"{_ARRIVAL} < {self.arrival}")
+            grace = 0 if "seq" in order else micros(CLOCK_GRACE)
+            tests.append(f"{_ARRIVAL} < {self.arrival - grace}")
         return " OR ".join(tests)

@@ -3,31 +3,62 @@
 import logging
 import time
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import timedelta
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyweir import storage
 from tallyweir.functions.clock import MILLISECOND
 
+Start = Callable[[], Sequence[StreamingQuery]]
+
 _log = logging.getLogger(__name__)
 
 
+def pin_settings(spark: SparkSession, output: str, **settings: object) -> None:
+    """Store the parameters that shape a job's state, and refuse to resume it with others."""
+    if not settings:
+        return
+    path, wanted = f"{output}/settings.json", {name: str(settings[name]) for name in settings}
+    if not storage.exists(spark, path):
+        storage.publish_once(spark, path, partial(storage.write_json, spark, value=wanted))
+    if (stored := storage.read_json(spark, path)) != wanted:
+        raise ValueError(f"{output} was started with {stored}; use a new folder for {wanted}")
+
+
 def _wait(queries: Sequence[StreamingQuery]) -> None:
     """Return when all queries have ended; raise as soon as one fails."""
     while queries:
         queries = [query for query in queries if not query.awaitTermination(1)]
 
 
-def supervise(
-    start: Callable[[], Sequence[StreamingQuery]],
-    retries: int = 3,
-    pause: timedelta = 100 * MILLISECOND,
-) -> None:
+def in_sequence(stages: Sequence[Start], every: timedelta | None) -> list[StreamingQuery]:
+    """Start stages that each read what the one before writes.
+
+    Stages that keep running start together. If they only catch up, each waits for the one before.
+    """
+    started: list[StreamingQuery] = []
+    with ExitStack() as on_failure:
+        for stage in stages:
+            if every is None:
+                _wait(started)
+            for query in stage():
+                started.append(query)
+                on_failure.callback(query.stop)
+        on_failure.pop_all()
+    return started
+
+
+def supervise(start: Start, retries: int = 3, pause: timedelta = 100 * MILLISECOND) -> None:
     """Run a job to its end. After a failure, restart it from its checkpoint, `retries` times."""
     for retries_left in range(retries, -1, -1):
-        queries = start()
+        queries: Sequence[StreamingQuery] = []
         try:
+            queries = start()
             _wait(queries)
             return
         except StreamingQueryException as error:

@@ -53,13 +53,21 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def sample_root():
+    """The folder that holds the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 4)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
 def data_dir(request, tmp_path_factory):
     if request.param in _BUILDERS:
         folder = tmp_path_factory.mktemp(request.param)
         _BUILDERS[request.param](folder)
         return str(folder)
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return os.path.join(request.getfixturevalue("sample_root"), request.param)
 
 
 @pytest.fixture(scope="session")

@@ -50,6 +50,12 @@ def test_update_log_ends_at_the_overall_values(result, duck):
     assert_as_specified(result.drop("update_no"), duck, "labelled_current_values")
 
 
+@pytest.mark.query("sql_rollup_change_stream")
+def test_streamed_rollup_ends_at_the_stored_one(result, duck):
+    assert result.dtypes[-1] == ("update_no", "bigint")
+    assert_as_specified(result.drop("update_no"), duck, "category_profit_sql")
+
+
 @pytest.mark.query("buffered_sink_delivery")
 def test_chunks_hold_every_purchase_once(result, duck):
     delivered = rows_of(result)

@@ -1,6 +1,5 @@
 """The shapes of plans that decide how they scale."""
 
-import os
 import re
 
 import pytest
@@ -9,10 +8,9 @@ from tallyweir import catalog
 
 
 @pytest.fixture
-def plan_of(spark, capsys):
+def plan_of(spark, sample_root, capsys):
     def explained(name):
-        data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-        catalog.queries()[name](spark, data_dir).explain()
+        catalog.queries()[name](spark, f"{sample_root}/sf0.001").explain()
         return capsys.readouterr().out
 
     return explained

@@ -1,12 +1,11 @@
 """Text files and CSV tables read back as they were written."""
 
-import pytest
+from functools import partial
 
-from tallyweir import storage
 from tallyweir.plans.numbers.routing import route_by_parity
 from tallyweir.plans.purchases.rollups import insert_monthly_profit, write_sql_rollup
 from tallyweir.plans.text.archives import read_channel_files, write_channel_files
-from tallyweir.session import default_settings
+from tallyweir.session import default_settings, run_together
 from tallyweir.sources.text_files import read_numbered_lines
 from tests.support.feeds import text_lines
 
@@ -19,14 +18,12 @@ def test_lines_keep_their_position_when_a_file_is_split(spark, tmp_path):
     assert sorted(read) == list(enumerate([*lines, "no final line feed"], 1))
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_a_large_channel_continues_in_further_files(spark, tmp_path, monkeypatch, mounted):
-    if not mounted:
-        monkeypatch.setattr(storage, "mounted_path", lambda *_: None)
+def test_a_channel_that_many_tasks_write_becomes_one_file(spark, tmp_path):
     rows = [(-seq, "big", f"\ufeff{seq}") for seq in range(25)] + [(1, "small", "a\r\nb")]
     lines = spark.createDataFrame(rows, "seq BIGINT, channel STRING, line STRING")
-    write_channel_files(lines, str(tmp_path), lines_per_file=10)
-    assert len(list(tmp_path.glob("files/*/*/part-*"))) == 4
+    write_channel_files(lines, str(tmp_path))
+    big, _ = sorted(tmp_path.glob("files/*/*/part-*"))
+    assert ".whole." in big.name
     expected = [("big", place, f"\ufeff{25 - place}") for place in range(1, 26)]
     read = read_channel_files(spark, str(tmp_path)).collect()
     assert sorted(read) == [*expected, ("small", 1, "a  b")]
@@ -50,6 +47,15 @@ def test_sql_rollup_is_written_in_order(spark, tmp_path):
     assert text_lines(tmp_path / "out") == ["(,-3)", '( "May ,7)', "(July,4294967294)"]
 
 
+def test_rollups_that_run_at_once_keep_to_their_own_source(spark, tmp_path):
+    def rollup(profit):
+        (tmp_path / f"{profit}.csv").write_text(f"any,July,Category5,P,{profit}")
+        return write_sql_rollup(spark, f"{tmp_path}/{profit}.csv", f"{tmp_path}/{profit}").first()
+
+    results = run_together(spark, [partial(rollup, profit) for profit in range(6)])
+    assert [row.total for row in results] == list(range(6))
+
+
 def test_inserted_rows_read_back_unchanged(spark, tmp_path):
     table = insert_monthly_profit(spark, _purchases_csv(tmp_path), str(tmp_path / "out"))
     assert sorted(table.collect()) == [("", -3), (' "May ', 7), ("July", 4294967294)]

@@ -1,6 +1,7 @@
 """What jobs publish, and when. Each `run` is a restart; all lines are made up for the tests."""
 
 import itertools
+import time
 from datetime import timedelta
 
 from tallyweir.plans.numbers.groups import (
@@ -12,7 +13,12 @@ from tallyweir.plans.numbers.windows import start_event_time_sums
 from tallyweir.plans.people.live import start_interval_matches, start_window_matches
 from tallyweir.plans.purchases.chunks import start_chunked_delivery
 from tallyweir.plans.purchases.live_totals import start_labelled_updates
-from tallyweir.plans.purchases.windows import start_purchase_sessions
+from tallyweir.plans.purchases.rollups import start_sql_rollup
+from tallyweir.plans.purchases.windows import (
+    start_live_clock_windows,
+    start_purchase_sessions,
+    start_purchase_windows,
+)
 from tallyweir.plans.staff.live import start_people_headcounts, start_row_headcounts
 from tallyweir.plans.text.archives import start_rolling_archive
 from tallyweir.plans.text.words import start_running_word_counts
@@ -72,6 +78,49 @@ def test_a_session_spans_deliveries_and_a_heartbeat_closes_it(spark, tmp_path):
     assert job.table("quarantine", "line") == [("not a purchase",)]
 
 
+def test_a_line_behind_the_watermark_is_quarantined(spark, tmp_path):
+    job = Job(spark, tmp_path, start_purchase_windows)
+    job.feed.send((0, _purchase(1)), (61, _purchase(2)))
+    job.run()
+    job.feed.send((1, _purchase(4)), (59.999, _purchase(8)), (60, _purchase(16)), close=True)
+    job.run()
+    assert job.table("windows", "window_start", "total") == [(at(0), 1), (at(60), 18)]
+    late = [(_purchase(amount), "out_of_order") for amount in (4, 8)]
+    assert job.table("quarantine", "line", "status") == late
+
+
+def test_lines_that_are_read_seconds_apart_get_different_live_windows(spark, tmp_path):
+    job = Job(spark, tmp_path, start_live_clock_windows, every=timedelta(milliseconds=100))
+    queries = job.start()
+    try:
+        for pause, amount in (0, 1), (2, 2):
+            time.sleep(pause)
+            job.feed.send(_purchase(amount))
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert [total for _, total in job.table("windows", "window_start", "total")] == [1, 2]
+
+
+def test_the_live_clock_moves_within_one_delivery(spark, tmp_path):
+    job = Job(spark, tmp_path, start_live_clock_windows, size=timedelta(milliseconds=1))
+    job.feed.send(*[_purchase(1)] * 20_000)
+    job.run()
+    counts = [n for (n,) in job.table("windows", "n")]
+    assert len(counts) > 1 and sum(counts) == 20_000
+
+
+def test_a_rollup_in_sql_passes_its_changes_to_a_further_step(spark, tmp_path):
+    sql = "WITH own AS (TABLE purchases_csv) SELECT product, max(profit) top FROM own GROUP BY 1;"
+    job = Job(spark, tmp_path, start_sql_rollup, sql=sql, then=lambda rows: rows.where("top > 1"))
+    for amount in 1, 7:
+        job.feed.send(_purchase(amount))
+        job.run()
+    assert job.lines("lines") == ["(Pen,7)"]
+
+
 def test_groups_keep_their_members_across_a_restart(spark, tmp_path):
     job = Job(spark, tmp_path, start_group_lists, size=5)
     for values in range(1, 8), range(8, 13):
@@ -152,19 +201,21 @@ def test_an_emptied_department_is_withdrawn(spark, tmp_path):
 
 
 def test_salting_both_sides_pairs_rows_once_across_deliveries(spark, tmp_path):
-    job = Job(spark, tmp_path, start_window_matches, feeds=2, hot_ids=[1, 2], hot_person_ids=[1, 3])
+    job = Job(spark, tmp_path, start_window_matches, feeds=2)
     persons, locations = job.feeds
-    ids, names, places = range(1, 5), ["Ada", "Bo"], ["Mill", "Quay"]
+    names, places = ["Ada", "Bo"], ["Mill", "Quay"]
+    person_ids, location_ids = [1] * 9 + [2] + [3] * 30 + [4], [1] * 9 + [2] * 30 + [3, 4]
     for name, place in zip(names, places):
-        persons.send(*(f"{person},{name}" for person in ids))
-        locations.send(*(f"{person},{place}" for person in ids))
+        persons.send(*(f"{person},{name}" for person in person_ids))
+        locations.send(*(f"{person},{place}" for person in location_ids))
         job.run()
+    ids = [one for one in person_ids for other in location_ids if one == other]
     pairs = job.table("pairs", "person_id", "person_name", "place")
-    assert pairs == list(itertools.product(ids, names, places))
+    assert pairs == sorted(itertools.product(ids, names, places))
 
 
 def test_a_lone_location_waits_until_no_person_can_come(spark, tmp_path):
-    job = Job(spark, tmp_path, start_interval_matches, feeds=2, hot_ids=[1])
+    job = Job(spark, tmp_path, start_interval_matches, feeds=2)
     persons, locations = job.feeds
     locations.send((0, "1,Quay"), (0, "2,Mill"), until=500)
     persons.send(until=100)
@@ -204,3 +255,17 @@ def test_archive_files_appear_whole_and_in_order(spark, tmp_path):
     job.run()
     files = sorted((job.output / "files").rglob("part-*"))
     assert [path.read_bytes() for path in files] == ["é\n\nb\n".encode(), b"a\n"]
+
+
+def test_the_lines_of_an_open_file_are_written_once_until_it_closes(spark, tmp_path):
+    limits = {"max_age": timedelta(seconds=60), "max_idle": timedelta(seconds=10)}
+    job = Job(spark, tmp_path, start_rolling_archive, **limits)
+    for start in 0, 20:
+        job.feed.send(*((second, str(second), "c") for second in range(start, start + 20)))
+        job.run()
+    assert job.table("spool", "seq") == [(seq,) for seq in range(1, 41)]
+    assert len(job.table("state/open_files/version=2", "since")) == 8
+    job.feed.send(close=True)
+    job.run()
+    [file] = (job.output / "files").rglob("part-*")
+    assert file.read_text().split() == [str(second) for second in range(40)]

@@ -1,12 +1,13 @@
 """Failures, repeats and restarts neither lose nor duplicate output."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyweir import storage
-from tallyweir.plans.numbers.groups import start_group_sums
+from tallyweir.plans.numbers.groups import export_unfinished_groups, start_group_sums
+from tallyweir.plans.people.live import start_window_matches
 from tallyweir.plans.purchases.live_totals import read_daily_totals, start_daily_totals
 from tallyweir.plans.staff.live import read_roster, start_roster_merge
 from tallyweir.plans.text.words import start_word_counts
@@ -15,10 +16,11 @@ from tallyweir.sinks.versions import versions
 from tallyweir.sources.layouts import TEXT
 from tallyweir.sources.tables import SCHEMAS
 from tallyweir.streaming import batches
+from tallyweir.streaming.backfill import replay
 from tallyweir.streaming.ordered import BY_SEQ, start_ordered
 from tallyweir.streaming.runs import supervise
 from tests.support.compare import rows_of
-from tests.support.feeds import Feed, Job, at
+from tests.support.feeds import Feed, Job, at, text_lines
 
 
 def _fail_once(monkeypatch, ending, after_the_move):
@@ -36,7 +38,7 @@ def _fail_once(monkeypatch, ending, after_the_move):
     return pending
 
 
-@pytest.mark.parametrize("lost", ["lines/batch=2", "last_groups/version=2"])
+@pytest.mark.parametrize("lost", ["lines/batch=2", "admitted/batch=2", "progress/2.json"])
 def test_a_half_published_batch_is_completed_on_retry(spark, tmp_path, monkeypatch, lost):
     pending = _fail_once(monkeypatch, lost, after_the_move=False)
     job = Job(spark, tmp_path, start_group_sums, size=3)
@@ -81,6 +83,39 @@ def test_lines_after_the_end_of_a_feed_are_quarantined(spark, tmp_path):
     assert job.table("quarantine", "line", "status") == [("1,8", "out_of_order")]
 
 
+@pytest.mark.parametrize("deliveries", [1, 2, 5])
+def test_a_line_with_a_placeholder_date_does_not_end_the_feed(spark, tmp_path, deliveries):
+    rows = [{"seq": seq, "arrived_at": at(seq), "line": f"{seq % 2},1"} for seq in range(100)]
+    rows[3]["arrived_at"] = datetime(9999, 12, 31, tzinfo=timezone.utc)
+    Feed(tmp_path / "keyed_number_lines.parquet").resend(rows)
+    options = {"by": "seq", "deliveries": deliveries}
+    output = replay(spark, str(tmp_path), start_group_sums, "keyed_number_lines", **options)
+    starts = [(key, group, 20 * group + key) for key in (0, 1) for group in range(5)]
+    expected = [f"{key},{group + 1},{seq},{seq + 18},10" for key, group, seq in starts]
+    assert sorted(text_lines(f"{output}/lines")) == expected
+
+
+def test_a_job_refuses_to_resume_with_another_window(spark, tmp_path):
+    job = Job(spark, tmp_path, start_window_matches, feeds=2)
+    job.run()
+    locations = [str(path) for path in (*(feed.folder for feed in job.feeds), job.output)]
+    with pytest.raises(ValueError, match="use a new folder"):
+        start_window_matches(spark, *locations, size=timedelta(seconds=5))
+
+
+def test_saved_groups_can_be_exported_and_still_resumed(spark, tmp_path):
+    job = Job(spark, tmp_path, start_group_sums, size=3)
+    job.feed.send("1,1", "1,2", "2,4", "2,8", "2,16")
+    job.run()
+    saved = {path: path.read_bytes() for path in job.output.rglob("*") if path.is_file()}
+    export_unfinished_groups(spark, str(job.output), str(tmp_path / "export"))
+    assert spark.read.parquet(str(tmp_path / "export")).collect() == [(1, 2, 3)]
+    assert saved == {path: path.read_bytes() for path in saved}
+    job.feed.send("1,32")
+    job.run()
+    assert job.lines("lines") == ["2,1,3,5,28", "1,1,1,6,35"]
+
+
 def _job_with_step(spark, tmp_path, step, every=None):
     def start(session, feed, output):
         return start_ordered(session, feed, TEXT, BY_SEQ, output, step, every)

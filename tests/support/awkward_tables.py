@@ -1,7 +1,8 @@
 """Small tables full of edge cases. All names, trades and corrupted lines are made up for the tests.
 
 One key holds a third of each table, clocks tie and run backwards against `seq`, gaps sit exactly
-on and one microsecond beside every limit, times lie before 1970, and sums overflow.
+on and one microsecond beside every limit, lines arrive from the year 1 to the year 9999, and sums
+overflow.
 """
 
 import itertools
@@ -26,6 +27,12 @@ _TYPES = {
 # Shortly before the test session's time zone changes to summer time.
 _START = datetime(2025, 3, 9, 5, 10, tzinfo=timezone.utc)
 _BEFORE_1970 = datetime(1969, 12, 31, 23, 50, tzinfo=timezone.utc)
+_EXTREME_ARRIVALS = [
+    datetime(1, 1, 2, tzinfo=timezone.utc),
+    _BEFORE_1970,
+    datetime(1970, 1, 1, tzinfo=timezone.utc),
+    datetime(9999, 12, 31, tzinfo=timezone.utc),
+]
 # These two sort differently by code point and by UTF-16 unit.
 _SYMBOLS = ["\N{GRINNING FACE}", "\N{HALFWIDTH WHITE CIRCLE}"]
 _TEXTS = ["", " ", "June ", "june", "Ünï", '"a', 'b"c\\', "#x", "a/b=%", "007", "null", *_SYMBOLS]
@@ -69,7 +76,10 @@ class _Inventor(random.Random):
         return self.sample(rows, len(rows))
 
     def feed(self, make_row, *pace):
-        return self.numbered([{"arrived_at": time, **make_row(time)} for time in self.times(*pace)])
+        rows = [{"arrived_at": time, **make_row(time)} for time in self.times(*pace)]
+        for row, time in zip(self.sample(rows, 16), itertools.cycle(_EXTREME_ARRIVALS)):
+            row["arrived_at"] = time
+        return self.numbered(rows)
 
     def price(self, time):
         level = [100.0, 105.0, 94.0, 94.0, 120.0][int(time.timestamp()) // 300 % 5]

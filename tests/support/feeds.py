@@ -54,9 +54,10 @@ class Feed:
         return rows
 
     def resend(self, rows):
-        """Deliver rows exactly as `send` returned them."""
+        """Deliver rows exactly as `send` returned them, or as a ready table."""
         draft = self.folder / "_draft"
-        pq.write_table(pa.Table.from_pylist(rows, _SCHEMA), draft)
+        table = rows if isinstance(rows, pa.Table) else pa.Table.from_pylist(rows, _SCHEMA)
+        pq.write_table(table, draft)
         draft.rename(self.folder / f"delivery-{next(self._deliveries)}.parquet")
 
 

@@ -1,12 +1,15 @@
 """From plain text files to results, through the command line. All lines are made up."""
 
+import os
 from datetime import timedelta
 
 import pytest
 
 from tallyweir.cli import build_parser, main
 from tallyweir.plans.ingestion.receiving import read_received
-from tests.support.feeds import Feed, text_lines
+from tallyweir.sources.tables import SCHEMAS
+from tests.support.compare import rows_of
+from tests.support.feeds import Feed, at, text_lines
 
 
 def _run(command):
@@ -82,6 +85,50 @@ def test_received_text_feeds_a_streaming_job(spark, tmp_path):
     assert sorted(text_lines(tmp_path / "out/lines")) == ["( 1 2,3)", "( 3 4,7)"]
 
 
+def _land(folder, name, second):
+    folder.mkdir(exist_ok=True)
+    (folder / name).write_text(f"{name} one\n{name} two\n")
+    os.utime(folder / name, (at(second).timestamp(),) * 2)
+
+
+def _received(spark, output):
+    rows = rows_of(read_received(spark, str(output)).orderBy("seq"))
+    return [(row["seq"], row["arrived_at"], row["line"]) for row in rows]
+
+
+def test_lines_are_numbered_by_landing_time_however_many_runs_read_them(spark, tmp_path):
+    landings = {"part9.txt": 0, "part10.txt": 300, "part1.txt": 301}
+    receive = f"start_receiving --source {tmp_path}/in --heartbeats no --output {tmp_path}"
+    for name, second in landings.items():
+        _land(tmp_path / "in", name, second)
+        if second != 300:
+            _run(f"{receive}/twice")
+    _run(f"{receive}/once")
+    lines = [(at(landings[name]), f"{name} {word}") for name in landings for word in ("one", "two")]
+    expected = [(seq, *line) for seq, line in enumerate(lines, 1)]
+    assert _received(spark, tmp_path / "once") == _received(spark, tmp_path / "twice") == expected
+
+    _land(tmp_path / "in", "stale.txt", -30 * 86_400)
+    _run(f"{receive}/once")
+    assert _received(spark, tmp_path / "once")[-1] == (8, at(301), "stale.txt two")
+
+
+def test_report_and_alert_text_goes_to_the_chosen_folders(spark, tmp_path):
+    trades = [(1, "A/1", at(5), 100.0, 200), (2, "A/1", at(300), 75.0, 300)]
+    spark.createDataFrame(trades, SCHEMAS["trades"]).write.parquet(f"{tmp_path}/trades")
+    for job in "write_report_lines", "write_window_alerts", "write_trade_history":
+        _run(f"{job} --source {tmp_path}/trades --output {tmp_path}/{job}")
+    reports = [
+        "2024-01-02T08:00:05-2024-01-02T08:00:05\t100.0\t100.0\t200\t200\t0.0\t0.0",
+        "2024-01-02T08:05-2024-01-02T08:05\t75.0\t75.0\t300\t300\t-25.0\t50.0",
+    ]
+    alerts = ["Large Change Detected of -25.0 (100.0 - 75.0) at 2024-01-02T08:05"]
+    for folder in "write_report_lines", "write_trade_history/report_lines":
+        assert sorted(text_lines(tmp_path / folder)) == reports
+    for folder in "write_window_alerts", "write_trade_history/alert_lines":
+        assert text_lines(tmp_path / folder) == alerts
+
+
 def test_a_receiver_without_lines_still_tells_the_time(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for _ in range(2):
@@ -100,12 +147,11 @@ def test_published_counts_can_be_watched(spark, tmp_path, capsys):
 def test_options_are_read_by_their_type():
     command = (
         "--conf spark.driver.memory=8g start_window_matches --persons old,new --locations places "
-        "--output out --size 2m --hot-ids 7,8 --hot-person-ids 9"
+        "--output out --size 2m"
     )
     options = build_parser().parse_args(command.split())
     assert options.conf == [("spark.driver.memory", "8g")]
     assert (options.persons, options.size) == (["old", "new"], timedelta(minutes=2))
-    assert (options.hot_ids, options.hot_person_ids) == ([7, 8], [9])
 
 
 def test_a_query_writes_its_result(spark, data_dir, duck, tmp_path):

@@ -5,20 +5,22 @@ rows each part of the input sends to each receiver, permute each part, hand out
 those counts, and permute what each receiver got.
 
 Parts are hash classes of the rows, not Spark's partitions, so a task that is redone sends the same
-rows the same way. Receivers are ranges of a shard's slots, so no task has to hold a whole shard.
-Rows pass through built-in functions only.
+rows the same way. Receivers are ranges of a shard's slots. Large parts and receivers are permuted
+in slices, so a task's share does not grow with them. Rows pass through built-in functions only.
 """
 
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.llm.corpus import row_hash, small_table, spare_names, with_repeats_parted
+from tallyweir.llm.corpus import columns_of, row_hash, small_table, spare_names, with_repeats_parted
 from tallyweir.llm.kernels.arrays import offsets_of
 from tallyweir.llm.kernels.sampling import deal, even_shares
-from tallyweir.operators.slices import rows_per_slice
+from tallyweir.operators.folds import count
+from tallyweir.operators.running import running
+from tallyweir.operators.slices import MAX_SLICES, rows_per_slice
 
 # The matrix is broadcast. These bounds keep it below 64 MB.
 MAX_PARTS = 2048
@@ -26,15 +28,34 @@ MAX_SHARDS = 65_536
 _MAX_CELLS = MAX_PARTS**2
 
 
-def _part_sizes(ticketed: DataFrame, ticket: str, shards: int) -> np.ndarray:
+def _part_sizes(ticketed: DataFrame, shards: int) -> np.ndarray:
     """Count the rows of each part. Their number is a power of two near the root of the rows."""
     counts = np.zeros(MAX_PARTS, np.int64)
-    for remainder, rows in ticketed.groupBy(F.pmod(ticket, F.lit(MAX_PARTS))).count().collect():
+    for remainder, rows in ticketed.groupBy(F.pmod("ticket", F.lit(MAX_PARTS))).count().collect():
         counts[remainder] = rows
     wanted = max(1, min(math.isqrt(counts.sum()), MAX_PARTS, _MAX_CELLS // shards))
     return counts.reshape(-1, 2 ** (wanted.bit_length() - 1)).sum(axis=0)
 
 
+def _permuted(rows: DataFrame, group: str, order: list[str], largest: int, place: str) -> DataFrame:
+    """Add each row's `place` in its `group`, from 1, by an `order` that starts with a hash."""
+    slices = min(math.ceil(largest / rows_per_slice(rows.sparkSession)), MAX_SLICES)
+    cuts = [[2**64 * cut // slices - 2**63] for cut in range(1, slices)]
+    return running(rows, [group], order, {place: count()}, cuts=cuts)
+
+
+def _with_receiver(ranked: DataFrame, matrix: np.ndarray) -> DataFrame:
+    """Find by binary search how many receivers a row's part serves before it comes to the row."""
+    sent = [{"part": part, "ends": ends} for part, ends in enumerate(matrix.cumsum(1).tolist())]
+    table = small_table(ranked.sparkSession, sent, "part BIGINT, ends ARRAY<BIGINT>")
+    routed = ranked.join(table, "part").withColumn("receiver", F.lit(0))
+    for bit in reversed(range((matrix.shape[1] - 1).bit_length())):
+        further = f"receiver + {2**bit}"
+        step = f"if(get(ends, {further} - 1) < rank, {further}, receiver)"
+        routed = routed.withColumn("receiver", F.expr(step))
+    return routed.drop("ends")
+
+
 def shard_rows(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add `shard`, from 0, and `slot`, the row's gapless position from 0 within it.
 
@@ -45,40 +66,34 @@ def shard_rows(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"the number of shards must be from 1 to {MAX_SHARDS}, not {shards}")
-    spark = rows.sparkSession
-    working = spare_names(rows, "ticket", "part", "rank", "ends", "receiver", "first_slot")
-    ticket, part, rank, ends, receiver, first_slot = working
-    ticketed = rows.withColumn(ticket, row_hash(rows, seed))
-
-    part_sizes = _part_sizes(ticketed, ticket, shards)
+    spark, whole_row = rows.sparkSession, F.struct(*columns_of(rows))
+    ticketed = rows.select(whole_row.alias("row"), row_hash(rows, seed).alias("ticket"))
+    part_sizes = _part_sizes(ticketed, shards)
     if part_sizes.max() > rows_per_slice(spark) + 2 * np.median(part_sizes):
-        ticketed = with_repeats_parted(ticketed, ticket)
-        part_sizes = _part_sizes(ticketed, ticket, shards)
+        ticketed = with_repeats_parted(ticketed, "ticket")
+        part_sizes = _part_sizes(ticketed, shards)
+
     ranges = math.ceil(len(part_sizes) / shards)
     range_sizes = [even_shares(size, ranges) for size in even_shares(part_sizes.sum(), shards)]
     matrix = deal(part_sizes, np.concatenate(range_sizes), np.random.default_rng(seed))
-    sent = [{part: number, ends: row} for number, row in enumerate(matrix.cumsum(1).tolist())]
-    firsts = np.concatenate([offsets_of(sizes)[:-1] for sizes in range_sizes]).tolist()
-    receivers = [{receiver: number, first_slot: slot} for number, slot in enumerate(firsts)]
-
-    routed = (
-        ticketed.withColumn(part, F.pmod(ticket, F.lit(len(part_sizes))))
-        .withColumn(rank, F.row_number().over(Window.partitionBy(part).orderBy(ticket)))
-        .join(small_table(spark, sent, f"{part} BIGINT, {ends} ARRAY<BIGINT>"), part)
-        .withColumn(receiver, F.lit(0))
-    )
-    # A binary search for the number of receivers that are served before this row.
-    for bit in reversed(range((len(receivers) - 1).bit_length())):
-        further = F.col(receiver) + 2**bit
-        is_served = F.get(ends, further - 1) < F.col(rank)
-        routed = routed.withColumn(receiver, F.when(is_served, further).otherwise(F.col(receiver)))
-
-    permuted = Window.partitionBy(receiver).orderBy(F.xxhash64(ticket, rank), part, rank)
+    receivers = [
+        {"receiver": shard * ranges + nth, "shard": shard, "first_slot": first_slot}
+        for shard, sizes in enumerate(range_sizes)
+        for nth, first_slot in enumerate(offsets_of(sizes)[:-1].tolist())
+    ]
+
+    parted = ticketed.withColumn("part", F.pmod("ticket", F.lit(len(part_sizes))))
+    ranked = _permuted(parted, "part", ["ticket"], part_sizes.max(), "rank")
+    routed = _with_receiver(ranked, matrix).withColumn("ticket", F.xxhash64("ticket", "rank"))
+    received = _permuted(routed, "receiver", ["ticket", "part", "rank"], range_sizes[0][0], "place")
+
+    shard, slot = spare_names(rows, "shard", "slot")
+    ranges_table = small_table(spark, receivers, "receiver INT, shard INT, first_slot BIGINT")
     return (
-        routed.join(small_table(spark, receivers, f"{receiver} INT, {first_slot} BIGINT"), receiver)
-        .withColumn("shard", F.expr(f"int({receiver} div {ranges})"))
-        .withColumn("slot", F.col(first_slot) + F.row_number().over(permuted) - 1)
-        .drop(*working)
+        received.join(ranges_table, "receiver")
+        .selectExpr("row.*", f"shard AS {shard}", f"first_slot + place - 1 AS {slot}")
+        .withColumns({"shard": F.col(shard), "slot": F.col(slot)})
+        .drop(shard, slot)
     )
 
 

@@ -8,7 +8,8 @@ No trie is collected or broadcast, and no task holds more than one.
 
 A word with more than `context_tokens` occurrences would overload its shard. As a context it is
 split into classes by the hash of the word before it, and each class is smoothed on its own. Every
-prediction still comes from a distribution that sums to one.
+prediction still comes from a distribution that sums to one. Repeats of an n-gram are added up
+before they are shuffled, and the questions to a shard are shared among several tasks.
 """
 
 import math
@@ -36,8 +37,6 @@ from tallyweir.storage import exists, make_folder, read_json, task_path, write_j
 SHARD_TOKENS = 1_000_000
 CONTEXT_TOKENS = 500_000
 
-# A shard of the vocabulary covers this many bytes of text for each token in a shard of the trie.
-_VOCABULARY_SPAN = 64
 _NGRAMS_PER_LOOKUP = 2**18
 # The packet that describes a slice's documents travels with its n-grams, under this shard number.
 _DOCUMENTS = -1
@@ -125,10 +124,8 @@ def train_language_model(
     ship_package(spark)
     make_folder(spark, output)
     texts = docs.select(valid_text().alias("text"))
-    [[size]] = docs.select(F.sum(F.octet_length("text"))).collect()
     with default_settings(spark, _DROP_FINISHED_SHUFFLES):
-        word_shards = math.ceil((size or 1) / (_VOCABULARY_SPAN * shard_tokens))
-        vocabulary = count_words(texts, task_path(spark, output), word_shards)
+        vocabulary = count_words(texts, task_path(spark, output), shard_tokens)
         unwritten = [None] * math.ceil((vocabulary.tokens or 1) / shard_tokens)
         model = LanguageModel(vocabulary, order, context_tokens, unwritten)
         model = model._replace(tries=_write_tries(texts, model, discount))

@@ -13,11 +13,14 @@ from tallyweir.llm.kernels.mapped import map_arrays, write_arrays
 from tallyweir.llm.kernels.packets import Columns, pack, tally
 from tallyweir.llm.kernels.words import hash_strings, split_words
 from tallyweir.llm.tasks import slices
+from tallyweir.storage import checkpointed
 
 PACKETS = "shard BIGINT, packet ARRAY<BINARY>"
 
 # The end of a text is a token too. No word is empty, so it cannot be mistaken for one.
 _END = ""
+# Even text that never repeats a word takes about this much for each.
+_BYTES_PER_DISTINCT_WORD = 16
 
 
 class Tokens(NamedTuple):
@@ -66,8 +69,10 @@ class Vocabulary(NamedTuple):
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the id and the count of each word. One shard is mapped at a time."""
         ids, counts = np.zeros((2, len(hashes)), np.int64)
-        for shard, rows in groups(hashes % len(self.files)):
+        ascending = np.argsort(hashes)
+        for shard, own in groups(hashes[ascending] % len(self.files)):
             if self.files[shard]:
+                rows = ascending[own]
                 known, ranks, counts_by_rank = map_arrays(self.folder, self.files[shard])
                 at = np.minimum(np.searchsorted(known, hashes[rows]), len(known) - 1)
                 is_known = known[at] == hashes[rows]
@@ -89,32 +94,53 @@ class Vocabulary(NamedTuple):
         return self.add_one(counts)
 
 
-def count_words(texts: DataFrame, folder: str, shards: int) -> Vocabulary:
-    """Count the tokens of the column `text` in each slice, and add them up in `shards` files."""
+def _power_of_two(amount: int, unit: int) -> int:
+    """Return the least power of two of such units that hold `amount`."""
+    return 2 ** (max(amount - 1, 0) // unit).bit_length()
+
+
+def _word_counts(texts: DataFrame, classes: int) -> DataFrame:
+    """Return for each hash class of words a packet of their counts, its `tokens` and `words`."""
 
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"]):
                 _, stream, hashes = Tokens.of(batch["text"][rows])
-                yield to_shards(hashes % shards, [hashes, np.bincount(stream)])
+                yield to_shards(hashes % classes, [hashes, np.bincount(stream)])
 
-    def write_shard(
+    def add_slices(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         hashes, counts = tally(packets_in(batches))
-        by_rank = np.argsort(-counts, kind="stable")
-        narrow = counts[by_rank].astype(np.min_scalar_type(counts.max()))
+        row = {"shard": key[0], "packet": pack([hashes, counts])}
+        yield pa.RecordBatch.from_pylist([row | {"tokens": counts.sum(), "words": len(counts)}])
+
+    counted = texts.mapInArrow(count_slices, PACKETS).groupBy("shard")
+    return counted.applyInArrow(add_slices, f"{PACKETS}, tokens BIGINT, words BIGINT")
+
+
+def count_words(texts: DataFrame, folder: str, shard_words: int) -> Vocabulary:
+    """Count the tokens of the column `text` into files of at most about `shard_words` words.
+
+    The counting is spread by the size of the text, but the files only by the distinct words, which
+    are far fewer. So a lookup has few files to visit.
+    """
+    [[size]] = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").collect()
+    classes = _power_of_two(size, _BYTES_PER_DISTINCT_WORD * shard_words)
+    counts = checkpointed(_word_counts(texts, classes))
+    [[tokens, words]] = counts.groupBy().sum("tokens", "words").fillna(0).collect()
+    shards = min(_power_of_two(words, shard_words), classes)
+
+    def write_shard(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        hashes, totals = tally(packets_in(batches))
+        by_rank = np.argsort(-totals, kind="stable")
+        narrow = totals[by_rank].astype(np.min_scalar_type(totals.max()))
         ranks = np.argsort(by_rank).astype(np.uint32)
         file = write_arrays(folder, f"words-{key[0]}", [hashes, ranks, narrow])
-        summary = {"shard": key[0], "file": file, "tokens": counts.sum(), "words": len(counts)}
-        yield pa.RecordBatch.from_pylist([summary])
-
-    written = (
-        texts.mapInArrow(count_slices, PACKETS)
-        .groupBy("shard")
-        .applyInArrow(write_shard, "shard BIGINT, file STRING, tokens BIGINT, words BIGINT")
-        .collect()
-    )
-    files = {row.shard: row.file for row in written}
-    tokens, words = sum(row.tokens for row in written), sum(row.words for row in written)
+        yield pa.RecordBatch.from_pylist([{"shard": key[0], "file": file}])
+
+    merged = counts.withColumn("shard", counts.shard % shards).groupBy("shard")
+    files = dict(merged.applyInArrow(write_shard, "shard BIGINT, file STRING").collect())
     return Vocabulary(folder, [files.get(shard) for shard in range(shards)], tokens, words)

@@ -102,7 +102,7 @@ def test_a_trie_is_compact_and_its_predictions_sum_to_one():
 def test_scores_equal_those_of_a_plain_model_up_to_quantisation(
     spark, tmp_path, order, context_tokens
 ):
-    options = {"order": order, "shard_tokens": 1500, "context_tokens": context_tokens}
+    options = {"order": order, "shard_tokens": 400, "context_tokens": context_tokens}
     model = train_language_model(
         with_clashes(corpus(spark, TRAINING)), f"{tmp_path}/model", **options
     )

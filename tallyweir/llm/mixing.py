@@ -118,7 +118,8 @@ def _drawn_by(
         shard = (np.searchsorted(bounds, drawn, side="right") - 1) % shards
         return as_lists(offsets, shard.astype(np.int32))
 
-    return F.arrow_udf(shards_of, "ARRAY<INT>")
+    # Otherwise Spark runs it a second time, for a filter on empty lists.
+    return F.arrow_udf(shards_of, "ARRAY<INT>").asNondeterministic()
 
 
 def _place(docs: DataFrame, recipe: Recipe, result: str) -> tuple[DataFrame, int]:

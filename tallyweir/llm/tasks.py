@@ -22,10 +22,16 @@ def valid_text(column: str = "text") -> Column:
 
 
 def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut texts or lists into runs of about `SLICE_SIZE` bytes or elements."""
+    """Cut texts or lists into runs of about `SLICE_SIZE` bytes or elements.
+
+    Afterwards, freed memory goes back to the system. Python workers outlive their tasks, and each
+    would otherwise keep its peak.
+    """
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     ends = np.cumsum(measure(values).to_numpy(), dtype=np.int64)
-    return runs(ends // SLICE_SIZE)
+    yield from runs(ends // SLICE_SIZE)
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()
 
 
 def apply_kernel(

@@ -73,8 +73,8 @@ def _sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     texts = docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = checkpointed(
         texts.select(F.xxhash64("text", "toxic").alias("example"), "toxic", "text")
-        .repartition(parallelism(docs.sparkSession), "example")
         .dropDuplicates(["example"])
+        .repartition(parallelism(docs.sparkSession), "example", "toxic")
     )
     # An id that several texts share must not let the sample outgrow its bound.
     return examples.join(

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.operators.folds import Folds, fold, largest
+from tallyweir.operators.folds import Folds, as_partials, largest
 from tallyweir.operators.running import running
 from tallyweir.operators.slices import max_slices, rows_per_slice
 from tallyweir.storage import checkpointed
@@ -97,9 +97,12 @@ def with_totals(rows: DataFrame, keys: Sequence[str], folds: Folds, spread_by: s
     """
     salt = F.pmod(F.hash(spread_by), F.lit(max_slices(rows.sparkSession)))
     salted, part = rows.withColumn("_salt", salt), [*keys, "_salt"]
-    whole_key = Window.partitionBy(*keys)
-    totals = fold(salted, part, folds).withColumns(
-        {name: item.combine(name).over(whole_key) for name, item in folds.items()}
+    combined = [item.combine(name).alias(name) for name, item in folds.items()]
+    totals = (
+        as_partials(salted, folds)
+        .groupBy(*keys)
+        .agg(F.collect_set("_salt").alias("_salt"), *combined)
+        .withColumn("_salt", F.explode("_salt"))
     )
     return salted.join(totals, part).select(*rows.columns, *folds)
 

@@ -15,6 +15,8 @@ from tallyweir.storage import make_folder
 from tallyweir.streaming.batches import Batch, start_batches
 from tallyweir.streaming.carried import fold_onto
 
+_STAMP = "try_cast(regexp_extract(_metadata.file_name, '@(-?[0-9]{1,15})[.]') AS BIGINT)"
+_LANDED_AT = f"coalesce(timestamp_millis({_STAMP}), _metadata.file_modification_time) AS landed_at"
 _RECEIVED = {"n": total("nvl2(line_no, 1L, 0L)"), "clock": largest("landed_at")}
 
 
@@ -28,7 +30,7 @@ def _text_stream(spark: SparkSession, source: str) -> DataFrame:
     if address.scheme != "socket":
         # By default Spark would pass over a file that is a week older than the newest.
         scan = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d").text(source)
-        return located(scan, "_metadata.file_modification_time AS landed_at")
+        return located(scan, _LANDED_AT)
     options = {"host": address.hostname, "port": address.port, "numPartitions": 1}
     lines = spark.readStream.load(format="socket", includeTimestamp=True, **options)
     return lines.selectExpr("'' file", "0L split_start", "value line", "timestamp landed_at")
@@ -52,7 +54,8 @@ def start_receiving(
 
     Lines arrive when their file was last written, and are numbered by that time, then by file name.
     So it does not matter when, or in how many runs, they are read. A file that is older than what
-    the feed already has comes next in line and takes the feed's latest time.
+    the feed already has comes next in line and takes the feed's latest time. Where a store cannot
+    keep a file's time, its name may carry it in milliseconds since 1970: `sales@1741593600000.txt`.
 
     With `tag`, such as `stock` or `channel`, each sender has a subfolder, whose name that column
     gets. With `heartbeats`, every look at the source moves the feed's time on to the present, so

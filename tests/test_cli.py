@@ -109,8 +109,10 @@ def test_lines_are_numbered_by_landing_time_however_many_runs_read_them(spark, t
     assert _received(spark, tmp_path / "once") == _received(spark, tmp_path / "twice") == expected
 
     _land(tmp_path / "in", "stale.txt", -30 * 86_400)
+    _land(tmp_path / "in", f"copy@{int(at(400).timestamp())}000.txt", 0)
     _run(f"{receive}/once")
-    assert _received(spark, tmp_path / "once")[-1] == (8, at(301), "stale.txt two")
+    _, stale, _, stamped = _received(spark, tmp_path / "once")[6:]
+    assert stale == (8, at(301), "stale.txt two") and stamped[:2] == (10, at(400))
 
 
 def test_report_and_alert_text_goes_to_the_chosen_folders(spark, tmp_path):

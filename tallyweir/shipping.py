@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tallyweir.storage import scratch_folder, write_bytes
+from tallyweir.storage import scratch_folder, task_path, write_bytes
 
 _ARCHIVE = "tallyweir-code.zip"
 _lock = threading.Lock()
@@ -25,4 +25,4 @@ def ship_package(spark: SparkSession) -> None:
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
         path = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
         write_bytes(spark, path, content.getvalue())
-        context.addPyFile(path)
+        context.addPyFile(task_path(spark, path))

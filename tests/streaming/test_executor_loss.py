@@ -7,20 +7,13 @@ import pytest
 from tallyweir import catalog
 from tallyweir.session import ActionPool
 from tests.support.compare import assert_as_specified
-
-
-def _lose_executors(spark):
-    """Forget all shuffle files and cached blocks, as Spark does for an executor that has gone."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in list(spark._jsc.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(cached, True)
+from tests.support.failures import lose_executors
 
 
 @pytest.mark.parametrize("name", ["price_alerts", "location_names_as_of", "active_employees"])
 def test_intermediate_results_outlive_executors(spark, data_dir, duck, name):
     result = catalog.queries()[name](spark, data_dir)
-    _lose_executors(spark)
+    lose_executors(spark)
     assert_as_specified(result, duck, name)
 
 
@@ -28,7 +21,7 @@ def test_outputs_and_state_agree_when_a_batch_is_recomputed(spark, data_dir, duc
     start = ActionPool.start
 
     def start_after_a_loss(pool, write):
-        _lose_executors(spark)
+        lose_executors(spark)
         pending = start(pool, write)
         wait([pending])
         return pending

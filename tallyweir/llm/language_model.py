@@ -14,6 +14,7 @@ before they are shuffled, and the questions to a shard are shared among several
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import groupby
 from typing import NamedTuple
@@ -30,7 +31,7 @@ from tallyweir.llm.kernels.mapped import map_arrays, write_arrays
 from tallyweir.llm.kernels.packets import add_up, pack, stack, tally, unpack
 from tallyweir.llm.tasks import slices, valid_text
 from tallyweir.llm.vocabulary import PACKETS, Tokens, Vocabulary, count_words, packets_in, to_shards
-from tallyweir.session import default_settings, parallelism
+from tallyweir.session import parallelism
 from tallyweir.shipping import ship_package
 from tallyweir.storage import exists, make_folder, read_json, task_path, write_json
 
@@ -42,8 +43,7 @@ _NGRAMS_PER_LOOKUP = 2**18
 _DOCUMENTS = -1
 _MAIL = f"{PACKETS}, slice BIGINT"
 _SCORES = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
-# Once the counts are in the model's files, their shuffles only take up disk.
-_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class LanguageModel(NamedTuple):
@@ -102,6 +102,18 @@ def _write_tries(texts: DataFrame, model: LanguageModel, discount: float) -> lis
     return [files.get(shard) for shard in range(len(model.tries))]
 
 
+@contextmanager
+def _dropping_finished_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the disk as soon as counts are in the model's files, unless the user chose otherwise."""
+    chosen = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, chosen or "true")
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def train_language_model(
     docs: DataFrame,
     output: str,
@@ -124,7 +136,7 @@ def train_language_model(
     ship_package(spark)
     make_folder(spark, output)
     texts = docs.select(valid_text().alias("text"))
-    with default_settings(spark, _DROP_FINISHED_SHUFFLES):
+    with _dropping_finished_shuffles(spark):
         vocabulary = count_words(texts, task_path(spark, output), shard_tokens)
         unwritten = [None] * math.ceil((vocabulary.tokens or 1) / shard_tokens)
         model = LanguageModel(vocabulary, order, context_tokens, unwritten)

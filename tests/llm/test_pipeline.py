@@ -22,6 +22,7 @@ from tests.llm.corpora import (
     with_clashes,
     words,
 )
+from tests.support.failures import lose_executors
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +64,14 @@ def test_toxicity_is_predicted_for_held_out_documents(spark, sample_root):
     assert outcomes[0, 0] > 0.98 * (outcomes[0, 0] + outcomes[0, 1])
 
 
+@pytest.mark.parametrize("report", [queries.source_mix, queries.document_shards])
+def test_random_draws_are_the_same_when_lost_work_is_redone(spark, sample_root, report):
+    result = report(spark, f"{sample_root}/sf0.001")
+    first = result.collect()
+    lose_executors(spark)
+    assert bag(result.collect()) == bag(first)
+
+
 def test_every_stage_works_on_what_the_one_before_kept(spark, sample, tmp_path):
     docs = read_documents(spark, sample)
     results = [docs.collect()]

@@ -31,6 +31,8 @@ SAMPLE_ROWS = 20_000
 MAX_TERMS = 2_000
 
 _CONTEXTS = ("is_quoted", "is_reported", "is_addressed")
+# The rare words of much-copied toxic texts are candidates too, and must not crowd out the others.
+_MAX_CANDIDATES = 10 * MAX_TERMS
 _LETTERS_PER_EDIT = 4
 _STEM_LENGTHS = range(3, 9)
 # A term that mostly accompanies a better one is dropped, unless it also explains texts alone.
@@ -77,9 +79,8 @@ def _sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
         .repartition(parallelism(docs.sparkSession), "example", "toxic")
     )
     # An id that several texts share must not let the sample outgrow its bound.
-    return examples.join(
-        F.broadcast(examples.select("example").sort("example").limit(rows)), "example"
-    )
+    within_bound = examples.select("example").sort("example").limit(rows)
+    return examples.join(F.broadcast(within_bound), "example")
 
 
 def _surprise(toxic: int, clean: int, base_rate: float) -> float:
@@ -90,7 +91,9 @@ def _surprise(toxic: int, clean: int, base_rate: float) -> float:
     return sum(n * math.log(n / (toxic + clean) / expected) for n, expected in sides if n)
 
 
-def _candidates(sample: DataFrame, toxic_examples: Sequence[int]) -> list[tuple[str, int, int]]:
+def _candidates(
+    sample: DataFrame, toxic_examples: np.ndarray, least: float
+) -> list[tuple[str, int, int]]:
     """Return the most toxic words and stems, with their clean count and toxic texts as bits."""
     words = F.filter(
         F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")),
@@ -109,9 +112,9 @@ def _candidates(sample: DataFrame, toxic_examples: Sequence[int]) -> list[tuple[
     best = (
         uses.groupBy("entry")
         .agg(F.expr("count_if(toxic) AS n_toxic"), F.expr("count_if(NOT toxic) AS n_clean"))
-        .where("n_toxic > greatest(n_clean, 1)")
+        .where(f"n_toxic > n_clean AND n_toxic >= {least}")
         .orderBy(F.desc(F.expr("n_toxic / (n_clean + 1)")), "entry")
-        .limit(MAX_TERMS)
+        .limit(_MAX_CANDIDATES)
     )
     found = (
         uses.where("toxic")
@@ -120,15 +123,20 @@ def _candidates(sample: DataFrame, toxic_examples: Sequence[int]) -> list[tuple[
         .agg(F.collect_list("example").alias("examples"))
         .toArrow()
     )
-    members = (np.packbits(np.isin(toxic_examples, item.values)) for item in found["examples"])
-    as_bits = [int.from_bytes(flags.tobytes(), "big") for flags in members]
-    return list(zip(found["entry"].to_pylist(), found["n_clean"].to_pylist(), as_bits))
+
+    def as_bits(examples: pa.ListScalar) -> int:
+        flags = np.zeros(len(toxic_examples), bool)
+        flags[np.searchsorted(toxic_examples, examples.values)] = True
+        return int.from_bytes(np.packbits(flags).tobytes(), "big")
+
+    columns = found["entry"].to_pylist(), found["n_clean"].to_pylist()
+    return list(zip(*columns, map(as_bits, found["examples"])))
 
 
 def _learn_lexicon(sample: DataFrame, label_of: dict[int, bool]) -> list[str]:
     """Choose the words and stems that are too toxic for chance and are not mere company."""
-    toxic_examples = [example for example, is_toxic in label_of.items() if is_toxic]
-    if not toxic_examples:
+    toxic_examples = np.sort([example for example, is_toxic in label_of.items() if is_toxic])
+    if len(toxic_examples) in (0, len(label_of)):
         return []
     base_rate = len(toxic_examples) / len(label_of)
     # A larger sample has more words that could look toxic by chance.
@@ -141,14 +149,15 @@ def _learn_lexicon(sample: DataFrame, label_of: dict[int, bool]) -> list[str]:
 
     chosen: dict[str, int] = {}
     explained = 0
-    for entry, clean, texts in sorted(_candidates(sample, toxic_examples), key=rank):
+    candidates = _candidates(sample, toxic_examples, least=needed / -math.log(base_rate))
+    for entry, clean, texts in sorted(candidates, key=rank):
         overlap = max(((texts & other).bit_count() for other in chosen.values()), default=0)
         own = texts if overlap <= _MAX_OVERLAP * texts.bit_count() else texts & ~explained
         has_shorter_stem = any(f"{entry[:length]}*" in chosen for length in range(len(entry)))
         if _surprise(own.bit_count(), clean, base_rate) >= needed and not has_shorter_stem:
             chosen[entry] = texts
             explained |= texts
-    return list(chosen)
+    return list(chosen)[:MAX_TERMS]
 
 
 def _evidence(mentions: pa.Table, text: np.ndarray, times: np.ndarray) -> Evidence:
@@ -223,9 +232,8 @@ def with_mentions(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def find(texts: pa.Array) -> pa.Array:
         return finder.value.find(texts)
 
-    return docs.withColumn(
-        "mentions", apply_kernel(docs.sparkSession, find, valid_text(), MENTIONS)
-    )
+    mentions = apply_kernel(docs.sparkSession, find, valid_text(), MENTIONS)
+    return docs.withColumn("mentions", mentions)
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:

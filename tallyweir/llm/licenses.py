@@ -7,6 +7,8 @@ joined to their ancestors to find the nearest licence file. Only built-in functi
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,10 +25,10 @@ MAX_TEMPLATE_CHARACTERS = 16 * 1024**2
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)?)?(\.(txt|md|rst|lesser))?$"
 # A notice starts in a line with one of these, and is tried at each of these lengths in lines.
-_NOTICE_START = (
-    r"(?i)licen[cs]e|copyright|rights reserved|permission|redistribut|public domain"
-    r"|creative commons|\bCC(0|[ -]BY)\b"
-)
+_CUES = [
+    *["licence", "license", "copyright", "rights reserved", "permission", "redistribut"],
+    *["public domain", "creative commons", "cc0", "cc by", "cc-by"],
+]
 _NOTICE_LINES = (1, 2, 4, 12, 32)
 # A term is a run of letters, or a number with its decimals, such as a version.
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
@@ -78,18 +80,28 @@ def _rarest_idf(templates: Sequence[Template]) -> float:
     return 1 + math.log(1 + len({template.license for template in templates}))
 
 
+def _has_cue(text: Column) -> Column:
+    """Search for plain substrings, which is many times faster than a regular expression."""
+
+    def holds_any(lowered: Column) -> Column:
+        return reduce(or_, map(lowered.contains, _CUES))
+
+    # As the one element of an array, the text is lower-cased only once.
+    return F.exists(F.array(F.lower(text)), holds_any)
+
+
 def _passages(texts: DataFrame) -> DataFrame:
     """Return each possible notice, anywhere in a text, and the whole of a licence file."""
     lines = F.col("lines")
 
     def starting_at(line: Column, nth: Column) -> Column:
         lengths = [F.array_join(F.slice(lines, nth + 1, count), " ") for count in _NOTICE_LINES]
-        return F.when(line.rlike(_NOTICE_START), F.array_distinct(F.array(*lengths)))
+        return F.when(_has_cue(line), F.array_distinct(F.array(*lengths)))
 
     notices = F.flatten(F.array_compact(F.transform(lines, starting_at)))
     whole = F.when(F.col("is_license_file"), F.array("text")).otherwise(F.array())
     return (
-        texts.where(F.col("is_license_file") | F.col("text").rlike(_NOTICE_START))
+        texts.where(F.col("is_license_file") | _has_cue(F.col("text")))
         .withColumn("lines", F.split("text", r"\r\n?|\n"))
         .select("file", F.posexplode(F.concat(whole, notices)).alias("nth", "passage"))
     )

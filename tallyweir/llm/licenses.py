@@ -30,6 +30,8 @@ _CUES = [
     *["public domain", "creative commons", "cc0", "cc by", "cc-by"],
 ]
 _NOTICE_LINES = (1, 2, 4, 12, 32)
+# Similarities are rounded, so that the order of adding cannot decide a tie.
+_DIGITS = 6
 # A term is a run of letters, or a number with its decimals, such as a version.
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
 # These words also open many free licences, so they count only where nothing else is found.
@@ -123,9 +125,12 @@ def _best_matches(texts: DataFrame, templates: Sequence[Template], least: float)
     length = F.sqrt(F.col("squares") * rarest**2 + F.sum(correction).over(passage))
     return (
         known.withColumn("own_weight", F.expr("tf * idf") / length)
+        # No cosine can exceed the length of the known part, which rules out most passages.
+        .withColumn("bound", F.sqrt(F.sum(F.expr("pow(tf * idf, 2)")).over(passage)) / length)
+        .where(F.round("bound", _DIGITS) >= least)
         .select("file", "nth", "own_weight", F.inline("weights"))
         .groupBy("file", "nth", "template", "license")
-        .agg(F.round(F.sum(F.expr("own_weight * weight")), 6).alias("similarity"))
+        .agg(F.round(F.sum(F.expr("own_weight * weight")), _DIGITS).alias("similarity"))
         .where(F.col("similarity") >= least)
         .groupBy("file")
         .agg(F.min(F.struct(*_preference(), "similarity")).alias("best"))

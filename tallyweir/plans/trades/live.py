@@ -43,6 +43,7 @@ from tallyweir.plans.trades.report import (
     previous_window,
     report_line,
 )
+from tallyweir.session import run_together
 from tallyweir.sinks.logs import read_log
 from tallyweir.sources.feeds import Feed
 from tallyweir.sources.layouts import TRADE
@@ -56,6 +57,7 @@ from tallyweir.streaming.carried import (
     initialise,
     is_initialised,
     running_across,
+    with_held,
     with_previous_window,
 )
 from tallyweir.streaming.ordered import BY_SEQ, OrderedBatch, start_ordered
@@ -116,10 +118,10 @@ def _new_alerts(batch: OrderedBatch, trades: DataFrame, threshold: float) -> Dat
     batch.keep("last_maxima", watched.rows.where("age <= 2").select(windows.columns))
 
     followed = watched.join(trades.select(*STOCK_WINDOW, "seq", "ts", "price"), STOCK_WINDOW)
-    peaks = fold_onto(
-        batch, "peaks", followed.where("age = 1 AND price = curr_max"), STOCK_WINDOW, PEAK
-    )
-    batch.keep("peaks", newest(peaks, STOCK, "window_start"))
+    tops = followed.where("age = 1 AND price = curr_max").withColumn("peak", PEAK["peak"].column)
+    peaks = with_held(batch, "peaks", tops.select(*STOCK_WINDOW, "peak"))
+    latest = fold(peaks, STOCK, {"latest": largest("struct(window_start, peak)")})
+    batch.keep("peaks", latest.select(*STOCK, "latest.*"))
     suspects = followed.where("can_alert").select(*STOCK_WINDOW, "seq", "ts", "price", "prev_max")
     earlier = batch.kept("peaks", peaks.schema)
     so_far = running(suspects, STOCK_WINDOW, batch.order, PEAK, earlier=earlier, cuts=batch.cuts)
@@ -141,13 +143,19 @@ def start_stock_analysis(
     """
     pin_settings(spark, output, report_window=report_window, alert_window=alert_window)
 
-    def step(batch: OrderedBatch) -> None:
-        reported, watched = _on_time(batch, report_window, alert_window)
-        reports = _closed_reports(batch, reported, report_window)
-        batch.append_both("reports", "report_lines", reports, report_line())
-        alerts = _new_alerts(batch, watched, threshold)
+    def report(batch: OrderedBatch, trades: DataFrame) -> None:
+        reports = _closed_reports(batch, trades, report_window)
+        batch.append("reports", reports)
+        batch.append_lines("report_lines", reports, report_line())
+
+    def alert(batch: OrderedBatch, trades: DataFrame) -> None:
+        alerts = _new_alerts(batch, trades, threshold)
         batch.append_both("alerts", "alert_lines", alerts, alert_line())
 
+    def step(batch: OrderedBatch) -> None:
+        halves = zip((report, alert), _on_time(batch, report_window, alert_window))
+        run_together(batch.spark, [partial(half, batch, trades) for half, trades in halves])
+
     return start_ordered(spark, feed, TRADE, BY_SEQ, output, step, every)
 
 

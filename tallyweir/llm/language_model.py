@@ -3,8 +3,9 @@
 The model is interpolated Kneser-Ney over add-one unigrams, and keeps every n-gram. It is stored as
 many small Elias-Fano tries. The word before the predicted one picks the shard, so one shard holds
 all that a prediction needs. Tasks build the shards and write them to the model's folder. To score,
-n-grams travel to a task that maps their shard, and one sum per document and shard comes back.
-No trie is collected or broadcast, and no task holds more than one.
+n-grams travel to a task that maps their shard, and sums per document come back; `routing` keeps
+both ways cheap for any number of shards. No trie is collected or broadcast, and no task holds more
+than one.
 
 A word with more than `context_tokens` occurrences would overload its shard. As a context it is
 split into classes by the hash of the word before it, and each class is smoothed on its own. Every
@@ -13,35 +14,30 @@ before they are shuffled, and the questions to a shard are shared among several
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.llm import routing
 from tallyweir.llm.kernels import ngram_trie
-from tallyweir.llm.kernels.arrays import changes, offsets_of, owners, positions, scramble
+from tallyweir.llm.kernels.arrays import owners, positions
 from tallyweir.llm.kernels.mapped import map_arrays, write_arrays
-from tallyweir.llm.kernels.packets import add_up, pack, stack, tally, unpack
+from tallyweir.llm.kernels.packets import Columns, tally
+from tallyweir.llm.routing import FAN_OUT, MAIL, PACKETS, Batches, Routes
 from tallyweir.llm.tasks import slices, valid_text
-from tallyweir.llm.vocabulary import PACKETS, Tokens, Vocabulary, count_words, packets_in, to_shards
-from tallyweir.session import parallelism
+from tallyweir.llm.vocabulary import Tokens, Vocabulary, count_words
 from tallyweir.shipping import ship_package
 from tallyweir.storage import exists, make_folder, read_json, task_path, write_json
 
 SHARD_TOKENS = 1_000_000
 CONTEXT_TOKENS = 500_000
 
-_NGRAMS_PER_LOOKUP = 2**18
-# The packet that describes a slice's documents travels with its n-grams, under this shard number.
-_DOCUMENTS = -1
-_MAIL = f"{PACKETS}, slice BIGINT"
 _SCORES = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -69,36 +65,45 @@ class LanguageModel(NamedTuple):
         nearest, *further = (ids[column] for column in earlier[: self.order - 1])
         return [(own_class << 40) | nearest, *further, ids[tokens.stream]]
 
-    def shard_of(self, nearest: np.ndarray) -> np.ndarray:
-        """Return the shards for the first column of `ngrams`."""
-        return scramble(nearest) % len(self.tries)
+    def open_shard(self, shard: int) -> Callable[[Columns], np.ndarray]:
+        """Map a trie, and return the function from its `ngrams` to their costs in `LOG_UNIT`."""
+        layers, vocabulary = [], self.vocabulary
+        if file := self.tries[shard]:
+            layers = ngram_trie.from_arrays(map_arrays(vocabulary.folder, file), self.order - 1)
+
+        def costs_of(ngrams: Columns) -> np.ndarray:
+            by_context = np.argsort(ngrams[0])
+            *contexts, words = (column[by_context] for column in ngrams)
+            scores = ngram_trie.score_ngrams(layers, contexts, words, vocabulary.unigrams)
+            costs = np.empty(len(words), np.int64)
+            costs[by_context] = -scores
+            return costs
+
+        return costs_of
 
 
-def _count_ngrams(
-    batches: Iterator[pa.RecordBatch], model: LanguageModel
-) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(batches: Batches, model: LanguageModel, routes: Routes) -> Batches:
     for batch in batches:
         for rows in slices(batch["text"]):
             tokens = Tokens.of(batch["text"][rows])
             ngrams = model.ngrams(tokens, *model.vocabulary.look_up(tokens.hashes))
-            counted = add_up([*ngrams, np.ones(len(tokens.stream), np.int64)])
-            yield to_shards(model.shard_of(counted[0]), counted)
+            yield routes.counts([*ngrams, np.ones(len(tokens.stream), np.int64)])
 
 
-def _write_tries(texts: DataFrame, model: LanguageModel, discount: float) -> list[str | None]:
-    vocabulary = model.vocabulary
+def _write_tries(
+    texts: DataFrame, model: LanguageModel, discount: float, fan_out: int
+) -> list[str | None]:
+    vocabulary, routes = model.vocabulary, Routes.to(len(model.tries), fan_out)
 
-    def write_trie(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        *contexts, words, counts = tally(packets_in(batches))
+    def write_trie(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        *contexts, words, counts = tally(routing.packets_in(batches))
         layers = ngram_trie.build_layers(contexts, words, counts, vocabulary.unigrams, discount)
         file = write_arrays(vocabulary.folder, f"trie-{key[0]}", ngram_trie.to_arrays(layers))
         yield pa.RecordBatch.from_pylist([{"shard": key[0], "file": file}])
 
-    counted = texts.mapInArrow(partial(_count_ngrams, model=model), PACKETS)
-    written = counted.groupBy("shard").applyInArrow(write_trie, "shard BIGINT, file STRING")
-    files = dict(written.collect())
+    counted = texts.mapInArrow(partial(_count_ngrams, model=model, routes=routes), PACKETS)
+    by_shard = routing.deliver_counts(counted, routes).groupBy("shard")
+    files = dict(by_shard.applyInArrow(write_trie, "shard BIGINT, file STRING").collect())
     return [files.get(shard) for shard in range(len(model.tries))]
 
 
@@ -121,12 +126,13 @@ def train_language_model(
     discount: float = 0.9,
     shard_tokens: int = SHARD_TOKENS,
     context_tokens: int = CONTEXT_TOKENS,
+    fan_out: int = FAN_OUT,
 ) -> LanguageModel:
     """Train on all `docs`, and store the model in `output`, a new folder that executors can reach.
 
     A text's tokens are its words, with A to Z in lower case, and one end. A null or empty text is
     an end alone, and a repeated row counts again. A model of no documents knows no word and gives
-    every text the score 0. Only `text` is read.
+    every text the score 0. Only `text` is read. `fan_out` affects the shuffles, not the model.
     """
     spark = docs.sparkSession
     if order < 2 or not 0 < discount <= 1:
@@ -140,7 +146,7 @@ def train_language_model(
         vocabulary = count_words(texts, task_path(spark, output), shard_tokens)
         unwritten = [None] * math.ceil((vocabulary.tokens or 1) / shard_tokens)
         model = LanguageModel(vocabulary, order, context_tokens, unwritten)
-        model = model._replace(tries=_write_tries(texts, model, discount))
+        model = model._replace(tries=_write_tries(texts, model, discount, fan_out))
     # Only files named here belong to the model, so those of failed attempts do no harm.
     manifest = model._replace(vocabulary=vocabulary._asdict())._asdict()
     write_json(spark, f"{output}/model.json", manifest)
@@ -154,10 +160,10 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     return LanguageModel(**manifest | {"vocabulary": vocabulary})
 
 
-def _ask(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Batches, model: LanguageModel, routes: Routes) -> Batches:
     """Send each slice's n-grams to their shards, each with its document's number in the slice."""
     pieces = (batch[rows] for batch in batches for rows in slices(batch["text"]))
-    for number, piece in enumerate(pieces, start=TaskContext.get().partitionId() << 32):
+    for sender, piece in zip(routing.sender_numbers(), pieces):
         tokens = Tokens.of(piece["text"])
         ids, counts = model.vocabulary.look_up(tokens.hashes)
         ngrams, starts = model.ngrams(tokens, ids, counts), tokens.offsets[:-1]
@@ -169,75 +175,24 @@ def _ask(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa
             np.add.reduceat((counts > 0)[tokens.stream], starts, dtype=np.int64),
             np.add.reduceat(base_scores, starts).view(np.int64),
         ]
-        for mail in (
-            to_shards(model.shard_of(ngrams[0]), [owners(tokens.offsets), *ngrams]),
-            pa.record_batch({"shard": [_DOCUMENTS], "packet": [pack(documents)]}),
-        ):
-            yield mail.append_column("slice", pa.repeat(number, len(mail)))
-
-
-def _in_portions(mail: Iterator[dict]) -> Iterator[dict[int, list[np.ndarray]]]:
-    """Unpack the n-grams of as many slices at a time as make one lookup."""
-    portion, size = {}, 0
-    for item in mail:
-        portion[item["slice"]] = table = unpack(item["packet"])
-        size += len(table[0])
-        if size >= _NGRAMS_PER_LOOKUP:
-            yield portion
-            portion, size = {}, 0
-    if portion:
-        yield portion
-
-
-def _answer(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
-    """Replace n-grams, which are sorted by shard, with the sums of their scores per document."""
-    items = (item for batch in batches for item in batch.to_pylist())
-    for shard, mail in groupby(items, key=lambda item: item["shard"]):
-        if shard == _DOCUMENTS:
-            yield from (pa.RecordBatch.from_pylist([item]) for item in mail)
-            continue
-        layers, vocabulary = [], model.vocabulary
-        if file := model.tries[shard]:
-            layers = ngram_trie.from_arrays(map_arrays(vocabulary.folder, file), model.order - 1)
-        for portion in _in_portions(mail):
-            documents, *ngrams = stack(portion.values())
-            by_context = np.argsort(ngrams[0])
-            *contexts, words = (column[by_context] for column in ngrams)
-            scores = np.empty(len(words), np.int64)
-            scores[by_context] = ngram_trie.score_ngrams(
-                layers, contexts, words, vocabulary.unigrams
-            )
-            ends = offsets_of([len(table[0]) for table in portion.values()])[1:-1]
-            sums = map(_per_document, np.split(documents, ends), np.split(scores, ends))
-            yield pa.record_batch(
-                {"shard": [shard] * len(portion), "packet": list(sums), "slice": list(portion)}
-            )
-
-
-def _per_document(documents: np.ndarray, scores: np.ndarray) -> list[bytes]:
-    firsts = np.flatnonzero(changes(documents))
-    return pack([documents[firsts], -np.add.reduceat(scores, firsts)])
+        yield from routes.questions(sender, documents, [owners(tokens.offsets), *ngrams])
 
 
 def _gather(mail: pa.Table) -> pa.Table:
     """Add up the answers for one slice."""
-    description, *answers = mail.sort_by("shard")["packet"].to_pylist()
-    doc_ids, is_null, n_tokens, n_known, base_bits = unpack(description)
-    totals = np.zeros(len(doc_ids), np.int64)
-    for documents, costs in map(unpack, answers):
-        totals[documents] -= costs
+    (doc_ids, is_null, n_tokens, n_known, base_bits), costs = routing.sums_for_askers(mail)
     return pa.table(
         {
             "doc_id": pa.array(doc_ids, mask=is_null.astype(bool)),
             "n_tokens": n_tokens,
             "n_known": n_known,
             "base_score": base_bits.view(np.float64),
-            "score": totals * ngram_trie.LOG_UNIT,
+            "score": -costs * ngram_trie.LOG_UNIT,
         }
     )
 
 
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: LanguageModel, fan_out: int = FAN_OUT) -> DataFrame:
     """Return `doc_id`, `n_tokens`, `n_known`, `base_score` and `score` for every row of `docs`.
 
     `score` is the model's log10 probability of the text and its end, and `base_score` that by the
@@ -245,19 +200,12 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text is an end alone. Null and repeated ids each keep their row. Other columns are ignored.
     """
     ship_package(docs.sparkSession)
-    # Any task can map any shard, so the questions to each are spread over several.
-    tasks = parallelism(docs.sparkSession)
-    readers = max(4, math.ceil(tasks / len(model.tries)))
-    spread = f"pmod(xxhash64(slice), if(shard = {_DOCUMENTS}, {tasks}, {readers}))"
-    task = F.expr(f"int(pmod(shard * {readers} + {spread}, {tasks}))")
-    return (
+    routes = Routes.to(len(model.tries), fan_out)
+    questions = (
         docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
         # A task that is redone must cut and number its slices as before.
         .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(partial(_ask, model=model), _MAIL)
-        .repartitionById(tasks, task)
-        .sortWithinPartitions("shard")
-        .mapInArrow(partial(_answer, model=model), _MAIL)
-        .groupBy("slice")
-        .applyInArrow(_gather, _SCORES)
+        .mapInArrow(partial(_ask, model=model, routes=routes), MAIL)
     )
+    replies = routing.answer_questions(questions, routes, model.open_shard)
+    return replies.groupBy("sender").applyInArrow(_gather, _SCORES)

@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame
 
 from tallyweir.llm.kernels.arrays import groups
 from tallyweir.llm.kernels.mapped import map_arrays, write_arrays
-from tallyweir.llm.kernels.packets import Columns, pack, tally
+from tallyweir.llm.kernels.packets import pack, tally
 from tallyweir.llm.kernels.words import hash_strings, split_words
+from tallyweir.llm.routing import PACKETS, packets_in, to_shards
 from tallyweir.llm.tasks import slices
 from tallyweir.storage import checkpointed
 
-PACKETS = "shard BIGINT, packet ARRAY<BINARY>"
-
 # The end of a text is a token too. No word is empty, so it cannot be mistaken for one.
 _END = ""
 # Even text that never repeats a word takes about this much for each.
@@ -40,20 +39,6 @@ class Tokens(NamedTuple):
         return cls(offsets + np.arange(len(offsets)), stream, hashes.view(np.int64))
 
 
-def to_shards(shard_of_row: np.ndarray, table: Columns) -> pa.RecordBatch:
-    """Return the rows of `table` as `PACKETS`, one for each shard."""
-    shards, packets = [], []
-    for shard, rows in groups(shard_of_row):
-        shards.append(shard)
-        packets.append(pack([column[rows] for column in table]))
-    return pa.record_batch({"shard": shards, "packet": packets})
-
-
-def packets_in(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
-    """Yield the packets of `batches` one at a time."""
-    return (packet.as_py() for batch in batches for packet in batch["packet"])
-
-
 class Vocabulary(NamedTuple):
     """Where the shards are, and how many `tokens` and distinct `words` they count.
 

@@ -13,7 +13,9 @@ from hypothesis import strategies as st
 from tallyweir.llm.kernels import ngram_trie, packets
 from tallyweir.llm.kernels.elias_fano import EliasFano
 from tallyweir.llm.language_model import load_language_model, score_documents, train_language_model
+from tallyweir.llm.routing import Routes
 from tests.llm.corpora import ODD_ROWS, bag, corpus, prose, with_clashes, words
+from tests.support.failures import lose_executors
 
 TRAINING = [*ODD_ROWS, *((100 + n, prose(n, 60, vocabulary=40)) for n in range(150))]
 UNSEEN = [
@@ -123,6 +125,33 @@ def test_scores_equal_those_of_a_plain_model_up_to_quantisation(
         assert own[4] == pytest.approx(wanted[4], rel=1e-3, abs=0.02 * math.sqrt(own[1]))
 
 
+@pytest.mark.parametrize("shards, hops", [(1, 1), (2048, 1), (2049, 2), (15_000_000, 3)])
+def test_no_sender_has_more_addresses_than_the_fan_out(shards, hops):
+    routes, keys = Routes.to(shards, fan_out=2048), np.arange(100_000)
+    assert len(routes.strides) == hops
+    before = np.zeros(len(keys), np.int64)
+    for hop in range(hops):
+        after = routes.address(keys, hop)
+        links = set(zip(before.tolist(), after.tolist()))
+        assert len(links) == len(set(after.tolist()))
+        assert max(Counter(start for start, _ in links).values()) <= 2048
+        before = after
+    assert (before == Routes(shards, [1]).address(keys, 0)).all()
+
+
+def test_relays_change_no_score_even_when_executors_are_lost(spark, tmp_path):
+    training, docs = corpus(spark, TRAINING), corpus(spark, [*TRAINING, *UNSEEN], partitions=5)
+    direct = train_language_model(training, f"{tmp_path}/direct", shard_tokens=400)
+    relayed = train_language_model(training, f"{tmp_path}/relayed", shard_tokens=400, fan_out=5)
+    assert len(Routes.to(len(relayed.tries), fan_out=5).relays) == 2
+    expected = bag(score_documents(docs, direct).collect())
+    scores = score_documents(docs, relayed, fan_out=5)
+    assert bag(scores.collect()) == expected
+    lose_executors(spark)
+    assert bag(scores.collect()) == expected
+    assert score_documents(corpus(spark, []), relayed, fan_out=5).collect() == []
+
+
 def test_a_copied_model_prefers_held_out_text_in_its_natural_order(spark, tmp_path):
     sentences = [f"the {prose(n, 1)} sat on a {prose(-n - 7, 1)} all day" for n in range(320)]
     train_language_model(corpus(spark, enumerate(sentences[20:])), f"{tmp_path}/model")

@@ -8,6 +8,15 @@ _NO_MERGE = 2**30
 _WORD_END = _NO_MERGE + 1
 
 
+def _outermost(merged: np.ndarray, side: np.ndarray, size: int) -> np.ndarray:
+    """Return for each id the symbol at one end of its token, or all zeros if any is ambiguous."""
+    ends = np.arange(size)
+    ends[merged] = side
+    for _ in range(size.bit_length()):
+        ends = ends[ends]
+    return ends if (ends[merged] == ends[side]).all() else np.zeros_like(ends)
+
+
 class MergeTable:
     """The merges of a vocabulary as sorted pair keys, each with its rank."""
 
@@ -20,11 +29,29 @@ class MergeTable:
         self._keys = np.append(keys, np.iinfo(np.int64).max)
         self._ranks = np.append(ranks[::-1][latest], _NO_MERGE).astype(np.int32)
 
-        last_made = np.full(merges.max(initial=0) + 1, -1)
+        # The last entry stands for all higher ids, which no merge has.
+        size = int(merges.max(initial=0)) + 2
+        self._first, self._last = (_outermost(self._merged, side, size) for side in (left, right))
+        seams = np.unique((self._last[left] << 32) | self._first[right])
+        self._seams = np.append(seams, np.iinfo(np.int64).max)
+
+        last_made = np.full(size, -1)
         np.maximum.at(last_made, self._merged, ranks)
         # Then no merge can create a pair that outranks the other occurrences of its own.
         self._ranks_only_rise = bool((np.maximum(last_made[left], last_made[right]) < ranks).all())
 
+    def _pieces(self, offsets: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Also cut the words between any two symbols that are neighbours in no token.
+
+        No merge can cross such a cut, so a very long word needs only the passes of its pieces.
+        """
+        last, first = (ends.take(symbols, mode="clip") for ends in (self._last, self._first))
+        seams = (last[:-1] << 32) | first[1:]
+        is_cut = np.zeros(len(symbols) + 1, bool)
+        is_cut[1:-1] = self._seams[np.searchsorted(self._seams, seams)] != seams
+        is_cut[offsets] = True
+        return np.flatnonzero(is_cut)
+
     def _rank(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
         keys = (symbols[at].astype(np.int64) << 32) | symbols[at + 1]
         found = np.searchsorted(self._keys, keys)
@@ -44,11 +71,11 @@ class MergeTable:
         Each pass merges the lowest-ranked pair of every word, looks up only the pairs that this
         changed, and sets aside the words that are finished.
         """
-        tokens = np.full(len(symbols), -1, np.int32)
-        symbols, lengths = symbols.astype(np.int32), np.diff(offsets)
+        tokens, pieces = np.full(len(symbols), -1, np.int32), self._pieces(offsets, symbols)
+        symbols, lengths = symbols.astype(np.int32), np.diff(pieces)
         origin = np.arange(len(symbols))
         ranks = np.zeros(len(symbols), np.int32)
-        ranks[offsets[1:] - 1] = _WORD_END
+        ranks[pieces[1:] - 1] = _WORD_END
         is_new = np.ones(len(symbols), bool)
         while len(lengths):
             stale = np.flatnonzero((is_new | np.roll(is_new, -1)) & (ranks != _WORD_END))

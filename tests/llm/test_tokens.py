@@ -1,7 +1,9 @@
 """Byte-pair encoding and token files, against the tokenizers library."""
 
 import random
+import string
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -59,9 +61,34 @@ def _ids(name, text):
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=6)).map("".join), max_size=5))
 def test_any_text_is_encoded_as_the_library_does(name, texts):
-    assert _codec(name).encode(
-        pa.array(texts, pa.string())
-    ).to_pylist() == [_ids(name, t) for t in texts]
+    encoded = _codec(name).encode(pa.array(texts, pa.string()))
+    assert encoded.to_pylist() == [_ids(name, text) for text in texts]
+
+
+@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, "acgt", "的一是不了人我在有他"])
+def test_a_very_long_word_is_encoded_as_the_library_does(name, letters):
+    word = "".join(random.Random(0).choices(letters, k=60_000))
+    assert _codec(name).encode(pa.array([word])).to_pylist() == [_ids(name, word)]
+
+
+def _merged_one_by_one(merges, symbols):
+    table = {(left, right): (rank, made) for rank, (left, right, made) in enumerate(merges)}
+    while found := [(table[p], at) for at, p in enumerate(pairwise(symbols)) if p in table]:
+        (_, made), at = min(found)
+        symbols = [*symbols[:at], made, *symbols[at + 2 :]]
+    return symbols
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(
+    st.lists(st.tuples(st.integers(0, 5), st.integers(0, 5), st.integers(3, 8)), max_size=10),
+    st.lists(st.integers(0, 3) | st.just(20), min_size=1, max_size=30),
+)
+def test_any_merge_table_is_applied_as_a_plain_loop_does(merges, symbols):
+    table = MergeTable(np.array(merges, np.int64).reshape(-1, 3))
+    _, tokens = table.apply(np.array([0, len(symbols)]), np.array(symbols))
+    assert tokens.tolist() == _merged_one_by_one(merges, symbols)
 
 
 def test_a_merge_that_creates_a_better_pair_is_followed_by_that_pair():

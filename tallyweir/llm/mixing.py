@@ -7,7 +7,8 @@ output shards. Each shard takes its own range of every source's permuted blocks,
 documents that it gets.
 
 Only one total per source is collected. Positions on the axis come from running sums within hash
-buckets, so a source of any size is spread over many tasks.
+buckets, so a source of any size is spread over many tasks. Buckets beyond a source's target are
+dropped where they are read, so a mix shuffles little more than the texts that it takes.
 """
 
 import math
@@ -21,7 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyweir.llm.corpus import row_hash, spare_names, whole_text, with_repeats_parted, word_count
+from tallyweir.llm.corpus import (
+    row_hash,
+    small_table,
+    spare_names,
+    whole_text,
+    with_repeats_parted,
+    word_count,
+)
 from tallyweir.llm.kernels.arrays import as_lists, flat, offsets_of, owners, scramble
 from tallyweir.llm.kernels.sampling import deal, even_shares, permute
 from tallyweir.operators.slices import rows_per_slice
@@ -38,6 +46,7 @@ MAX_QUOTAS = 2**25
 
 _MIN_SHARDS = 64
 _WORDS_PER_SHARD = 2**25
+_SOURCES = "name STRING, number BIGINT, source_size BIGINT, target DOUBLE"
 
 
 class Recipe(NamedTuple):
@@ -122,8 +131,22 @@ def _drawn_by(
     return F.arrow_udf(shards_of, "ARRAY<INT>").asNondeterministic()
 
 
-def _place(docs: DataFrame, recipe: Recipe, result: str) -> tuple[DataFrame, int]:
-    """Return `docs` with their placement in the struct `result`, and the number of shards."""
+def _within_reach(rows: DataFrame, axes: DataFrame, bucket: str, axis: str) -> DataFrame:
+    """Keep the buckets that open before their source's target. One row per source is broadcast."""
+    [name] = spare_names(rows, "last")
+    reached = axes.where(f"{axis}.opening < {axis}.target").groupBy(f"{axis}.number")
+    lasts = F.broadcast(reached.agg(F.max(bucket).alias(name)).select(name))
+    is_reached = f"{bucket}.source <=> {name}.source AND {bucket}.range <= {name}.range"
+    return rows.join(lasts, F.expr(is_reached), "left_semi")
+
+
+def _place(
+    docs: DataFrame, recipe: Recipe, result: str, *, keep_all: bool
+) -> tuple[DataFrame, int]:
+    """Return `docs` with their placement in the struct `result`, and the number of shards.
+
+    Without `keep_all`, documents that the mix does not take may be missing.
+    """
     if recipe.share < 0 or recipe.max_epochs < 1 or recipe.block_words < 1:
         raise ValueError(f"not a usable recipe: {recipe}")
     spark = docs.sparkSession
@@ -147,14 +170,17 @@ def _place(docs: DataFrame, recipe: Recipe, result: str) -> tuple[DataFrame, int
     sizes = _source_sizes(buckets)
     targets = source_targets(sizes, recipe)
     quotas = _shard_quotas(list(targets.values()), recipe)
-    sources = spark.createDataFrame(
-        [(name, number, sizes[name], targets[name]) for number, name in enumerate(targets)],
-        "name STRING, number BIGINT, source_size BIGINT, target DOUBLE",
-    )
+    described = [
+        {"name": name, "number": number, "source_size": sizes[name], "target": targets[name]}
+        for number, name in enumerate(targets)
+    ]
+    sources = small_table(spark, described, _SOURCES)
     opening = F.sum("words").over(Window.partitionBy("source").orderBy("range")) - F.col("words")
-    axes = buckets.join(F.broadcast(sources), F.expr("source <=> name")).select(
+    axes = buckets.join(sources, F.expr("source <=> name")).select(
         bucket, F.struct("number", "source_size", "target", opening.alias("opening")).alias(axis)
     )
+    if not keep_all:
+        sized = _within_reach(sized, axes, bucket, axis)
 
     so_far = Window.partitionBy(bucket).orderBy(ticket).rowsBetween(Window.unboundedPreceding, 0)
     own = F.col(axis)
@@ -187,7 +213,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     separately. The result depends on the rows and the seed, but not on their partitioning.
     """
     [name] = spare_names(docs, "placement")
-    placed, _ = _place(docs, recipe, name)
+    placed, _ = _place(docs, recipe, name, keep_all=True)
     placement = F.col(name)
     return placed.withColumns(
         {
@@ -206,7 +232,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Each partition is one shard in shuffled order, so a plain write gives a file per shard.
     """
     name, epoch, shard = spare_names(docs, "placement", "epoch", "shard")
-    placed, shards = _place(docs, recipe, name)
+    placed, shards = _place(docs, recipe, name, keep_all=False)
     return (
         placed.select("*", F.posexplode(f"{name}.shards").alias(epoch, shard))
         .withColumn(name, F.xxhash64(f"{name}.ticket", epoch))

@@ -79,6 +79,27 @@ def test_the_mix_follows_the_plan_in_even_shuffled_shards_for_any_partitioning(s
         assert sum(one.source != other.source for one, other in zip(own, own[1:])) > len(own) / 2
 
 
+def _largest_shuffle(plan):
+    """Return the most rows that any exchange of an executed plan wrote."""
+    kind = plan.nodeName()
+    if kind == "AdaptiveSparkPlan" or kind.endswith("QueryStage"):
+        return _largest_shuffle(plan.executedPlan() if kind == "AdaptiveSparkPlan" else plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = [_largest_shuffle(children.apply(nth)) for nth in range(children.size())]
+    return max([written.get().value() if written.isDefined() else 0, *below])
+
+
+def test_a_small_mix_shuffles_little_more_than_it_takes(spark, tmp_path):
+    corpus(spark, ROWS).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    recipe = RECIPE._replace(weights={"hot": 1, None: 1}, share=0.1)
+    expected = [row[:3] for row in plan_mix(docs, recipe).collect() for _ in row.shards]
+    mixed = mix_sources(docs, recipe)
+    assert bag(mixed.collect()) == bag(expected)
+    shuffled = _largest_shuffle(mixed._jdf.queryExecution().executedPlan())
+    assert 0 < len(expected) <= shuffled < len(ROWS) / 5
+
+
 def test_clashing_columns_and_empty_tables(spark):
     docs = with_clashes(corpus(spark, ODD_ROWS))
     assert_clashes_kept(plan_mix(docs, RECIPE), "size")

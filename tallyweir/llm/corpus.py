@@ -10,17 +10,38 @@ from tallyweir.operators.joins import MAX_HOT_KEYS
 from tallyweir.operators.slices import rows_per_slice
 from tallyweir.session import parallelism
 from tallyweir.sources.tables import table_path
-from tallyweir.storage import checkpointed, scratch_folder, write_json
+from tallyweir.storage import checkpointed, scratch_folder, size_in_bytes, write_json
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The usual size of a Parquet row group, which one task reads whole.
+_ROW_GROUP_BYTES = 128 * 1024**2
+# Less stored text than this is not worth a task of its own.
+_BYTES_PER_TASK = 1024**2
+# Shuffling the texts pays only if it puts this many times as many cores to work.
+_LEAST_GAIN = 4
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the corpus: `doc_id`, `text`, `lang`, `source` and `n_chars`."""
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the corpus for costly work on each text, and deal it out if it would idle most cores.
+
+    That happens to a few small files only. A corpus with a row group for every fourth core is
+    never shuffled for this.
+    """
+    docs = read_documents(spark, data_dir)
+    size = size_in_bytes(spark, table_path(data_dir, "documents"))
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    few = tasks // _LEAST_GAIN
+    is_cramped = 0 < size <= few * _ROW_GROUP_BYTES and len(docs.inputFiles()) <= few
+    return docs.repartition(tasks) if is_cramped else docs
+
+
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the labels of some of the documents: `doc_id`, `quality` and `toxic`."""
     return spark.read.parquet(table_path(data_dir, "labels"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.llm.bpe import encode_and_decode
-from tallyweir.llm.corpus import read_documents, read_labels, whole_text
+from tallyweir.llm.corpus import read_documents, read_labels, spread_documents, whole_text
 from tallyweir.llm.exact_dedup import mark_exact_copies
 from tallyweir.llm.kernels.arrays import flat
 from tallyweir.llm.language_model import score_documents, train_language_model
@@ -51,7 +51,7 @@ def is_held_out(folds: int) -> Column:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes of each document, and the shards that they go to."""
-    planned = plan_mix(read_documents(spark, data_dir), RECIPE)
+    planned = plan_mix(spread_documents(spark, data_dir), RECIPE)
     shards = F.concat_ws(" ", F.col("shards").cast("ARRAY<STRING>")).alias("shards")
     return planned.select("doc_id", "size", "source_size", "target", "taken", shards)
 
@@ -72,7 +72,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability by a trigram model of six sevenths of the corpus."""
-    docs = read_documents(spark, data_dir)
+    docs = spread_documents(spark, data_dir)
     model = train_language_model(docs.where(~is_held_out(7)), scratch_folder(spark, "ngrams"))
     return score_documents(docs, model).select(
         "doc_id",
@@ -92,7 +92,7 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its SimHash, and the least id among its near copies."""
-    grouped = group_near_copies(read_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    grouped = group_near_copies(spread_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -104,8 +104,8 @@ def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, and whether that is enough to reject it."""
-    scored = with_toxicity(read_documents(spark, data_dir), corpus_toxicity_model(spark, data_dir))
-    return scored.select(
+    model = corpus_toxicity_model(spark, data_dir)
+    return with_toxicity(spread_documents(spark, data_dir), model).select(
         "doc_id",
         is_held_out(4).alias("held_out"),
         F.col("toxicity").alias("score"),
@@ -139,6 +139,6 @@ def round_trip_digests() -> dict[str, Column]:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-    coded = encode_and_decode(read_documents(spark, data_dir), tokenizer_path(TOKENIZER))
+    coded = encode_and_decode(spread_documents(spark, data_dir), tokenizer_path(TOKENIZER))
     digests = round_trip_digests()
     return coded.withColumns(digests).select("doc_id", *digests)

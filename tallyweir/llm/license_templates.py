@@ -8,6 +8,8 @@ class Template(NamedTuple):
 
     license: str
     text: str
+    # The bare name of the licence, which running text may also mention in passing.
+    is_name: bool = False
 
 
 _MIT_GRANT = """
@@ -124,7 +126,7 @@ TEMPLATES = [
     ),
     *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *(
-        Template(spdx, notice.format(name))
+        Template(spdx, notice.format(name), is_name=notice == "{}")
         for spdx, names in _NAMES.items()
         for name in names
         for notice in _NOTICES

@@ -1,8 +1,9 @@
 """Finds the licence of every file: by TF-IDF cosine to templates, or from the directories above it.
 
-Passages that may be a notice are turned into sparse term counts. Only their terms that some
-template has are joined to the broadcast templates and shuffled. Directories, not files, are then
-joined to their ancestors to find the nearest licence file. Only built-in functions are used.
+Passages that may be a notice, whole lines and windows as long as the templates, are turned into
+sparse term counts. Only their terms that some template has are joined to the broadcast templates
+and shuffled. Directories, not files, are then joined to their ancestors to find the nearest licence
+file. Only built-in functions are used.
 """
 
 import math
@@ -30,17 +31,26 @@ _CUES = [
     *["public domain", "creative commons", "cc0", "cc by", "cc-by"],
 ]
 _NOTICE_LINES = (1, 2, 4, 12, 32)
+# One term of each cue. At these a template is laid over a text, wherever its lines break.
+_ANCHOR = "licen[cs]e|copyright|reserved|permission|redistribut|domain|commons|^cc$"
 # Similarities are rounded, so that the order of adding cannot decide a tie.
 _DIGITS = 6
 # A term is a run of letters, or a number with its decimals, such as a version.
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
 # These words also open many free licences, so they count only where nothing else is found.
 _FALLBACK = "LicenseRef-AllRightsReserved"
+# The columns that stand for a passage and for a template. Only a window has a `span`, in terms.
+_PASSAGE = ("file", "nth", "span")
+_TEMPLATE = ("template", "license", "is_name", "size")
+
+
+def _terms(column: str) -> Column:
+    return F.regexp_extract_all(F.lower(column), F.lit(_TERM), 0)
 
 
 def _term_counts(passages: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return each `term` of a `passage` with its count `tf`, and `squares`, the sum of all tf²."""
-    terms = F.sort_array(F.regexp_extract_all(F.lower("passage"), F.lit(_TERM), 0))
+    terms = F.sort_array(_terms("passage"))
     last_of_run = "if(term <=> get(terms, nth + 1), NULL, nth + 1)"
     count = "struct(terms[stop - 1] AS term, bigint(stop - coalesce(get(stops, nth - 1), 0)) AS tf)"
     return (
@@ -54,26 +64,31 @@ def _term_counts(passages: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _postings(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    """Return for each `term` its `idf`, and its `weights` in the unit vectors of the templates."""
+def _wordings(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+    """Return each numbered `template` with its text as `passage`, and its `size` in terms."""
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"the templates have more than {MAX_TEMPLATE_CHARACTERS} characters")
     rows = [
-        {"template": number, "license": template.license, "passage": template.text}
-        for number, template in enumerate(templates)
+        {"template": number, "license": license, "passage": text, "is_name": is_name}
+        for number, (license, text, is_name) in enumerate(templates)
     ]
-    table = small_table(spark, rows, "template INT, license STRING, passage STRING")
+    schema = "template INT, license STRING, passage STRING, is_name BOOLEAN"
+    return small_table(spark, rows, schema).withColumn("size", F.size(_terms("passage")))
+
+
+def _postings(wordings: DataFrame, rarest: float) -> DataFrame:
+    """Return for each `term` its `idf`, and its `weights` in the unit vectors of the templates."""
     # A licence counts once for a term, however many of its wordings have it.
     having = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weight = F.col("tf") * F.col("idf")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
     return checkpointed(
-        _term_counts(table, ["template", "license"])
+        _term_counts(wordings, _TEMPLATE)
         .dropna()
-        .withColumn("idf", _rarest_idf(templates) - F.log(1 + having))
+        .withColumn("idf", rarest - F.log(1 + having))
         .withColumn("weight", weight / length)
         .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "license", "weight")).alias("weights"))
+        .agg(F.collect_list(F.struct(*_TEMPLATE, "weight")).alias("weights"))
     )
 
 
@@ -93,7 +108,7 @@ def _has_cue(text: Column) -> Column:
 
 
 def _passages(texts: DataFrame) -> DataFrame:
-    """Return each possible notice, anywhere in a text, and the whole of a licence file."""
+    """Return the runs of whole lines that may be a notice, and the whole of a licence file."""
     lines = F.col("lines")
 
     def starting_at(line: Column, nth: Column) -> Column:
@@ -109,11 +124,36 @@ def _passages(texts: DataFrame) -> DataFrame:
     )
 
 
+def _windows(texts: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Return the terms that a template covers when one of its anchors is laid on that of a text."""
+    anchors = F.filter("terms", lambda term: term.rlike(_ANCHOR))
+    shapes = (
+        wordings.select(F.col("size").alias("span"), _terms("passage").alias("terms"))
+        .withColumn("anchor", F.explode(anchors))
+        .selectExpr("anchor", "span", "int(array_position(terms, anchor)) - 1 AS lead")
+        .distinct()
+    )
+    places = F.transform("terms", lambda term, nth: F.when(term.rlike(_ANCHOR), nth))
+    covered = "array_join(slice(terms, greatest(nth, 0) + 1, span + least(nth, 0)), ' ')"
+    return (
+        texts.where(_has_cue(F.col("text")))
+        .select("file", _terms("text").alias("terms"))
+        .withColumn("places", F.array_compact(places))
+        .select("file", "terms", F.explode_outer("places").alias("place"))
+        .withColumn("anchor", F.get("terms", F.col("place")))
+        .join(F.broadcast(shapes), "anchor")
+        .withColumn("nth", F.col("place") - F.col("lead"))
+        .select(*_PASSAGE, F.expr(covered).alias("passage"))
+    )
+
+
 def _best_matches(texts: DataFrame, templates: Sequence[Template], least: float) -> DataFrame:
     """Return for each `file` with a notice its `license` and the `similarity`."""
-    postings, rarest = _postings(texts.sparkSession, templates), _rarest_idf(templates)
+    wordings, rarest = _wordings(texts.sparkSession, templates), _rarest_idf(templates)
+    postings = _postings(wordings, rarest)
+    passages = _passages(texts).unionByName(_windows(texts, wordings), allowMissingColumns=True)
     known = (
-        _term_counts(_passages(texts), ["file", "nth"])
+        _term_counts(passages, _PASSAGE)
         .join(F.broadcast(postings.select("term")), "term")
         .repartition("file")
         .distinct()
@@ -121,27 +161,34 @@ def _best_matches(texts: DataFrame, templates: Sequence[Template], least: float)
     )
     # All terms are taken to be of the rarest kind, and the known ones are then corrected.
     correction = F.expr(f"tf * tf * (idf * idf - {rarest**2}D)")
-    passage = Window.partitionBy("file", "nth")
+    passage = Window.partitionBy(*_PASSAGE)
     length = F.sqrt(F.col("squares") * rarest**2 + F.sum(correction).over(passage))
+    closest = F.min(F.struct(*_preference(), "similarity", "size", "is_name"))
+    is_mention = F.col("is_name") & F.isnotnull("span")
     return (
         known.withColumn("own_weight", F.expr("tf * idf") / length)
         # No cosine can exceed the length of the known part, which rules out most passages.
         .withColumn("bound", F.sqrt(F.sum(F.expr("pow(tf * idf, 2)")).over(passage)) / length)
         .where(F.round("bound", _DIGITS) >= least)
-        .select("file", "nth", "own_weight", F.inline("weights"))
-        .groupBy("file", "nth", "template", "license")
+        .select(*_PASSAGE, "own_weight", F.inline("weights"))
+        .groupBy(*_PASSAGE, *_TEMPLATE)
         .agg(F.round(F.sum(F.expr("own_weight * weight")), _DIGITS).alias("similarity"))
         .where(F.col("similarity") >= least)
+        .groupBy(*_PASSAGE)
+        .agg(closest.alias("closest"))
+        .select("file", "span", "closest.*")
+        # A window that is shorter than its template may have cut off the word that differs.
+        .where("span IS NULL OR span >= size")
         .groupBy("file")
-        .agg(F.min(F.struct(*_preference(), "similarity")).alias("best"))
+        .agg(F.min(F.struct(*_preference(is_mention), "similarity")).alias("best"))
         .select("file", "best.license", "best.similarity")
     )
 
 
-def _preference() -> list[Column]:
-    """The order in which findings are preferred."""
+def _preference(*doubts: Column) -> list[Column]:
+    """The order in which findings are preferred. `doubts` count for more than the similarity."""
     license = F.col("license")
-    return [license == UNKNOWN, license == _FALLBACK, -F.col("similarity"), license]
+    return [license == UNKNOWN, license == _FALLBACK, *doubts, -F.col("similarity"), license]
 
 
 def _inherited(found: DataFrame) -> DataFrame:
@@ -178,6 +225,9 @@ def scan_licenses(
     notices, or several licence files of a directory, the most similar wins, and then the first by
     name. A file with a null path inherits nothing. A null or empty text has no notice. Repeated
     rows and paths each keep their row.
+
+    A notice may stand on lines of its own or within running text. The bare name of a licence in
+    running text counts too, but gives way to any other notice of a licence.
     """
     parts = F.array_remove(F.array_remove(F.split("path", "/"), ""), ".")
     is_license_file = F.col("is_license_file")

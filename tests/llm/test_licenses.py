@@ -55,6 +55,30 @@ def test_own_notices_come_first_and_then_the_nearest_licence_file(spark):
     assert_clashes_kept(scanned, "license", "similarity")
 
 
+def _scan_texts(spark, texts):
+    files = spark.createDataFrame([(f"{n:04}", text) for n, text in enumerate(texts)], FILES)
+    return [(row.license, row.similarity) for row in sorted(scan_licenses(files).collect())]
+
+
+def test_every_wording_is_found_inside_a_paragraph(spark):
+    texts = [f"{prose(1, 300)} {' '.join(own.text.split())} {prose(2, 300)}" for own in TEMPLATES]
+    assert _scan_texts(spark, texts) == [(template.license, 1.0) for template in TEMPLATES]
+
+
+def test_a_notice_may_share_its_line_with_a_copyright_clause_or_other_names(spark):
+    holder, aside = "Copyright (c) 2021 Example Widgets Inc.", "the Apache License, Version 2.0"
+    cases = {
+        f"{holder} Licensed under the MIT License.": "MIT",
+        "Photo by Example Studio, 2019. Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        f"{holder} All rights reserved.": "LicenseRef-AllRightsReserved",
+        f"{holder} All rights reserved. Released under the ISC License.": "ISC",
+        f"{holder} Shared under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        f"{holder} Licensed under the MIT License. We once considered {aside} too.": "MIT",
+        f"{holder} The van's license plate is public, and parking needs permission.": None,
+    }
+    assert [license for license, _ in _scan_texts(spark, cases)] == list(cases.values())
+
+
 def _cosine(text, wording, templates):
     def vector(passage):
         counts = Counter(re.findall(r"[a-z]+|\d+(?:\.\d+)?", passage.lower()))

@@ -17,6 +17,9 @@ LOG_UNIT = 1e-9
 
 # From word ids to their probabilities without any context.
 Unigrams = Callable[[np.ndarray], np.ndarray]
+# From nearest contexts and word ids to their probabilities, where a context is split among shards
+# and so cannot be smoothed within one. Any other context gets 0.
+Bigrams = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def log_units(probabilities: np.ndarray) -> np.ndarray:
@@ -90,6 +93,7 @@ def build_layers(
     counts: np.ndarray,
     unigrams: Unigrams,
     discount: float,
+    bigrams: Bigrams | None = None,
 ) -> list[Layer]:
     """Smooth and encode distinct n-grams that are sorted by their context columns and word."""
     nodes, parents_of, levels = np.zeros(len(words), np.int64), [], []
@@ -116,6 +120,11 @@ def build_layers(
         backoffs = discount * np.bincount(nodes) / totals
         discounted = (counts - discount) / totals[nodes]
         probabilities = discounted + backoffs[nodes] * probabilities[shorter]
+        if bigrams and not layers:
+            merged = bigrams(contexts[0][changes(contexts[0])][nodes], words)
+            is_split = merged > 0
+            # Successors that are missing here are left to `bigrams`, at their full weight.
+            probabilities[is_split], backoffs[nodes[is_split]] = merged[is_split], 1
         successors = Level.encode(nodes, words)
         layers.append(
             Layer(level, Quantised.encode(backoffs), successors, Quantised.encode(probabilities))
@@ -124,7 +133,11 @@ def build_layers(
 
 
 def score_ngrams(
-    layers: Sequence[Layer], contexts: Sequence[np.ndarray], words: np.ndarray, unigrams: Unigrams
+    layers: Sequence[Layer],
+    contexts: Sequence[np.ndarray],
+    words: np.ndarray,
+    unigrams: Unigrams,
+    bigrams: Bigrams | None = None,
 ) -> np.ndarray:
     """Return the log probability, in `LOG_UNIT`, of each word after its context."""
     rows, nodes, known = np.arange(len(words)), np.zeros(len(words), np.int64), []
@@ -141,7 +154,11 @@ def score_ngrams(
             found >= 0, layer.probabilities.at(found), layer.backoffs.at(nodes)
         )
         is_open[rows] = found < 0
-    scores[is_open] += log_units(unigrams(words[is_open]))
+    lowest = unigrams(words[is_open])
+    if bigrams:
+        merged = bigrams(contexts[0][is_open], words[is_open])
+        lowest = np.where(merged > 0, merged, lowest)
+    scores[is_open] += log_units(lowest)
     return scores
 
 

@@ -8,9 +8,10 @@ both ways cheap for any number of shards. No trie is collected or broadcast, and
 than one.
 
 A word with more than `context_tokens` occurrences would overload its shard. As a context it is
-split into classes by the hash of the word before it, and each class is smoothed on its own. Every
-prediction still comes from a distribution that sums to one. Repeats of an n-gram are added up
-before they are shuffled, and the questions to a shard are shared among several tasks.
+split into classes by the hash of the word before it, which leaves every longer context whole. Its
+bigram counts are added up over all classes before smoothing (`hot_words`) and mapped beside the
+trie, so the split changes no probability. Repeats of an n-gram are added up before they are
+shuffled, and the questions to a shard are shared among several tasks.
 """
 
 import math
@@ -23,22 +24,41 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyweir.llm import routing
+from tallyweir.llm.hot_words import ID_BITS, HotWord, successor_counts, word_of, write_hot_words
 from tallyweir.llm.kernels import ngram_trie
 from tallyweir.llm.kernels.arrays import owners, positions
 from tallyweir.llm.kernels.mapped import map_arrays, write_arrays
-from tallyweir.llm.kernels.packets import Columns, tally
+from tallyweir.llm.kernels.packets import Columns, pack, tally, unpack
 from tallyweir.llm.routing import FAN_OUT, MAIL, PACKETS, Batches, Routes
 from tallyweir.llm.tasks import slices, valid_text
 from tallyweir.llm.vocabulary import Tokens, Vocabulary, count_words
+from tallyweir.session import parallelism
 from tallyweir.shipping import ship_package
-from tallyweir.storage import exists, make_folder, read_json, task_path, write_json
+from tallyweir.storage import (
+    exists,
+    make_folder,
+    read_json,
+    task_path,
+    temporary_folder,
+    write_json,
+)
 
 SHARD_TOKENS = 1_000_000
 CONTEXT_TOKENS = 500_000
 
 _SCORES = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
+_TALLIED = pa.schema(
+    {
+        "shard": pa.int64(),
+        "packet": pa.list_(pa.binary()),
+        "word": pa.int64(),
+        "shards": pa.int64(),
+        "file": pa.string(),
+    }
+)
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -49,6 +69,8 @@ class LanguageModel(NamedTuple):
     order: int
     context_tokens: int
     tries: Sequence[str | None]
+    discount: float
+    hot_words: Sequence[HotWord]
 
     def ngrams(self, tokens: Tokens, ids: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
         """Return for each token the ids of its context, nearest first, and then its own.
@@ -63,7 +85,16 @@ class LanguageModel(NamedTuple):
         classes = np.maximum(-(-counts // self.context_tokens), 1)
         own_class = tokens.hashes[earlier[1]] % classes[earlier[0]]
         nearest, *further = (ids[column] for column in earlier[: self.order - 1])
-        return [(own_class << 40) | nearest, *further, ids[tokens.stream]]
+        return [(own_class << ID_BITS) | nearest, *further, ids[tokens.stream]]
+
+    def bigrams(self, nearest: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Return the probability of each word after a hot word of any class, and 0 after others."""
+        words, probabilities = word_of(nearest), np.zeros(len(ids))
+        for nth in np.flatnonzero(np.isin([hot.word for hot in self.hot_words], words)):
+            hot = self.hot_words[nth]
+            rows = words == hot.word
+            probabilities[rows] = hot.probabilities(ids[rows], self.vocabulary, self.discount)
+        return probabilities
 
     def open_shard(self, shard: int) -> Callable[[Columns], np.ndarray]:
         """Map a trie, and return the function from its `ngrams` to their costs in `LOG_UNIT`."""
@@ -74,7 +105,9 @@ class LanguageModel(NamedTuple):
         def costs_of(ngrams: Columns) -> np.ndarray:
             by_context = np.argsort(ngrams[0])
             *contexts, words = (column[by_context] for column in ngrams)
-            scores = ngram_trie.score_ngrams(layers, contexts, words, vocabulary.unigrams)
+            scores = ngram_trie.score_ngrams(
+                layers, contexts, words, vocabulary.unigrams, self.bigrams
+            )
             costs = np.empty(len(words), np.int64)
             costs[by_context] = -scores
             return costs
@@ -90,19 +123,43 @@ def _count_ngrams(batches: Batches, model: LanguageModel, routes: Routes) -> Bat
             yield routes.counts([*ngrams, np.ones(len(tokens.stream), np.int64)])
 
 
-def _write_tries(
-    texts: DataFrame, model: LanguageModel, discount: float, fan_out: int
-) -> list[str | None]:
-    vocabulary, routes = model.vocabulary, Routes.to(len(model.tries), fan_out)
+def _tally_shards(
+    texts: DataFrame, model: LanguageModel, scratch: str, shard_tokens: int, fan_out: int
+) -> DataFrame:
+    """Store each `shard`'s n-grams in a `file`. Rows without one are its `successor_counts`."""
+    spark = texts.sparkSession
+    routes, folder = Routes.to(len(model.tries), fan_out), task_path(spark, scratch)
 
-    def write_trie(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        *contexts, words, counts = tally(routing.packets_in(batches))
-        layers = ngram_trie.build_layers(contexts, words, counts, vocabulary.unigrams, discount)
-        file = write_arrays(vocabulary.folder, f"trie-{key[0]}", ngram_trie.to_arrays(layers))
-        yield pa.RecordBatch.from_pylist([{"shard": key[0], "file": file}])
+    def tally_shard(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        ngrams = tally(routing.packets_in(batches))
+        packed = [np.frombuffer(column, np.uint8) for column in pack(ngrams)]
+        file = write_arrays(folder, f"ngrams-{key[0]}", packed)
+        yield pa.RecordBatch.from_pylist([{"shard": key[0], "file": file}], _TALLIED)
+        for own in successor_counts(ngrams, model.vocabulary, model.context_tokens, shard_tokens):
+            yield own.append_column("file", pa.nulls(len(own))).cast(_TALLIED)
 
     counted = texts.mapInArrow(partial(_count_ngrams, model=model, routes=routes), PACKETS)
     by_shard = routing.deliver_counts(counted, routes).groupBy("shard")
+    tallied = by_shard.applyInArrow(tally_shard, from_arrow_schema(_TALLIED))
+    tallied.write.parquet(f"{scratch}/tallied")
+    return spark.read.schema(tallied.schema).parquet(f"{scratch}/tallied")
+
+
+def _write_tries(tallied: DataFrame, model: LanguageModel, folder: str) -> list[str | None]:
+    vocabulary = model.vocabulary
+
+    def write_trie(stored: pa.Table) -> pa.Table:
+        [shard], [name] = stored["shard"].to_pylist(), stored["file"].to_pylist()
+        *contexts, words, counts = unpack([array.tobytes() for array in map_arrays(folder, name)])
+        layers = ngram_trie.build_layers(
+            contexts, words, counts, vocabulary.unigrams, model.discount, model.bigrams
+        )
+        file = write_arrays(vocabulary.folder, f"trie-{shard}", ngram_trie.to_arrays(layers))
+        return pa.table({"shard": [shard], "file": [file]})
+
+    # The rows are tiny, so Spark would otherwise give them all to one task.
+    tasks = parallelism(tallied.sparkSession)
+    by_shard = tallied.repartition(tasks, "shard").groupBy("shard")
     files = dict(by_shard.applyInArrow(write_trie, "shard BIGINT, file STRING").collect())
     return [files.get(shard) for shard in range(len(model.tries))]
 
@@ -142,11 +199,15 @@ def train_language_model(
     ship_package(spark)
     make_folder(spark, output)
     texts = docs.select(valid_text().alias("text"))
-    with _dropping_finished_shuffles(spark):
+    with _dropping_finished_shuffles(spark), temporary_folder(spark, "ngrams") as scratch:
         vocabulary = count_words(texts, task_path(spark, output), shard_tokens)
         unwritten = [None] * math.ceil((vocabulary.tokens or 1) / shard_tokens)
-        model = LanguageModel(vocabulary, order, context_tokens, unwritten)
-        model = model._replace(tries=_write_tries(texts, model, discount, fan_out))
+        model = LanguageModel(vocabulary, order, context_tokens, unwritten, discount, [])
+        tallied = _tally_shards(texts, model, scratch, shard_tokens, fan_out)
+        hot_words = write_hot_words(tallied.where("file IS NULL"), vocabulary.folder)
+        model = model._replace(hot_words=hot_words)
+        stored = tallied.select("shard", "file").dropna()
+        model = model._replace(tries=_write_tries(stored, model, task_path(spark, scratch)))
     # Only files named here belong to the model, so those of failed attempts do no harm.
     manifest = model._replace(vocabulary=vocabulary._asdict())._asdict()
     write_json(spark, f"{output}/model.json", manifest)
@@ -157,7 +218,8 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     """Return the model that `train_language_model` stored in `folder`, also after a move."""
     manifest = read_json(spark, f"{folder}/model.json")
     vocabulary = Vocabulary(**manifest["vocabulary"] | {"folder": task_path(spark, folder)})
-    return LanguageModel(**manifest | {"vocabulary": vocabulary})
+    hot_words = [HotWord(*fields) for fields in manifest["hot_words"]]
+    return LanguageModel(**manifest | {"vocabulary": vocabulary, "hot_words": hot_words})
 
 
 def _ask(batches: Batches, model: LanguageModel, routes: Routes) -> Batches:

@@ -69,14 +69,18 @@ class Vocabulary(NamedTuple):
         """Return the add-one probabilities of words with these counts."""
         return (counts + 1) / (self.tokens + self.words + 1)
 
-    def unigrams(self, ids: np.ndarray) -> np.ndarray:
-        """Return the add-one probabilities of the words with these ids."""
+    def counts(self, ids: np.ndarray) -> np.ndarray:
+        """Return the counts of the words with these ids."""
         counts, known = np.zeros(len(ids), np.int64), np.flatnonzero(ids)
         rank, shard_of_word = np.divmod(ids[known] - 1, len(self.files))
         for shard, rows in groups(shard_of_word):
             *_, counts_by_rank = map_arrays(self.folder, self.files[shard])
             counts[known[rows]] = counts_by_rank[rank[rows]]
-        return self.add_one(counts)
+        return counts
+
+    def unigrams(self, ids: np.ndarray) -> np.ndarray:
+        """Return the add-one probabilities of the words with these ids."""
+        return self.add_one(self.counts(ids))
 
 
 def _power_of_two(amount: int, unit: int) -> int:

@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -27,8 +26,8 @@ NUMBERS = st.one_of(st.integers(0, 50), st.integers(0, 2**60))
 class _PlainModel:
     """Interpolated Kneser-Ney with every count in a dictionary."""
 
-    def __init__(self, texts, order, context_tokens):
-        self.order, self.context_tokens = order, context_tokens
+    def __init__(self, texts, order):
+        self.order = order
         self.counts = Counter(token for text in texts for token in [*words(text), ""])
         self.slots = self.counts.total() + len(self.counts) + 1
         self.followers = defaultdict(Counter)
@@ -42,10 +41,7 @@ class _PlainModel:
     def ngrams(self, text):
         tokens = [""] * self.order + words(text) + [""]
         for at in range(self.order, len(tokens)):
-            classes = max(math.ceil(self.counts[tokens[at - 1]] / self.context_tokens), 1)
-            digest = xxhash.xxh64_digest(tokens[at - 2].encode(), 42)
-            nearest = tokens[at - 1], int.from_bytes(digest, "big", signed=True) % classes
-            yield (nearest, *(tokens[at - back] for back in range(2, self.order))), tokens[at]
+            yield tuple(tokens[at - back] for back in range(1, self.order)), tokens[at]
 
     def probability(self, context, token):
         if not context:
@@ -100,7 +96,9 @@ def test_a_trie_is_compact_and_its_predictions_sum_to_one():
         assert (10 ** (logs * ngram_trie.LOG_UNIT)).sum() == pytest.approx(1, abs=0.01)
 
 
-@pytest.mark.parametrize("order, context_tokens", [(3, 10**6), (3, 200), (2, 200), (5, 10**6)])
+@pytest.mark.parametrize(
+    "order, context_tokens", [(3, 10**6), (3, 200), (2, 200), (5, 10**6), (5, 200)]
+)
 def test_scores_equal_those_of_a_plain_model_up_to_quantisation(
     spark, tmp_path, order, context_tokens
 ):
@@ -108,7 +106,7 @@ def test_scores_equal_those_of_a_plain_model_up_to_quantisation(
     model = train_language_model(
         with_clashes(corpus(spark, TRAINING)), f"{tmp_path}/model", **options
     )
-    plain = _PlainModel([row[1] for row in TRAINING], order, context_tokens)
+    plain = _PlainModel([row[1] for row in TRAINING], order)
     assert len(model.tries) > 20 and len(model.vocabulary.files) > 1
     assert model.vocabulary.tokens == plain.counts.total()
 
@@ -125,6 +123,17 @@ def test_scores_equal_those_of_a_plain_model_up_to_quantisation(
         assert own[4] == pytest.approx(wanted[4], rel=1e-3, abs=0.02 * math.sqrt(own[1]))
 
 
+def test_splitting_frequent_words_changes_no_score(spark, tmp_path):
+    training, docs = corpus(spark, TRAINING[-150:]), corpus(spark, [*TRAINING[-150:], *UNSEEN])
+    whole = train_language_model(training, f"{tmp_path}/whole", context_tokens=10**6)
+    train_language_model(training, f"{tmp_path}/split", shard_tokens=30, context_tokens=200)
+    split = load_language_model(spark, f"{tmp_path}/split")
+    expected, found = (sorted(score_documents(docs, model).collect()) for model in (whole, split))
+    for own, wanted in zip(found, expected, strict=True):
+        assert own.score == pytest.approx(wanted.score, abs=0.02 * math.sqrt(own.n_tokens))
+    assert not whole.hot_words and max(len(hot.files) for hot in split.hot_words) > 1
+
+
 @pytest.mark.parametrize("shards, hops", [(1, 1), (2048, 1), (2049, 2), (15_000_000, 3)])
 def test_no_sender_has_more_addresses_than_the_fan_out(shards, hops):
     routes, keys = Routes.to(shards, fan_out=2048), np.arange(100_000)

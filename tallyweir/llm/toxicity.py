@@ -7,7 +7,7 @@ bounded sample of labelled documents. Scoring reads only the text, and shuffles
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -26,13 +26,11 @@ from tallyweir.session import parallelism
 from tallyweir.storage import checkpointed
 
 THRESHOLD = 0.3
-# The most labelled rows that are learnt from, and the most terms and harmless words that result.
+# The most labelled rows that are learnt from, and the most harmless words that result.
 SAMPLE_ROWS = 20_000
 MAX_TERMS = 2_000
 
 _CONTEXTS = ("is_quoted", "is_reported", "is_addressed")
-# The rare words of much-copied toxic texts are candidates too, and must not crowd out the others.
-_MAX_CANDIDATES = 10 * MAX_TERMS
 _LETTERS_PER_EDIT = 4
 _STEM_LENGTHS = range(3, 9)
 # A term that mostly accompanies a better one is dropped, unless it also explains texts alone.
@@ -92,9 +90,12 @@ def _surprise(toxic: int, clean: int, base_rate: float) -> float:
 
 
 def _candidates(
-    sample: DataFrame, toxic_examples: np.ndarray, least: float
-) -> list[tuple[str, int, int]]:
-    """Return the most toxic words and stems, with their clean count and toxic texts as bits."""
+    sample: DataFrame, toxic_examples: np.ndarray, base_rate: float, least: float
+) -> Iterator[tuple[str, int, int]]:
+    """Yield all mostly toxic words and stems, with their clean count and toxic texts as bits.
+
+    Words come before stems, each by falling `_surprise`. One partition is fetched at a time.
+    """
     words = F.filter(
         F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")),
         lambda word: F.char_length(word).between(3, 32),
@@ -109,28 +110,27 @@ def _candidates(
 
     entries = F.explode(F.array_distinct(F.flatten(F.transform(words, with_stems))))
     uses = sample.select("example", "toxic", entries.alias("entry")).dropna()
-    best = (
+    mostly_toxic = (
         uses.groupBy("entry")
         .agg(F.expr("count_if(toxic) AS n_toxic"), F.expr("count_if(NOT toxic) AS n_clean"))
         .where(f"n_toxic > n_clean AND n_toxic >= {least}")
-        .orderBy(F.desc(F.expr("n_toxic / (n_clean + 1)")), "entry")
-        .limit(_MAX_CANDIDATES)
+    )
+    toxic, clean = F.col("n_toxic"), F.col("n_clean")
+    surprise = sum(
+        F.when(n > 0, n * F.log(n / (toxic + clean) / expected)).otherwise(0.0)
+        for n, expected in ((toxic, base_rate), (clean, 1 - base_rate))
     )
     found = (
         uses.where("toxic")
-        .join(F.broadcast(best), "entry")
-        .groupBy("entry", "n_clean")
+        .join(mostly_toxic.where(toxic > base_rate * (toxic + clean)), "entry")
+        .groupBy("entry", "n_toxic", "n_clean")
         .agg(F.collect_list("example").alias("examples"))
-        .toArrow()
+        .orderBy(F.col("entry").endswith("*"), -surprise, -F.char_length("entry"), "entry")
     )
-
-    def as_bits(examples: pa.ListScalar) -> int:
+    for row in found.toLocalIterator():
         flags = np.zeros(len(toxic_examples), bool)
-        flags[np.searchsorted(toxic_examples, examples.values)] = True
-        return int.from_bytes(np.packbits(flags).tobytes(), "big")
-
-    columns = found["entry"].to_pylist(), found["n_clean"].to_pylist()
-    return list(zip(*columns, map(as_bits, found["examples"])))
+        flags[np.searchsorted(toxic_examples, row.examples)] = True
+        yield row.entry, row.n_clean, int.from_bytes(np.packbits(flags).tobytes(), "big")
 
 
 def _learn_lexicon(sample: DataFrame, label_of: dict[int, bool]) -> list[str]:
@@ -142,22 +142,17 @@ def _learn_lexicon(sample: DataFrame, label_of: dict[int, bool]) -> list[str]:
     # A larger sample has more words that could look toxic by chance.
     needed = math.log(len(label_of)) + 2.5
 
-    def rank(candidate: tuple[str, int, int]) -> tuple:
-        entry, clean, texts = candidate
-        surprise = _surprise(texts.bit_count(), clean, base_rate)
-        return entry.endswith("*"), -surprise, -len(entry), entry
-
     chosen: dict[str, int] = {}
     explained = 0
-    candidates = _candidates(sample, toxic_examples, least=needed / -math.log(base_rate))
-    for entry, clean, texts in sorted(candidates, key=rank):
+    candidates = _candidates(sample, toxic_examples, base_rate, least=needed / -math.log(base_rate))
+    for entry, clean, texts in candidates:
         overlap = max(((texts & other).bit_count() for other in chosen.values()), default=0)
         own = texts if overlap <= _MAX_OVERLAP * texts.bit_count() else texts & ~explained
         has_shorter_stem = any(f"{entry[:length]}*" in chosen for length in range(len(entry)))
         if _surprise(own.bit_count(), clean, base_rate) >= needed and not has_shorter_stem:
             chosen[entry] = texts
             explained |= texts
-    return list(chosen)[:MAX_TERMS]
+    return list(chosen)
 
 
 def _evidence(mentions: pa.Table, text: np.ndarray, times: np.ndarray) -> Evidence:

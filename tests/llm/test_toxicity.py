@@ -107,6 +107,18 @@ def test_a_learnt_model_is_right_on_held_out_documents(spark):
     assert sorted(doc_id for [doc_id] in kept) == [*(n for n in range(700, 900) if n % 7), 1000]
 
 
+def test_near_copies_of_a_long_toxic_text_crowd_out_no_other_term(spark):
+    # With their stems, these words make over 25,000 candidates that outrank the rarer insults.
+    long_text = " ".join(f"{n:04}filler" for n in range(4500))
+    copies = [(-n, f"{long_text} nitwit {n}", None) for n in range(1, 41)]
+    rows = [*map(_labelled, range(700)), *copies]
+    marks = [(doc_id, int(doc_id < 0 or doc_id % 7 == 0)) for doc_id, *_ in rows]
+    labels = spark.createDataFrame(marks, "doc_id BIGINT, toxic INT")
+    model = train_toxicity(corpus(spark, rows), labels)
+    assert {term.text for term in model.terms} == set(INSULTS)
+    assert min(_scores(spark, INSULTS, model)) >= THRESHOLD
+
+
 @pytest.mark.parametrize("marks", [[], [(4, 0), (11, 0), (11, 1), (1, 0)], [(9, 1)]])
 def test_odd_rows_and_useless_labels_reject_nothing(spark, marks):
     docs = with_clashes(corpus(spark, ODD_ROWS))

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,10 +69,31 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def _assemble_in_tasks(spark: SparkSession, parts: Sequence[str], whole: str) -> None:
+    """Let one task per mounted part write it at its offset in a hidden draft, then rename that."""
+    draft = posixpath.join(posixpath.dirname(whole), f"_draft-{uuid.uuid4().hex}")
+    mounted_draft = mounted_path(spark, draft)
+    *offsets, size = accumulate((size_in_bytes(spark, part) for part in parts), initial=0)
+    # Made through Hadoop, the draft would get a checksum file that the tasks leave outdated.
+    with open(mounted_draft, "xb") as empty:
+        empty.truncate(size)
+
+    def copy(placed: tuple[str, int]) -> None:
+        part, offset = placed
+        with open(part, "rb") as source, open(mounted_draft, "r+b") as target:
+            target.seek(offset)
+            shutil.copyfileobj(source, target, 1024**2)
+
+    places = [(mounted_path(spark, part), offset) for part, offset in zip(parts, offsets)]
+    spark.sparkContext.parallelize(places, len(places)).foreach(copy)
+    move(spark, draft, whole)
+
+
 def concatenate(spark: SparkSession, parts: Sequence[str]) -> None:
     """Join files that the caller has just written to one folder into a single file.
 
-    HDFS only relinks their blocks. A file system that cannot do so has the bytes copied.
+    HDFS only relinks their blocks. In a mounted folder, tasks copy the parts side by side. Any
+    other store has the bytes copied in one stream.
     """
     files, first = _resolve(spark, parts[0])
     hadoop = spark._jvm.org.apache.hadoop
@@ -82,10 +104,14 @@ def concatenate(spark: SparkSession, parts: Sequence[str]) -> None:
         files.concat(first, others)
         return
     stem, extension = posixpath.splitext(parts[0])
-    with closing(files.create(_resolve(spark, f"{stem}.whole{extension}")[1], False)) as whole:
-        for part in (first, *others):
-            with closing(files.open(part)) as content:
-                hadoop.io.IOUtils.copyBytes(content, whole, 1024**2, False)
+    joined = f"{stem}.whole{extension}"
+    if mounted_path(spark, joined):
+        _assemble_in_tasks(spark, parts, joined)
+    else:
+        with closing(files.create(_resolve(spark, joined)[1], False)) as whole:
+            for part in (first, *others):
+                with closing(files.open(part)) as content:
+                    hadoop.io.IOUtils.copyBytes(content, whole, 1024**2, False)
     for part in (first, *others):
         files.delete(part, False)
 

@@ -19,6 +19,22 @@ def test_a_cluster_must_name_its_shared_folder():
     assert storage.scratch_folder(spark, "work").startswith("hdfs:///shared/")
 
 
+def test_tasks_assemble_the_parts_of_a_file_in_a_mounted_folder(spark, tmp_path):
+    contents = ["é\n".encode() * 500_000, b"", b"middle\n", b"last\n"]
+    parts = [f"{tmp_path}/part {number}.txt" for number in range(len(contents))]
+    for part, content in zip(parts, contents):
+        storage.write_bytes(spark, part, content)
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    storage.concatenate(spark, parts)
+    [whole] = tmp_path.iterdir()
+    assert whole.name == "part 0.whole.txt" and whole.read_bytes() == b"".join(contents)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    [job] = set(tracker.getJobIdsForGroup()) - earlier
+    [stage] = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks == len(parts)
+
+
 def test_a_failed_write_publishes_nothing(spark, tmp_path):
     def fail_halfway(draft):
         Path(draft).write_text("half")

@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +23,7 @@ from tallyweir.sources.layouts import EMPLOYEE, read_records
 from tallyweir.streaming.backfill import replay
 from tallyweir.streaming.batches import Batch
 from tallyweir.streaming.carried import release, running_onto, with_held
-from tallyweir.streaming.keyed import advanced, apart, beside
+from tallyweir.streaming.keyed import advanced, apart, beside, state_buckets
 from tallyweir.streaming.native import NativeJob
 from tallyweir.streaming.ordered import ANY_ORDER, BY_ARRIVAL, OrderedBatch, start_ordered
 
@@ -154,10 +153,9 @@ def _counts_in(has_resigned: bool, _seq: int, department_id: str) -> str | None:
     return None if has_resigned else department_id
 
 
-def _moves(before: tuple | None, standings: pd.DataFrame) -> tuple[tuple, list[tuple]]:
+def _moves(before: tuple | None, standings: Sequence[tuple]) -> tuple[tuple, list[tuple]]:
     """Return an employee's highest standing, and by how much that changes which departments."""
-    reported = zip(*(standings[name].tolist() for name in _STANDING_COLUMNS))
-    after = max(*reported, before or ())
+    after = max(*standings, before or ())
     left, joined = _counts_in(*before) if before else None, _counts_in(*after)
     moves = [] if left == joined else [(left, -1), (joined, 1)]
     return after, [(department, change) for department, change in moves if department]
@@ -174,7 +172,8 @@ def start_people_headcounts(
 
     Counts fall when someone moves or resigns. An entry of 0 withdraws the department.
     """
-    job = NativeJob(spark, output, every)
+    buckets = state_buckets(spark)
+    job = NativeJob(spark, output, every, buckets=buckets)
     standings = _admitted(job, (employees, resignations), ANY_ORDER, _per_employee(_STANDING))
     moves = advanced(
         standings.select(*EMPLOYEE_ID, "standing.*"),
@@ -182,6 +181,7 @@ def start_people_headcounts(
         _moves,
         state=", ".join(map(" ".join, _STANDING_COLUMNS.items())),
         output="department_id STRING, change BIGINT",
+        buckets=buckets,
     )
     return job.log_updates("headcounts", fold(moves, DEPARTMENT, {"headcount": total("change")}))
 

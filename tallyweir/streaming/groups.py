@@ -6,7 +6,6 @@ from datetime import timedelta
 from functools import partial
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,21 +18,22 @@ from tallyweir.sources.delimited import Layout
 from tallyweir.sources.feeds import Feed, no_records
 from tallyweir.streaming.batches import Batch
 from tallyweir.streaming.carried import with_held
-from tallyweir.streaming.keyed import advanced, apart, beside
+from tallyweir.streaming.keyed import advanced, apart, beside, read_states, state_buckets
 from tallyweir.streaming.native import NativeJob
 from tallyweir.streaming.ordered import BY_SEQ, OrderedBatch
 
 
 def _advance(
-    before: tuple | None, summaries: pd.DataFrame, size: int, columns: Sequence[str]
+    before: tuple | None, summaries: Sequence[tuple], size: int, columns: Sequence[str]
 ) -> tuple[tuple, list[tuple]]:
     """Put out a key's state as it was, and keep its count and the rows of its unfinished group."""
     position, *held = before or (0, *([] for _ in columns))
-    position += int(summaries["position"].to_numpy().sum())
-    in_order = np.argsort([tail[0] for tail in summaries["seq"].to_numpy()])
+    seq_at = 1 + columns.index("seq")
+    counts, *tails = zip(*sorted(summaries, key=lambda summary: summary[seq_at][0]))
+    position += sum(counts)
     pending = []
-    for name, values in zip(columns, held):
-        values = [*values, *np.concatenate(summaries[name].to_numpy()[in_order]).tolist()]
+    for values, later in zip(held, tails):
+        values = [*values, *np.concatenate(later).tolist()]
         pending.append(values[len(values) - position % size :])
     return (position, *pending), [before] if before else []
 
@@ -73,7 +73,8 @@ class CountGroups:
         """Hand `publish` the keys, `batch_no` from 1 and the folds of the groups that fill up."""
         if self.size < 1:
             raise ValueError("a group holds at least one row")
-        job = NativeJob(spark, output, every, size=self.size)
+        buckets = state_buckets(spark)
+        job = NativeJob(spark, output, every, size=self.size, buckets=buckets)
         schema = self._entries(no_records(spark, self.layout)).schema
         log = job.admitted(
             feed, self.layout, BY_SEQ, lambda batch: self._entries(batch.rows), schema
@@ -82,7 +83,7 @@ class CountGroups:
         summaries = log.where("seq IS NULL").select(*self.keys, "_summary.*")
         state = summaries.drop(*self.keys).schema
         advance = partial(_advance, size=self.size, columns=state.names[1:])
-        earlier = advanced(summaries, self.keys, advance, state.toDDL(), state.toDDL())
+        earlier = advanced(summaries, self.keys, advance, state.toDDL(), state.toDDL(), buckets)
         both = beside(log.where("seq IS NOT NULL").drop("_summary"), earlier)
         return job.each_batch(both, lambda batch: publish(batch, self._full(*apart(batch))))
 
@@ -109,8 +110,7 @@ class CountGroups:
 
 def read_unfinished(spark: SparkSession, output: str) -> DataFrame:
     """Read, without changing it, the saved state of the `CountGroups` job that wrote `output`."""
-    saved = spark.read.format("statestore").load(f"{output}/checkpoints/results")
-    return saved.select("key.*", "value.groupState.*").where("size(seq) > 0")
+    return read_states(spark, f"{output}/checkpoints/results").where("size(seq) > 0")
 
 
 def full_or_idle_groups(

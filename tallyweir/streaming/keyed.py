@@ -1,51 +1,96 @@
 """State per key in Spark's state store, for rows that have already been reduced per key.
 
 A key gets one row per delivery or per window here, however busy it is, so one task per key is no
-bottleneck. A micro-batch reads and writes the state of only the keys that it touches.
+bottleneck. A micro-batch reads and writes the state of only the keys, or the buckets of keys, that
+it touches.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from itertools import repeat
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import TimerValues
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tallyweir.shipping import ship_package
 from tallyweir.streaming.batches import Batch
 
 # From a key's state, None at first, and its new summaries to its next state and some output rows.
-Advance = Callable[[tuple | None, pd.DataFrame], tuple[tuple, Sequence[tuple]]]
+# A summary is a tuple of the columns other than the keys.
+Advance = Callable[[tuple | None, Sequence[tuple]], tuple[tuple, Sequence[tuple]]]
+
+# The session setting for the number of buckets that a job's keys share. Fewer make a large delivery
+# cheaper, and more a small one.
+STATE_BUCKETS = "spark.tallyweir.stateBuckets"
 
 _STATE = "_state"
 
 
+def state_buckets(spark: SparkSession) -> int:
+    """Return the `buckets` for `advanced`. A job must keep the number for as long as its state."""
+    return int(spark.conf.get(STATE_BUCKETS, "4096"))
+
+
 def advanced(
-    summaries: DataFrame, keys: Sequence[str], advance: Advance, state: str, output: str
+    summaries: DataFrame,
+    keys: Sequence[str],
+    advance: Advance,
+    state: str,
+    output: str,
+    buckets: int,
 ) -> DataFrame:
-    """Stream the `keys` with the rows that `advance` puts out. The last two arguments are DDL."""
+    """Stream the `keys` with the rows that `advance` puts out. `state` and `output` are DDL.
+
+    Handing a group to pandas takes milliseconds, however small it is. So the keys, texts or whole
+    numbers, are hashed into `buckets` groups, each stored as one array per key and state column.
+    """
     ship_package(summaries.sparkSession)
-    schema = StructType.fromDDL(f"{summaries.select(*keys).schema.toDDL()}, {output}")
-    names = pd.Index(schema.names)
+    key_fields, columns = summaries.select(*keys).schema.toDDL(), summaries.drop(*keys).columns
+    schema = StructType.fromDDL(f"{key_fields}, {output}")
+    entry = StructType.fromDDL(f"{key_fields}, {state}")
+    stored = StructType([StructField(field.name, ArrayType(field.dataType)) for field in entry])
+    names, width = pd.Index(schema.names), len(keys)
 
     def update(
-        key: tuple, parts: Iterator[pd.DataFrame], held: GroupState
+        bucket: tuple, parts: Iterator[pd.DataFrame], held: GroupState
     ) -> Iterator[pd.DataFrame]:
-        first, *others = parts
-        following, rows = advance(held.getOption, pd.concat([first, *others]) if others else first)
-        held.update(following)
+        is_null, arrived = dict(zip(keys, bucket[1:])), defaultdict(list)
+        for part in parts:
+            owners = zip(*(repeat(None) if is_null[key] else part[key].tolist() for key in keys))
+            for owner, summary in zip(owners, zip(*(part[name].tolist() for name in columns))):
+                arrived[owner].append(summary)
+
+        saved, rows = held.getOption or (), []
+        states = dict(zip(zip(*saved[:width]), zip(*saved[width:])))
+        for owner, own in arrived.items():
+            states[owner], results = advance(states.get(owner), own)
+            rows += [(*owner, *result) for result in results]
+        held.update(tuple(map(list, (*zip(*states), *zip(*states.values())))))
         if rows:
-            yield pd.DataFrame([(*key, *row) for row in rows], columns=names, dtype=object)
-
-    grouped = summaries.groupBy(*keys)
+            yield pd.DataFrame(rows, columns=names, dtype=object)
+
+    # Null keys get groups of their own, because pandas rounds large numbers next to nulls.
+    groups = {
+        "_bucket": F.pmod(F.xxhash64(*keys), F.lit(buckets)),
+        **{f"_lacks_{key}": F.isnull(key) for key in keys},
+    }
+    grouped = summaries.withColumns(groups).groupBy(*groups)
     return grouped.applyInPandasWithState(
-        update, schema, state, "append", GroupStateTimeout.NoTimeout
+        update, schema, stored, "append", GroupStateTimeout.NoTimeout
     )
 
 
+def read_states(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Read each key with its state from the `checkpoint` of a stream that uses `advanced`."""
+    saved = spark.read.format("statestore").load(checkpoint).select("value.groupState.*")
+    return saved.select(F.inline(F.arrays_zip(*saved.columns)))
+
+
 def beside(rows: DataFrame, states: DataFrame) -> DataFrame:
     """Return one stream of `rows`, which no key gathers, and of the `states` of their keys."""
     return rows.unionByName(states.select(F.struct("*").alias(_STATE)), allowMissingColumns=True)

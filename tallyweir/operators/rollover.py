@@ -7,6 +7,7 @@ is followed over a summary with one row per key and few seconds, not over the ro
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -70,24 +71,36 @@ def periods(
     A row opens a period if it is its key's first, or comes `max_age` or more after the first row
     of the open period, or `max_idle` or more after the row before it. Keys must not be null.
     """
-    cell = window_start(time, min(_CELL, max_age, max_idle))
+    width = min(_CELL, max_age, max_idle)
+    cell, step = window_start(time, width), F.lit(micros(width))
     cells = (
         rows.groupBy(*keys, F.unix_micros(cell).alias("_cell"))
         .agg(F.sort_array(F.collect_set(F.unix_micros(time))).alias("_instants"))
         .withColumn("_detailed", F.size("_instants") <= _DETAILED_INSTANTS)
     )
     shown = F.expr("if(_detailed, _instants, array(_instants[0], element_at(_instants, -1)))")
+    settled, reach = [], width
     while True:
         summary = cells.withColumn("_instants", shown)
         events = checkpointed(_events(summary, keys, micros(max_age), micros(max_idle)))
-        guesses = events.where("_guessed").select(*keys, "_cell", "_guessed")
+        guesses = events.where("_guessed")
         if guesses.isEmpty():
             break
+        # Only keys with a guess are followed again. Correcting it delays all their later starts, so
+        # the cells after each start are shown too, twice as far each time. That keeps passes few.
+        unsettled = Lookup(guesses.select(*keys).distinct())
+        settled.append(unsettled.join(events, keys, "left_anti"))
+        starts = unsettled.join(events.where("_opened IS NOT NULL"), keys, "left_semi")
+        near = F.explode(F.sequence("_cell", F.col("_cell") + micros(reach), step))
+        wanted = starts.select(*keys, near.alias("_cell"), F.lit(True).alias("_wanted")).distinct()
         cells = checkpointed(
-            cells.join(guesses, [*keys, "_cell"], "left")
-            .withColumn("_detailed", F.expr("_detailed OR _guessed IS NOT NULL"))
-            .drop("_guessed")
+            unsettled.join(cells, keys, "left_semi")
+            .join(wanted, [*keys, "_cell"], "left")
+            .withColumn("_detailed", F.expr("_detailed OR _wanted IS NOT NULL"))
+            .drop("_wanted")
         )
+        reach = min(2 * reach, max_age + width)
+    events = reduce(DataFrame.unionByName, settled, events)
 
     in_time = Window.partitionBy(*keys).orderBy("_cell")
     # A pause ends the period only if no other period opens first; that one is at least of age.

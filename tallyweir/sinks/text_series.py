@@ -1,9 +1,15 @@
 """Series of numbered text files, each with its lines in a set order."""
 
+import os
+import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +19,56 @@ from tallyweir.session import parallelism, run_together
 
 _FILE = ["series", "file_no"]
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# What Spark calls the folder of an empty or null value.
+_UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _write_to_store(ranges: DataFrame, folder: str) -> list[str]:
+    """Write each task's part of each file with Spark's writer, and return the parts' paths."""
+    ranges.write.option("maxRecordsPerFile", 0).partitionBy(*_FILE).text(folder)
+    return ranges.sparkSession.read.text(folder, recursiveFileLookup=True).inputFiles()
+
+
+def _write_to_mount(ranges: DataFrame, folder: str) -> list[str]:
+    """Write like `_write_to_store`, but return only the parts at the ends of each task's range.
+
+    On a mount, Hadoop without its native library starts a process for every folder, file and
+    checksum that it makes. So tasks write straight into a draft, which is renamed when all are
+    done. A part appears whole and is named by its range, so a repeated task only replaces it.
+    """
+    spark = ranges.sparkSession
+    if storage.exists(spark, folder):
+        raise FileExistsError(f"{folder} already exists")
+    series = F.when(F.col("series") != "", F.col("series")).otherwise(_UNNAMED)
+    placed = ranges.select(
+        F.concat(F.lit("series="), series, F.lit("/file_no="), "file_no").alias("file"),
+        F.concat("line", F.lit("\n")).cast("binary").alias("line"),
+    )
+
+    def write_range(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+        name, hidden = f"part-{TaskContext.get().partitionId():05}.txt", f"_{uuid.uuid4().hex}"
+        rows = chain.from_iterable(
+            zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+            for batch in batches
+        )
+        ends = []
+        for file, lines in groupby(rows, itemgetter(0)):
+            os.makedirs(f"{root}/{file}", exist_ok=True)
+            with open(f"{root}/{file}/{hidden}", "xb") as part:
+                part.writelines(map(itemgetter(1), lines))
+            os.replace(part.name, f"{root}/{file}/{name}")
+            ends[1:] = [f"{file}/{name}"]
+        yield pa.record_batch({"part": pa.array(ends, pa.string())})
+
+    outer_parts = []
+
+    def write(draft: str) -> None:
+        storage.make_folder(spark, draft)
+        in_draft = partial(write_range, root=storage.mounted_path(spark, draft))
+        outer_parts.extend(row.part for row in placed.mapInArrow(in_draft, "part STRING").collect())
+
+    storage.publish_once(spark, folder, write)
+    return outer_parts
 
 
 def write_series(lines: DataFrame, order: Sequence[str], folder: str) -> None:
@@ -23,19 +79,17 @@ def write_series(lines: DataFrame, order: Sequence[str], folder: str) -> None:
     `folder` must be new, `series` must be legal as a folder name, and no `line` may be null.
     """
     spark = lines.sparkSession
-    (
+    ranges = (
         lines.withColumn("file_no", F.lpad(F.col("file_no").cast("string"), 12, "0"))
         .repartitionByRange(parallelism(spark), *_FILE, *order)
         .sortWithinPartitions(*_FILE, *order)
         .select(*_FILE, "line")
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy(*_FILE)
-        .text(folder)
     )
+    write = _write_to_mount if storage.mounted_path(spark, folder) else _write_to_store
     parts_of = defaultdict(list)
-    for address in spark.read.text(folder, recursiveFileLookup=True).inputFiles():
+    for address in write(ranges, folder):
         *_, series, file_no, name = address.split("/")
-        task = int(name.split("-")[1])
+        task = int(name.removesuffix(".txt").split("-")[1])
         parts_of[series, file_no].append((task, f"{folder}/{series}/{file_no}/{name}"))
     split = [[path for _, path in sorted(parts)] for parts in parts_of.values() if len(parts) > 1]
     run_together(spark, [partial(storage.concatenate, spark, parts) for parts in split])

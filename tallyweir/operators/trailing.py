trade_trailing_stats: shuffle the trades once

Symptom: Trailing ranges shuffled about twelve times the size of the trade table.
Evidence: On 4 million trades (0.03 GB), four exchanges wrote 408 MB: 64 to aggregate instants that were mostly single trades, 208 to send each to two buckets, and 66 and 70 to join them back.
Fix: Shuffle trades once by stock and block of six spans, and compute ranges in place. Only blocks that would unbalance a task are still aggregated and joined by slices, at the cost of two more scans; their broadcast list is bounded.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 880 -> 620 s, shuffle 4.93 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.43 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 537 -> 369 MB; at 6 GB of input CPU 3568 -> 2231 s, shuffle 29.97 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 8.56 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 809 -> 688 s, shuffle 4.36 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.41 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 537 -> 336 MB.

@@ -7,8 +7,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import micros_between, shifted, window_start
-from tallyweir.operators.folds import Folds, fold
-from tallyweir.operators.slices import SLICE, Cuts, with_slice
+from tallyweir.operators.folds import Fold, Folds, count, fold
+from tallyweir.operators.joins import Lookup
+from tallyweir.operators.slices import (
+    SLICE,
+    Cuts,
+    even_cuts,
+    max_slices,
+    rows_per_slice,
+    with_slice,
+)
+from tallyweir.session import parallelism
+
+_BLOCK = "_block"
+_BUCKET = "_bucket"
+# A block also needs the span before it, so about one row in this many is shuffled twice.
+_SPANS_PER_BLOCK = 6
+# Hashing deals blocks out evenly only while each holds at most this share of a slice's rows.
+_CROWDED_SHARE = 0.25
 
 
 def _add(one: Column, other: Column) -> Column:
@@ -18,6 +34,52 @@ def _add(one: Column, other: Column) -> Column:
 _PAIRWISE = {F.sum: _add, F.max: F.greatest, F.min: F.least}
 
 
+def _block_of(time: Column | str, span: timedelta) -> Column:
+    return window_start(time, _SPANS_PER_BLOCK * span)
+
+
+def _in_blocks(rows: DataFrame, time: str, span: timedelta) -> DataFrame:
+    """Put each row into its own `_BLOCK`, and also into the next if ranges there can reach it."""
+    own, reached = _block_of(time, span), _block_of(shifted(time, span), span)
+    blocks = F.when(own == reached, F.array(own)).otherwise(F.array(own, reached))
+    return rows.withColumn(_BLOCK, F.explode(blocks))
+
+
+def _crowded(placed: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Return the blocks that would unbalance a task. `max_slices` bounds how many there can be."""
+    spark, sizes = placed.sparkSession, fold(placed, block, {"_size": count()})
+    even_share = sizes.agg(F.sum("_size")).scalar() / max_slices(spark)
+    slice_size = F.greatest(even_share, F.lit(rows_per_slice(spark)))
+    return sizes.where(F.col("_size") > _CROWDED_SHARE * slice_size).select(*block)
+
+
+def _in_buckets(rows: DataFrame, time: str, span: timedelta) -> DataFrame:
+    """Put each row into its own `_BUCKET` and the next, as far as they belong to its block."""
+    own = window_start(time, span)
+    placed = rows.withColumn(_BUCKET, F.explode(F.array(own, shifted(own, span))))
+    return placed.where(_block_of(_BUCKET, span) == F.col(_BLOCK))
+
+
+def _over_ranges(
+    placed: DataFrame, block: Sequence[str], time: str, span: timedelta, folds: Folds
+) -> DataFrame:
+    """Return each bucket's own rows, with the folds over their ranges."""
+    is_own = F.col(time) >= F.col(_BUCKET)
+    bucket = Window.partitionBy(*block, _BUCKET)
+    offset = micros_between(window_start(time, span), time)
+    head = bucket.orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    tail = bucket.orderBy(offset.desc()).rangeBetween(Window.unboundedPreceding, -1)
+    tails = {
+        f"_tail_{name}": item.combine(F.when(~is_own, item.column)).over(tail)
+        for name, item in folds.items()
+    }
+    ranges = {
+        name: _PAIRWISE[item.combine](item.combine(item.column).over(head), F.col(f"_tail_{name}"))
+        for name, item in folds.items()
+    }
+    return placed.withColumns(tails).where(is_own).withColumns(ranges)
+
+
 def trailing(
     rows: DataFrame,
     keys: Sequence[str],
@@ -32,31 +94,33 @@ def trailing(
     A sliding RANGE frame would add up the whole range again for every row, in one task per key.
     Here time is cut into buckets as wide as the span, so a range is the head of one bucket plus
     the tail of the one before. Heads and tails only grow, which makes them linear to compute,
-    and each bucket is its own window partition. Rows of the same instant are aggregated first;
-    slices of the unique column `spread_by` keep a crowded instant apart when joining them back.
+    and each bucket is its own window partition. The rows are shuffled once, by key and block of
+    a few neighbouring buckets.
+
+    Blocks are counted first, so `rows` should be a scan, cached or checkpointed. In a crowded
+    block, rows of the same instant are aggregated; slices of the unique column `spread_by` keep a
+    crowded instant apart when joining them back. Rows with a null key or time are left out.
     """
-    sliced = with_slice(rows, [spread_by], cuts)
-    instant = [*keys, time, SLICE]
-    own_bucket = window_start(time, span)
-    placed = fold(sliced, instant, folds).select(
-        "*",
-        micros_between(own_bucket, time).alias("_offset"),
-        F.posexplode(F.array(own_bucket, shifted(own_bucket, span))).alias("_lap", "_bucket"),
-    )
-
-    is_own = F.col("_lap") == 0
-    bucket = Window.partitionBy(*keys, "_bucket")
-    head = bucket.orderBy("_offset").rangeBetween(Window.unboundedPreceding, 0)
-    tail = bucket.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, -1)
-    ranges = placed.select(
-        *instant,
-        "_lap",
-        *(
-            _PAIRWISE[item.combine](
-                item.combine(F.when(is_own, F.col(name))).over(head),
-                item.combine(F.when(~is_own, F.col(name))).over(tail),
-            ).alias(name)
-            for name, item in folds.items()
-        ),
-    )
-    return sliced.join(ranges.where(is_own), instant).select(*rows.columns, *folds)
+    cuts = even_cuts(rows, [spread_by]) if cuts is None else cuts
+    block, columns = [*keys, _BLOCK], [*rows.columns, *folds]
+    known = rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in (*keys, time)))
+    placed = _in_blocks(with_slice(known, [spread_by], cuts), time, span)
+
+    def by_row(part: DataFrame) -> DataFrame:
+        # Every row is sorted in two buckets, so a task takes half as many as a slice has.
+        tasks = max(2 * (len(cuts) + 1), parallelism(rows.sparkSession))
+        buckets = _in_buckets(part.repartition(tasks, *block), time, span)
+        return _over_ranges(buckets, block, time, span, folds).select(*columns)
+
+    def by_instant(part: DataFrame) -> DataFrame:
+        instant = [*keys, time, SLICE]
+        buckets = _in_buckets(fold(part, [*instant, _BLOCK], folds), time, span)
+        combined = {name: Fold(F.col(name), item.combine) for name, item in folds.items()}
+        ranges = _over_ranges(buckets.repartition(*block, _BUCKET), block, time, span, combined)
+        return part.where(F.col(time) >= F.col(_BLOCK)).join(ranges, instant).select(*columns)
+
+    crowded = Lookup(_crowded(placed, block))
+    if crowded.is_empty:
+        return by_row(placed)
+    calm, busy = (crowded.join(placed, block, how) for how in ("left_anti", "left_semi"))
+    return by_row(calm).union(by_instant(busy))

@@ -1,5 +1,6 @@
 """A stored minute report that takes in new trades, however late they are."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.functions.changes import percent_change_or_zero
 from tallyweir.functions.clock import MINUTE, utc_date
-from tallyweir.operators.folds import Fold, count, fold, largest, merge
+from tallyweir.operators.folds import Fold, Folds, as_partials, count, fold, largest, merge
 from tallyweir.operators.windows import in_windows
 from tallyweir.plans.trades.history import STOCK_WINDOW, complete
 from tallyweir.plans.trades.report import EXTREMES, previous_window
@@ -30,6 +31,8 @@ _STOCK_DAY = ["stock", "day"]
 _MEASURES = {"n_trades": count(), **EXTREMES}
 _ORIGIN = Fold("origin", lambda name: F.expr(f"if(min({name}) = max({name}), min({name}), 'both')"))
 _DAY_END = {"last": largest("struct(window_start, max_price)")}
+# The last minute of a stock's day that a batch touches. The state lacks it and reads as null.
+_TOUCHED = {"touched": largest("last.window_start")}
 
 
 def stored_report(spark: SparkSession, output: str) -> DailyTable:
@@ -52,28 +55,37 @@ def _day_ends(minutes: DataFrame) -> DataFrame:
     return fold(minutes.withColumn("day", utc_date("window_start")), _STOCK_DAY, _DAY_END)
 
 
-def _affected_days(ends: DataFrame, touched_ends: DataFrame) -> set[str]:
+def _affected_days(ends: DataFrame) -> set[str]:
     """Return the touched days and, where a stock's last minute is touched, its next day."""
     next_day = F.lead("day").over(Window.partitionBy("stock").orderBy("day"))
     days = (
         ends.withColumn("next_day", next_day)
-        .join(touched_ends.selectExpr(*_STOCK_DAY, "last.window_start AS touched"), _STOCK_DAY)
+        .where("touched IS NOT NULL")
         .selectExpr("explode(array(day, if(touched = last.window_start, next_day, NULL))) AS day")
     )
     return {day for (day,) in days.dropna().selectExpr("string(day)").distinct().collect()}
 
 
+def _merge_by_stock(partials: DataFrame, keys: Sequence[str], folds: Folds) -> DataFrame:
+    """Merge stored and new results in the shuffle that the following window needs anyway.
+
+    A key has at most one of each, so there is nothing to reduce before that shuffle.
+    """
+    return merge(partials.repartition("stock"), keys, folds)
+
+
 def _merge_batch(batch: OrderedBatch) -> None:
     touched = batch.cached(_minutes(batch.rows, "feed"))
-    touched_ends = _day_ends(touched)
-    ends = batch.cached(merge(with_held(batch, "day_ends", touched_ends), _STOCK_DAY, _DAY_END))
-    batch.keep("day_ends", ends)
+    all_ends = with_held(batch, "day_ends", as_partials(_day_ends(touched), _TOUCHED))
+    ends = batch.cached(_merge_by_stock(all_ends, _STOCK_DAY, {**_DAY_END, **_TOUCHED}))
+    # Finding the days fills both caches. A write that started earlier would compute them too.
+    table, days = stored_report(batch.spark, batch.output), _affected_days(ends)
+    batch.keep("day_ends", ends.drop(*_TOUCHED))
 
-    table, days = stored_report(batch.spark, batch.output), _affected_days(ends, touched_ends)
     stored = table.read(days, before=batch.number).select(*touched.columns)
-    merged = merge(stored.union(touched), STOCK_WINDOW, {**_MEASURES, "origin": _ORIGIN})
     other_days = ends.where(~F.col("day").cast("string").isin(days)).select("stock", "last.*")
-    linked = _with_change(merged.unionByName(other_days, allowMissingColumns=True))
+    minutes = stored.union(touched).unionByName(other_days, allowMissingColumns=True)
+    linked = _with_change(_merge_by_stock(minutes, STOCK_WINDOW, {**_MEASURES, "origin": _ORIGIN}))
     batch.submit(partial(table.replace_days, linked.where("n_trades IS NOT NULL"), batch.number))
 
 

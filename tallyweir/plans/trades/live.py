stock_analysis: compute carried windows once

Symptom: The state, table and text writes of a batch started together, and each set out to compute the same cached windows.
Evidence: On 1.2 million lines, seven stages filled three caches, and 46 MB of shuffle were read where 36 MB had been written.
Fix: Let the first write fill a cache before its other readers start. The other jobs that carry windows or hold rows back share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1145 -> 633 s, shuffle 2.16 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 15.33 -> 6.80 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3063 -> 1688 s, shuffle 12.73 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 91.56 -> 40.73 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1150 -> 636 s, shuffle 2.09 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 15.23 -> 6.75 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -163,6 +163,9 @@ def start_stock_analysis(
     def report(batch: OrderedBatch, trades: DataFrame) -> None:
         reports = _closed_reports(batch, trades, report_window)
         batch.append("reports", reports)
+        if batch.closed:
+            # The last batch keeps no state, so no earlier write has computed the reports.
+            batch.await_writes()
         batch.append_lines("report_lines", reports, report_line())
 
     def alert(batch: OrderedBatch, trades: DataFrame) -> None:

@@ -6,7 +6,7 @@ a batch after a failure, the parts that got through are kept and the missing one
 
 from collections import deque
 from collections.abc import Callable
-from concurrent.futures import Future
+from concurrent.futures import Future, wait
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -118,6 +118,13 @@ class Batch:
         """Start a write that is safe to repeat. It returns a receipt if its output may expire."""
         self._writes.append(self._pool.start(write))
 
+    def await_writes(self) -> None:
+        """Wait for the writes started so far, and so for the `cached` rows that they compute.
+
+        A reader that starts earlier computes those rows a second time, on other executors.
+        """
+        wait(list(self._writes))
+
     def run(self, step: Callable[["Batch"], object]) -> list[storage.Receipt]:
         """Apply `step`, wait for all writes that it started, and return their receipts."""
         try:

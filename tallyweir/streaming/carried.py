@@ -64,6 +64,7 @@ def release(batch: Batch, name: str, rows: DataFrame, is_final: Column) -> DataF
     """Return the rows that are final, and keep the others as the state `name`."""
     flagged = batch.cached(rows.withColumn("_final", F.coalesce(is_final, F.lit(False))))
     batch.keep(name, flagged.where("NOT _final").drop("_final"))
+    batch.await_writes()
     return flagged.where("_final").drop("_final")
 
 
@@ -115,4 +116,5 @@ def with_previous_window(
         )
     )
     batch.keep(name, linked.where("_is_last").select(*remembered))
+    batch.await_writes()
     return linked.where("_is_new").drop("_is_new", "_is_last")
